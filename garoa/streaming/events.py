@@ -1,0 +1,202 @@
+"""Events that late data can create, change or undo: pressure alerts, rain episodes, missed polls."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from garoa.functions.clock import HOUR, date_of, seconds_between, slot
+from garoa.functions.labels import RAIN_CONDITIONS, STABLE_HPA
+from garoa.functions.limits import filled
+from garoa.operators.groups import first_per_key
+from garoa.operators.series import with_neighbours
+from garoa.session import concurrently
+from garoa.sources.keyed import upsert
+from garoa.sources.table import Layout, Warehouse, days_in
+from garoa.streaming.ingest import located_readings
+from garoa.streaming.job import StreamJob
+
+_PRESSURE = {"city_id": "bigint", "coletado_em": "timestamp", "pressure": "int"}
+
+PRESSURES = Layout("alert_pressures", {**_PRESSURE, "payload_id": "bigint"}, dated_by="coletado_em")
+# Each city-day's last pressure, and the batch that set it.
+PRESSURE_CLOSINGS = Layout(
+    "alert_closings",
+    {**PRESSURES.columns, "data": "date", "batch": "string"},
+    keys=("city_id", "data"),
+    dated_by="data",
+    monthly=True,
+)
+ALERTS = Layout(
+    "pressure_alerts",
+    {**_PRESSURE, "previous_at": "timestamp", "variacao": "int"},
+    dated_by="coletado_em",
+)
+
+EPISODES = Layout(
+    "rain_episodes",
+    {
+        "city_id": "bigint",
+        "episode_start": "timestamp",
+        "episode_end": "timestamp",
+        "readings": "bigint",
+        "thunder": "boolean",
+    },
+    dated_by="episode_end",
+)
+
+# Requests, and successful responses, which are the rows with a response_id.
+POLL_EVENTS = Layout(
+    "poll_events",
+    {"request_id": "bigint", "at": "timestamp", "response_id": "bigint", "attempt": "int"},
+    dated_by="at",
+)
+DEADLINES = Layout(
+    "request_deadlines",
+    {
+        "request_id": "bigint",
+        "scheduled_at": "timestamp",
+        "on_time": "boolean",
+        "response_id": "bigint",
+        "attempt": "int",
+    },
+    dated_by="scheduled_at",
+)
+
+
+def _alerts(pressures: DataFrame, stable_hpa: int) -> DataFrame:
+    series = first_per_key(pressures, ["city_id", "coletado_em"], "payload_id")
+    change = F.try_subtract("pressure", "previous.pressure").alias("variacao")
+    return (
+        with_neighbours(series, ["city_id"], "pressure")
+        .select(*_PRESSURE, F.col("previous.coletado_em").alias("previous_at"), change)
+        .filter(F.col("variacao") < -stable_hpa)
+    )
+
+
+def pressure_alerts(
+    warehouse: Warehouse, payloads: DataFrame, stable_hpa: int = STABLE_HPA
+) -> StreamJob:
+    """Keep an alert for every instant at which a city's pressure fell by more than ``stable_hpa``.
+
+    A batch has the alerts of its own days worked out again, so late readings add, correct and
+    withdraw them. Where it changes a city's last reading of a day, that city's next reported day is
+    redone too, however much later it is.
+    """
+    pressures, closings, alerts = map(warehouse.table, (PRESSURES, PRESSURE_CLOSINGS, ALERTS))
+
+    def standing(prefix: str = "") -> Column:
+        """The later instant closes a day, and at one instant the lowest payload id counts."""
+        return F.struct(f"{prefix}coletado_em", F.bitwise_not(f"{prefix}payload_id").alias("first"))
+
+    def store(batch: DataFrame, label: str) -> None:
+        offered = batch.groupBy("city_id", date_of("coletado_em").alias("data")).agg(
+            *(F.max_by(n, standing()).alias(n) for n in ("coletado_em", "pressure", "payload_id")),
+            F.lit(label).alias("batch"),
+        )
+        concurrently(
+            warehouse.spark,
+            lambda: pressures.append(batch, label),
+            lambda: upsert(closings, offered, only_if=standing("new.") > standing("old."), label=label),
+        )
+
+        bridges = closings.read()
+        next_day = F.lead("data").over(Window.partitionBy("city_id").orderBy("data"))
+        following = bridges.withColumn("day", next_day).filter(F.col("batch") == label)
+        own = batch.select(date_of("coletado_em").alias("day"))
+        days = days_in(following.select("day").unionByName(own), "day")
+
+        known = pressures.read(days).unionByName(bridges.select(*PRESSURES.columns))
+        alerts.overwrite(ALERTS.within(_alerts(known, stable_hpa), days), days, label)
+
+    readings = located_readings(payloads).filter(filled("pressure")).select(*PRESSURES.columns)
+    return StreamJob(warehouse, "pressure_alerts", readings, store)
+
+
+def _merged_episodes(episodes: DataFrame, *by: Column | str) -> DataFrame:
+    merged = episodes.groupBy("city_id", *by).agg(
+        F.min("episode_start").alias("episode_start"),
+        F.max("episode_end").alias("episode_end"),
+        F.sum("readings").alias("readings"),
+        F.bool_or("thunder").alias("thunder"),
+    )
+    return merged.select(*EPISODES.columns)
+
+
+def rain_sessions(warehouse: Warehouse, payloads: DataFrame, max_gap: int = 2 * HOUR) -> StreamJob:
+    """Keep each city's rain episodes: chains of wet readings at most ``max_gap`` seconds apart.
+
+    Each wet reading is an episode of its own, which is merged with the stored ones that it comes
+    close to. Those that ended well before the batch's earliest reading are not read.
+    """
+    episodes = warehouse.table(EPISODES)
+    by_start = Window.partitionBy("city_id").orderBy("episode_start")
+    wet_until = F.max("episode_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+
+    def store(batch: DataFrame, label: str) -> None:
+        reach = F.timestamp_seconds(F.unix_seconds("episode_start") - max_gap)
+        days = episodes.periods_from(days_in(batch, date_of(reach)))
+        # Readings within one gap's length belong together, which shrinks a busy city early.
+        arrived = _merged_episodes(batch, slot("episode_start", max_gap))
+        chained = (
+            episodes.read(days)
+            .unionByName(arrived)
+            .withColumn("opens", seconds_between(wet_until, "episode_start") > max_gap)
+            .withColumn("chain", F.count_if("opens").over(by_start))
+        )
+        episodes.overwrite(_merged_episodes(chained, "chain"), days, label)
+
+    wet = located_readings(payloads).filter(F.col("weather_main").isin(*RAIN_CONDITIONS))
+    single_readings = wet.selectExpr(
+        "city_id",
+        "coletado_em AS episode_start",
+        "coletado_em AS episode_end",
+        "1 AS readings",
+        "weather_main = 'Thunderstorm' AS thunder",
+    )
+    return StreamJob(warehouse, "rain_sessions", single_readings, store)
+
+
+def _matches(events: DataFrame, deadline: timedelta) -> DataFrame:
+    requests = events.filter(F.isnull("response_id")).selectExpr("request_id", "at AS scheduled_at")
+    successes = first_per_key(events.filter(filled("response_id")), ["request_id", "at"], "response_id")
+    is_timely = seconds_between("scheduled_at", "at").between(0, deadline.total_seconds())
+    timely_at = F.when(is_timely, F.col("at"))
+    return (
+        requests.join(successes, "request_id", "left")
+        .groupBy("request_id", "scheduled_at")
+        .agg(
+            (F.count(timely_at) > 0).alias("on_time"),
+            F.min_by("response_id", timely_at).alias("response_id"),
+            F.min_by("attempt", timely_at).alias("attempt"),
+        )
+    )
+
+
+def request_deadlines(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    responses: DataFrame,
+    deadline: timedelta = timedelta(minutes=15),
+) -> StreamJob:
+    """Keep, for every request, its first successful response within the ``deadline``, if any.
+
+    Either side may arrive first. A request is stored as missed until its response turns up.
+    """
+    events, matches = warehouse.table(POLL_EVENTS), warehouse.table(DEADLINES)
+    seconds = deadline.total_seconds()
+
+    def store(batch: DataFrame, label: str) -> None:
+        events.append(batch, label)
+        earliest = date_of(F.timestamp_seconds(F.unix_seconds("at") - seconds))
+        days = days_in(batch, earliest, until=date_of("at"))
+        days_of_answers = days_in(batch, earliest, until=date_of("at") + deadline.days + 1)
+        redone = _matches(events.read(days_of_answers), deadline)
+        matches.overwrite(DEADLINES.within(redone, days), days, label)
+
+    successes = responses.filter(F.col("status_code") == 200).selectExpr(
+        "request_id", "received_at AS at", "response_id", "attempt"
+    )
+    planned = requests.selectExpr("request_id", "scheduled_at AS at")
+    both = successes.unionByName(planned, allowMissingColumns=True)
+    return StreamJob(warehouse, "request_deadlines", both, store)
