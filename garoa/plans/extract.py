@@ -1,7 +1,7 @@
 """The extract task: call the service, check its answers, land the good and quarantine the rest."""
 
-import time
 from datetime import timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +74,7 @@ def fetch(
         if attempt > 1 and retry_delay:
             calls = checkpointed(calls)
             if not calls.isEmpty():
-                time.sleep(retry_delay.total_seconds())
+                sleep(retry_delay.total_seconds())
         answered = F.isnotnull("status_code") & is_json("body")
         attempts.append(service.answer(calls).withColumn("answered", answered))
         due = made().filter((F.col("attempt") == attempt) & ~F.col("answered"))

@@ -5,7 +5,6 @@ Jobs that maintain a table over several loads get the dataset in two, split on t
 """
 
 import logging
-import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from garoa.plans import extract, gold, load, marts, recovery
 from garoa.plans.hourly import HourlyRun
 from garoa.plans.transform import stage_delivery, to_readings
 from garoa.schemas import READING
-from garoa.sources.database import DatabaseTable
+from garoa.sources.database import DatabaseTable, in_process_database
 from garoa.sources.dataset import TABLES, read_observations, read_table, split_at
 from garoa.sources.documents import keep_latest_documents, read_documents
 from garoa.sources.keyed import insert_if_absent, upsert
@@ -266,12 +265,6 @@ def convert_time_zone(spark: SparkSession, dataset: str, zone: str = SAO_PAULO)
     )
 
 
-def _in_process_database(spark: SparkSession) -> str:
-    """The address of a new in-memory Derby database, which only a local session can reach."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:garoa_{uuid.uuid4().hex};create=true"
-
-
 def silver_database_round_trip(
     spark: SparkSession,
     dataset: str,
@@ -286,7 +279,7 @@ def silver_database_round_trip(
     """
     table = DatabaseTable(
         spark,
-        url or _in_process_database(spark),
+        url or in_process_database(spark),
         name,
         TABLES["staged_observations"],
         split_by="stage_id",

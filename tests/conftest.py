@@ -7,8 +7,7 @@ from pyspark.sql import SparkSession
 
 from garoa.session import build_session
 from garoa.sources.table import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -31,13 +30,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def dataset() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def dataset(data_root: Path) -> str:
-    return str(data_root / "sf0.01")
+def awkward_dataset(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(params=["dataset", "awkward_dataset"])
+def each_dataset(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

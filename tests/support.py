@@ -1,18 +1,21 @@
 """Building small inputs, and comparing results regardless of row order."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Hashable, Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from garoa.schemas import Columns, ddl
 from garoa.sources.dataset import TABLES
+from garoa.sources.table import Table
 
 
 def at(text: str) -> datetime:
@@ -78,6 +81,7 @@ def assert_rows(actual: Iterable[tuple], expected: Iterable[tuple], tolerance: f
 def run_sql(dataset: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a dataset."""
     with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             path = Path(dataset, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
@@ -95,3 +99,34 @@ def assert_matches_sql(rows: DataFrame, dataset: str, statement: str) -> None:
     actual, expected = rows.toArrow(), run_sql(dataset, statement)
     assert signature(actual) == signature(expected)
     assert_rows(tuples(actual), tuples(expected))
+
+
+def components(nodes: Iterable[Hashable], links: Iterable[tuple]) -> list[set]:
+    """The sets of nodes that links connect."""
+    part = {node: {node} for node in nodes}
+    for one, other in links:
+        small, large = sorted((part[one], part[other]), key=len)
+        if small is not large:
+            large |= small
+            part.update(dict.fromkeys(small, large))
+    return list({id(members): members for members in part.values()}.values())
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, but any job that reads them fails."""
+    return rows.filter(F.assert_true(F.rand() > 1, "made-up failure").isNull())
+
+
+def fail_once(monkeypatch: pytest.MonkeyPatch, table_name: str, after_writing: bool = False) -> None:
+    """Make the next write to the named table raise ``OSError``, before or after it takes effect."""
+    overwrite = Table.overwrite
+
+    def faulty(table: Table, *args: object, **options: object) -> None:
+        if table.layout.name != table_name:
+            return overwrite(table, *args, **options)
+        monkeypatch.setattr(Table, "overwrite", overwrite)
+        if after_writing:
+            overwrite(table, *args, **options)
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(Table, "overwrite", faulty)
