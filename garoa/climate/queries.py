@@ -10,7 +10,7 @@ from garoa.sources.table import Warehouse
 def city_daily_dashboard(spark: SparkSession, dataset: str) -> DataFrame:
     """The stored dashboard table, with one row per city and day."""
     rows = summaries.dashboard(read_observations(spark, dataset))
-    return Warehouse.scratch(spark).save("city_daily_dashboard", rows)
+    return Warehouse.scratch(spark).save("city_daily_dashboard", rows).read()
 
 
 def climate_rollup(spark: SparkSession, dataset: str) -> DataFrame:

@@ -58,7 +58,7 @@ def time_weighted_means(readings: DataFrame, max_hold: int = 3 * HOUR) -> DataFr
     day_start = F.col("day") * DAY
     held = F.least(end, day_start + DAY) - F.greatest(start, day_start)
     return (
-        with_neighbours(instants, ["city_id"])
+        with_neighbours(instants, ["city_id"], max_hold)
         .withColumn("day", F.explode(days_held))
         .groupBy("city_id", F.date_from_unix_date("day").alias("data"))
         .agg(

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +42,7 @@ def _fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], target:
 
 def fit_linear(rows: DataFrame, features: Sequence[str], target: Column) -> LinearModel:
     """Least squares in one pass over the rows with a target. Without any, the score is 0."""
-    return _fit(LinearRegression(solver="normal", regParam=_RIDGE), rows, features, target)
+    return _fit(GeneralizedLinearRegression(regParam=_RIDGE), rows, features, target)
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], target: Column) -> LinearModel:

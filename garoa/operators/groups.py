@@ -1,12 +1,14 @@
 """Picking, ranking and joining by key. Null is a key like any other."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from garoa.functions import ColumnOrName, as_column
 from garoa.functions.numeric import nearest_rank
+from garoa.schemas import quoted
 
 
 def join_on_keys(
@@ -21,13 +23,15 @@ def join_on_keys(
     return joined.drop(*aliases.values())
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
-) -> DataFrame:
-    # A single number as the order lets Spark aggregate by hashing; a struct makes it sort.
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    picks = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picks)
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    others = [field for field in rows.schema if field.name not in keys]
+    names = [quoted(field.name) for field in others]
+    if len(order) == 1 and all(isinstance(field.dataType, NumericType) for field in others):
+        # Spark aggregates plain numbers by hashing, and structs only by sorting.
+        picks = [F.expr(f"{pick}({name}, {quoted(order[0])}) AS {name}") for name in names]
+        return rows.groupBy(*keys).agg(*picks)
+    row = F.expr(f"{pick}(struct({', '.join(names)}), struct({', '.join(map(quoted, order))}))")
+    return rows.groupBy(*keys).agg(row.alias("_row")).select(*keys, "_row.*")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
@@ -35,12 +39,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFram
 
     This is an aggregate rather than a window, so a hot key shrinks before the shuffle.
     """
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, "min_by")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Each key's row with the highest ``order``, which must not tie within a key."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, "max_by")
 
 
 def at_lowest(value: ColumnOrName, measure: ColumnOrName, *ties: ColumnOrName) -> Column:

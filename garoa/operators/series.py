@@ -24,64 +24,89 @@ _HALVINGS_TO_ZERO = 1075
 
 def latest_per_instant(readings: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
     """One row per series and instant: the highest ``id``, so that a revision wins."""
-    return last_per_key(readings.select(*keys, TIME, "id", *values), [*keys, TIME], "id")
+    return last_per_key(readings.select(*keys, TIME, "id", *values), [TIME, *keys], "id").select(
+        *keys, TIME, "id", *values
+    )
+
+
+def _series_day(keys: Sequence[str]) -> list[Column | str]:
+    """What to partition a window by. The hash in front spares the sort most full comparisons."""
+    return [F.xxhash64(*keys, "_day"), *keys, "_day"]
+
+
+def _days_within(seconds: int) -> Column:
+    """The days that come within ``seconds`` of a row's instant."""
+    second = F.unix_seconds(TIME)
+    return F.sequence(F.floor((second - seconds) / DAY), F.floor((second + seconds) / DAY))
 
 
-def with_neighbours(series: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
+def with_previous(series: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
+    """Add the struct ``previous``: the instant and ``values`` of the row before, however old."""
+    in_day = Window.partitionBy(*_series_day(keys)).orderBy(TIME)
+    marked = series.withColumns({"_day": slot(TIME, DAY), "_reading": F.struct(TIME, *values)})
+    linked = marked.withColumns(
+        {"previous": F.lag("_reading").over(in_day), "_next_at": F.lead(TIME).over(in_day)}
+    )
+    at_edge = F.isnull("previous") | F.isnull("_next_at")
+    across_days = F.lag("_reading").over(Window.partitionBy(*keys).orderBy(TIME))
+    edges = linked.filter(at_edge).withColumn("previous", F.coalesce("previous", across_days))
+    return linked.filter(~at_edge).unionByName(edges).select(*series.columns, "previous")
+
+
+def with_neighbours(series: DataFrame, keys: Sequence[str], reach: int, *values: str) -> DataFrame:
     """Add the structs ``previous`` and ``next``: the instant and ``values`` of the adjacent rows.
 
-    They are null only at the ends of a series, however far apart its rows are.
+    Each is null unless that row is within ``reach`` seconds. Rows near midnight are lent to the
+    other day as well, so one pass is enough.
     """
-    reading = F.struct(TIME, *values)
-    in_day = Window.partitionBy(*keys, "_day").orderBy(TIME)
-    linked = (
-        series.withColumn("_day", slot(TIME, DAY))
-        .withColumn("_reading", reading)
-        .withColumns(
-            {"previous": F.lag("_reading").over(in_day), "next": F.lead("_reading").over(in_day)}
-        )
+    in_day = Window.partitionBy(*_series_day(keys)).orderBy(TIME)
+    lent = series.withColumns(
+        {"_reading": F.struct(TIME, *values), "_day": F.explode(_days_within(reach))}
     )
-    at_edge = F.isnull("previous") | F.isnull("next")
-    across_days = Window.partitionBy(*keys).orderBy(TIME)
-    edges = linked.filter(at_edge).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag("_reading").over(across_days)),
-            "next": F.coalesce("next", F.lead("_reading").over(across_days)),
-        }
+    linked = lent.withColumns(
+        {"previous": F.lag("_reading").over(in_day), "next": F.lead("_reading").over(in_day)}
     )
-    return linked.filter(~at_edge).unionByName(edges).drop("_day", "_reading")
+    sides = [
+        F.when(F.abs(seconds_between(TIME, f"{side}.{TIME}")) <= reach, F.col(side)).alias(side)
+        for side in ("previous", "next")
+    ]
+    return linked.filter(F.col("_day") == slot(TIME, DAY)).select(*series.columns, *sides)
 
 
 def _join_pieces(
     pieces: DataFrame, scope: Sequence[str], value: str, max_gap: int | None
 ) -> DataFrame:
-    """Merge successive pieces of runs within ``scope``, and number the results from 1.
+    """Merge successive pieces of runs within ``scope``. The last piece of each becomes the whole.
 
-    Only a piece numbered 1 can continue the one before; any other was already found to start a run.
+    Only a piece marked ``_first`` can continue the one before, as any other was already found to
+    start a run. In the result, that mark is on the first piece of each scope.
     """
-    order = Window.partitionBy(*scope).orderBy("run_start")
-    continues = (F.col("_piece") == 1) & (F.lag(value).over(order) == F.col(value))
+    order = Window.partitionBy(*scope).orderBy("run_end")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    continues = F.col("_first") & (F.lag(value).over(order) == F.col(value))
     if max_gap is not None:
         continues &= seconds_between(F.lag("run_end").over(order), "run_start") <= max_gap
     marked = pieces.withColumns(
         {
-            "_starts": F.when(continues, 0).otherwise(1),
+            "_starts": ~continues.eqNullSafe(True),
+            "_before": F.sum("readings").over(so_far) - F.col("readings"),
             "next_start": F.coalesce("next_start", F.lead("run_start").over(order)),
             "next_value": F.coalesce("next_value", F.lead(value).over(order)),
         }
     )
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        marked.withColumn("_piece", F.sum("_starts").over(so_far))
-        .groupBy(*scope, "_piece", value)
-        .agg(
-            F.min("run_start").alias("run_start"),
-            F.max("run_end").alias("run_end"),
-            F.sum("readings").alias("readings"),
-            F.max_by("next_start", "run_end").alias("next_start"),
-            F.max_by("next_value", "run_end").alias("next_value"),
-        )
+
+    def at_start(name: str) -> Column:
+        return F.max(F.when(F.col("_starts"), F.col(name))).over(so_far)
+
+    grown = marked.withColumns(
+        {
+            "run_start": at_start("run_start"),
+            "readings": F.col("_before") - at_start("_before") + F.col("readings"),
+            "_first": at_start("_before") == 0,
+            "_ends": F.lead("_starts", 1, True).over(order),
+        }
     )
+    return grown.filter("_ends").select(*pieces.columns)
 
 
 def runs(
@@ -93,21 +118,19 @@ def runs(
     ``run_start``, ``run_end`` and ``readings``, with ``next_start`` and ``next_value`` of the run
     that follows.
     """
-    single_readings = series.select(
-        *keys,
-        value,
-        slot(TIME, DAY).alias("_day"),
-        F.lit(1).alias("_piece"),
-        F.col(TIME).alias("run_start"),
-        F.col(TIME).alias("run_end"),
-        F.lit(1).alias("readings"),
-        F.lit(None).alias("next_start"),
-        F.lit(None).alias("next_value"),
-    )
-    daily = _join_pieces(single_readings, [*keys, "_day"], value, max_gap).drop("_day")
-    at_edge = (F.col("_piece") == 1) | F.isnull("next_start")
+    single_readings = series.selectExpr(
+        *map(quoted, [*keys, value]),
+        f"{TIME} AS run_start",
+        f"{TIME} AS run_end",
+        "1 AS readings",
+        "NULL AS next_start",
+        "NULL AS next_value",
+        "true AS _first",
+    ).withColumn("_day", slot("run_end", DAY))
+    daily = _join_pieces(single_readings, [*keys, "_day"], value, max_gap)
+    at_edge = F.col("_first") | F.isnull("next_start")
     across_days = _join_pieces(daily.filter(at_edge), keys, value, max_gap)
-    return daily.filter(~at_edge).unionByName(across_days).drop("_piece")
+    return daily.filter(~at_edge).unionByName(across_days).drop("_first", "_day")
 
 
 def with_earlier(
@@ -120,39 +143,31 @@ def with_earlier(
     to either side, so the work does not grow with the number of readings within the tolerance.
     """
     second = F.unix_seconds(TIME)
-    reading = F.struct(TIME, value)
-    nothing = F.lit(None)
-
-    def entry(day: Column, moment: Column, offered: Column, asking: Column) -> Column:
-        return F.struct(
-            day.alias("_day"),
-            moment.alias("_moment"),
-            offered.alias("_offered"),
-            asking.alias("_asking"),
-        )
-
-    days_in_reach = F.sequence(
-        F.floor((second - tolerance) / DAY), F.floor((second + tolerance) / DAY)
-    )
-    offers = F.transform(days_in_reach, lambda day: entry(day, second, reading, nothing))
     asked = second - seconds_back
-    question = entry(F.floor(asked / DAY), asked, nothing, reading)
-    entries = series.select(*keys, F.inline(F.concat(offers, F.array(question))))
+    # The first copy of a row asks, and the others offer it as an answer on the days in its reach.
+    days = F.concat(F.array(F.floor(asked / DAY)), _days_within(tolerance))
+    asks = F.col("_copy") == 0
+    copies = series.select("*", F.posexplode(days).alias("_copy", "_day")).withColumns(
+        {
+            "_moment": F.when(asks, asked).otherwise(second),
+            "_offered": F.when(~asks, F.struct(TIME, value)),
+        }
+    )
 
     # The DataFrame API has no IGNORE NULLS for lag and lead.
-    in_day = f"OVER (PARTITION BY {', '.join(map(quoted, keys))}, _day ORDER BY _moment)"
-    answered = entries.withColumns(
+    in_day = Window.partitionBy(*_series_day(keys)).orderBy("_moment")
+    answered = copies.withColumns(
         {
-            "_before": F.expr(f"lag(_offered) IGNORE NULLS {in_day}"),
-            "_after": F.expr(f"lead(_offered) IGNORE NULLS {in_day}"),
+            "_before": F.expr("lag(_offered) IGNORE NULLS").over(in_day),
+            "_after": F.expr("lead(_offered) IGNORE NULLS").over(in_day),
         }
-    ).filter(F.isnotnull("_asking"))
+    )
     behind = F.col("_moment") - F.unix_seconds(f"_before.{TIME}")
     ahead = F.unix_seconds(f"_after.{TIME}") - F.col("_moment")
     nearest = F.when(behind <= F.least(ahead, F.lit(tolerance)), F.col("_before")).when(
         ahead <= tolerance, F.col("_after")
     )
-    return answered.select(*keys, "_asking.*", nearest.alias("earlier"))
+    return answered.filter(asks).select(*series.columns, nearest.alias("earlier"))
 
 
 def smooth(series: DataFrame, keys: Sequence[str], value: str, half_life: int) -> DataFrame:

@@ -15,7 +15,7 @@ from garoa.functions.labels import STABLE_HPA, trend_label
 from garoa.functions.limits import filled
 from garoa.functions.numeric import absolute_gap, percent, round_half_up
 from garoa.operators.groups import at_highest, at_lowest, commonest, group_total
-from garoa.operators.series import with_neighbours
+from garoa.operators.series import with_previous
 
 CITY = ("city_nome",)
 
@@ -91,7 +91,7 @@ def pressure_trend(
     """
     instants = (
         readings.filter(filled("coletado_em"))
-        .groupBy(*city, "coletado_em")
+        .groupBy("coletado_em", *city)
         .agg(
             F.min_by("pressure", "id").alias("pressure"),
             F.min_by("weather_description", "id").alias("weather_description"),
@@ -99,7 +99,7 @@ def pressure_trend(
         )
     )
     return (
-        with_neighbours(instants, city, "last_pressure")
+        with_previous(instants, city, "last_pressure")
         .withColumn("variacao", F.try_subtract("pressure", "previous.last_pressure"))
         .withColumn("tendencia", trend_label("variacao", stable_hpa))
         .select(*city, "coletado_em", "pressure", "variacao", "tendencia", "weather_description")

@@ -316,7 +316,9 @@ def silver_compact_repeats(spark: SparkSession, dataset: str) -> DataFrame:
     """The history rewritten without its copies, with how many rows each kept one stands for."""
     compacted = load.without_copies(read_observations(spark, dataset))
     stored = Warehouse.scratch(spark).save("compacted_history", compacted, dated_by="coletado_em")
-    return stored.select("id", "city_id", "coletado_em", "temperatura", "carregado_em", "copies")
+    return stored.read().select(
+        "id", "city_id", "coletado_em", "temperatura", "carregado_em", "copies"
+    )
 
 
 def silver_evolve_precipitation(spark: SparkSession, dataset: str) -> DataFrame:

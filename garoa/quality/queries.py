@@ -84,7 +84,7 @@ def stuck_sensor_runs(spark: SparkSession, dataset: str) -> DataFrame:
 def city_name_history(spark: SparkSession, dataset: str) -> DataFrame:
     """The stored, dated history of each city's name."""
     history = names.name_history(read_observations(spark, dataset))
-    return Warehouse.scratch(spark).save("city_name_history", history)
+    return Warehouse.scratch(spark).save("city_name_history", history).read()
 
 
 def city_name_conflicts(spark: SparkSession, dataset: str) -> DataFrame:

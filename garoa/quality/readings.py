@@ -1,11 +1,13 @@
 """Readings that cannot be right: out of range, spiking or stuck."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from garoa.functions.clock import HOUR, seconds_between
+from garoa.functions.clock import HOUR
 from garoa.functions.limits import PHYSICAL_LIMITS, filled
 from garoa.operators.series import latest_per_instant, runs, with_neighbours
 from garoa.session import concurrently
@@ -29,39 +31,37 @@ RANGE_RULES = {
 Limits = Mapping[str, tuple[float, float]]
 
 
-def broken_rules(limits: Limits = PHYSICAL_LIMITS) -> Column:
-    """The list of rules that a reading breaks, each as ``rule`` and ``bad_value``."""
+def _breaches(limits: Limits) -> dict[str, Column]:
+    """For each rule, whether a reading breaks it. Null, for a missing measure, means it does not."""
+    return {
+        "missing_time": F.isnull("coletado_em"),
+        "future_time": F.col("coletado_em") > F.col("carregado_em"),
+        "missing_city": ~filled("city_id", "city_nome") | (F.trim("city_nome") == ""),
+        **{rule: ~F.col(name).between(*limits[name]) for rule, name in RANGE_RULES.items()},
+    }
 
-    def check(rule: str, is_broken: Column, measure: str | None = None) -> Column:
-        bad_value = (F.col(measure) if measure else F.lit(None)).cast("double")
-        return F.when(is_broken, F.struct(F.lit(rule).alias("rule"), bad_value.alias("bad_value")))
 
-    checks = [
-        check("missing_time", F.isnull("coletado_em")),
-        check("future_time", F.col("coletado_em") > F.col("carregado_em")),
-        check("missing_city", ~filled("city_id", "city_nome") | (F.trim("city_nome") == "")),
-        *(
-            check(rule, ~F.col(measure).between(*limits[measure]), measure)
-            for rule, measure in RANGE_RULES.items()
-        ),
-    ]
-    return F.array_compact(F.array(*checks))
+def _finding(rule: str) -> Column:
+    measure = F.col(RANGE_RULES[rule]) if rule in RANGE_RULES else F.lit(None)
+    return F.struct(F.lit(rule).alias("rule"), measure.cast("double").alias("bad_value"))
 
 
 def split_by_range(
     warehouse: Warehouse, readings: DataFrame, limits: Limits = PHYSICAL_LIMITS
 ) -> DataFrame:
-    """Store each reading as clean or as quarantined, and return the latter with ``broken_rules``.
+    """Store each reading as clean or as quarantined, and return the latter.
 
-    ``limits`` may override the physical limits of some measures only.
+    Their ``broken_rules`` list each ``rule`` with its ``bad_value``. ``limits`` may override the
+    physical limits of some measures only.
     """
-    checked = readings.withColumn("broken_rules", broken_rules({**PHYSICAL_LIMITS, **limits}))
-    is_clean = F.array_size("broken_rules") == 0
-    clean = checked.filter(is_clean).drop("broken_rules")
+    breaches = _breaches({**PHYSICAL_LIMITS, **limits})
+    is_faulty = reduce(or_, breaches.values()).eqNullSafe(True)
+    findings = F.array(*(F.when(breach, _finding(rule)) for rule, breach in breaches.items()))
+    faulty = readings.filter(is_faulty).withColumn("broken_rules", F.array_compact(findings))
     concurrently(
         warehouse.spark,
-        lambda: warehouse.save(CLEAN, clean, dated_by="coletado_em"),
-        lambda: warehouse.save(QUARANTINED, checked.filter(~is_clean)),
+        lambda: warehouse.save(CLEAN, readings.filter(~is_faulty), dated_by="coletado_em"),
+        lambda: warehouse.save(QUARANTINED, faulty),
     )
     return warehouse.read(QUARANTINED)
 
@@ -76,13 +76,10 @@ def spikes(readings: DataFrame, jump: float = 8.0, max_gap: int = 4 * HOUR) -> D
 
     Both neighbours must be within ``max_gap`` seconds, since real weather changes over a long pause.
     """
-    series = with_neighbours(_thermometer_series(readings), STATION, "temperatura")
-    is_dense = (seconds_between("previous.coletado_em", "coletado_em") <= max_gap) & (
-        seconds_between("coletado_em", "next.coletado_em") <= max_gap
-    )
+    series = with_neighbours(_thermometer_series(readings), STATION, max_gap, "temperatura")
     rises = [F.col("temperatura") - F.col(f"{side}.temperatura") for side in ("previous", "next")]
     stands_out = (F.least(*rises) > jump) | (F.greatest(*rises) < -jump)
-    return series.filter(is_dense & stands_out).selectExpr(
+    return series.filter(filled("previous", "next") & stands_out).selectExpr(
         "id",
         *STATION,
         "coletado_em",

@@ -1,12 +1,13 @@
 """Writes that keep one row per key. Both read only the partitions that the new rows fall into."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garoa.operators.columns import check_columns
 from garoa.operators.groups import join_on_keys
+from garoa.schemas import quoted
 from garoa.sources.table import Table
 
 
@@ -16,14 +17,19 @@ def _periods_met(table: Table, rows: DataFrame, known: Collection[str] | None) -
     return () if table.is_empty() else table.layout.periods_of(rows)
 
 
-def _packed(table: Table, rows: DataFrame) -> DataFrame:
+def _struct_of_values(rows: DataFrame, keys: Sequence[str]) -> Column:
+    values = [quoted(name) for name in rows.columns if name not in keys]
+    return F.expr(f"struct({', '.join(values)})")
+
+
+def _once_per_key(table: Table, rows: DataFrame) -> DataFrame:
     """The keys, with the other columns as the struct ``new``. A repeated key fails the job."""
     keys = table.layout.keys
-    values = F.struct(*(name for name in rows.columns if name not in keys))
     complaint = F.concat(
         F.lit(f"Rows for {table.layout.name} have a key twice: "), F.to_json(F.struct(*keys))
     )
-    only_row = F.when(F.count("*") > 1, F.raise_error(complaint)).otherwise(F.any_value(values))
+    values = F.any_value(_struct_of_values(rows, keys))
+    only_row = F.when(F.count("*") > 1, F.raise_error(complaint)).otherwise(values)
     return rows.groupBy(*keys).agg(only_row.alias("new"))
 
 
@@ -47,19 +53,24 @@ def upsert(
     keys, columns = table.layout.keys, table.latest().columns
     check_columns(rows, columns)
     periods = _periods_met(table, rows, periods)
-    others = [name for name in columns if name not in keys]
-    stored = table.read(periods).select(*keys, F.struct(*others).alias("old"))
+    offered = _once_per_key(table, rows)
+    if table.periods().isdisjoint(periods):
+        table.append(offered.select(*keys, "new.*"), label)
+        return
 
+    stored = table.read(periods)
+    stored = stored.select(*keys, _struct_of_values(stored, keys).alias("old"))
     wins = F.isnotnull("new")
     if only_if is not None:
         wins &= F.isnull("old") | only_if
-
-    def merged(name: str) -> Column:
-        old = F.col(f"old.{name}")
-        return F.when(wins, F.col(f"new.{name}")).otherwise(old) if name in rows.columns else old
-
-    both = join_on_keys(stored, _packed(table, rows), keys, "full")
-    table.overwrite(both.select(*keys, *(merged(n).alias(n) for n in others)), periods, label)
+    both = join_on_keys(stored, offered, keys, "full").withColumn("wins", wins)
+    updated = [quoted(name) for name in rows.columns if name not in keys]
+    merged = both.selectExpr(
+        *map(quoted, keys),
+        *(f"IF(wins, new.{name}, old.{name}) AS {name}" for name in updated),
+        *(f"old.{quoted(name)}" for name in columns if name not in rows.columns),
+    )
+    table.overwrite(merged, periods, label)
 
 
 def unseen(table: Table, rows: DataFrame, periods: Collection[str] | None = None) -> DataFrame:

@@ -114,6 +114,7 @@ class Table:
         self.location = location
         self.layout = layout
         self._latest: Version | None = None
+        self._highest_ids: dict[int, int | None] = {}
 
     def create_if_absent(self) -> Table:
         if not self._version_file(0).exists():
@@ -223,8 +224,10 @@ class Table:
     def _highest_id(self, version: Version) -> int | None:
         if "id" not in version.columns or not version.newest:
             return version.id_floor
-        highest = F.greatest(F.max("id"), F.lit(version.id_floor))
-        return self._scan(version.newest).agg(highest).first()[0]
+        if version.number not in self._highest_ids:
+            highest = F.greatest(F.max("id"), F.lit(version.id_floor))
+            self._highest_ids = {version.number: self._scan(version.newest).agg(highest).first()[0]}
+        return self._highest_ids[version.number]
 
     def _write(self, rows: DataFrame, id_floor: int) -> list[str]:
         rows = rows.withColumn("period", self.layout.period())
@@ -263,11 +266,11 @@ class Warehouse:
         (self.root / f"{name}/versions").require(f"Table {name}")
         return Table(self.root / name, Layout(name, {})).read()
 
-    def save(self, name: str, rows: DataFrame, dated_by: str | None = None) -> DataFrame:
-        """Store ``rows`` in place of any earlier content of the table, and read them back."""
+    def save(self, name: str, rows: DataFrame, dated_by: str | None = None) -> Table:
+        """Store ``rows`` as the table ``name``, in place of any earlier content."""
         table = self.table(Layout(name, dict(rows.dtypes), dated_by=dated_by))
         table.overwrite(rows)
-        return table.read()
+        return table
 
     def register_views(self) -> list[str]:
         """Make every table's present version available to Spark SQL under its name."""

@@ -9,7 +9,7 @@ from garoa.functions.clock import HOUR, date_of, seconds_between, slot
 from garoa.functions.labels import RAIN_CONDITIONS, STABLE_HPA
 from garoa.functions.limits import filled
 from garoa.operators.groups import first_per_key
-from garoa.operators.series import with_neighbours
+from garoa.operators.series import with_previous
 from garoa.session import concurrently
 from garoa.sources.keyed import upsert
 from garoa.sources.table import Layout, Warehouse, days_in
@@ -68,7 +68,7 @@ def _alerts(pressures: DataFrame, stable_hpa: int) -> DataFrame:
     series = first_per_key(pressures, ["city_id", "coletado_em"], "payload_id")
     change = F.try_subtract("pressure", "previous.pressure").alias("variacao")
     return (
-        with_neighbours(series, ["city_id"], "pressure")
+        with_previous(series, ["city_id"], "pressure")
         .select(*_PRESSURE, F.col("previous.coletado_em").alias("previous_at"), change)
         .filter(F.col("variacao") < -stable_hpa)
     )

@@ -74,16 +74,31 @@ def walked(spark, walks):
     return frame(spark, {"k": "string", "coletado_em": "timestamp", "v": "int"}, rows).repartition(3)
 
 
-def test_neighbours_are_found_across_days(walks, walked):
+def test_the_previous_reading_is_found_across_any_pause(walks, walked):
     expected = [
-        (key, now[0], *before, *after)
+        (key, *now, *before)
         for key, walk in walks.items()
-        for before, now, after in zip([(None, None), *walk], walk, [*walk[1:], (None, None)])
+        for before, now in pairwise([(None, None), *walk])
     ]
-    linked = series.with_neighbours(walked, ["k"], "v").select("k", "coletado_em", "previous.*", "next.*")
+    linked = series.with_previous(walked, ["k"], "v").select(*walked.columns, "previous.*")
     assert_rows(tuples(linked), expected)
 
 
+@pytest.mark.parametrize("reach", [14400, 2 * 86400])
+def test_neighbours_in_reach_are_found_across_midnight(walks, walked, reach):
+    def if_near(now, other):
+        is_near = other and abs((now[0] - other[0]).total_seconds()) <= reach
+        return other if is_near else (None, None)
+
+    expected = [
+        (key, *now, *if_near(now, before), *if_near(now, after))
+        for key, walk in walks.items()
+        for before, now, after in zip([None, *walk], walk, [*walk[1:], None])
+    ]
+    linked = series.with_neighbours(walked, ["k"], reach, "v")
+    assert_rows(tuples(linked.select(*walked.columns, "previous.*", "next.*")), expected)
+
+
 @pytest.mark.parametrize("max_gap", [None, 14400])
 def test_runs_are_joined_across_days(walks, walked, max_gap):
     expected = []
