@@ -16,7 +16,7 @@ from garoa.operators.groups import (
     top_per_key,
 )
 from garoa.plans import marts
-from garoa.plans.gold import CITY_DAY
+from garoa.plans.gold import CITY_DAY, daily_figures
 
 # Compass sectors, clockwise from north, and the speed in m/s below which wind has no direction.
 SECTORS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
@@ -30,8 +30,7 @@ def _usual_condition(readings: DataFrame, keys: list[str], name: str) -> DataFra
 
 def dashboard(readings: DataFrame) -> DataFrame:
     """The headline figures of the gold tables in one row per city and day."""
-    figures = [*marts.temperature_figures(), *marts.amplitude_figures(), *marts.feels_like_figures()]
-    days = marts.per_city_day(readings, figures)
+    days = marts.per_city_day(readings, daily_figures())
     alerts = marts.per_city_day(
         marts.pressure_trend(readings),
         [

@@ -4,8 +4,6 @@ Each station is measured for a set of symptoms. What is normal for a symptom, it
 its spread, is learnt from all stations with percentiles, which the faulty few cannot distort.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from garoa.functions.clock import DAY, hours_covered, slot
 from garoa.functions.limits import filled, if_plausible, plausible
 from garoa.functions.numeric import absolute_gap
 from garoa.models.forecasts import with_predicted_feels_like
+from garoa.operators.columns import stack
 from garoa.operators.numbering import number_rows
 from garoa.operators.proximity import with_neighbour_median
 from garoa.quality.readings import RANGE_RULES, STATION
@@ -129,7 +128,7 @@ def rank_stations(
         _against_neighbours(days, cities, radius_km),
     ]
     stations = checkpointed(
-        reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), findings)
+        stack(findings)
         .groupBy(*STATION)
         .agg(F.max("readings").alias("readings"), *(F.round(F.max(s), 6).alias(s) for s in SYMPTOMS))
     )

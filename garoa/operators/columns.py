@@ -1,6 +1,7 @@
 """Reshaping and profiling columns."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,11 @@ def insert_after(rows: DataFrame, anchor: str, name: str, value: Column) -> Data
     return rows.withColumn(name, value).selectExpr(*map(quoted, order))
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, matched by column name, with nulls where a table lacks a column."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def check_columns(rows: DataFrame, columns: Columns) -> None:
     """Refuse rows with a column that ``columns`` lacks or cannot hold without loss."""
     unknown = [name for name in rows.columns if name not in columns]

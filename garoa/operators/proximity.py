@@ -58,6 +58,16 @@ def within(
     )
 
 
+def close_sites(rows: DataFrame, radius_km: float) -> DataFrame:
+    """Each distinct ``site`` of the rows with each one ``near`` it, itself included.
+
+    Sites are far fewer than their readings, so distances are worked out here once, and days or
+    hours are joined on afterwards.
+    """
+    sites = rows.select("site").distinct()
+    return within(sites, sites.toDF("near"), radius_km).select("site", "near")
+
+
 def nearest(seekers: DataFrame, candidates: DataFrame, places: int, radius_km: float) -> DataFrame:
     """For each seeker, the ``places`` nearest other candidates within the radius. The search is exact.
 
@@ -110,7 +120,7 @@ def with_neighbour_median(
     """
     group = ["site", *on]
     offered = rows.select(*on, value, F.col("site").alias("near"))
-    nearby = within(rows.select(*group).distinct(), offered, radius_km, on)
+    nearby = close_sites(rows, radius_km).join(offered, "near")
     # The two middle positions among all values but one.
     middles = {"_lower": F.floor(F.col("size") / 2), "_upper": F.ceil(F.col("size") / 2)}
     around_middle = (

@@ -1,40 +1,34 @@
-"""The gold task: keeping the five gold tables in step with the history.
+"""The five gold tables, and refreshing them from the whole history."""
 
-``refresh`` works everything out again. ``catch_up`` gives the same tables from only what silver has
-gained, so its cost follows the size of a load rather than the length of the history.
-"""
-
-from collections.abc import Collection, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from garoa.functions.clock import UTC, date_of
-from garoa.functions.limits import filled
-from garoa.operators.groups import group_total, join_on_keys
+from garoa.functions.clock import UTC
+from garoa.operators.columns import stack
 from garoa.plans import marts
 from garoa.session import checkpointed, concurrently
 from garoa.sources.keyed import insert_if_absent, upsert
-from garoa.sources.table import Layout, Table, Warehouse, days_in
+from garoa.sources.table import Layout, Table, Warehouse
 
 CITY_DAY = ("city_nome", "data")
 CITY_HOUR = ("city_nome", "hora")
 CITY_INSTANT = ("city_nome", "coletado_em")
 
-_LABEL_PREFIX = "silver-"
-
 
-def _daily(name: str, **figures: str) -> Layout:
+def daily_layout(name: str, **figures: str) -> Layout:
+    """A table with an id and the given columns for each city and day."""
     columns = {"id": "bigint", "city_nome": "string", "data": "date", **figures}
     return Layout(name, columns, keys=CITY_DAY, dated_by="data", monthly=True)
 
 
 # The gold tables, under the names and with the columns that dashboards read.
-DAILY_TEMPERATURE = _daily(
+DAILY_TEMPERATURE = daily_layout(
     "gold_temperatura_diaria", temp_media="double", temp_max="double", temp_min="double"
 )
-THERMAL_AMPLITUDE = _daily(
+THERMAL_AMPLITUDE = daily_layout(
     "gold_amplitude_termica",
     amplitude="double",
     hora_mais_quente="int",
@@ -70,62 +64,32 @@ HOURLY_PATTERN = Layout(
     },
     keys=(*CITY_HOUR, "weather_main"),
 )
-FEELS_LIKE = _daily(
+FEELS_LIKE = daily_layout(
     "gold_sensacao_termica",
     diff_media="double",
     diff_max="double",
     hora_maior_divergencia="int",
     condicao_maior_divergencia="string",
 )
+
 DAILY_TABLES = (DAILY_TEMPERATURE, THERMAL_AMPLITUDE, FEELS_LIKE)
+UPSERTED_TABLES = (DAILY_TEMPERATURE, THERMAL_AMPLITUDE, HOURLY_PATTERN, FEELS_LIKE)
 GOLD_TABLES = (DAILY_TEMPERATURE, THERMAL_AMPLITUDE, PRESSURE_TREND, HOURLY_PATTERN, FEELS_LIKE)
 
-# Each city-day's last reading, so that a predecessor of any age is found without reading silver.
-DAY_CLOSINGS = _daily("day_closings", closing="struct<coletado_em:timestamp,id:bigint,pressure:int>")
-
-# The counts behind the hourly pattern, from which its commonest descriptions can be kept exact.
-CONDITION_COUNTS = Layout(
-    "condition_counts",
-    {
-        "city_nome": "string",
-        "hora": "int",
-        "weather_main": "string",
-        "weather_description": "string",
-        "readings": "bigint",
-        "added": "bigint",
-    },
-)
-
-
-def closing_figure() -> Column:
-    """The aggregate that ``DAY_CLOSINGS`` stores."""
-    return F.max(F.struct("coletado_em", "id", "pressure")).alias("closing")
 
-
-def _all_daily_figures(zone: str) -> list[Column]:
+def daily_figures(zone: str = UTC) -> list[Column]:
+    """The aggregates of all three daily tables."""
     return [
         *marts.temperature_figures(),
         *marts.amplitude_figures(zone),
         *marts.feels_like_figures(zone),
-        closing_figure(),
     ]
 
 
-def touched_days(load: DataFrame, zone: str = UTC) -> DataFrame:
-    """The city-days for which a load has readings."""
-    day = date_of("coletado_em", zone).alias("data")
-    return load.filter(filled("coletado_em")).select("city_nome", day).distinct()
-
-
-def only_touched(days: DataFrame, load: DataFrame, zone: str = UTC) -> DataFrame:
-    """The rows of a daily table that a load can have changed."""
-    return join_on_keys(days, touched_days(load, zone), CITY_DAY, "left_semi")
-
-
-def _upsert_days(tables: Sequence[Table], days: DataFrame, label: str | None = None) -> None:
-    """Feed several daily tables from one pass over the readings."""
+def upsert_days(tables: Sequence[Table], days: DataFrame, label: str | None = None) -> None:
+    """Give several daily tables their columns of ``days``, which is worked out only once."""
     days = checkpointed(days)
-    months = () if all(table.is_empty() for table in tables) else DAILY_TEMPERATURE.periods_of(days)
+    months = () if all(map(Table.is_empty, tables)) else DAILY_TEMPERATURE.periods_of(days)
 
     def write(table: Table) -> None:
         own = [name for name in days.columns if name in table.layout.columns]
@@ -134,138 +98,25 @@ def _upsert_days(tables: Sequence[Table], days: DataFrame, label: str | None = N
     concurrently(days.sparkSession, *(partial(write, table) for table in tables))
 
 
-def extend_trend(
-    trend: Table,
-    recent: DataFrame,
-    closings: DataFrame,
-    periods: Collection[str] | None = None,
-    label: str | None = None,
-) -> None:
-    """Insert the trend rows of new instants. Stored rows stay, even after a late predecessor.
-
-    ``recent`` must hold all readings of the UTC days ``periods``, and ``closings`` the last reading
-    of every other city-day.
-    """
-    bridges = closings.select("city_nome", "closing.*")
-    candidates = marts.pressure_trend(recent.unionByName(bridges, allowMissingColumns=True))
-    if periods is not None:
-        candidates = trend.layout.within(candidates, periods)
-    insert_if_absent(trend, candidates, periods=periods, label=label)
-
-
-def repair_trend(trend: Table, history: DataFrame) -> DataFrame:
-    """Correct the stored trend rows that late readings have made wrong, and return those rows."""
-    stored = trend.read().selectExpr(
-        *CITY_INSTANT, "variacao AS stored_variacao", "tendencia AS stored_tendencia"
-    )
-    compared = join_on_keys(stored, marts.pressure_trend(history), CITY_INSTANT)
-    wrong = checkpointed(compared.filter(~F.equal_null("stored_variacao", "variacao")))
-    upsert(trend, wrong.drop("stored_variacao", "stored_tendencia"))
-    return wrong
-
-
-def fold_pattern(
-    warehouse: Warehouse, load: DataFrame, label: str, zone: str = UTC, afresh: bool = False
-) -> None:
-    """Add a load to the stored counts, once per ``label``, and upsert the city-hours it touches.
-
-    With ``afresh``, the load is the whole history and earlier counts are forgotten.
-    """
-    counts = warehouse.table(CONDITION_COUNTS)
-    summed = marts.condition_counts(load, zone).withColumn("added", F.col("readings"))
-    if not (afresh or counts.is_empty()):
-        summed = (
-            counts.read()
-            .withColumn("added", F.lit(0))
-            .unionByName(summed)
-            .groupBy(*CITY_HOUR, "weather_main", "weather_description")
-            .agg(F.sum("readings").alias("readings"), F.sum("added").alias("added"))
-        )
-    counts.overwrite(summed, label=label)
-    touched = counts.read().withColumn("touched", group_total("added", CITY_HOUR) > 0)
-    pattern = marts.pattern_from_counts(touched.filter("touched"))
-    upsert(warehouse.table(HOURLY_PATTERN), pattern, label=label)
-
-
 def refresh(warehouse: Warehouse, history: DataFrame, zone: str = UTC) -> None:
     """Create the five gold tables if absent, and refresh them from the whole history.
 
-    Each table changes whole or not at all, and a repeat changes nothing, so a refresh that stopped
-    is completed by running it again.
+    The pressure trend only gains rows; the others are upserted. Each table changes whole or not at
+    all, and a repeat changes nothing, so a refresh that stopped is completed by running it again.
     """
     daily = [warehouse.table(layout) for layout in DAILY_TABLES]
     trend, pattern = warehouse.table(PRESSURE_TREND), warehouse.table(HOURLY_PATTERN)
     concurrently(
         warehouse.spark,
         lambda: insert_if_absent(trend, marts.pressure_trend(history), periods=trend.periods()),
-        lambda: _upsert_days(daily, marts.per_city_day(history, _all_daily_figures(zone), zone)),
+        lambda: upsert_days(daily, marts.per_city_day(history, daily_figures(zone), zone)),
         lambda: upsert(pattern, marts.hourly_pattern(history, zone)),
     )
 
 
-def _silver_version_in(table: Table) -> int:
-    """The latest version of silver that ``catch_up`` has applied to the table."""
-    labels = [label for label in table.latest().labels if label.startswith(_LABEL_PREFIX)]
-    return max((int(label.removeprefix(_LABEL_PREFIX)) for label in labels), default=0)
-
-
-def _gained_since(silver: Table, *tables: Table) -> DataFrame | None:
-    """What silver has gained that some of the tables lack; None if they must start from scratch."""
-    version = min(map(_silver_version_in, tables))
-    return silver.appended_since(version) if version else None
-
-
-def _catch_up_pattern(warehouse: Warehouse, silver: Table, label: str, zone: str) -> None:
-    counts, pattern = warehouse.table(CONDITION_COUNTS), warehouse.table(HOURLY_PATTERN)
-    counted = _silver_version_in(counts)
-    if counted > _silver_version_in(pattern):
-        # A stop between the two writes: finish that fold before its marks are overwritten.
-        fold_pattern(warehouse, silver.read(), f"{_LABEL_PREFIX}{counted}", zone)
-    load = _gained_since(silver, counts)
-    fold_pattern(warehouse, silver.read() if load is None else load, label, zone, load is None)
-
-
-def _utc_days_around(load: DataFrame, zone: str) -> set[str]:
-    """The UTC days that hold all readings of the load's days, which are those of ``zone``."""
-    day = date_of("coletado_em", zone)
-    return days_in(load, day) if zone == UTC else days_in(load, day - 1, until=day + 1)
-
-
-def _catch_up_days(warehouse: Warehouse, silver: Table, label: str, zone: str) -> None:
-    trend, closings = warehouse.table(PRESSURE_TREND), warehouse.table(DAY_CLOSINGS)
-    daily = [*map(warehouse.table, DAILY_TABLES), closings]
-    load = _gained_since(silver, trend, *daily)
-    periods = None if load is None else _utc_days_around(load, zone)
-    recent = silver.read(periods)
-    days = marts.per_city_day(recent, _all_daily_figures(zone), zone)
-    bridges = closings.read(() if load is None else None)
-    concurrently(
-        warehouse.spark,
-        lambda: extend_trend(trend, recent, bridges, periods, label),
-        lambda: _upsert_days(daily, days if load is None else only_touched(days, load, zone), label),
-    )
-
-
-def catch_up(warehouse: Warehouse, silver: Table, zone: str = UTC) -> None:
-    """Bring the five gold tables up to the present version of ``silver``.
-
-    Each table remembers the version that it has, so missed loads and half-finished refreshes are
-    made good. Only the days with new readings are read from silver, unless it was rewritten.
-    """
-    label = f"{_LABEL_PREFIX}{silver.latest().number}"
-    concurrently(
-        warehouse.spark,
-        lambda: _catch_up_days(warehouse, silver, label, zone),
-        lambda: _catch_up_pattern(warehouse, silver, label, zone),
-    )
-
-
 def stacked(warehouse: Warehouse, layouts: Sequence[Layout] = GOLD_TABLES) -> DataFrame:
     """Stored gold tables as one, named in ``tabela``: keys first, without ids."""
-    tables = [
-        warehouse.read(layout.name).withColumn("tabela", F.lit(layout.name)) for layout in layouts
-    ]
+    tables = stack(warehouse.read(t.name).withColumn("tabela", F.lit(t.name)) for t in layouts)
     keys = [key for layout in layouts for key in layout.keys]
     columns = [name for layout in layouts for name in layout.columns]
-    union = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
-    return union.select("tabela", *dict.fromkeys(keys + columns)).drop("id", "weather_id")
+    return tables.select("tabela", *dict.fromkeys(keys + columns)).drop("id", "weather_id")

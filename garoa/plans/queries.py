@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from garoa.functions.clock import SAO_PAULO, date_of, from_epoch, hour_of, utc_offset, wall_clock
 from garoa.operators.groups import join_on_keys
-from garoa.plans import extract, gold, load, marts, recovery
+from garoa.plans import extract, gold, incremental, load, marts, recovery
 from garoa.plans.hourly import HourlyRun
 from garoa.plans.transform import stage_delivery, to_readings
 from garoa.schemas import READING
@@ -184,9 +184,10 @@ def gold_daily_incremental(
     before = table.read().selectExpr(
         *gold.CITY_DAY, "temp_media AS previous_media", "id AS previous_id"
     )
-    upsert(table, gold.only_touched(marts.daily_temperature(history), second_load))
+    recent = history.filter(incremental.is_in_reach_of(second_load))
+    upsert(table, incremental.only_touched(marts.daily_temperature(recent), second_load))
 
-    touched = gold.touched_days(second_load).withColumn("touched", F.lit(True))
+    touched = incremental.touched_days(second_load).withColumn("touched", F.lit(True))
     action = (
         F.when(F.isnull("previous_id"), "inserted")
         .when(F.col("touched"), "updated")
@@ -206,11 +207,11 @@ def gold_pressure_trend_append(
 ) -> DataFrame:
     """The insert-only pressure trend after two loads, with the load that inserted each row."""
     history = read_observations(spark, dataset)
-    first_load, _ = split_at(history, "carregado_em", second)
+    first_load, second_load = split_at(history, "carregado_em", second)
     trend = Warehouse.scratch(spark).table(gold.PRESSURE_TREND)
     insert_if_absent(trend, marts.pressure_trend(first_load))
     load_no = F.when(F.col("id") <= trend.highest_id(), 1).otherwise(2)
-    insert_if_absent(trend, marts.pressure_trend(history), periods=trend.periods())
+    incremental.extend_trend(trend, history, second_load)
     return trend.read().withColumn("load_no", load_no).drop("id")
 
 
@@ -219,19 +220,21 @@ def gold_pressure_trend_repair(
 ) -> DataFrame:
     """The trend rows of the first load that the second has made wrong, before and after repair."""
     history = read_observations(spark, dataset)
-    first_load, _ = split_at(history, "carregado_em", second)
+    first_load, second_load = split_at(history, "carregado_em", second)
     trend = Warehouse.scratch(spark).table(gold.PRESSURE_TREND)
     insert_if_absent(trend, marts.pressure_trend(first_load))
-    return gold.repair_trend(trend, history).drop("pressure", "weather_description")
+    repaired = incremental.repair_trend(trend, history, late=second_load)
+    return repaired.drop("pressure", "weather_description")
 
 
 def gold_hourly_pattern_incremental(spark: SparkSession, dataset: str) -> DataFrame:
     """The hourly pattern after the staged readings are folded in, with how many each row gained."""
     warehouse = Warehouse.scratch(spark)
     pattern = warehouse.table(gold.HOURLY_PATTERN)
-    gold.fold_pattern(warehouse, read_observations(spark, dataset), "history")
+    incremental.fold_pattern(warehouse, read_observations(spark, dataset), "history")
     before = pattern.read().selectExpr("id", "ocorrencias AS before")
-    gold.fold_pattern(warehouse, read_table(spark, dataset, "staged_observations"), "stage")
+    staged = read_table(spark, dataset, "staged_observations")
+    incremental.fold_pattern(warehouse, staged, "stage")
     return (
         pattern.read()
         .join(before, "id", "left")

@@ -54,7 +54,7 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     if periods:
         replay = f"replay-{quarantine.latest().number}"
         insert_if_absent(ledger, recovered.select(*RECOVERED.columns), label=replay)
-        for label in sorted(ledger.latest().labels.keys() - silver.latest().labels.keys()):
+        for label in sorted(ledger.labels() - silver.labels()):
             silver.append(ledger.written_by(label).drop("response_id"), label)
         remaining = quarantine.read(periods).join(recovered, "response_id", "left_anti")
         quarantine.overwrite(remaining, periods)

@@ -52,7 +52,10 @@ def keep_latest_documents(payloads: DataFrame, folder: Location) -> int:
         *PAYLOAD, "payload_id", F.unix_micros("landed_at").alias("landed_micros")
     )
     document = F.to_json(F.struct(*arrivals.columns), {"ignoreNullFields": "false"})
-    written = last_per_key(arrivals, ["id"], *_ARRIVAL).select(document).mapInArrow(put, "changed long")
+    # The work lies in the files, not in the bytes, so Spark must not merge these small partitions.
+    tasks = folder.spark.sparkContext.defaultParallelism
+    latest = last_per_key(arrivals, ["id"], *_ARRIVAL).repartition(tasks, "id")
+    written = latest.select(document).mapInArrow(put, "changed long")
     return written.agg(F.sum("changed")).first()[0] or 0
 
 

@@ -44,14 +44,18 @@ class Location:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def move_to(self, target: Location) -> None:
+        """Rename this to ``target``, which must not exist."""
+        if target.exists():
+            raise FileExistsError(f"Another writer has published {target.path}")
+        if not self._files.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Could not rename {self.path} to {target.path}")
+
     def publish(self, write: Callable[[Location], None]) -> None:
         """Let ``write`` fill a hidden sibling, then rename it, so that this appears only whole."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
         write(draft)
-        if self.exists():
-            raise FileExistsError(f"Another writer has published {self.path}")
-        if not self._files.rename(draft._hadoop_path, self._hadoop_path):
-            raise OSError(f"Could not rename {draft.path} to {self.path}")
+        draft.move_to(self)
 
     def publish_json(self, value: Any) -> None:
         """Store a small JSON document here, whole or not at all."""

@@ -138,8 +138,11 @@ class Table:
     def is_empty(self) -> bool:
         return not self.latest().folders
 
+    def labels(self) -> set[str]:
+        """The labels of the writes that have taken effect."""
+        return set(self.latest().labels)
+
     def has(self, label: str | None) -> bool:
-        """Whether a write with this label has taken effect."""
         return label in self.latest().labels
 
     def periods(self) -> set[str]:

@@ -9,7 +9,7 @@ from garoa.functions.labels import STABLE_HPA, is_wet
 from garoa.functions.limits import filled, if_plausible
 from garoa.operators.components import merge_linked
 from garoa.operators.groups import top_per_key
-from garoa.operators.proximity import within
+from garoa.operators.proximity import close_sites, within
 from garoa.session import checkpointed
 from garoa.spatial import NEIGHBOUR_KM, positions
 
@@ -27,13 +27,13 @@ def _with_storm(city_hours: DataFrame, radius_km: float, linger: int = 0) -> Dat
     A row lasts for its hour and ``linger`` more. Rows are connected if they are within the radius
     at the same time, or belong to one city and follow each other without a break.
 
-    Sites in a cube of half the radius are all within it of each other. So each cube's unbroken
+    Sites in a cube whose diagonal is below the radius are all neighbours. So each cube's unbroken
     stretch of hours starts as one storm, and only links between cubes are left to be merged.
     """
     last_seen = F.lag("hour").over(Window.partitionBy("city_id").orderBy("hour"))
-    placed = city_hours.withColumns(
-        {"cube": cell("site", radius_km / 1.75), "goes_on": F.col("hour") - last_seen <= 1}
-    )
+    edge_km = radius_km / 1.75
+    marks = {"cube": cell("site", edge_km), "goes_on": F.col("hour") - last_seen <= 1}
+    placed = checkpointed(city_hours.withColumns(marks))
     by_hour = Window.partitionBy("cube").orderBy("hour")
     is_joined = F.col("goes_on") | (F.col("hour") - F.lag("hour").over(by_hour) <= linger)
     stretches = (
@@ -46,8 +46,11 @@ def _with_storm(city_hours: DataFrame, radius_km: float, linger: int = 0) -> Dat
 
     lasting = F.explode(F.sequence("hour", F.col("hour") + linger)).alias("hour")
     present = cells.select("site", lasting, "storm").distinct()
-    links = within(
-        present.toDF("site", "hour", "one"), present.toDF("near", "hour", "other"), radius_km, ["hour"]
+    bridges = close_sites(cells, radius_km).filter(cell("site", edge_km) < cell("near", edge_km))
+    links = (
+        present.toDF("site", "hour", "one")
+        .join(bridges, "site")
+        .join(present.toDF("near", "hour", "other"), ["near", "hour"])
     )
     return merge_linked(cells, "storm", links)
 

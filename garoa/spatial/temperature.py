@@ -1,7 +1,6 @@
 """Daily temperatures compared with, and carried over to, places nearby."""
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,22 +9,20 @@ from garoa.climate.daily import daily_means
 from garoa.functions.geo import EARTH_RADIUS_KM, distance_km, site
 from garoa.functions.limits import filled
 from garoa.functions.numeric import absolute_gap
+from garoa.operators.columns import stack
 from garoa.operators.proximity import nearest, with_neighbour_median, within
 from garoa.session import checkpointed
 from garoa.spatial import NEIGHBOUR_KM, positions
 
 
-def _located_means(readings: DataFrame, cities: DataFrame) -> DataFrame:
-    return checkpointed(daily_means(readings).join(positions(cities), "city_id"))
-
-
 def neighbour_check(
     readings: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM, tolerance: float = 5.0
 ) -> DataFrame:
     """Each city's daily mean beside the median of its neighbours', where it has two or more."""
-    compared = with_neighbour_median(_located_means(readings, cities), "temp_mean", radius_km, ["data"])
+    means = checkpointed(daily_means(readings).join(positions(cities), "city_id"))
     return (
-        compared.filter(F.col("neighbours") >= 2)
+        with_neighbour_median(means, "temp_mean", radius_km, on=["data"])
+        .filter(F.col("neighbours") >= 2)
         .withColumn("suspect", absolute_gap("temp_mean", "neighbour_median") > tolerance)
         .drop("site")
     )
@@ -97,17 +94,16 @@ def _spread(recent: list[DataFrame], links: DataFrame) -> DataFrame:
     """
     offers = (
         recent[-1]
-        .withColumnRenamed("site", "near")
-        .join(links, "near")
-        .selectExpr("site", "data", "size", "valued AS sources", "temp_mean * valued AS temp_sum")
+        .withColumnRenamed("site_id", "near_id")
+        .join(links, "near_id")
+        .selectExpr("site_id", "data", "size", "valued AS sources", "temp_mean * valued AS total")
     )
-    for step in recent:
-        offers = offers.unionByName(step.select("site", "data", "valued"), allowMissingColumns=True)
     return (
-        offers.groupBy("site", "data")
+        stack([offers, *(step.select("site_id", "data", "valued") for step in recent)])
+        .groupBy("site_id", "data")
         .agg(
-            (F.sum("temp_sum") / F.sum("sources")).alias("temp_mean"),
-            (F.max("size") - F.coalesce(F.sum("valued"), F.lit(0))).alias("valued"),
+            (F.sum("total") / F.sum("sources")).alias("temp_mean"),
+            (F.max("size") - F.zeroifnull(F.sum("valued"))).alias("valued"),
             F.sum("sources").alias("sources"),
         )
         .filter(F.col("valued") > 0)
@@ -121,27 +117,28 @@ def fill(readings: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM
     The spreading is done between sites, with ``valued`` cities each, so cities at equal coordinates
     cost as much as one.
     """
-    catalogue = positions(cities)
-    sites = catalogue.groupBy("site").agg(F.count("*").alias("size"))
-    links = checkpointed(within(sites, sites.selectExpr("site AS near"), radius_km).drop("distance_km"))
-    measured = _located_means(readings, cities)
+    located = positions(cities)
+    sites = located.groupBy("site").agg(F.min("city_id").alias("site_id"), F.count("*").alias("size"))
+    members = located.join(sites, "site").select("city_id", "site_id")
+    pairs = within(sites, sites.selectExpr("site AS near", "site_id AS near_id"), radius_km)
+    links = checkpointed(pairs.select("site_id", "size", "near_id"))
+    measured = checkpointed(daily_means(readings).join(members, "city_id"))
 
     steps = [
-        measured.groupBy("site", "data").agg(
+        measured.groupBy("site_id", "data").agg(
             F.avg("temp_mean").alias("temp_mean"), F.count("*").alias("valued")
         )
     ]
     while not (step := checkpointed(_spread(steps[-2:], links))).isEmpty():
         steps.append(step)
 
-    columns = ["city_id", "data", "temp_mean", "fill_round", "sources"]
-    own = measured.withColumns({"fill_round": F.lit(0), "sources": F.lit(0).cast("bigint")})
+    own = measured.selectExpr("city_id", "data", "temp_mean", "0 AS fill_round", "0L AS sources")
     numbered = [step.withColumn("fill_round", F.lit(n)) for n, step in enumerate(steps[1:], 1)]
     if not numbered:
-        return own.select(*columns)
+        return own
     borrowed = (
-        reduce(DataFrame.unionByName, numbered)
-        .join(catalogue, "site")
+        stack(numbered)
+        .join(members, "site_id")
         .join(measured, ["city_id", "data"], "left_anti")
     )
-    return own.select(*columns).unionByName(borrowed.select(*columns))
+    return own.unionByName(borrowed.select(*own.columns))

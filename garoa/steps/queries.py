@@ -13,7 +13,7 @@ from garoa.functions.clock import date_of, from_epoch, hour_of
 from garoa.functions.labels import cloud_class, status_label
 from garoa.functions.limits import filled
 from garoa.functions.numeric import absolute_gap, percent, round_half_up
-from garoa.operators.columns import expand_first, flatten, profile, rename
+from garoa.operators.columns import expand_first, flatten, profile, rename, stack
 from garoa.operators.groups import (
     at_highest,
     at_lowest,
@@ -24,6 +24,7 @@ from garoa.operators.groups import (
 )
 from garoa.operators.numbering import number_rows
 from garoa.plans import extract, gold, load, marts
+from garoa.plans.incremental import only_touched
 from garoa.plans.transform import FIELD_COLUMNS, STAGE, to_readings, with_labels
 from garoa.schemas import PAYLOAD
 from garoa.sources.dataset import read_observations, read_table
@@ -175,8 +176,8 @@ def sink_upsert(spark: SparkSession, dataset: str) -> DataFrame:
     history, staged = read_observations(spark, dataset), _staged(spark, dataset)
     table = Warehouse.scratch(spark).table(gold.DAILY_TEMPERATURE)
     upsert(table, marts.daily_temperature(history))
-    days = marts.daily_temperature(history.unionByName(staged, allowMissingColumns=True))
-    upsert(table, gold.only_touched(days, staged))
+    days = marts.daily_temperature(stack([history, staged]))
+    upsert(table, only_touched(days, staged))
     return table.read().drop("id")
 
 

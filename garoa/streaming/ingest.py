@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from garoa.functions.clock import UTC
 from garoa.functions.limits import filled
 from garoa.plans import extract, gold
+from garoa.plans.incremental import catch_up
 from garoa.plans.load import SILVER
 from garoa.plans.transform import to_readings
 from garoa.schemas import READING
@@ -52,7 +53,7 @@ def refresh_gold(warehouse: Warehouse, readings: DataFrame, zone: str = UTC) ->
 
     def store(batch: DataFrame, label: str) -> None:
         silver.append(batch, label)
-        gold.catch_up(warehouse, silver, zone)
+        catch_up(warehouse, silver, zone)
 
     return StreamJob(warehouse, "refresh_gold", readings, store)
 

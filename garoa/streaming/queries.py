@@ -35,12 +35,11 @@ def _replayed(
 ) -> Warehouse:
     """The warehouse in which ``make_job(warehouse, *streams)`` has processed the named tables."""
     warehouse = Warehouse.scratch(spark)
-    inboxes = {name: Inbox(warehouse.root / f"inbox/{name}", TABLES[name]) for name in tables}
-    feeds = [
-        (in_arrival_order(read_table(spark, dataset, name), _ARRIVALS[name]), inbox.deliver)
-        for name, inbox in inboxes.items()
-    ]
-    replay(make_job(warehouse, *(inbox.stream() for inbox in inboxes.values())), *feeds)
+    feeds = {}
+    for name in tables:
+        inbox = Inbox(warehouse.root / f"inbox/{name}", TABLES[name])
+        feeds[inbox] = in_arrival_order(read_table(spark, dataset, name), _ARRIVALS[name])
+    replay(make_job(warehouse, *(inbox.stream() for inbox in feeds)), feeds)
     return warehouse
 
 
@@ -50,7 +49,7 @@ def stream_ingest_silver(spark: SparkSession, dataset: str) -> DataFrame:
     landing = extract.landing_of(warehouse)
     documents = as_documents(read_table(spark, dataset, "raw_payloads"))
     job = ingest.ingest_silver(warehouse, landing.stream())
-    replay(job, (in_arrival_order(documents, "landed_at"), landing.deliver))
+    replay(job, {landing: in_arrival_order(documents, "landed_at")})
     return warehouse.read(SILVER.name).select("payload_id", *SILVER.columns)
 
 
@@ -63,8 +62,7 @@ def stream_refresh_gold(spark: SparkSession, dataset: str) -> DataFrame:
     def make_job(warehouse: Warehouse, observations: DataFrame) -> StreamJob:
         return ingest.refresh_gold(warehouse, observations.drop("carregado_em"))
 
-    upserted = [layout for layout in gold.GOLD_TABLES if layout is not gold.PRESSURE_TREND]
-    return gold.stacked(_replayed(spark, dataset, make_job, "observations"), upserted)
+    return gold.stacked(_replayed(spark, dataset, make_job, "observations"), gold.UPSERTED_TABLES)
 
 
 def stream_route_responses(spark: SparkSession, dataset: str) -> DataFrame:

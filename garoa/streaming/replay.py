@@ -1,31 +1,45 @@
 """Playing stored tables through a streaming job, to backfill its output or to try it out."""
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from garoa.session import concurrently
+from garoa.sources.inbox import Inbox
+from garoa.sources.landing import Landing
 from garoa.streaming.job import StreamJob
 
-DELIVERIES = 3
 
-# A table's parts, and the function that delivers one of them under a name.
-Feed = tuple[list[DataFrame], Callable[[DataFrame, str], None]]
-
-
-def in_arrival_order(rows: DataFrame, arrival: str, parts: int = DELIVERIES) -> list[DataFrame]:
+def in_arrival_order(rows: DataFrame, arrival: str, parts: int = 3) -> list[DataFrame]:
     """Cut all of ``rows`` into parts that each span an equal stretch of the time ``arrival``."""
     second = F.unix_seconds(arrival)
     first, last = (bound or 0 for bound in rows.agg(F.min(second), F.max(second)).first())
     cuts = [first + (last + 1 - first) * step // parts for step in range(parts + 1)]
-    arrived = F.coalesce(second, F.lit(last))
-    return [rows.filter((arrived >= start) & (arrived < end)) for start, end in pairwise(cuts)]
-
-
-def replay(job: StreamJob, *feeds: Feed) -> None:
-    """Deliver one part of each feed at a time. The job resumes for each, and stops again."""
-    for number, parts in enumerate(zip(*(parts for parts, _ in feeds), strict=True)):
-        for part, (_, deliver) in zip(parts, feeds):
-            deliver(part, f"replay-{number}")
+    arrived = F.col(arrival)
+    stretches = [
+        (arrived >= start) & (arrived < end)
+        for start, end in pairwise(F.timestamp_seconds(F.lit(cut)) for cut in cuts)
+    ]
+    stretches[-1] |= arrived.isNull()
+    return [rows.filter(stretch) for stretch in stretches]
+
+
+def replay(job: StreamJob, feeds: Mapping[Inbox | Landing, Sequence[DataFrame]]) -> None:
+    """Deliver one part to each folder at a time. The job resumes for each, and stops again.
+
+    All parts are written at once under hidden names, and uncovered when their turn comes.
+    """
+    writes = [
+        partial(folder.deliver, part, f"_held-{number}")
+        for folder, parts in feeds.items()
+        for number, part in enumerate(parts)
+    ]
+    concurrently(job.warehouse.spark, *writes)
+    for number in range(max(map(len, feeds.values()))):
+        for folder, parts in feeds.items():
+            if number < len(parts):
+                (folder.location / f"_held-{number}").move_to(folder.location / f"replay-{number}")
         job.run_once()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from garoa.functions.clock import SAO_PAULO, UTC
 from garoa.functions.labels import FALLING, RISING, STABLE
-from garoa.plans import gold, load, marts, queries, sql
+from garoa.plans import gold, incremental, load, marts, queries, sql
 from garoa.sources.dataset import read_observations
 from garoa.sources.table import Warehouse
 from tests.support import assert_matches_sql, assert_rows, at, fail_once, observations, tuples
@@ -142,18 +142,18 @@ def test_a_late_reading_leaves_the_stored_trend_until_it_is_repaired(spark, ware
 
     trend = warehouse.table(gold.PRESSURE_TREND)
     before = set(tuples(trend.read()))
-    assert tuples(gold.repair_trend(trend, history), "stored_variacao", "variacao") == [(-3, -1)]
+    assert tuples(incremental.repair_trend(trend, history), "stored_variacao", "variacao") == [(-3, -1)]
     after = set(tuples(trend.read()))
     (wrong,), (right,) = before - after, after - before
     assert right == (*wrong[:4], -1, STABLE, wrong[-1])
-    assert gold.repair_trend(trend, history).isEmpty()
+    assert incremental.repair_trend(trend, history).isEmpty()
 
 
 def test_a_load_is_folded_into_the_pattern_once(spark, warehouse):
-    gold.fold_pattern(warehouse, observations(spark, THREE_DAYS), "first")
+    incremental.fold_pattern(warehouse, observations(spark, THREE_DAYS), "first")
     before = set(tuples(warehouse.read(gold.HOURLY_PATTERN.name)))
     for _ in range(2):
-        gold.fold_pattern(warehouse, observations(spark, [THREE_DAYS[5]]), "second")
+        incremental.fold_pattern(warehouse, observations(spark, [THREE_DAYS[5]]), "second")
     pattern = warehouse.read(gold.HOURLY_PATTERN.name)
     assert tuples(pattern.filter("hora = 17"), "ocorrencias", "percentual") == [(2, 50.0)] * 2
     assert len(before & set(tuples(pattern))) == 3
@@ -169,9 +169,6 @@ def test_daily_increments_keep_their_ids(spark, each_dataset):
     assert all(now == before or (before is None and now > highest_before) for now, before in ids)
 
 
-UPSERTED = [layout for layout in gold.GOLD_TABLES if layout is not gold.PRESSURE_TREND]
-
-
 def rebuilt(silver, zone=UTC):
     fresh = Warehouse.scratch(silver.spark)
     gold.refresh(fresh, silver.read(), zone)
@@ -187,18 +184,18 @@ def test_catching_up_equals_refreshing_after_every_load(spark, warehouse, awkwar
     silver, refreshed = warehouse.table(load.SILVER), Warehouse.scratch(spark)
     for number in range(3):
         silver.append(history.filter(load_number == number))
-        gold.catch_up(warehouse, silver, zone)
+        incremental.catch_up(warehouse, silver, zone)
         gold.refresh(refreshed, silver.read(), zone)
     assert_rows(tuples(gold.stacked(warehouse)), tuples(gold.stacked(refreshed)))
 
 
-@pytest.mark.parametrize("layout", [gold.HOURLY_PATTERN, gold.DAY_CLOSINGS], ids=lambda t: t.name)
+@pytest.mark.parametrize("layout", [gold.HOURLY_PATTERN, incremental.DAY_CLOSINGS], ids=lambda t: t.name)
 def test_a_table_that_missed_a_load_gets_it_with_the_next(spark, warehouse, monkeypatch, layout):
     silver = warehouse.table(load.SILVER)
 
     def load_and_catch_up(rows):
         silver.append(observations(spark, rows).drop("id", "carregado_em"))
-        gold.catch_up(warehouse, silver)
+        incremental.catch_up(warehouse, silver)
 
     load_and_catch_up(THREE_DAYS[:3])
     fail_once(monkeypatch, layout.name)
@@ -211,10 +208,10 @@ def test_a_table_that_missed_a_load_gets_it_with_the_next(spark, warehouse, monk
 def test_gold_follows_a_compacted_history(spark, warehouse):
     silver = warehouse.table(load.SILVER)
     load.adopt_history(silver, observations(spark, [*THREE_DAYS, THREE_DAYS[5]]))
-    gold.catch_up(warehouse, silver)
+    incremental.catch_up(warehouse, silver)
     assert (SECOND, 20.17) in tuples(warehouse.read(gold.DAILY_TEMPERATURE.name), "data", "temp_media")
 
     load.compact(silver)
-    gold.catch_up(warehouse, silver)
+    incremental.catch_up(warehouse, silver)
     assert tuples(silver.read(), "id") == [(number,) for number in range(1, 8)]
-    assert tuples(gold.stacked(warehouse, UPSERTED)) == tuples(gold.stacked(rebuilt(silver), UPSERTED))
+    assert tuples(gold.stacked(warehouse, gold.UPSERTED_TABLES)) == tuples(gold.stacked(rebuilt(silver), gold.UPSERTED_TABLES))

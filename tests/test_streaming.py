@@ -6,7 +6,7 @@ from itertools import count, pairwise
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from garoa.plans import extract, gold
+from garoa.plans import extract, gold, incremental
 from garoa.plans.load import SILVER
 from garoa.plans.sql import SILVER_OBSERVATIONS
 from garoa.sources.dataset import TABLES
@@ -88,7 +88,7 @@ def test_a_replayed_batch_is_counted_once_in_gold(warehouse, run_twice):
     job = ingest.refresh_gold(warehouse, readings.stream.drop("carregado_em"))
     for number in (1, 2):
         readings.send({"id": number, "coletado_em": hour(24 * number), "weather_main": "Rain"})
-        run_twice(job, gold.CONDITION_COUNTS)
+        run_twice(job, incremental.CONDITION_COUNTS)
         assert tuples(warehouse.read(gold.HOURLY_PATTERN.name), "ocorrencias") == [(number,)]
 
 
