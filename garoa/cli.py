@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     hourly.add_argument("warehouse")
     hourly.add_argument("requests", help="Parquet table of the planned requests")
     service = hourly.add_mutually_exclusive_group(required=True)
-    service.add_argument("--endpoint", help=f"URL of the service; its key is read from {KEY_VARIABLE}")
+    service.add_argument("--endpoint", help=f"URL of the service, whose key is in {KEY_VARIABLE}")
     service.add_argument("--responses", help="Parquet log of responses to replay instead")
     hourly.add_argument(
         "--run-id",

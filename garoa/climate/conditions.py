@@ -91,8 +91,9 @@ def outlook(readings: DataFrame, hours: int = 12) -> DataFrame:
         F.array(now),
         lambda so_far, _: F.array_append(so_far, step(F.element_at(so_far, -1))),
     )
+    ways = F.map_from_arrays("conditions", F.transform("conditions", ways_into))
     return (
-        chains.withColumn("ways", F.map_from_arrays("conditions", F.transform("conditions", ways_into)))
+        chains.withColumn("ways", ways)
         .select("city_id", F.posexplode(hourly_chances).alias("hours_ahead", "chances"))
         .select("city_id", "hours_ahead", F.explode("chances").alias("weather_main", "probability"))
         .filter((F.col("hours_ahead") > 0) & (F.col("probability") > 0))

@@ -72,7 +72,10 @@ def records(readings: DataFrame) -> DataFrame:
         .withColumn("record", record.over(earlier))
         .filter(F.col("severity") > F.col("record.severity"))
         .selectExpr(
-            *("city_id", "data", "kind", "temperatura"),
+            "city_id",
+            "data",
+            "kind",
+            "temperatura",
             "record.temperatura AS previous_record",
             "record.data AS previous_date",
         )

@@ -1,4 +1,4 @@
-"""Pressure trends that do not depend on the polling rhythm, and how well the alerts foretell rain."""
+"""Pressure trends that are free of the polling rhythm, and how well the alerts foretell rain."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ def _pressure_series(readings: DataFrame) -> DataFrame:
 
 
 def tendency(readings: DataFrame, over: int = 3 * HOUR, tolerance: int = 30 * MINUTE) -> DataFrame:
-    """The pressure change at each instant since the city's reading nearest to ``over`` seconds ago."""
+    """The pressure change at each instant since the reading nearest to ``over`` seconds before."""
     paired = with_earlier(_pressure_series(readings), ["city_id"], "pressure", over, tolerance)
     change = F.col("pressure") - F.col("earlier.pressure")
     return paired.withColumns(
@@ -42,20 +42,18 @@ def alert_skill(readings: DataFrame, horizon: int = 6 * HOUR) -> DataFrame:
     its own slot is later, or the next slot's first is soon enough, so no case meets each report.
     """
     at = F.col("coletado_em")
-    wet_at = F.when(is_wet(), at)
-    city_slot = ["city_nome", "slot"]
+    report_at, wet_at = F.when(filled("weather_main"), at), F.when(is_wet(), at)
     by_slot = Window.partitionBy("city_nome").orderBy("slot")
     slots = (
         readings.filter(filled("coletado_em"))
-        .groupBy("city_nome", slot(at, horizon).alias("slot"))
+        .withColumn("slot", slot(at, horizon))
+        .groupBy("city_nome", "slot")
         .agg(
-            *(
-                extreme(instant).alias(f"{end}_{kind}")
-                for kind, instant in (("report", F.when(filled("weather_main"), at)), ("wet", wet_at))
-                for end, extreme in (("first", F.min), ("last", F.max))
-            )
+            F.max(report_at).alias("last_report"),
+            F.max(wet_at).alias("last_wet"),
+            F.lead(F.min(report_at)).over(by_slot).alias("next_report"),
+            F.lead(F.min(wet_at)).over(by_slot).alias("next_wet"),
         )
-        .withColumns({f"next_{k}": F.lead(f"first_{k}").over(by_slot) for k in ("report", "wet")})
     )
 
     def followed_by(kind: str) -> Column:
@@ -63,7 +61,7 @@ def alert_skill(readings: DataFrame, horizon: int = 6 * HOUR) -> DataFrame:
 
     cases = pressure_trend(readings).withColumn("slot", slot(at, horizon))
     return (
-        join_on_keys(cases, slots, city_slot)
+        join_on_keys(cases, slots, ["city_nome", "slot"])
         .groupBy(date_of(at).alias("data"), "tendencia")
         .agg(
             F.count("*").alias("cases"),

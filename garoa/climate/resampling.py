@@ -51,7 +51,8 @@ def time_weighted_means(readings: DataFrame, max_hold: int = 3 * HOUR) -> DataFr
 
     It holds until the city's next one, for at most ``max_hold`` seconds, also past midnight.
     """
-    instants = latest_per_instant(readings.filter(usable("temperatura")), ["city_id"], "temperatura")
+    measured = readings.filter(usable("temperatura"))
+    instants = latest_per_instant(measured, ["city_id"], "temperatura")
     start = F.unix_seconds("coletado_em")
     end = F.least(F.unix_seconds("next.coletado_em"), start + max_hold)
     days_held = F.sequence(F.floor(start / DAY), F.floor((end - 1) / DAY))

@@ -80,7 +80,8 @@ WHERE sector IS NOT NULL GROUP BY 1, 2"""
 DAY_NIGHT_CONTRAST = f"""
 SELECT city_id, {date_of(_ON_OWN_CLOCK)} AS data_local,
     count(*) FILTER (is_day) AS day_readings, count(*) FILTER (NOT is_day) AS night_readings,
-    avg(temperatura) FILTER (is_day) AS day_mean, avg(temperatura) FILTER (NOT is_day) AS night_mean,
+    avg(temperatura) FILTER (is_day) AS day_mean,
+    avg(temperatura) FILTER (NOT is_day) AS night_mean,
     max(epoch(por_sol) - epoch(nascer_sol))::BIGINT AS daylight_seconds
 FROM (SELECT *, coletado_em >= nascer_sol AND coletado_em < por_sol AS is_day FROM observations)
 WHERE {USABLE_TEMPERATURE}
@@ -162,12 +163,13 @@ WITH series AS (
     FROM ({latest_per_instant(USABLE_TEMPERATURE)})
 ), grid AS (
     SELECT city_id,
-        unnest(generate_series(ceil(min(t) / 3600)::BIGINT, floor(max(t) / 3600)::BIGINT)) * 3600 AS t
+        unnest(range(ceil(min(t) / 3600)::BIGINT, floor(max(t) / 3600)::BIGINT + 1)) * 3600 AS t
     FROM series GROUP BY city_id
 )
 SELECT g.city_id, to_timestamp(g.t) AS hour_start,
     CASE WHEN b.t = g.t THEN b.v
-        WHEN a.t - b.t <= 6 * 3600 THEN b.v + (a.v - b.v) * (g.t - b.t) / (a.t - b.t) END AS temperatura,
+        WHEN a.t - b.t <= 6 * 3600 THEN b.v + (a.v - b.v) * (g.t - b.t) / (a.t - b.t)
+        END AS temperatura,
     CASE WHEN b.t = g.t THEN 'observed' WHEN a.t - b.t <= 6 * 3600 THEN 'interpolated'
         ELSE 'missing' END AS method
 FROM grid g
@@ -185,7 +187,8 @@ SELECT city_id, data, sum(held)::BIGINT AS covered_seconds,
     sum(held * temperatura) / sum(held) AS temp_weighted
 FROM (
     SELECT city_id, temperatura, data, least(until, midnight) - since AS held FROM holds
-    UNION ALL SELECT city_id, temperatura, data + 1, until - midnight FROM holds WHERE until > midnight
+    UNION ALL
+    SELECT city_id, temperatura, data + 1, until - midnight FROM holds WHERE until > midnight
 )
 GROUP BY ALL"""
 
@@ -199,7 +202,8 @@ QUALIFY row_number() OVER (PARTITION BY s.id ORDER BY abs(s.t - 10800 - b.t), b.
 
 PRESSURE_ALERT_SKILL = f"""
 SELECT {date_of()} AS data, tendencia, count(*) AS cases, count(is_wet) AS verifiable,
-    count(*) FILTER (is_wet) AS followed_by_wet, {percent("followed_by_wet", "verifiable")} AS hit_pct
+    count(*) FILTER (is_wet) AS followed_by_wet,
+    {percent("followed_by_wet", "verifiable")} AS hit_pct
 FROM (
     SELECT c.city_nome, c.coletado_em, c.tendencia, bool_or(o.weather_main IN {WET}) AS is_wet
     FROM ({GOLD_PRESSURE_TREND}) c LEFT JOIN observations o

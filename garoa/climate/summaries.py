@@ -119,6 +119,7 @@ def day_night_contrast(readings: DataFrame) -> DataFrame:
     """Mean temperatures between sunrise and sunset, and outside, per city and local day."""
     at = F.col("coletado_em")
     in_daylight = (at >= F.col("nascer_sol")) & (at < F.col("por_sol"))
+    daylight = seconds_between("nascer_sol", "por_sol").cast("bigint")
     return (
         readings.filter(usable("temperatura") & filled("fuso_horario", "nascer_sol", "por_sol"))
         .groupBy("city_id", date_of(at, F.col("fuso_horario")).alias("data_local"))
@@ -127,13 +128,13 @@ def day_night_contrast(readings: DataFrame) -> DataFrame:
             F.count_if(~in_daylight).alias("night_readings"),
             F.avg(F.when(in_daylight, F.col("temperatura"))).alias("day_mean"),
             F.avg(F.when(~in_daylight, F.col("temperatura"))).alias("night_mean"),
-            F.max(seconds_between("nascer_sol", "por_sol")).cast("bigint").alias("daylight_seconds"),
+            F.max(daylight).alias("daylight_seconds"),
         )
     )
 
 
 def felt_gap_by_weather(readings: DataFrame) -> DataFrame:
-    """Whether it feels warmer or colder than measured, by bands of temperature, humidity and wind."""
+    """Whether it feels warmer or colder than it is, by bands of temperature, humidity and wind."""
     gap = F.col("feels_like") - F.col("temperatura")
     return (
         readings.filter(plausible("temperatura", "feels_like", "humidity", "vento_velocidade"))

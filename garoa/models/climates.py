@@ -1,7 +1,5 @@
 """Climate types: cities grouped by their mean temperature, humidity and wind."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,6 +10,7 @@ from garoa.session import checkpointed
 
 _MEANS = {"temp_mean": "temperatura", "humidity_mean": "humidity", "wind_mean": "vento_velocidade"}
 
+_FEWEST_TASKS = 4
 _CITIES_PER_TASK = 100_000
 _TRIES = 10
 # Means are compared to this many decimals, beyond which they depend on the order of summing.
@@ -31,22 +30,23 @@ def climate_types(readings: DataFrame, types: int = 5, seed: int = 0) -> DataFra
         .agg(*(F.avg(measure).alias(name) for name, measure in _MEANS.items()))
     )
     means = [F.round(name, _DECIMALS) for name in _MEANS]
-    distinct, count, *spreads = cities.agg(
-        F.count_distinct(*means), F.count("*"), *(F.round(F.stddev_pop(m), _DECIMALS) for m in means)
-    ).first()
+    deviations = [F.round(F.stddev_pop(mean), _DECIMALS) for mean in means]
+    overall = cities.agg(F.count_distinct(*means), F.count("*"), *deviations)
+    distinct, count, *spreads = overall.first()
     types = min(types, distinct)
     if types < 2:
         return cities.withColumn("cluster", F.lit(1))
 
     scaled = F.array(*(mean / spread for mean, spread in zip(means, spreads) if spread))
     points = (
-        cities.repartition(math.ceil(count / _CITIES_PER_TASK), "city_id")
+        cities.repartition(_FEWEST_TASKS + count // _CITIES_PER_TASK, "city_id")
         .sortWithinPartitions("city_id")
         .withColumn("features", array_to_vector(scaled))
     )
     # On rare starting points a cluster ends up empty.
     for attempt in range(_TRIES):
-        assigned = KMeans(k=types, seed=seed + attempt, maxIter=100, tol=1e-3).fit(points).transform(points)
+        model = KMeans(k=types, seed=seed + attempt, maxIter=100, tol=1e-3).fit(points)
+        assigned = model.transform(points)
         lowest_ids = dict(assigned.groupBy("prediction").agg(F.min("city_id")).collect())
         if len(lowest_ids) == types:
             break

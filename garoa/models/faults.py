@@ -32,6 +32,8 @@ SYMPTOMS = {
 # Degrees by which the standard atmosphere cools per metre of height.
 LAPSE_RATE = 0.0065
 
+# The daily means that are compared between neighbours.
+_COMPARED = ["temperature", "humidity", "pressure"]
 # A day must be seen in this many hours for its mean and range to count.
 _MIN_HOURS = 6
 # Degrees by which a felt temperature may differ from what the other measures imply.
@@ -51,10 +53,11 @@ def _share(count: Column, total: Column, prior: int) -> Column:
 
 def _station_days(readings: DataFrame) -> DataFrame:
     temperature = if_plausible("temperatura")
+    hours = hours_covered(F.when(plausible("temperatura"), F.col("coletado_em")))
     return readings.groupBy(*STATION, slot("coletado_em", DAY).alias("day")).agg(
         F.count("*").alias("readings"),
         F.count_if(~plausible(*RANGE_RULES.values())).alias("impossible"),
-        (hours_covered(F.when(temperature.isNotNull(), F.col("coletado_em"))) >= _MIN_HOURS).alias("full"),
+        (hours >= _MIN_HOURS).alias("full"),
         (F.max(temperature) == F.min(temperature)).alias("flat"),
         F.avg(temperature).alias("temperature"),
         F.avg(if_plausible("humidity")).alias("humidity"),
@@ -87,7 +90,7 @@ def _against_neighbours(days: DataFrame, cities: DataFrame, radius_km: float) ->
         days.filter("full")
         .join(positions(cities, "altitude"), "city_id")
         .withColumn("temperature", at_sea_level)
-        .unpivot([*STATION, "site", "day"], ["temperature", "humidity", "pressure"], "measure", "mean")
+        .unpivot([*STATION, "site", "day"], _COMPARED, "measure", "mean")
         .filter(filled("mean"))
     )
     compared = with_neighbour_median(means, "mean", radius_km, ["day", "measure"])
@@ -104,7 +107,7 @@ def _against_neighbours(days: DataFrame, cities: DataFrame, radius_km: float) ->
         compared.filter(F.col("neighbours") >= 2)
         .groupBy(*STATION)
         .agg(
-            *(bias(name).alias(f"{name}_bias") for name in ("temperature", "humidity", "pressure")),
+            *(bias(name).alias(f"{name}_bias") for name in _COMPARED),
             (drift * _share(compared_days, compared_days, _PRIOR_DAYS)).alias("temperature_drift"),
         )
     )
@@ -116,8 +119,8 @@ def rank_stations(
     """One row per station, ranked from the most suspect, with the evidence.
 
     ``score`` is the station's distance from normal over all ``SYMPTOMS``, in standard deviations,
-    and ``main_symptom`` adds most to it. ``fault_likelihood`` puts the score on a scale from 0 to 1;
-    with no repair records to learn from, it is not calibrated. A symptom is null where it cannot
+    and ``main_symptom`` adds most to it. ``fault_likelihood`` puts the score on a scale from 0 to
+    1; with no repair records to learn from, it is not calibrated. A symptom is null where it cannot
     be measured, as for a station without neighbours.
     """
     located = readings.filter(filled("city_id", "coletado_em"))
@@ -130,7 +133,7 @@ def rank_stations(
     stations = checkpointed(
         stack(findings)
         .groupBy(*STATION)
-        .agg(F.max("readings").alias("readings"), *(F.round(F.max(s), 6).alias(s) for s in SYMPTOMS))
+        .agg(*(F.round(F.max(name), 6).alias(name) for name in ("readings", *SYMPTOMS)))
     )
 
     quartiles = stations.approxQuantile(list(SYMPTOMS), [0.25, 0.5, 0.75], 0.001)

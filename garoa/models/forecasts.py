@@ -17,7 +17,7 @@ _TYPICAL = {"pressure": 1013, "humidity": 70, "nuvens_cobertura": 50, "vento_vel
 
 
 def with_predicted_feels_like(readings: DataFrame, learn_where: Column) -> DataFrame:
-    """Readings with plausible temperature, humidity and wind, and the felt temperature ``predicted``.
+    """Readings with plausible temperature, humidity and wind, and ``predicted`` felt temperature.
 
     The model learns from the rows for which ``learn_where`` holds. Humid air feels warmer in
     proportion to its vapour pressure, and wind cools, the more so the colder it is.
@@ -59,7 +59,7 @@ def _settled_by(start: Column, hours_ahead: int) -> Column:
 
 
 def temperature(readings: DataFrame, start: Column, hours_ahead: int = 6) -> DataFrame:
-    """For each city-hour from ``start`` on, a ``forecast`` of the mean temperature some hours later.
+    """For each city-hour from ``start`` on, a ``forecast`` of the temperature some hours later.
 
     One linear model for all cities predicts the change, from the change at this time of day in the
     past week, from how unusual the last hours were and, for a city without a past, from the sun's
@@ -93,7 +93,8 @@ def temperature(readings: DataFrame, start: Column, hours_ahead: int = 6) -> Dat
     }
     rows = checkpointed(hours.withColumns(habits).withColumns(signs))
 
-    model = fit_linear(rows.filter(_settled_by(start, hours_ahead)), ["clouds", *habits, *signs], change)
+    past = rows.filter(_settled_by(start, hours_ahead))
+    model = fit_linear(past, ["clouds", *habits, *signs], change)
     forecast = (F.col("temp_now") + model.score()).alias("forecast")
     return rows.filter(F.col("hour_start") >= start).select(
         "city_id", "hour_start", "temp_now", "actual", forecast
@@ -110,9 +111,9 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def rain_onset(readings: DataFrame, start: Column, hours_ahead: int = 3) -> DataFrame:
-    """For each dry city-hour from ``start`` on, the ``probability`` of wet weather in the next hours.
+    """For each dry city-hour from ``start`` on, the ``probability`` that it soon turns wet.
 
-    A logistic model weighs pressure, humidity, cloud and wind, their recent changes and recent rain.
+    A logistic model weighs pressure, humidity, cloud and wind, their changes and recent rain.
     """
     hours = _per_city_hour(
         readings.filter(filled("city_id", "coletado_em", "weather_main")),
@@ -127,7 +128,8 @@ def rain_onset(readings: DataFrame, start: Column, hours_ahead: int = 3) -> Data
         "lately_wet": F.avg(F.col("wet").cast("double")).over(_hours(-12, -1)),
     }
     turned_wet = F.bool_or("wet").over(_hours(1, hours_ahead))
-    dry = checkpointed(hours.withColumns({**history, "turned_wet": turned_wet}).filter(~F.col("wet")))
+    described = hours.withColumns({**history, "turned_wet": turned_wet})
+    dry = checkpointed(described.filter(~F.col("wet")))
 
     past = dry.filter(_settled_by(start, hours_ahead))
     model = fit_logistic(past, ["clear", *_TYPICAL, *history], F.col("turned_wet"))

@@ -89,7 +89,7 @@ def _clip_across_tasks(counted: DataFrame, deviations: float) -> DataFrame:
 def clipped_normals(
     readings: DataFrame, deviations: float = 3.0, rows_per_task: int = 1_000_000
 ) -> DataFrame:
-    """Each city's mean temperature per UTC hour of day, after discarding outliers until none is left.
+    """Each city's mean temperature per UTC hour of day, discarding outliers until none is left.
 
     An outlier lies more than ``deviations`` standard deviations from the mean of what remains.
     Groups of up to ``rows_per_task`` readings make all their passes inside a task. Larger ones stay

@@ -16,7 +16,7 @@ _RIDGE = 1e-4
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Weights by feature column. A null feature counts as 0, so features should be centred on it."""
+    """Weights by feature column. A null feature counts as 0, so centre features on that."""
 
     intercept: float = 0.0
     weights: dict[str, float] = field(default_factory=dict)
@@ -29,7 +29,9 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.score()))
 
 
-def _fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], target: Column) -> LinearModel:
+def _fit(
+    estimator: Estimator, rows: DataFrame, features: Sequence[str], target: Column
+) -> LinearModel:
     examples = rows.filter(target.isNotNull()).select(
         array_to_vector(F.array(*map(F.zeroifnull, features))).alias("features"),
         target.cast("double").alias("label"),
@@ -37,7 +39,8 @@ def _fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], target:
     if examples.isEmpty():
         return LinearModel()
     fitted = estimator.fit(examples)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))
 
 
 def fit_linear(rows: DataFrame, features: Sequence[str], target: Column) -> LinearModel:

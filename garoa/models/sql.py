@@ -1,4 +1,4 @@
-"""The rows and observed columns of the models' results, in DuckDB SQL. Predictions are not fixed."""
+"""The rows and observed columns of the models' results, in DuckDB SQL."""
 
 from garoa.functions.sql import LOCATED, USABLE_TEMPERATURE, WET, hour_start
 
@@ -8,7 +8,8 @@ _PLAUSIBLE = """temperatura BETWEEN -90 AND 60 AND humidity BETWEEN 0 AND 100
 _HOURS = "PARTITION BY city_id ORDER BY epoch(hour_start) / 3600 RANGE BETWEEN"
 
 HELD_OUT_READINGS = f"""
-SELECT id, temperatura, feels_like FROM observations WHERE {_PLAUSIBLE} AND coletado_em >= {_HELD_OUT}"""
+SELECT id, temperatura, feels_like FROM observations
+WHERE {_PLAUSIBLE} AND coletado_em >= {_HELD_OUT}"""
 
 HELD_OUT_HOURLY_MEANS = f"""
 SELECT *, max(temp_now) OVER ({_HOURS} 6 FOLLOWING AND 6 FOLLOWING) AS actual

@@ -11,7 +11,7 @@ from garoa.session import checkpointed
 
 def _proper(links: DataFrame) -> DataFrame:
     """Each link once, without loops."""
-    ordered = links.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+    ordered = links.select(F.least("one", "other"), F.greatest("one", "other")).toDF("one", "other")
     return ordered.filter(F.col("one") != F.col("other")).distinct()
 
 

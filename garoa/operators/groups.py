@@ -23,7 +23,9 @@ def join_on_keys(
     return joined.drop(*aliases.values())
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
+) -> DataFrame:
     others = [field for field in rows.schema if field.name not in keys]
     names = [quoted(field.name) for field in others]
     if len(order) == 1 and all(isinstance(field.dataType, NumericType) for field in others):

@@ -22,7 +22,7 @@ def within(
     on: Sequence[str] = (),
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Join rows whose ``site`` (left) and ``near`` (right) are within the radius, in ``distance_km``.
+    """Join rows whose ``site`` (left) and ``near`` (right) are close, adding ``distance_km``.
 
     They must also agree in the columns ``on``, from which the radius may be taken. Merge rows at
     equal coordinates beforehand, or the result grows with the square of their number.
@@ -69,7 +69,7 @@ def close_sites(rows: DataFrame, radius_km: float) -> DataFrame:
 
 
 def nearest(seekers: DataFrame, candidates: DataFrame, places: int, radius_km: float) -> DataFrame:
-    """For each seeker, the ``places`` nearest other candidates within the radius. The search is exact.
+    """For each seeker, exactly the ``places`` nearest other candidates within the radius.
 
     Both inputs have a unique ``id`` and a ``site``. The result has ``id``, ``place``,
     ``neighbour_id`` and ``distance_km``, with ties to the lowest ``neighbour_id``.

@@ -42,7 +42,9 @@ RESPONSES = Layout(
     keys=("response_id",),
     dated_by="received_at",
 )
-QUARANTINE = Layout("response_quarantine", {**_RESPONSE, "reason": "string"}, dated_by="received_at")
+QUARANTINE = Layout(
+    "response_quarantine", {**_RESPONSE, "reason": "string"}, dated_by="received_at"
+)
 
 
 def landing_of(warehouse: Warehouse) -> Landing:
@@ -110,10 +112,21 @@ def distinct_responses(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["response_id"])
 
 
+def check_log(log: DataFrame) -> DataFrame:
+    """Each response of a log once, with its ``payload`` and ``verdict``."""
+    return with_verdict(distinct_responses(log))
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """The responses that hold a usable payload."""
+    return checked.filter(F.col("verdict") == ACCEPTED)
+
+
 def accepted_documents(checked: DataFrame) -> DataFrame:
     """The accepted responses, in the shape that ``Landing.deliver`` takes."""
-    accepted = checked.filter(F.col("verdict") == ACCEPTED)
-    return accepted.selectExpr("response_id AS payload_id", "received_at AS landed_at", "body")
+    return accepted(checked).selectExpr(
+        "response_id AS payload_id", "received_at AS landed_at", "body"
+    )
 
 
 def rejections(checked: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""The load task, and the other ways of keeping readings: first write wins, latest wins, compacted."""
+"""The load task, and other ways to keep readings: first write wins, latest wins, compacted."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +98,10 @@ def without_copies(history: DataFrame) -> DataFrame:
     return kept.select(*dict.fromkeys([*history.columns, "copies"]))
 
 
-def compact(silver: Table) -> None:
-    """Rewrite a stored history without its copies. The old one is read until the new is whole."""
-    silver.overwrite(without_copies(silver.read()).select(*silver.latest().columns))
+def compact(silver: Table, periods: Collection[str] | None = None) -> None:
+    """Rewrite a stored history, or some of its days, without copies.
+
+    Readers see the old rows until the new ones are complete.
+    """
+    kept = without_copies(silver.read(periods))
+    silver.overwrite(kept.select(*silver.latest().columns), periods)

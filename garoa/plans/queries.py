@@ -14,7 +14,7 @@ from garoa.functions.clock import SAO_PAULO, date_of, from_epoch, hour_of, utc_o
 from garoa.operators.groups import join_on_keys
 from garoa.plans import extract, gold, incremental, load, marts, recovery
 from garoa.plans.hourly import HourlyRun
-from garoa.plans.transform import stage_delivery, to_readings
+from garoa.plans.transform import in_metric_units, stage_delivery, to_readings
 from garoa.schemas import READING
 from garoa.sources.database import DatabaseTable, in_process_database
 from garoa.sources.dataset import TABLES, read_observations, read_table, split_at
@@ -38,8 +38,7 @@ def _recorded_service(spark: SparkSession, dataset: str) -> RecordedService:
 
 
 def _checked_responses(spark: SparkSession, dataset: str) -> DataFrame:
-    responses = read_table(spark, dataset, "api_responses")
-    return extract.with_verdict(extract.distinct_responses(responses))
+    return extract.check_log(read_table(spark, dataset, "api_responses"))
 
 
 def _upserted(layout: Layout, rows: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def hourly_run_end_to_end(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def hourly_run_resume(spark: SparkSession, dataset: str, second: str = SECOND_RUN) -> DataFrame:
-    """Stored readings and temperatures per city-day after two runs, the second stopped and resumed."""
+    """Readings and temperatures per city-day after two runs, the second stopped and resumed."""
     warehouse = Warehouse.scratch(spark)
     early, late = split_at(read_table(spark, dataset, "raw_payloads"), "landed_at", second)
 
@@ -127,6 +126,13 @@ def silver_observations(spark: SparkSession, dataset: str) -> DataFrame:
     return to_readings(read_table(spark, dataset, "raw_payloads").drop("landed_at"))
 
 
+def silver_metric_units(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every accepted answer to a known request as a reading in °C and m/s, whatever was asked."""
+    units = read_table(spark, dataset, "api_requests").select("request_id", "units")
+    answers = extract.accepted(_checked_responses(spark, dataset)).join(units, "request_id")
+    return in_metric_units(to_readings(answers.select("response_id", "units", "payload.*")))
+
+
 def load_stage_to_silver(spark: SparkSession, dataset: str) -> DataFrame:
     """The silver table after the staged readings have been appended to the history."""
     warehouse = Warehouse.scratch(spark)
@@ -196,9 +202,13 @@ def gold_daily_incremental(
     compared = join_on_keys(table.read(), before, gold.CITY_DAY, "left")
     return join_on_keys(compared, touched, gold.CITY_DAY, "left").select(
         *gold.CITY_DAY,
-        *("temp_media", "temp_max", "temp_min"),
+        "temp_media",
+        "temp_max",
+        "temp_min",
         action.alias("action"),
-        *("previous_media", "id", "previous_id"),
+        "previous_media",
+        "id",
+        "previous_id",
     )
 
 
@@ -310,8 +320,14 @@ def current_conditions_upsert(spark: SparkSession, dataset: str) -> DataFrame:
     load.merge_current_conditions(table, read_observations(spark, dataset), "id")
     staged = read_table(spark, dataset, "staged_observations")
     return load.merge_current_conditions(table, staged, "stage_id").select(
-        *("city_id", "action", "city_nome", "coletado_em"),
-        *("temperatura", "pressure", "vento_rajada", "weather_description"),
+        "city_id",
+        "action",
+        "city_nome",
+        "coletado_em",
+        "temperatura",
+        "pressure",
+        "vento_rajada",
+        "weather_description",
     )
 
 
@@ -346,5 +362,11 @@ def quarantine_replay(spark: SparkSession, dataset: str) -> DataFrame:
     rejected = extract.rejections(_checked_responses(spark, dataset))
     warehouse.table(extract.QUARANTINE).append(rejected)
     return recovery.replay_quarantine(warehouse).select(
-        "response_id", "recovered", "city_id", "coletado_em", "temperatura", "pressure", "http_status"
+        "response_id",
+        "recovered",
+        "city_id",
+        "coletado_em",
+        "temperatura",
+        "pressure",
+        "http_status",
     )

@@ -63,8 +63,7 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
 
 def readings_with_precipitation(responses: DataFrame) -> DataFrame:
     """The reading of each accepted response, with the ``PRECIPITATION`` of its last hour in mm."""
-    checked = extract.with_verdict(extract.distinct_responses(responses))
-    accepted = checked.filter(F.col("verdict") == extract.ACCEPTED)
+    accepted = extract.accepted(extract.check_log(responses))
     amounts = [
         json_number(member(f"fields.{kind}", "1h")).alias(f"{kind}_1h") for kind in ("rain", "snow")
     ]

@@ -13,6 +13,7 @@ from garoa.functions.sql import (
 from garoa.schemas import LABELLED_READING, READING
 
 READING_COLUMNS = ", ".join(READING)
+HIGHEST_ID = "(SELECT coalesce(max(id), 0) FROM observations)"
 
 _FIRST_LOAD = "carregado_em < TIMESTAMPTZ '2018-11-12 00:00:00+00'"
 _FIRST_LOAD_ROWS = f"(FROM observations WHERE {_FIRST_LOAD})"
@@ -72,7 +73,7 @@ CHECKED_RESPONSES = f"""(
         WHEN json_type(doc) <> 'OBJECT' OR {_MISTYPED} THEN 'malformed'
         WHEN (doc ->> 'dt') IS NULL THEN 'missing_dt'
         ELSE 'accepted' END AS verdict
-    FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN json(body) END AS doc FROM api_responses)
+    FROM (SELECT DISTINCT *, if(json_valid(body), json(body), NULL) AS doc FROM api_responses)
 )"""
 
 
@@ -148,7 +149,7 @@ def _feels_like_divergence(readings: str) -> str:
     WHERE coletado_em IS NOT NULL GROUP BY ALL"""
 
 
-def _all_gold(readings: str) -> str:
+def all_gold(readings: str) -> str:
     tables = {
         "gold_temperatura_diaria": _daily_temperature,
         "gold_amplitude_termica": _thermal_amplitude,
@@ -168,7 +169,7 @@ GOLD_THERMAL_AMPLITUDE = _thermal_amplitude("observations")
 GOLD_PRESSURE_TREND = _pressure_trend("observations")
 GOLD_HOURLY_PATTERN = _hourly_pattern("observations")
 GOLD_FEELS_LIKE_DIVERGENCE = _feels_like_divergence("observations")
-GOLD_REFRESH_ALL = _all_gold("FROM observations")
+GOLD_REFRESH_ALL = all_gold("FROM observations")
 
 _LAST_ATTEMPTS = """(
     SELECT request_id, q, attempt, response_id, status_code, body,
@@ -187,10 +188,11 @@ SELECT request_id, q, attempt AS attempts, answered, status_code, body FROM {_LA
 
 EXTRACT_VALIDATE_AND_LAND = f"""
 SELECT response_id, verdict, landed.id AS city_id, landed.name AS city_nome, landed.dt AS dt
-FROM (SELECT *, CASE WHEN verdict = 'accepted' THEN payload END AS landed FROM {CHECKED_RESPONSES})"""
+FROM (SELECT *, if(verdict = 'accepted', payload, NULL) AS landed FROM {CHECKED_RESPONSES})"""
 
 EXTRACT_LATEST_DOCUMENTS = """
-SELECT id AS city_id, name AS city_nome, to_timestamp(dt) AS coletado_em, p.main.temp AS temperatura,
+SELECT id AS city_id, name AS city_nome, to_timestamp(dt) AS coletado_em,
+    p.main.temp AS temperatura,
     coalesce(len(weather), 0)::INT AS conditions, weather[1].description AS weather_description
 FROM raw_payloads p WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, payload_id DESC) = 1"""
@@ -202,11 +204,25 @@ TRANSFORM_JSON_TO_STAGE = readings_of(
     "response_id",
 )
 
-HOURLY_RUN_END_TO_END = _all_gold(f"""
+_METRIC_VALUES = [
+    f"""CASE units WHEN 'metric' THEN {name} WHEN 'imperial' THEN {rounded(f"({name} - 32) / 1.8")}
+        ELSE {rounded(f"{name} - 273.15")} END AS {name}"""
+    for name in ("temperatura", "feels_like", "temp_min", "temp_max")
+] + [
+    f"if(units = 'imperial', {rounded(f'{name} * 1609.344 / 3600')}, {name}) AS {name}"
+    for name in ("vento_velocidade", "vento_rajada")
+]
+
+SILVER_METRIC_UNITS = f"""
+SELECT response_id, units, r.* EXCLUDE (response_id) REPLACE ({", ".join(_METRIC_VALUES)})
+FROM ({TRANSFORM_JSON_TO_STAGE}) r
+JOIN (SELECT DISTINCT response_id, request_id FROM api_responses) USING (response_id)
+JOIN api_requests USING (request_id)"""
+
+HOURLY_RUN_END_TO_END = all_gold(f"""
     SELECT id, {READING_COLUMNS} FROM observations
     UNION ALL
-    SELECT (SELECT coalesce(max(id), 0) FROM observations) + row_number() OVER (ORDER BY request_id),
-        {READING_COLUMNS}
+    SELECT {HIGHEST_ID} + row_number() OVER (ORDER BY request_id), {READING_COLUMNS}
     FROM {_LAST_ATTEMPTS} JOIN ({TRANSFORM_JSON_TO_STAGE}) USING (response_id)""")
 
 HOURLY_RUN_RESUME = f"""
@@ -219,8 +235,7 @@ LOAD_STAGE_TO_SILVER = f"""
 SELECT id, {", ".join(LABELLED_READING)} FROM (
     SELECT *, NULL::TEXT AS condicao_nuvens, NULL::TEXT AS status_descricao FROM observations
     UNION ALL BY NAME
-    SELECT *,
-        (SELECT coalesce(max(id), 0) FROM observations) + row_number() OVER (ORDER BY stage_id) AS id
+    SELECT *, {HIGHEST_ID} + row_number() OVER (ORDER BY stage_id) AS id
     FROM staged_observations
 )"""
 
@@ -279,7 +294,8 @@ SILVER_INSERT_IF_ABSENT = f"""
 SELECT city_nome, coletado_em, if(id IS NULL, 'staged_observations', 'observations') AS source,
     coalesce(id, stage_id) AS source_id, temperatura, pressure, weather_description
 FROM {_BOTH_LOADS} WHERE coletado_em IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY city_nome, coletado_em ORDER BY id NULLS LAST, stage_id) = 1"""
+QUALIFY row_number()
+    OVER (PARTITION BY city_nome, coletado_em ORDER BY id NULLS LAST, stage_id) = 1"""
 
 CURRENT_CONDITIONS_UPSERT = f"""
 SELECT city_id,
@@ -306,7 +322,8 @@ SELECT 'observations' AS source, id AS source_id, city_nome, coletado_em, weathe
     NULL::DOUBLE AS rain_1h, NULL::DOUBLE AS snow_1h
 FROM observations
 UNION ALL
-SELECT 'api_responses', response_id, payload.name, to_timestamp(payload.dt), payload.weather[1].main,
+SELECT 'api_responses', response_id,
+    payload.name, to_timestamp(payload.dt), payload.weather[1].main,
     CASE WHEN {_is_number("rain.1h")} THEN (doc ->> '$.rain.1h')::DOUBLE END,
     CASE WHEN {_is_number("snow.1h")} THEN (doc ->> '$.snow.1h')::DOUBLE END
 FROM {CHECKED_RESPONSES} WHERE verdict = 'accepted'"""

@@ -1,9 +1,11 @@
 """The transform task: nested payloads become flat, typed and labelled readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from garoa.functions.clock import from_epoch
 from garoa.functions.labels import cloud_class, status_label
+from garoa.functions.numeric import round_half_up
 from garoa.operators.columns import expand_first, flatten, insert_after, rename
 from garoa.schemas import LABELLED_READING, PAYLOAD, READING
 from garoa.sources.landing import Landing
@@ -69,6 +71,29 @@ def to_readings(payloads: DataFrame) -> DataFrame:
     )
 
 
+def in_metric_units(readings: DataFrame) -> DataFrame:
+    """Convert readings to °C and m/s from the ``units`` that their request asked for.
+
+    The service answers ``imperial`` in °F and miles per hour, and anything but that or ``metric``
+    in kelvin. Stored as they come, such answers distort every daily figure of their city.
+    """
+    is_metric, is_imperial = F.col("units") == "metric", F.col("units") == "imperial"
+
+    def celsius(value: Column) -> Column:
+        converted = F.when(is_imperial, (value - 32) / 1.8).otherwise(value - 273.15)
+        return F.when(is_metric, value).otherwise(round_half_up(converted))
+
+    def metres_per_second(value: Column) -> Column:
+        return F.when(is_imperial, round_half_up(value * 0.44704)).otherwise(value)
+
+    temperatures = ("temperatura", "feels_like", "temp_min", "temp_max")
+    speeds = ("vento_velocidade", "vento_rajada")
+    return readings.withColumns(
+        {name: celsius(F.col(name)) for name in temperatures}
+        | {name: metres_per_second(F.col(name)) for name in speeds}
+    )
+
+
 def stage_delivery(warehouse: Warehouse, landing: Landing, delivery: str | None = None) -> Table:
     """Replace the Parquet stage with the readings of one delivery, or of the whole folder."""
     readings = to_readings(landing.read(delivery).drop("landed_at"))

@@ -7,8 +7,8 @@ from garoa.functions.clock import HOUR, date_of, hour_start, hours_covered, seco
 from garoa.functions.labels import status_label
 from garoa.functions.limits import filled
 from garoa.functions.numeric import percent
-from garoa.operators.groups import group_total, histogram, percentile_of
-from garoa.plans.extract import ACCEPTED, distinct_responses, with_verdict
+from garoa.operators.groups import commonest_known, group_total, histogram, percentile_of
+from garoa.plans.extract import ACCEPTED, check_log
 from garoa.sources.table import Layout, Table
 
 # 2**14 registers: sketches of at most 8 KiB, with a standard error of 0.8%.
@@ -41,7 +41,7 @@ def reconcile_polls(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """What became of each request: collected, rejected, unlogged, or an orphan of the log."""
     accepted_at = F.when(F.col("verdict") == ACCEPTED, F.col("received_at"))
     logged = (
-        with_verdict(distinct_responses(responses))
+        check_log(responses)
         .groupBy("request_id")
         .agg(F.count("*").alias("responses"), F.min(accepted_at).alias("accepted_at"))
     )
@@ -61,6 +61,32 @@ def reconcile_polls(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def resolve_places(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Which city the service takes each requested place ``q`` for.
+
+    ``cities`` is 0 for a place that never gave a reading, and so only spends calls, and above 1
+    for one whose answers mix several cities. A request counts by its first accepted response.
+    """
+    accepted_id = F.when(F.col("verdict") == ACCEPTED, F.col("response_id"))
+    answers = (
+        check_log(responses)
+        .groupBy("request_id")
+        .agg(F.min_by("payload.id", accepted_id).alias("city_id"))
+    )
+    return (
+        requests.join(answers, "request_id", "left")
+        .groupBy("q", "city_id")
+        .agg(F.count("*").alias("asked"), F.count("city_id").alias("answered"))
+        .groupBy("q")
+        .agg(
+            F.sum("asked").alias("requests"),
+            F.sum("answered").alias("resolved"),
+            F.count("city_id").alias("cities"),
+            commonest_known("city_id", "answered").alias("usual_city_id"),
+        )
+    )
+
+
 def gaps(readings: DataFrame, longest_pause: int = 4 * HOUR) -> DataFrame:
     """Each city's pauses of more than ``longest_pause`` seconds.
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garoa.operators.columns import flatten, profile
-from garoa.quality import collection, names, payloads, readings
+from garoa.operators.columns import flatten, profile, stack
+from garoa.operators.numbering import number_rows
+from garoa.plans import gold
+from garoa.quality import audit, collection, names, payloads, readings
 from garoa.schemas import PAYLOAD
 from garoa.sources.dataset import read_observations, read_table
 from garoa.sources.table import Warehouse
@@ -43,6 +45,13 @@ def poll_reconciliation(spark: SparkSession, dataset: str) -> DataFrame:
     )
 
 
+def request_city_resolution(spark: SparkSession, dataset: str) -> DataFrame:
+    """The city behind each requested place, to find misspelt and ambiguous ones."""
+    return collection.resolve_places(
+        read_table(spark, dataset, "api_requests"), read_table(spark, dataset, "api_responses")
+    )
+
+
 def collection_gaps(spark: SparkSession, dataset: str) -> DataFrame:
     """Each city's outages of more than four hours, open ones included."""
     return collection.gaps(read_observations(spark, dataset))
@@ -67,7 +76,8 @@ def approx_distinct_readings(spark: SparkSession, dataset: str) -> DataFrame:
 
 def reading_range_check(spark: SparkSession, dataset: str) -> DataFrame:
     """Every rule that a reading breaks, from the quarantine that the range check stores."""
-    quarantined = readings.split_by_range(Warehouse.scratch(spark), read_observations(spark, dataset))
+    history = read_observations(spark, dataset)
+    quarantined = readings.split_by_range(Warehouse.scratch(spark), history)
     return quarantined.select("id", F.inline("broken_rules"))
 
 
@@ -90,3 +100,13 @@ def city_name_history(spark: SparkSession, dataset: str) -> DataFrame:
 def city_name_conflicts(spark: SparkSession, dataset: str) -> DataFrame:
     """Names that merge cities, and spellings that split one, in the name-keyed gold tables."""
     return names.name_conflicts(read_observations(spark, dataset))
+
+
+def gold_audit(spark: SparkSession, dataset: str) -> DataFrame:
+    """How far gold tables built from the history lag behind, once the stage is loaded too."""
+    warehouse, history = Warehouse.scratch(spark), read_observations(spark, dataset)
+    gold.refresh(warehouse, history)
+    staged = read_table(spark, dataset, "staged_observations")
+    highest_id = history.agg(F.max("id")).first()[0] or 0
+    loaded = number_rows(staged, ["stage_id"], "id", start=highest_id + 1)
+    return audit.audit_gold(warehouse, stack([history, loaded]))

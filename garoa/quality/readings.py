@@ -32,7 +32,7 @@ Limits = Mapping[str, tuple[float, float]]
 
 
 def _breaches(limits: Limits) -> dict[str, Column]:
-    """For each rule, whether a reading breaks it. Null, for a missing measure, means it does not."""
+    """For each rule, whether a reading breaks it. A missing measure gives null, and does not."""
     return {
         "missing_time": F.isnull("coletado_em"),
         "future_time": F.col("coletado_em") > F.col("carregado_em"),
@@ -74,7 +74,7 @@ def _thermometer_series(readings: DataFrame) -> DataFrame:
 def spikes(readings: DataFrame, jump: float = 8.0, max_gap: int = 4 * HOUR) -> DataFrame:
     """Readings more than ``jump`` degrees above, or below, both of their station's neighbours.
 
-    Both neighbours must be within ``max_gap`` seconds, since real weather changes over a long pause.
+    Both must be within ``max_gap`` seconds, since real weather can change over a long pause.
     """
     series = with_neighbours(_thermometer_series(readings), STATION, max_gap, "temperatura")
     rises = [F.col("temperatura") - F.col(f"{side}.temperatura") for side in ("previous", "next")]

@@ -9,7 +9,7 @@ from garoa.functions.sql import (
     percent,
     status_label,
 )
-from garoa.plans.sql import CHECKED_RESPONSES
+from garoa.plans.sql import CHECKED_RESPONSES, GOLD_REFRESH_ALL, LOAD_STAGE_TO_SILVER, all_gold
 
 # The flattened payload fields and their types.
 PAYLOAD_FIELDS = {
@@ -47,7 +47,7 @@ def _value_of(field: str) -> str:
     return "p." + ".".join(f'"{part}"' for part in field.split("."))
 
 
-FLAT_FIELDS = ", ".join(f"{_value_of(field)} AS {field.replace('.', '_')}" for field in PAYLOAD_FIELDS)
+FLAT_FIELDS = ", ".join(f"{_value_of(name)} AS {name.replace('.', '_')}" for name in PAYLOAD_FIELDS)
 
 PAYLOAD_PROFILE = " UNION ALL ".join(
     f"""SELECT '{field}' AS field, '{kind}' AS data_type, count({_value_of(field)}) AS non_null,
@@ -55,7 +55,8 @@ PAYLOAD_PROFILE = " UNION ALL ".join(
     for field, kind in PAYLOAD_FIELDS.items()
 )
 
-PAYLOAD_PREVIEW = f"SELECT payload_id, {FLAT_FIELDS} FROM raw_payloads p ORDER BY payload_id LIMIT 5"
+PAYLOAD_PREVIEW = f"""
+SELECT payload_id, {FLAT_FIELDS} FROM raw_payloads p ORDER BY payload_id LIMIT 5"""
 
 PAYLOAD_SCHEMA_DRIFT = f"""
 WITH RECURSIVE members AS (
@@ -104,6 +105,18 @@ SELECT request_id, q, scheduled_at, count(response_id) AS responses,
         AS wait_seconds
 FROM api_requests FULL JOIN {CHECKED_RESPONSES} USING (request_id) GROUP BY 1, 2, 3"""
 
+REQUEST_CITY_RESOLUTION = f"""
+SELECT q, count(*) AS requests, count(city_id) AS resolved, count(DISTINCT city_id) AS cities,
+    first(city_id ORDER BY uses DESC, city_id) AS usual_city_id
+FROM (
+    SELECT q, payload.id AS city_id, count(city_id) OVER (PARTITION BY q, city_id) AS uses
+    FROM api_requests LEFT JOIN (
+        FROM {CHECKED_RESPONSES} WHERE verdict = 'accepted'
+        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY response_id) = 1
+    ) USING (request_id)
+)
+GROUP BY q"""
+
 COLLECTION_GAPS = f"""
 SELECT city_id, coletado_em AS gap_start,
     lead(coletado_em) OVER (PARTITION BY city_id ORDER BY coletado_em) AS gap_end,
@@ -147,7 +160,9 @@ SELECT id, rule, bad_value FROM observations, LATERAL (VALUES
 ) rules(rule, is_broken, bad_value)
 WHERE is_broken"""
 
-_THERMOMETER_SERIES = latest_per_instant(f"{LOCATED} AND temperatura IS NOT NULL", "city_id, sys_id")
+_THERMOMETER_SERIES = latest_per_instant(
+    f"{LOCATED} AND temperatura IS NOT NULL", series="city_id, sys_id"
+)
 
 TEMPERATURE_SPIKES = f"""
 SELECT id, city_id, sys_id, coletado_em, temperatura,
@@ -181,7 +196,10 @@ WITH daily AS (
 )
 SELECT city_id, version, city_nome, min(data) AS valid_from,
     lead(min(data)) OVER (PARTITION BY city_id ORDER BY version) AS valid_to, count(*) AS days_seen
-FROM (SELECT *, sum(renamed::INT) OVER (PARTITION BY city_id ORDER BY data)::INT AS version FROM marked)
+FROM (
+    SELECT *, sum(renamed::INT) OVER (PARTITION BY city_id ORDER BY data)::INT AS version
+    FROM marked
+)
 GROUP BY 1, 2, 3"""
 
 CITY_NAME_CONFLICTS = """
@@ -190,3 +208,15 @@ SELECT lower(trim(nfc_normalize(city_nome), ' ')) AS name_key,
     count(*) AS readings, first(city_nome ORDER BY uses DESC, city_nome) AS main_spelling
 FROM (SELECT *, count(*) OVER (PARTITION BY city_nome) AS uses FROM observations)
 WHERE name_key <> '' GROUP BY 1 HAVING spellings > 1 OR city_ids > 1"""
+
+_GOLD_KEY = "(tabela, city_nome, data, coletado_em, hora, weather_main) AS row_key"
+
+GOLD_AUDIT = f"""
+SELECT tabela, count(*) FILTER (stored = correct) AS current_rows,
+    count(*) FILTER (stored <> correct) AS stale_rows,
+    count(correct) FILTER (stored IS NULL) AS missing_rows,
+    count(stored) FILTER (correct IS NULL) AS orphan_rows
+FROM (SELECT tabela, {_GOLD_KEY}, g AS stored FROM ({GOLD_REFRESH_ALL}) g)
+FULL JOIN (SELECT tabela, {_GOLD_KEY}, g AS correct FROM ({all_gold(LOAD_STAGE_TO_SILVER)}) g)
+    USING (tabela, row_key)
+GROUP BY tabela"""

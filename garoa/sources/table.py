@@ -193,7 +193,7 @@ class Table:
     def add_columns(self, columns: Columns) -> None:
         """Widen the table. No file is rewritten: stored rows read as null in the new columns."""
         current = self.latest()
-        retyped = [name for name, kind in columns.items() if current.columns.get(name, kind) != kind]
+        retyped = [n for n, kind in columns.items() if current.columns.get(n, kind) != kind]
         if retyped:
             raise ValueError(f"Columns exist with another type: {', '.join(retyped)}")
         widened = {**current.columns, **columns}

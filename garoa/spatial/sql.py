@@ -12,7 +12,8 @@ _DISTANCES = f"""(
 
 NEIGHBOUR_TEMPERATURE_CHECK = f"""
 SELECT own.city_id, own.data, own.temp_mean, count(*) AS neighbours,
-    median(other.temp_mean) AS neighbour_median, abs(own.temp_mean - neighbour_median) > 5 AS suspect
+    median(other.temp_mean) AS neighbour_median,
+    abs(own.temp_mean - neighbour_median) > 5 AS suspect
 FROM {DAILY_FIGURES} own
 JOIN {_DISTANCES} d ON d.city_id = own.city_id AND distance_km <= 50
 JOIN {DAILY_FIGURES} other ON other.city_id = neighbour_id AND other.data = own.data
@@ -31,7 +32,7 @@ TEMPERATURE_GRID = f"""
 WITH nodes AS (
     SELECT lat_index::INT AS lat_index, lon_index::INT AS lon_index,
         lat_index / 2 AS latitude, lon_index / 2 AS longitude
-    FROM (SELECT lat_index, unnest(range(-360, 360)) AS lon_index FROM range(-180, 181) r(lat_index))
+    FROM (SELECT range AS lat_index, unnest(range(-360, 360)) AS lon_index FROM range(-180, 181))
 ), reach AS (
     SELECT city_id, lat_index, lon_index, {distance_km("c", "n")} AS km
     FROM {_LOCATED_CITIES} c JOIN nodes n ON n.latitude BETWEEN c.latitude - 1 AND c.latitude + 1

@@ -159,6 +159,11 @@ def tracks(
         "step",
         F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
         "centre.*",
-        *("cities", "wet_cities", "falling_cities", "lowest_pressure", "speed_kmh", "heading"),
+        "cities",
+        "wet_cities",
+        "falling_cities",
+        "lowest_pressure",
+        "speed_kmh",
+        "heading",
         F.coalesce("next", F.array()).alias("next_cities"),
     )

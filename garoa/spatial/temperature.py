@@ -118,7 +118,9 @@ def fill(readings: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM
     cost as much as one.
     """
     located = positions(cities)
-    sites = located.groupBy("site").agg(F.min("city_id").alias("site_id"), F.count("*").alias("size"))
+    sites = located.groupBy("site").agg(
+        F.min("city_id").alias("site_id"), F.count("*").alias("size")
+    )
     members = located.join(sites, "site").select("city_id", "site_id")
     pairs = within(sites, sites.selectExpr("site AS near", "site_id AS near_id"), radius_km)
     links = checkpointed(pairs.select("site_id", "size", "near_id"))

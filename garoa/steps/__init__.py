@@ -1 +1 @@
-"""The single steps of the hourly run, each runnable by itself to inspect what passes between them."""
+"""The single steps of the hourly run, each runnable alone to inspect what passes between them."""

@@ -37,8 +37,7 @@ _CONDITION = (*gold.CITY_HOUR, "weather_main")
 
 
 def _responses(spark: SparkSession, dataset: str) -> DataFrame:
-    log = read_table(spark, dataset, "api_responses")
-    return extract.with_verdict(extract.distinct_responses(log))
+    return extract.check_log(read_table(spark, dataset, "api_responses"))
 
 
 def _payloads(spark: SparkSession, dataset: str) -> DataFrame:
@@ -63,7 +62,7 @@ def filter_empty_payload(spark: SparkSession, dataset: str) -> DataFrame:
 
 def json_parse_payload(spark: SparkSession, dataset: str) -> DataFrame:
     """The typed payload fields of each accepted response."""
-    accepted = _responses(spark, dataset).filter(F.col("verdict") == extract.ACCEPTED)
+    accepted = extract.accepted(_responses(spark, dataset))
     return flatten(accepted.select("response_id", "payload.*"), "_")
 
 
@@ -182,7 +181,7 @@ def sink_upsert(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def sink_insert_if_absent(spark: SparkSession, dataset: str) -> DataFrame:
-    """The catalogue's cities, plus those that only the history knows, as they first appear there."""
+    """The catalogue's cities, plus those that only the history knows, as they first appear."""
     columns = {"city_id": "bigint", "city_nome": "string", "pais": "string"}
     table = Warehouse.scratch(spark).table(Layout("known_cities", columns, keys=("city_id",)))
     insert_if_absent(table, read_table(spark, dataset, "cities").select(*columns))
@@ -241,8 +240,8 @@ def _daily(spark: SparkSession, dataset: str, **figures: Column) -> DataFrame:
 
 def agg_avg_min_max(spark: SparkSession, dataset: str) -> DataFrame:
     """Each city-day's mean, lowest and highest temperature, before rounding."""
-    measure = "temperatura"
-    return _daily(spark, dataset, mean=F.avg(measure), lowest=F.min(measure), highest=F.max(measure))
+    value = "temperatura"
+    return _daily(spark, dataset, mean=F.avg(value), lowest=F.min(value), highest=F.max(value))
 
 
 def rounded_daily_mean(spark: SparkSession, dataset: str) -> DataFrame:
@@ -303,7 +302,8 @@ def mode_per_group(spark: SparkSession, dataset: str) -> DataFrame:
 
 def join_composite_key(spark: SparkSession, dataset: str) -> DataFrame:
     """Each condition's count beside its commonest description."""
-    return join_on_keys(agg_resum_counts(spark, dataset), mode_per_group(spark, dataset), _CONDITION)
+    counts, descriptions = agg_resum_counts(spark, dataset), mode_per_group(spark, dataset)
+    return join_on_keys(counts, descriptions, _CONDITION)
 
 
 def window_partition_total(spark: SparkSession, dataset: str) -> DataFrame:

@@ -5,6 +5,7 @@ from garoa.plans.sql import (
     CHECKED_RESPONSES,
     GOLD_DAILY_TEMPERATURE,
     GOLD_PRESSURE_TREND,
+    HIGHEST_ID,
     READING_COLUMNS,
     SILVER_OBSERVATIONS,
 )
@@ -49,13 +50,15 @@ SELECT payload_id, longitude, latitude, estacao_base, temperatura, feels_like, t
     epoch(por_sol)::BIGINT AS por_sol, fuso_horario, city_id, city_nome, http_status
 FROM ({SILVER_OBSERVATIONS})"""
 
-EPOCH_TO_TIMESTAMP = f"SELECT payload_id, coletado_em, nascer_sol, por_sol FROM ({SILVER_OBSERVATIONS})"
+EPOCH_TO_TIMESTAMP = f"""
+SELECT payload_id, coletado_em, nascer_sol, por_sol FROM ({SILVER_OBSERVATIONS})"""
 
 MAP_STATUS_LABEL = f"""
 SELECT id, http_status, {status_label("http_status")} AS status_descricao FROM observations"""
 
 BIN_CLOUD_COVER = f"""
-SELECT id, nuvens_cobertura, {cloud_class("nuvens_cobertura")} AS condicao_nuvens FROM observations"""
+SELECT id, nuvens_cobertura, {cloud_class("nuvens_cobertura")} AS condicao_nuvens
+FROM observations"""
 
 INSERT_COLUMN_AFTER = f"""
 SELECT stage_id, {_LABELLED_COLUMNS} FROM (SELECT *, {_LABELS} FROM staged_observations)"""
@@ -70,13 +73,13 @@ UNION ALL
 SELECT unnest(['gold_temperatura_diaria', 'gold_amplitude_termica', 'gold_pressao_tendencia',
     'gold_padrao_climatico', 'gold_sensacao_termica']), 0"""
 
-ASSIGN_SURROGATE_KEY = """
-SELECT stage_id,
-    (SELECT coalesce(max(id), 0) FROM observations) + row_number() OVER (ORDER BY stage_id) AS id
+ASSIGN_SURROGATE_KEY = f"""
+SELECT stage_id, {HIGHEST_ID} + row_number() OVER (ORDER BY stage_id) AS id
 FROM staged_observations"""
 
 SINK_APPEND_BY_NAME = f"""
-SELECT row_number() OVER (ORDER BY stage_id) AS id, {_LABELLED_COLUMNS} FROM ({INSERT_COLUMN_AFTER})"""
+SELECT row_number() OVER (ORDER BY stage_id) AS id, {_LABELLED_COLUMNS}
+FROM ({INSERT_COLUMN_AFTER})"""
 
 SCAN_TABLE = f"SELECT id, {_LABELLED_COLUMNS} FROM (SELECT *, {_LABELS} FROM observations)"
 
@@ -149,8 +152,8 @@ def _per_condition(*figures: str) -> str:
 
 
 _OCCURRENCES = "sum(readings)::BIGINT AS ocorrencias"
-_DESCRIPTION = """first(c.weather_description ORDER BY readings DESC, c.weather_description NULLS LAST)
-    AS weather_description"""
+_DESCRIPTION = """first(c.weather_description
+    ORDER BY readings DESC, c.weather_description NULLS LAST) AS weather_description"""
 _HOUR_TOTAL = "sum(sum(readings)) OVER (PARTITION BY city_nome, hora)"
 
 AGG_RESUM_COUNTS = _per_condition(_OCCURRENCES)

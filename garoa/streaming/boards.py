@@ -62,7 +62,7 @@ def current_conditions(warehouse: Warehouse, payloads: DataFrame, cities: DataFr
 def sliding_weather(
     warehouse: Warehouse, payloads: DataFrame, length: str = "24 hours", step: str = "6 hours"
 ) -> StreamJob:
-    """Keep temperature and gust figures per city for windows of ``length``, starting every ``step``."""
+    """Keep temperature and gust figures per city for windows of ``length``, one every ``step``."""
     windows = warehouse.table(WINDOWS)
     temperature = if_plausible("temperatura")
     changes = (

@@ -1,4 +1,4 @@
-"""Events that late data can create, change or undo: pressure alerts, rain episodes, missed polls."""
+"""Events that late data can change or undo: pressure alerts, rain episodes and missed polls."""
 
 from datetime import timedelta
 
@@ -89,6 +89,8 @@ def pressure_alerts(
         """The later instant closes a day, and at one instant the lowest payload id counts."""
         return F.struct(f"{prefix}coletado_em", F.bitwise_not(f"{prefix}payload_id").alias("first"))
 
+    closes_later = standing("new.") > standing("old.")
+
     def store(batch: DataFrame, label: str) -> None:
         offered = batch.groupBy("city_id", date_of("coletado_em").alias("data")).agg(
             *(F.max_by(n, standing()).alias(n) for n in ("coletado_em", "pressure", "payload_id")),
@@ -97,7 +99,7 @@ def pressure_alerts(
         concurrently(
             warehouse.spark,
             lambda: pressures.append(batch, label),
-            lambda: upsert(closings, offered, only_if=standing("new.") > standing("old."), label=label),
+            lambda: upsert(closings, offered, only_if=closes_later, label=label),
         )
 
         bridges = closings.read()
@@ -159,7 +161,8 @@ def rain_sessions(warehouse: Warehouse, payloads: DataFrame, max_gap: int = 2 *
 
 def _matches(events: DataFrame, deadline: timedelta) -> DataFrame:
     requests = events.filter(F.isnull("response_id")).selectExpr("request_id", "at AS scheduled_at")
-    successes = first_per_key(events.filter(filled("response_id")), ["request_id", "at"], "response_id")
+    responses = events.filter(filled("response_id"))
+    successes = first_per_key(responses, ["request_id", "at"], "response_id")
     is_timely = seconds_between("scheduled_at", "at").between(0, deadline.total_seconds())
     timely_at = F.when(is_timely, F.col("at"))
     return (

@@ -51,7 +51,8 @@ WITH wet AS (
 SELECT city_id, min(coletado_em) AS episode_start, max(coletado_em) AS episode_end,
     count(*) AS readings, bool_or(weather_main = 'Thunderstorm') AS thunder
 FROM (
-    SELECT *, count(*) FILTER (pause > 7200) OVER (PARTITION BY city_id ORDER BY coletado_em) AS episode
+    SELECT *,
+        count(*) FILTER (pause > 7200) OVER (PARTITION BY city_id ORDER BY coletado_em) AS episode
     FROM wet
 )
 GROUP BY city_id, episode"""

@@ -124,7 +124,8 @@ def _calls(draw: _Draw) -> tuple[list[dict], list[dict]]:
         for n in range(120)
         for when in [draw.arrival("2018-11-25") - timedelta(minutes=draw.choice([0, 5]))]
     ]
-    bodies = ODD_BODIES * 2 + [json.dumps(draw.payload(), indent=draw.maybe([4], 0.5)) for _ in range(160)]
+    sound = [json.dumps(draw.payload(), indent=draw.maybe([4], 0.5)) for _ in range(160)]
+    bodies = ODD_BODIES * 2 + sound
     responses = [
         {
             "response_id": number,

@@ -64,7 +64,9 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [round(v, 6) if isinstance(v, float) else math.inf for v in row]
 
 
-def assert_rows(actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
+def assert_rows(
+    actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9
+) -> None:
     """The same rows in any order, with floats equal within the tolerance."""
 
     def same(one: object, other: object) -> bool:
@@ -117,7 +119,9 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.filter(F.assert_true(F.rand() > 1, "made-up failure").isNull())
 
 
-def fail_once(monkeypatch: pytest.MonkeyPatch, table_name: str, after_writing: bool = False) -> None:
+def fail_once(
+    monkeypatch: pytest.MonkeyPatch, table_name: str, after_writing: bool = False
+) -> None:
     """Make the next write to the named table raise ``OSError``, before or after it takes effect."""
     overwrite = Table.overwrite
 

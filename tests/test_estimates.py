@@ -49,7 +49,8 @@ def test_distinct_counts_are_close(spark, each_dataset):
 
 
 def test_sketches_of_separate_loads_combine(spark, warehouse, awkward_dataset):
-    history = read_observations(spark, awkward_dataset).withColumn("sys_id", F.lit(None).cast("long"))
+    no_station = F.lit(None).cast("bigint")
+    history = read_observations(spark, awkward_dataset).withColumn("sys_id", no_station)
     sketches = warehouse.table(collection.LOAD_SKETCHES)
     for label in ("first", "second", "second"):
         collection.record_load_sketches(sketches, history, label)

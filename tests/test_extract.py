@@ -59,10 +59,11 @@ def flaky_service(calls):
             return 502, "<html>"
         return (404 if place == "nowhere" else 200), json.dumps({"url": url, "key": key})
 
-    return service.HttpService("https://weather.invalid/now", lambda: key, transport=transport, tasks=2)
+    endpoint = "https://weather.invalid/now"
+    return service.HttpService(endpoint, lambda: key, transport=transport, tasks=2)
 
 
-def test_only_failed_calls_are_retried_and_none_twice(spark, warehouse, flaky_service, calls, monkeypatch):
+def test_only_failed_calls_are_sent_again(spark, warehouse, flaky_service, calls, monkeypatch):
     pauses = []
     monkeypatch.setattr(extract, "sleep", pauses.append)
     planned = requests(spark, "São Zé,XA", "nowhere", "slow", "down")
@@ -103,7 +104,8 @@ def test_an_http_refusal_is_an_answer(monkeypatch):
 def test_verdicts(spark):
     # Deliberately broken bodies, made up for this test.
     expected = {
-        '\n{"dt": 1, "rain": {"1h": 1}, "name": [1], "main": {"temp": 18}, "wind": null}': "accepted",
+        '\n{"dt": 1, "rain": {"1h": 1}, "name": [1]}': "accepted",
+        '{"dt": 1, "main": {"temp": 18}, "wind": null}': "accepted",
         '{"dt": 2, "dt": 1}': "accepted",
         '{"dt": 1, "_mistyped": "x"}': "accepted",
         '{"DT": 1}': "missing_dt",
@@ -119,7 +121,8 @@ def test_verdicts(spark):
         '{"dt": 1, "weather": [{"id": 1}, [], {"id": 2}]}': "malformed",
         '{"dt": 9223372036854775808}': "malformed",
     }
-    assert dict(tuples(extract.with_verdict(responses(spark, *expected)), "body", "verdict")) == expected
+    checked = extract.with_verdict(responses(spark, *expected))
+    assert dict(tuples(checked, "body", "verdict")) == expected
 
 
 def test_each_response_is_routed_once_despite_a_stop(spark, warehouse, monkeypatch):
@@ -143,7 +146,8 @@ def test_the_stage_is_replaced_by_each_delivery(spark, warehouse):
         stage_delivery(warehouse, landing)
     for count, delivery in enumerate(["first", "second"], 1):
         extract.route(warehouse, responses(spark, *['{"dt": 1}'] * count), delivery)
-        assert tuples(stage_delivery(warehouse, landing, delivery).read(), "payload_id") == [(count - 1,)]
+        stage = stage_delivery(warehouse, landing, delivery)
+        assert tuples(stage.read(), "payload_id") == [(count - 1,)]
 
 
 def test_a_document_is_replaced_only_by_a_later_payload(spark, tmp_path):

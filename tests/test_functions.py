@@ -33,7 +33,8 @@ def test_cloud_classes_include_their_upper_limit(spark):
 
 
 def test_unlisted_status_codes_are_unknown(spark):
-    expected = {200: "sucesso", 502: "erro interno da API", 418: "desconhecido", None: "desconhecido"}
+    expected = {200: "sucesso", 502: "erro interno da API"}
+    expected |= dict.fromkeys([418, None], "desconhecido")
     assert_maps(spark, "int", labels.status_label("x"), expected)
 
 
@@ -102,7 +103,8 @@ def test_json_validity_agrees_with_a_strict_parser(spark):
         (
             IntegerType(),
             {'"200"': 200, "1013.0": 1013, '"-07.00"': -7, "1e3": 1000},
-            ["1013.5", '"1e3"', '" 1"', '"1\\n"', '"+1"', '"1."', "3000000000", "1e30", "1e-30", "true"],
+            ["1013.5", "3000000000", "1e30", "1e-30", "true"]
+            + ['"1e3"', '" 1"', '"1\\n"', '"+1"', '"1."'],
         ),
         (
             DoubleType(),

@@ -116,7 +116,8 @@ def stored(warehouse):
 
 
 def change_at(warehouse, instant):
-    return dict(tuples(warehouse.read(gold.PRESSURE_TREND.name), "coletado_em", "variacao"))[at(instant)]
+    trend = warehouse.read(gold.PRESSURE_TREND.name)
+    return dict(tuples(trend, "coletado_em", "variacao"))[at(instant)]
 
 
 def test_a_stopped_refresh_is_completed_and_a_repeat_changes_nothing(spark, warehouse, monkeypatch):
@@ -142,7 +143,8 @@ def test_a_late_reading_leaves_the_stored_trend_until_it_is_repaired(spark, ware
 
     trend = warehouse.table(gold.PRESSURE_TREND)
     before = set(tuples(trend.read()))
-    assert tuples(incremental.repair_trend(trend, history), "stored_variacao", "variacao") == [(-3, -1)]
+    repaired = incremental.repair_trend(trend, history)
+    assert tuples(repaired, "stored_variacao", "variacao") == [(-3, -1)]
     after = set(tuples(trend.read()))
     (wrong,), (right,) = before - after, after - before
     assert right == (*wrong[:4], -1, STABLE, wrong[-1])
@@ -162,7 +164,8 @@ def test_a_load_is_folded_into_the_pattern_once(spark, warehouse):
 
 def test_daily_increments_keep_their_ids(spark, each_dataset):
     rows = queries.gold_daily_incremental(spark, each_dataset)
-    assert_matches_sql(rows.drop("id", "previous_id"), each_dataset, sql.GOLD_DAILY_INCREMENTAL_FIGURES)
+    without_ids = rows.drop("id", "previous_id")
+    assert_matches_sql(without_ids, each_dataset, sql.GOLD_DAILY_INCREMENTAL_FIGURES)
     ids = tuples(rows, "id", "previous_id")
     assert len({now for now, _ in ids}) == len(ids)
     highest_before = max(before for _, before in ids if before is not None)
@@ -189,7 +192,7 @@ def test_catching_up_equals_refreshing_after_every_load(spark, warehouse, awkwar
     assert_rows(tuples(gold.stacked(warehouse)), tuples(gold.stacked(refreshed)))
 
 
-@pytest.mark.parametrize("layout", [gold.HOURLY_PATTERN, incremental.DAY_CLOSINGS], ids=lambda t: t.name)
+@pytest.mark.parametrize("layout", [gold.HOURLY_PATTERN, incremental.DAY_CLOSINGS])
 def test_a_table_that_missed_a_load_gets_it_with_the_next(spark, warehouse, monkeypatch, layout):
     silver = warehouse.table(load.SILVER)
 
@@ -209,9 +212,11 @@ def test_gold_follows_a_compacted_history(spark, warehouse):
     silver = warehouse.table(load.SILVER)
     load.adopt_history(silver, observations(spark, [*THREE_DAYS, THREE_DAYS[5]]))
     incremental.catch_up(warehouse, silver)
-    assert (SECOND, 20.17) in tuples(warehouse.read(gold.DAILY_TEMPERATURE.name), "data", "temp_media")
+    days = warehouse.read(gold.DAILY_TEMPERATURE.name)
+    assert (SECOND, 20.17) in tuples(days, "data", "temp_media")
 
     load.compact(silver)
     incremental.catch_up(warehouse, silver)
     assert tuples(silver.read(), "id") == [(number,) for number in range(1, 8)]
-    assert tuples(gold.stacked(warehouse, gold.UPSERTED_TABLES)) == tuples(gold.stacked(rebuilt(silver), gold.UPSERTED_TABLES))
+    kept, fresh = (gold.stacked(w, gold.UPSERTED_TABLES) for w in (warehouse, rebuilt(silver)))
+    assert tuples(kept) == tuples(fresh)

@@ -18,7 +18,8 @@ def run(spark, warehouse):
     """A run whose two equal payloads have landed."""
     payload = {"landed_at": NOON, "dt": int(NOON.timestamp()), "weather": [{"main": "Rain"}]}
     started = HourlyRun(warehouse, "noon", retry_delay=timedelta(0))
-    started.land(frame(spark, TABLES["raw_payloads"], [{"payload_id": n, **payload} for n in (1, 2)]))
+    payloads = [{"payload_id": number, **payload} for number in (1, 2)]
+    started.land(frame(spark, TABLES["raw_payloads"], payloads))
     return started
 
 
@@ -60,7 +61,8 @@ def test_a_run_id_must_name_a_folder(warehouse, run_id):
 
 def test_the_same_requests_change_nothing_under_any_run_id(spark, warehouse, awkward_dataset):
     def run_as(run_id):
-        requests, responses = (f"{awkward_dataset}/api_{name}.parquet" for name in ("requests", "responses"))
+        requests = f"{awkward_dataset}/api_requests.parquet"
+        responses = f"{awkward_dataset}/api_responses.parquet"
         options = ["--responses", responses, "--run-id", run_id, "--retry-delay", "0"]
         cli.main(["hourly", warehouse.root.path, requests, *options])
         return [tuples(warehouse.read(layout.name)) for layout in (SILVER, *gold.GOLD_TABLES)]
@@ -72,7 +74,8 @@ def test_the_same_requests_change_nothing_under_any_run_id(spark, warehouse, awk
 
 def test_landed_payloads_reach_sql_through_the_command_line(warehouse, run, capsys):
     cli.main(["stream", warehouse.root.path, "--once"])
-    cli.main(["sql", warehouse.root.path, "SELECT weather_main || ocorrencias FROM gold_padrao_climatico"])
+    statement = "SELECT weather_main || ocorrencias FROM gold_padrao_climatico"
+    cli.main(["sql", warehouse.root.path, statement])
     assert "Rain2" in capsys.readouterr().out
 
 

@@ -16,7 +16,8 @@ def test_ids_continue_in_stage_order_and_a_retry_adds_nothing(spark, warehouse):
     silver = warehouse.table(load.SILVER)
     stage = staged(spark, {"coletado_em": EVENING}, {"coletado_em": NOON}, {})
     assert [load.load_stage(silver, stage, "stage_id", label) for label in "aab"] == [3, 3, 6]
-    assert tuples(silver.read(), "id", "coletado_em") == list(enumerate([EVENING, NOON, None] * 2, 1))
+    instants = [EVENING, NOON, None] * 2
+    assert tuples(silver.read(), "id", "coletado_em") == list(enumerate(instants, 1))
 
 
 def test_a_stage_with_an_unknown_column_is_refused(spark, warehouse):
@@ -60,7 +61,8 @@ def test_values_survive_a_database_in_another_time_zone(spark):
         {"n": -5, "text": "", "at": at("2018-11-04 06:30:00.000001")},
         {},
     ]
-    table = DatabaseTable(spark, in_process_database(spark), "t", columns, "n", zoned_timestamps=False)
+    url = in_process_database(spark)
+    table = DatabaseTable(spark, url, "trial", columns, split_by="n", zoned_timestamps=False)
     zones = spark._jvm.java.util.TimeZone
     own_zone = zones.getDefault()
     zones.setDefault(zones.getTimeZone("America/New_York"))

@@ -2,7 +2,6 @@
 
 import math
 import random
-from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -40,7 +39,8 @@ def clipped(values):
 def test_clipped_normals(spark, each_dataset):
     groups = f"""SELECT city_id, {hour_of()}, list(temperatura) FROM observations
         WHERE {LOCATED} AND temperatura IS NOT NULL GROUP BY ALL"""
-    expected = [(*group, *clipped(values)) for *group, values in tuples(run_sql(each_dataset, groups))]
+    found = tuples(run_sql(each_dataset, groups))
+    expected = [(city, hour, *clipped(values)) for city, hour, values in found]
     assert_rows(tuples(queries.clipped_temperature_normals(spark, each_dataset)), expected)
 
 
@@ -83,7 +83,8 @@ def test_felt_temperature_is_learnt(spark, dataset):
     assert_matches_sql(rows.drop("predicted"), dataset, sql.HELD_OUT_READINGS)
     found = rows.toPandas()
     assert np.isfinite(found.predicted).all()
-    error, baseline = ((found[n] - found.feels_like).abs().mean() for n in ("predicted", "temperatura"))
+    error = (found.predicted - found.feels_like).abs().mean()
+    baseline = (found.temperatura - found.feels_like).abs().mean()
     assert error < 0.25 * baseline
 
 
@@ -106,7 +107,8 @@ def test_rain_onset_is_ranked_above_dry_spells(spark, dataset):
 
 @pytest.mark.parametrize("model", [forecasts.temperature, forecasts.rain_onset])
 def test_predictions_do_not_depend_on_later_readings(spark, dataset, model):
-    history, start, now = read_observations(spark, dataset), midnight("2018-11-12"), at("2018-11-12 02:00")
+    history = read_observations(spark, dataset)
+    start, now = midnight("2018-11-12"), at("2018-11-12 02:00")
     with_hindsight = model(history, start).filter(F.col("hour_start") < now)
     at_the_time = model(history.filter(F.col("coletado_em") < now), start)
     compared = ("city_id", "hour_start", at_the_time.columns[-1])
@@ -115,11 +117,15 @@ def test_predictions_do_not_depend_on_later_readings(spark, dataset, model):
 
 def test_held_out_felt_temperatures_do_not_influence_their_prediction(spark, dataset):
     history, start = read_observations(spark, dataset), midnight("2018-11-12")
-    hidden = history.withColumn("feels_like", F.when(F.col("coletado_em") < start, F.col("feels_like")))
-    assert_rows(*(tuples(forecasts.feels_like(rows, start), "id", "predicted") for rows in (history, hidden)))
+    known = F.when(F.col("coletado_em") < start, F.col("feels_like"))
+    with_answers = forecasts.feels_like(history, start)
+    without = forecasts.feels_like(history.withColumn("feels_like", known), start)
+    assert_rows(tuples(with_answers, "id", "predicted"), tuples(without, "id", "predicted"))
 
 
-@pytest.mark.parametrize("model", [forecasts.feels_like, forecasts.temperature, forecasts.rain_onset])
+@pytest.mark.parametrize(
+    "model", [forecasts.feels_like, forecasts.temperature, forecasts.rain_onset]
+)
 @pytest.mark.parametrize("hours_to_learn_from", [0, 12])
 def test_models_cope_with_no_past_or_a_constant_one(spark, model, hours_to_learn_from):
     steady = {"temperatura": 20.0, "feels_like": 21.0, "humidity": 50, "vento_velocidade": 1.0}
@@ -168,9 +174,10 @@ def test_planted_faults_lead_the_ranking_with_their_symptoms(spark):
     draw = random.Random(11)
 
     def reading(city, hour):
-        true = 20 + 5 * math.sin(hour / 24 * 2 * math.pi) + 3 * math.sin(hour / 100) - 0.65 * (city % 9)
-        true += draw.gauss(0, 0.5)
-        shown = {0: true + 7, 1: true + (hour - 240) / 50, 2: 20.0 if hour < 120 else true}.get(city, true)
+        weather = 20 + 5 * math.sin(hour / 24 * 2 * math.pi) + 3 * math.sin(hour / 100)
+        true = weather - 0.65 * (city % 9) + draw.gauss(0, 0.5)
+        faulty = {0: true + 7, 1: true + (hour - 240) / 50, 2: 20.0 if hour < 120 else true}
+        shown = faulty.get(city, true)
         return {
             "city_id": city,
             "coletado_em": START + timedelta(hours=hour),
@@ -183,10 +190,12 @@ def test_planted_faults_lead_the_ranking_with_their_symptoms(spark):
 
     # The cities share a valley but differ in altitude, which is no fault.
     cities = [
-        {"city_id": n, "latitude": n / 200, "longitude": 0.0, "altitude": 100 * (n % 9)} for n in range(30)
+        {"city_id": n, "latitude": n / 200, "longitude": 0.0, "altitude": 100 * (n % 9)}
+        for n in range(30)
     ]
-    readings = observations(spark, [reading(c, hour) for c in range(31) for hour in range(0, 480, 3)])
-    ranking = records(faults.rank_stations(readings, frame(spark, TABLES["cities"], cities)).orderBy("rank"))
+    rows = [reading(city, hour) for city in range(31) for hour in range(0, 480, 3)]
+    ranked = faults.rank_stations(observations(spark, rows), frame(spark, TABLES["cities"], cities))
+    ranking = records(ranked.orderBy("rank"))
 
     assert [row["rank"] for row in ranking] == list(range(1, 32))
     assert {row["city_id"]: row["main_symptom"] for row in ranking[:6]} == {
@@ -202,7 +211,8 @@ def test_planted_faults_lead_the_ranking_with_their_symptoms(spark):
 
 def test_every_station_is_ranked(spark, each_dataset):
     ranking = queries.detect_faulty_stations(spark, each_dataset)
-    assert_matches_sql(ranking.select("city_id", "sys_id", "readings"), each_dataset, sql.STATION_READINGS)
+    stations = ranking.select("city_id", "sys_id", "readings")
+    assert_matches_sql(stations, each_dataset, sql.STATION_READINGS)
     ranks, scores = zip(*tuples(ranking, "rank", "score"))
     assert list(ranks) == list(range(1, len(ranks) + 1))
     assert list(scores) == sorted(scores, reverse=True)

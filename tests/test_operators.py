@@ -71,7 +71,8 @@ def walks():
 @pytest.fixture(scope="module")
 def walked(spark, walks):
     rows = [{"k": key, "coletado_em": t, "v": v} for key, walk in walks.items() for t, v in walk]
-    return frame(spark, {"k": "string", "coletado_em": "timestamp", "v": "int"}, rows).repartition(3)
+    schema = {"k": "string", "coletado_em": "timestamp", "v": "int"}
+    return frame(spark, schema, rows).repartition(3)
 
 
 def test_the_previous_reading_is_found_across_any_pause(walks, walked):
@@ -143,7 +144,7 @@ def test_components_of_chains_stars_and_loners(spark):
     merged = merge_linked(
         spark.range(len(nodes)).withColumn("part", F.col("id")),
         "part",
-        frame(spark, {"one": "bigint", "other": "bigint"}, [{"one": a, "other": b} for a, b in links]),
+        spark.createDataFrame(links, "one bigint, other bigint"),
     )
     found = defaultdict(set)
     for node, part in tuples(merged):

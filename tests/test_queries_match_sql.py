@@ -1,5 +1,7 @@
 """Each query gives what the statement of the same name, in its package's ``sql`` module, gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from garoa.catalog import QUERIES
@@ -19,6 +21,24 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time, since one small query leaves cores idle."""
+
+    def compare(name, dataset):
+        assert_matches_sql(QUERIES[name](spark, dataset), dataset, STATEMENTS[name])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, fixture): pool.submit(compare, name, request.getfixturevalue(fixture))
+        for item in selected
+        for name, fixture in [(item.callspec.params["name"], item.callspec.params["fixture"])]
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("fixture", ["dataset", "awkward_dataset"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, each_dataset, name):
-    assert_matches_sql(QUERIES[name](spark, each_dataset), each_dataset, STATEMENTS[name])
+def test_query_matches_its_statement(comparisons, name, fixture):
+    comparisons[name, fixture].result()

@@ -20,7 +20,8 @@ from tests.support import assert_rows, at, components, frame, observations, reco
 def km(one, other):
     (lat1, lon1), (lat2, lon2) = map(math.radians, one), map(math.radians, other)
     north, east = math.sin((lat2 - lat1) / 2), math.sin((lon2 - lon1) / 2)
-    return 2 * 6371 * math.asin(min(1, math.sqrt(north**2 + math.cos(lat1) * math.cos(lat2) * east**2)))
+    haversine = north**2 + math.cos(lat1) * math.cos(lat2) * east**2
+    return 2 * 6371 * math.asin(min(1, math.sqrt(haversine)))
 
 
 @pytest.fixture(scope="module")
@@ -46,9 +47,11 @@ def sites(spark, points):
 
 @pytest.mark.parametrize("rows_per_shard", [3, 1000])
 def test_every_close_pair_is_found_once(points, sites, rows_per_shard):
-    pairs = proximity.within(sites, sites.toDF("other", "near"), 50.0, rows_per_shard=rows_per_shard)
+    others = sites.toDF("other", "near")
+    pairs = proximity.within(sites, others, 50.0, rows_per_shard=rows_per_shard)
     everyone = [(a, b, km(p, q)) for a, p in enumerate(points) for b, q in enumerate(points)]
-    assert_rows(tuples(pairs, "id", "other", "distance_km"), [row for row in everyone if row[2] <= 50])
+    close = [row for row in everyone if row[2] <= 50]
+    assert_rows(tuples(pairs, "id", "other", "distance_km"), close)
 
 
 def test_nearest_neighbours_are_exact_at_every_density(points, sites):
@@ -70,15 +73,15 @@ def test_a_row_is_left_out_of_its_own_median(points, sites):
 
 
 def neighbours_in(dataset):
-    located = "SELECT city_id, latitude, longitude FROM cities WHERE latitude + longitude IS NOT NULL"
-    places = {city: place for city, *place in tuples(run_sql(dataset, located))}
+    cities = tuples(run_sql(dataset, "SELECT city_id, latitude, longitude FROM cities"))
+    places = {city: place for city, *place in cities if None not in place}
     return {a: [b for b in places if a != b and km(places[a], places[b]) <= 50] for a in places}
 
 
 def test_filling_spreads_one_ring_at_a_time(spark, each_dataset):
     neighbours = neighbours_in(each_dataset)
     days = defaultdict(dict)
-    for city, day, mean in tuples(run_sql(each_dataset, DAILY_FIGURES), "city_id", "data", "temp_mean"):
+    for city, day, mean, *_ in tuples(run_sql(each_dataset, DAILY_FIGURES)):
         if city in neighbours:
             days[day][city] = (mean, 0, 0)
     for valued in days.values():
@@ -97,13 +100,13 @@ def test_storm_systems_are_the_connected_rainy_hours(spark, each_dataset):
     neighbours = neighbours_in(each_dataset)
     rainy = f"""SELECT city_id, {hour_start()} FROM observations
         WHERE weather_main IN ('Rain', 'Thunderstorm') AND coletado_em IS NOT NULL"""
-    cells = {(hour, city) for city, hour in tuples(run_sql(each_dataset, rainy)) if city in neighbours}
-    links = [
-        ((hour, city), other)
-        for hour, city in cells
-        for other in [(hour + timedelta(hours=1), city), *((hour, near) for near in neighbours[city])]
-        if other in cells
-    ]
+    found = tuples(run_sql(each_dataset, rainy))
+    cells = {(hour, city) for city, hour in found if city in neighbours}
+
+    def adjoining(hour, city):
+        return {(hour + timedelta(hours=1), city), *((hour, near) for near in neighbours[city])}
+
+    links = [(cell, other) for cell in cells for other in adjoining(*cell) & cells]
     expected = [
         (*min(system), max(system)[0], len(system), len({city for _, city in system}))
         for system in components(cells, links)
@@ -126,8 +129,9 @@ def test_a_front_is_tracked_eastward_across_the_date_line(spark):
         for city in range(8)
         for hour in range(-3, 8)
     ]
-    shower = {"city_id": 0, "coletado_em": at("2018-11-09"), "weather_main": "Rain", "pressure": 1012}
-    found = storms.tracks(observations(spark, [*readings, shower]), frame(spark, TABLES["cities"], cities))
+    # Rain without falling pressure makes no track.
+    readings.append({"city_id": 0, "coletado_em": at("2018-11-09"), "weather_main": "Rain"})
+    found = storms.tracks(observations(spark, readings), frame(spark, TABLES["cities"], cities))
     start, *path = records(found.orderBy("step"))
 
     assert [point["step"] for point in path] == list(range(2, 9))
@@ -146,7 +150,8 @@ def test_tracks_are_unbroken_paths(spark, each_dataset):
         tracks[point["track_id"]].append(point)
     assert max(map(len, tracks.values())) > 3
     for path in tracks.values():
-        hours = [(point["hour_start"] - path[0]["hour_start"]) / timedelta(hours=1) for point in path]
+        start = path[0]["hour_start"]
+        hours = [(point["hour_start"] - start) / timedelta(hours=1) for point in path]
         assert hours == [point["step"] - 1 for point in path] == list(range(len(path)))
         assert any(point["wet_cities"] for point in path)
         assert any(point["falling_cities"] for point in path)

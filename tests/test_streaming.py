@@ -41,7 +41,8 @@ def payloads(warehouse):
 
 def payload(number, hours, condition=None, **main):
     instant = int(hour(hours).timestamp())
-    return {"payload_id": number, "id": 1, "dt": instant, "main": main, "weather": [{"main": condition}]}
+    weather = [{"main": condition}]
+    return {"payload_id": number, "id": 1, "dt": instant, "main": main, "weather": weather}
 
 
 @pytest.fixture
@@ -166,7 +167,8 @@ def test_requests_and_responses_match_in_either_order_across_midnight(warehouse,
     job = events.request_deadlines(warehouse, requests.stream, responses.stream)
 
     def answer(number):
-        return {"response_id": number, "request_id": number, "received_at": hour(0.1), "status_code": 200}
+        success = {"received_at": hour(0.1), "status_code": 200}
+        return {"response_id": number, "request_id": number, **success}
 
     def outcomes():
         return tuples(warehouse.read(events.DEADLINES.name), "request_id", "on_time")
