@@ -18,6 +18,12 @@ from garoa.sources.service import KEY_VARIABLE, HttpService, RecordedService
 from garoa.sources.table import Warehouse
 from garoa.streaming.ingest import refresh_gold
 
+_HOUR_FORMAT = "%Y-%m-%dT%H"
+
+
+def _utc_hour(text: str) -> datetime:
+    return datetime.strptime(text, _HOUR_FORMAT).replace(tzinfo=timezone.utc)
+
 
 def _present(rows: DataFrame, output: str | None) -> None:
     if output:
@@ -31,9 +37,13 @@ def _hourly(spark: SparkSession, args: argparse.Namespace) -> None:
         service = HttpService(args.endpoint)
     else:
         service = RecordedService(spark.read.parquet(args.responses))
-    delay = timedelta(seconds=args.retry_delay)
-    run = HourlyRun(Warehouse(spark, args.warehouse), args.run_id, args.zone, delay)
-    run.collect(spark.read.parquet(args.requests), service)
+    if args.places:
+        lines = spark.read.text(args.places).toDF("q")
+        requests = extract.plan_requests(lines.filter("trim(q) != ''"), args.hour)
+    else:
+        requests = spark.read.parquet(args.requests)
+    run_id, delay = args.hour.strftime(_HOUR_FORMAT), timedelta(seconds=args.retry_delay)
+    HourlyRun(Warehouse(spark, args.warehouse), run_id, args.zone, delay).collect(requests, service)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,14 +74,18 @@ def _parser() -> argparse.ArgumentParser:
     hourly = commands.add_parser("hourly", help="fetch, land, load and refresh gold, once")
     hourly.set_defaults(run=_hourly)
     hourly.add_argument("warehouse")
-    hourly.add_argument("requests", help="Parquet table of the planned requests")
+    wanted = hourly.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--places", help='text file with one "name,country" per line')
+    wanted.add_argument("--requests", help="Parquet table of requests planned elsewhere")
     service = hourly.add_mutually_exclusive_group(required=True)
     service.add_argument("--endpoint", help=f"URL of the service, whose key is in {KEY_VARIABLE}")
     service.add_argument("--responses", help="Parquet log of responses to replay instead")
     hourly.add_argument(
-        "--run-id",
-        default=f"{datetime.now(timezone.utc):%Y-%m-%dT%H}",
-        help="the UTC hour by default; give a stopped run's id to resume it",
+        "--hour",
+        type=_utc_hour,
+        default=datetime.now(timezone.utc),
+        metavar="YYYY-MM-DDTHH",
+        help="the UTC hour that names the run: the present one, or a stopped run's to resume it",
     )
     hourly.add_argument("--zone", default=UTC, help=zone_help)
     hourly.add_argument(

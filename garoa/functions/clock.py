@@ -18,8 +18,8 @@ DAY = 86400
 UTC = "UTC"
 SAO_PAULO = "America/Sao_Paulo"
 
-# A timestamp counts microseconds in 64 bits.
-_MAX_EPOCH_SECONDS = (2**63 - 1) // 10**6
+# A little less than a timestamp can hold, so that adding a zone or a window cannot overflow.
+_MAX_EPOCH_SECONDS = 9 * 10**12
 
 
 def from_epoch(seconds: ColumnOrName) -> Column:

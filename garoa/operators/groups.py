@@ -85,7 +85,7 @@ def top_per_key(
 ) -> DataFrame:
     """Each key's first ``places`` rows, numbered from 1 in a ``place`` column.
 
-    Spark applies such a limit in every task before the shuffle, so a hot key stays small.
+    Spark applies limits up to 1000 in every task before the shuffle, so a hot key stays small.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).filter(F.col("place") <= places)

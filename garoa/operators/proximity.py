@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from garoa.functions.geo import cell, cells_around, distance_km
 from garoa.operators.groups import histogram, top_per_key, value_at
+from garoa.session import shuffle_partitions
 
 # A cell with more rows than this on the left of a join is split over several tasks.
 ROWS_PER_SHARD = 256
@@ -50,8 +51,10 @@ def within(
     visitors = visitors.join(crowded, bucket, "left").select(
         *right.columns, "_cell", F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
     )
+    # Few bytes can make many pairs, so Spark must not merge these partitions for being small.
+    spread = homes.repartition(shuffle_partitions(left.sparkSession), *bucket, "_shard")
     return (
-        homes.join(visitors, [*bucket, "_shard"])
+        spread.join(visitors, [*bucket, "_shard"])
         .withColumn("distance_km", distance_km("site", "near"))
         .filter(F.col("distance_km") <= radius_km)
         .drop("_cell", "_shard")

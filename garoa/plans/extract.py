@@ -1,12 +1,14 @@
 """The extract task: call the service, check its answers, land the good and quarantine the rest."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from garoa.functions.clock import HOUR
 from garoa.functions.json_values import STRICT_JSON, is_empty_json, is_json, is_json_object
+from garoa.operators.numbering import number_rows
 from garoa.schemas import PAYLOAD, ddl
 from garoa.session import checkpointed, concurrently
 from garoa.sources.dataset import TABLES
@@ -51,6 +53,24 @@ def landing_of(warehouse: Warehouse) -> Landing:
     return Landing(warehouse.root / "landing")
 
 
+def plan_requests(
+    places: DataFrame, hour: datetime, units: str = "metric", lang: str = "pt_br"
+) -> DataFrame:
+    """One request for each distinct place ``q``, such as "Vila Nova,BR", in the run at ``hour``.
+
+    The same places and hour always get the same ids, and a later hour gets higher ones.
+    """
+    hour_number = int(hour.timestamp()) // HOUR
+    distinct = places.select("q", F.xxhash64("q").alias("lot")).distinct()
+    return number_rows(distinct, ["lot", "q"], "request_id", start=hour_number << 32).select(
+        "request_id",
+        F.timestamp_seconds(F.lit(hour_number * HOUR)).alias("scheduled_at"),
+        "q",
+        F.lit(units).alias("units"),
+        F.lit(lang).alias("lang"),
+    )
+
+
 def fetch(
     warehouse: Warehouse,
     requests: DataFrame,

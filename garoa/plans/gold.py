@@ -18,17 +18,17 @@ CITY_HOUR = ("city_nome", "hora")
 CITY_INSTANT = ("city_nome", "coletado_em")
 
 
-def daily_layout(name: str, **figures: str) -> Layout:
+def _daily_layout(name: str, **figures: str) -> Layout:
     """A table with an id and the given columns for each city and day."""
     columns = {"id": "bigint", "city_nome": "string", "data": "date", **figures}
-    return Layout(name, columns, keys=CITY_DAY, dated_by="data", monthly=True)
+    return Layout(name, columns, keys=CITY_DAY, dated_by="data", monthly=True, numbered=True)
 
 
 # The gold tables, under the names and with the columns that dashboards read.
-DAILY_TEMPERATURE = daily_layout(
+DAILY_TEMPERATURE = _daily_layout(
     "gold_temperatura_diaria", temp_media="double", temp_max="double", temp_min="double"
 )
-THERMAL_AMPLITUDE = daily_layout(
+THERMAL_AMPLITUDE = _daily_layout(
     "gold_amplitude_termica",
     amplitude="double",
     hora_mais_quente="int",
@@ -49,6 +49,7 @@ PRESSURE_TREND = Layout(
     },
     keys=CITY_INSTANT,
     dated_by="coletado_em",
+    numbered=True,
 )
 HOURLY_PATTERN = Layout(
     "gold_padrao_climatico",
@@ -56,6 +57,7 @@ HOURLY_PATTERN = Layout(
         "id": "bigint",
         "city_nome": "string",
         "hora": "int",
+        # Never filled; dashboards expect the column.
         "weather_id": "int",
         "weather_main": "string",
         "weather_description": "string",
@@ -63,8 +65,9 @@ HOURLY_PATTERN = Layout(
         "percentual": "double",
     },
     keys=(*CITY_HOUR, "weather_main"),
+    numbered=True,
 )
-FEELS_LIKE = daily_layout(
+FEELS_LIKE = _daily_layout(
     "gold_sensacao_termica",
     diff_media="double",
     diff_max="double",
@@ -77,6 +80,15 @@ UPSERTED_TABLES = (DAILY_TEMPERATURE, THERMAL_AMPLITUDE, HOURLY_PATTERN, FEELS_L
 GOLD_TABLES = (DAILY_TEMPERATURE, THERMAL_AMPLITUDE, PRESSURE_TREND, HOURLY_PATTERN, FEELS_LIKE)
 
 
+def fix_zone(warehouse: Warehouse, zone: str) -> None:
+    """Note the zone of the first refresh and refuse any other, whose days would mix with them."""
+    note = warehouse.root / "gold_zone.json"
+    if not note.exists():
+        note.publish_json(zone)
+    if (fixed := note.read_json()) != zone:
+        raise ValueError(f"The gold tables are kept in the zone {fixed}, not {zone}")
+
+
 def daily_figures(zone: str = UTC) -> list[Column]:
     """The aggregates of all three daily tables."""
     return [
@@ -104,6 +116,7 @@ def refresh(warehouse: Warehouse, history: DataFrame, zone: str = UTC) -> None:
     The pressure trend only gains rows; the others are upserted. Each table changes whole or not at
     all, and a repeat changes nothing, so a refresh that stopped is completed by running it again.
     """
+    fix_zone(warehouse, zone)
     daily = [warehouse.table(layout) for layout in DAILY_TABLES]
     trend, pattern = warehouse.table(PRESSURE_TREND), warehouse.table(HOURLY_PATTERN)
     concurrently(

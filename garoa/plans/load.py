@@ -19,7 +19,9 @@ log = logging.getLogger(__name__)
 # Where a row came from, and its id there.
 LINEAGE = {"source": "string", "source_id": "bigint"}
 
-SILVER = Layout("silver", {"id": "bigint", **LABELLED_READING}, dated_by="coletado_em")
+SILVER = Layout(
+    "silver", {"id": "bigint", **LABELLED_READING}, dated_by="coletado_em", numbered=True
+)
 FIRST_READINGS = Layout(
     "first_readings",
     {**LINEAGE, **READING},

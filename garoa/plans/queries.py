@@ -1,6 +1,6 @@
 """The warehouse jobs, each run from start to finish on a dataset.
 
-Every function builds a new warehouse in the session's shared folder and returns what it stored.
+A job that stores tables gets a new warehouse in the session's shared folder, and is read back.
 Jobs that maintain a table over several loads get the dataset in two, split on the day ``second``.
 """
 
@@ -295,7 +295,7 @@ def silver_database_round_trip(
         url or in_process_database(spark),
         name,
         TABLES["staged_observations"],
-        split_by="stage_id",
+        key="stage_id",
         properties=properties or {},
         zoned_timestamps=False,
     )
@@ -342,8 +342,8 @@ def silver_compact_repeats(spark: SparkSession, dataset: str) -> DataFrame:
 
 def silver_evolve_precipitation(spark: SparkSession, dataset: str) -> DataFrame:
     """The history and the accepted responses in one table, widened in between for rain and snow."""
-    layout = Layout("silver", {**load.SILVER.columns, **load.LINEAGE}, dated_by="coletado_em")
-    silver = Warehouse.scratch(spark).table(layout)
+    silver = Warehouse.scratch(spark).table(load.SILVER)
+    silver.add_columns(load.LINEAGE)
     history = read_observations(spark, dataset).select("id", *READING)
     silver.append(load.with_lineage(history, "observations", "id"), "history")
 

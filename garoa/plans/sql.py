@@ -16,7 +16,7 @@ READING_COLUMNS = ", ".join(READING)
 HIGHEST_ID = "(SELECT coalesce(max(id), 0) FROM observations)"
 
 _FIRST_LOAD = "carregado_em < TIMESTAMPTZ '2018-11-12 00:00:00+00'"
-_FIRST_LOAD_ROWS = f"(FROM observations WHERE {_FIRST_LOAD})"
+FIRST_LOAD_ROWS = f"(FROM observations WHERE {_FIRST_LOAD})"
 _ZONE = "America/Sao_Paulo"
 
 _PAYLOAD_SHAPE = """{
@@ -250,7 +250,7 @@ FROM observations WHERE coletado_em IS NOT NULL GROUP BY ALL"""
 
 GOLD_PRESSURE_TREND_APPEND = f"""
 FROM (
-    SELECT *, 1 AS load_no FROM ({_pressure_trend(_FIRST_LOAD_ROWS)})
+    SELECT *, 1 AS load_no FROM ({_pressure_trend(FIRST_LOAD_ROWS)})
     UNION ALL SELECT *, 2 FROM ({GOLD_PRESSURE_TREND})
 )
 QUALIFY row_number() OVER (PARTITION BY city_nome, coletado_em ORDER BY load_no) = 1"""
@@ -258,7 +258,7 @@ QUALIFY row_number() OVER (PARTITION BY city_nome, coletado_em ORDER BY load_no)
 GOLD_PRESSURE_TREND_REPAIR = f"""
 SELECT s.city_nome, s.coletado_em, s.variacao AS stored_variacao, s.tendencia AS stored_tendencia,
     c.variacao, c.tendencia
-FROM ({_pressure_trend(_FIRST_LOAD_ROWS)}) s JOIN ({GOLD_PRESSURE_TREND}) c
+FROM ({_pressure_trend(FIRST_LOAD_ROWS)}) s JOIN ({GOLD_PRESSURE_TREND}) c
     ON s.city_nome IS NOT DISTINCT FROM c.city_nome AND s.coletado_em = c.coletado_em
 WHERE s.variacao IS DISTINCT FROM c.variacao"""
 

@@ -9,7 +9,7 @@ from garoa.functions.sql import (
     percent,
     status_label,
 )
-from garoa.plans.sql import CHECKED_RESPONSES, GOLD_REFRESH_ALL, LOAD_STAGE_TO_SILVER, all_gold
+from garoa.plans.sql import CHECKED_RESPONSES, FIRST_LOAD_ROWS, GOLD_REFRESH_ALL, all_gold
 
 # The flattened payload fields and their types.
 PAYLOAD_FIELDS = {
@@ -216,7 +216,7 @@ SELECT tabela, count(*) FILTER (stored = correct) AS current_rows,
     count(*) FILTER (stored <> correct) AS stale_rows,
     count(correct) FILTER (stored IS NULL) AS missing_rows,
     count(stored) FILTER (correct IS NULL) AS orphan_rows
-FROM (SELECT tabela, {_GOLD_KEY}, g AS stored FROM ({GOLD_REFRESH_ALL}) g)
-FULL JOIN (SELECT tabela, {_GOLD_KEY}, g AS correct FROM ({all_gold(LOAD_STAGE_TO_SILVER)}) g)
+FROM (SELECT tabela, {_GOLD_KEY}, g AS stored FROM ({all_gold(FIRST_LOAD_ROWS)}) g)
+FULL JOIN (SELECT tabela, {_GOLD_KEY}, g AS correct FROM ({GOLD_REFRESH_ALL}) g)
     USING (tabela, row_key)
 GROUP BY tabela"""

@@ -16,6 +16,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +30,18 @@ from garoa.sources.location import Location
 
 UNDATED = "undated"
 
+# Days outside these years share the undated partition, so broken clocks cannot make endless ones.
+_CALENDAR = (date(1900, 1, 1), date(2199, 12, 31))
+
 
 def _period_name(day: Column) -> Column:
-    return F.coalesce(day.cast("string"), F.lit(UNDATED))
+    return F.when(day.between(*_CALENDAR), day.cast("string")).otherwise(UNDATED)
 
 
 def days_in(rows: DataFrame, day: ColumnOrName, until: Column | None = None) -> set[str]:
     """The period names of the dates ``day``, or of all dates from there to ``until``.
 
-    However many rows there are, this collects at most one name per calendar day.
+    However many rows there are, this collects at most one name per day of the calendar.
     """
     if until is not None:
         rows, day = rows.select(F.explode(F.sequence(day, until)).alias("day")), "day"
@@ -50,7 +54,7 @@ class Layout:
 
     ``keys`` identify a row in keyed writes. ``dated_by`` names the date or timestamp column that
     partitions the files by UTC day, or by month if ``monthly``; it must be the same for equal keys.
-    Where the table has an ``id`` column, rows written without one get an id above all stored ones.
+    If ``numbered``, rows written without an ``id`` get one above all ids stored before.
     """
 
     name: str
@@ -58,10 +62,15 @@ class Layout:
     keys: tuple[str, ...] = ()
     dated_by: str | None = None
     monthly: bool = False
+    numbered: bool = False
+
+    def __post_init__(self) -> None:
+        if "period" in self.columns:
+            raise ValueError("The column name period is taken by the partitions")
 
     def period(self) -> Column:
         """The partition of a row, named after its first day."""
-        return _period_name(self._first_day())
+        return F.lit(UNDATED) if self.dated_by is None else _period_name(self._first_day())
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into."""
@@ -72,8 +81,6 @@ class Layout:
         return rows.filter(self.period().isin(sorted(periods)))
 
     def _first_day(self) -> Column:
-        if self.dated_by is None:
-            return F.lit(None)
         is_date = self.columns[self.dated_by] == "date"
         day = F.col(self.dated_by) if is_date else date_of(self.dated_by)
         return F.trunc(day, "month") if self.monthly else day
@@ -98,10 +105,6 @@ def _period_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _calendar_order(period: str) -> list[int]:
-    return [int(part) for part in period.rsplit("-", 2)]
-
-
 class Table:
     """A stored table. Get one from ``Warehouse.table``.
 
@@ -122,6 +125,7 @@ class Table:
         return self
 
     def latest(self) -> Version:
+        """The newest version, found by doubling and halving rather than by listing them all."""
         if self._latest is None or self._version_file(self._latest.number + 1).exists():
             beyond = 1
             while self._version_file(beyond).exists():
@@ -149,10 +153,10 @@ class Table:
         return set(map(_period_of, self.latest().folders))
 
     def periods_from(self, days: Collection[str]) -> set[str]:
-        """The stored periods from the earliest of ``days`` on."""
-        starts = sorted(_calendar_order(day) for day in days if day != UNDATED)
-        dated = self.periods() - {UNDATED}
-        return {period for period in dated if starts and _calendar_order(period) >= starts[0]}
+        """The stored periods that can hold rows from the earliest of ``days`` on."""
+        if UNDATED in days:
+            return self.periods()
+        return {period for period in self.periods() if days and period >= min(days)}
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, or only those in ``periods``. Later writes don't affect it."""
@@ -169,7 +173,7 @@ class Table:
         return self._scan(sorted(now - before)) if before <= now else None
 
     def highest_id(self) -> int:
-        """The highest id ever stored, or 0. Only the latest write has to be read for it."""
+        """The highest id that a numbered table has held, or 0. Only the last write is read."""
         return self._highest_id(self.latest()) or 0
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
@@ -225,7 +229,7 @@ class Table:
         return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
     def _highest_id(self, version: Version) -> int | None:
-        if "id" not in version.columns or not version.newest:
+        if not self.layout.numbered or not version.newest:
             return version.id_floor
         if version.number not in self._highest_ids:
             highest = F.greatest(F.max("id"), F.lit(version.id_floor))
@@ -237,7 +241,7 @@ class Table:
         if self.layout.dated_by is not None:
             # Unlike a repartition, this splits a large day over many tasks.
             rows = rows.hint("rebalance", "period")
-        if "id" in rows.columns:
+        if self.layout.numbered:
             # Ids are drawn after the last shuffle, in the task that writes them. Tasks draw from
             # separate ranges and one attempt of each is kept, so reruns cannot repeat an id.
             fresh_id = F.monotonically_increasing_id() + (id_floor + 1)
@@ -270,8 +274,9 @@ class Warehouse:
         return Table(self.root / name, Layout(name, {})).read()
 
     def save(self, name: str, rows: DataFrame, dated_by: str | None = None) -> Table:
-        """Store ``rows`` as the table ``name``, in place of any earlier content."""
+        """Store ``rows`` as the table ``name``, in place of its earlier rows."""
         table = self.table(Layout(name, dict(rows.dtypes), dated_by=dated_by))
+        table.add_columns(table.layout.columns)
         table.overwrite(rows)
         return table
 

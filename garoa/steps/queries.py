@@ -127,9 +127,8 @@ def insert_column_after(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def sink_parquet_stage(spark: SparkSession, dataset: str) -> DataFrame:
-    """The stage after the payloads' readings have replaced those that were waiting in it."""
+    """The payloads' readings after a round trip through the Parquet stage."""
     stage = Warehouse.scratch(spark).table(STAGE)
-    stage.overwrite(_staged(spark, dataset).drop("stage_id"))
     stage.overwrite(to_readings(_payloads(spark, dataset).drop("landed_at")))
     return stage.read()
 

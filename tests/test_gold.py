@@ -220,3 +220,9 @@ def test_gold_follows_a_compacted_history(spark, warehouse):
     assert tuples(silver.read(), "id") == [(number,) for number in range(1, 8)]
     kept, fresh = (gold.stacked(w, gold.UPSERTED_TABLES) for w in (warehouse, rebuilt(silver)))
     assert tuples(kept) == tuples(fresh)
+
+
+def test_a_warehouse_keeps_its_zone(spark, warehouse):
+    gold.refresh(warehouse, observations(spark, THREE_DAYS), SAO_PAULO)
+    with pytest.raises(ValueError, match=SAO_PAULO):
+        incremental.catch_up(warehouse, warehouse.table(load.SILVER))

@@ -1,13 +1,18 @@
+import json
 from datetime import timedelta
+from functools import partial
+from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
 from garoa import cli
+from garoa.functions.clock import SAO_PAULO
 from garoa.plans import gold
 from garoa.plans.hourly import TASKS, HourlyRun
 from garoa.plans.load import SILVER
 from garoa.sources.dataset import TABLES
-from garoa.sources.table import Warehouse
+from garoa.sources.service import HttpService
+from garoa.sources.table import UNDATED, Warehouse
 from tests.support import at, fail_once, frame, tuples
 
 NOON = at("2018-11-25 12:00")
@@ -59,17 +64,44 @@ def test_a_run_id_must_name_a_folder(warehouse, run_id):
         HourlyRun(warehouse, run_id)
 
 
-def test_the_same_requests_change_nothing_under_any_run_id(spark, warehouse, awkward_dataset):
-    def run_as(run_id):
-        requests = f"{awkward_dataset}/api_requests.parquet"
-        responses = f"{awkward_dataset}/api_responses.parquet"
-        options = ["--responses", responses, "--run-id", run_id, "--retry-delay", "0"]
-        cli.main(["hourly", warehouse.root.path, requests, *options])
+def test_the_same_requests_change_nothing_in_any_run(spark, warehouse, awkward_dataset):
+    def run_at(hour):
+        requests = ["--requests", f"{awkward_dataset}/api_requests.parquet"]
+        service = ["--responses", f"{awkward_dataset}/api_responses.parquet", "--retry-delay", "0"]
+        cli.main(["hourly", warehouse.root.path, *requests, *service, "--hour", hour])
         return [tuples(warehouse.read(layout.name)) for layout in (SILVER, *gold.GOLD_TABLES)]
 
-    first = run_as("first")
+    first = run_at("2018-11-29T00")
     assert all(first)
-    assert run_as("first") == run_as("second") == first
+    assert run_at("2018-11-29T00") == run_at("2018-11-29T01") == first
+
+
+def test_each_place_is_polled_once_an_hour(warehouse, tmp_path, monkeypatch):
+    def transport(url, timeout):
+        asked = dict(parse_qsl(urlsplit(url).query))
+        return 200, json.dumps({"dt": 0, "name": "{q} {units} {lang}".format(**asked)})
+
+    # The key is made up for this test.
+    offline = partial(HttpService, read_key=lambda: "made-up", transport=transport, tasks=1)
+    monkeypatch.setattr(cli, "HttpService", offline)
+    places = tmp_path / "places.txt"
+    places.write_text("São Zé,XA\n\nVila,XB\nVila,XB\n")
+    for hour in ("2018-11-29T00", "2018-11-29T01"):
+        options = ["--places", str(places), "--endpoint", "https://weather.invalid", "--hour", hour]
+        cli.main(["hourly", warehouse.root.path, *options])
+    polled = warehouse.read(SILVER.name).groupBy("city_nome").count()
+    assert tuples(polled) == [("São Zé,XA metric pt_br", 2), ("Vila,XB metric pt_br", 2)]
+
+
+def test_absurd_times_stop_nothing_and_share_one_partition(spark, warehouse):
+    extreme = (2**63 - 1) // 10**6
+    for run_id, times in {"a": [extreme, 1543273200000], "b": [-extreme, 2**62]}.items():
+        payloads = [{"payload_id": dt, "landed_at": NOON, "dt": dt} for dt in times]
+        run = HourlyRun(warehouse, run_id, SAO_PAULO, retry_delay=timedelta(0))
+        run.land(frame(spark, TABLES["raw_payloads"], payloads))
+        run.finish()
+    silver = warehouse.table(SILVER)
+    assert (silver.read().count(), silver.periods()) == (4, {UNDATED})
 
 
 def test_landed_payloads_reach_sql_through_the_command_line(warehouse, run, capsys):

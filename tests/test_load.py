@@ -59,10 +59,10 @@ def test_values_survive_a_database_in_another_time_zone(spark):
     rows = [
         {"n": 2**62, "text": "é\n'" * 20_000 + " ", "at": at("2018-11-04 05:30"), "x": 0.1 + 0.2},
         {"n": -5, "text": "", "at": at("2018-11-04 06:30:00.000001")},
-        {},
+        {"n": 0},
     ]
     url = in_process_database(spark)
-    table = DatabaseTable(spark, url, "trial", columns, split_by="n", zoned_timestamps=False)
+    table = DatabaseTable(spark, url, "trial", columns, key="n", zoned_timestamps=False)
     zones = spark._jvm.java.util.TimeZone
     own_zone = zones.getDefault()
     zones.setDefault(zones.getTimeZone("America/New_York"))
@@ -73,3 +73,7 @@ def test_values_survive_a_database_in_another_time_zone(spark):
         zones.setDefault(own_zone)
     assert table.count() == 3
     assert tuples(table.read()) == tuples(frame(spark, columns, rows))
+
+    # As after a task that was run twice.
+    table.append(frame(spark, columns, rows[:1]))
+    assert tuples(table.read()) == tuples(frame(spark, columns, rows))

@@ -9,7 +9,7 @@ from garoa.sources.table import Layout, Warehouse
 from tests.support import at, failing, frame, tuples
 
 NOTE = {"city": "string", "at": "timestamp", "note": "string"}
-NOTES = Layout("notes", {"id": "bigint", **NOTE}, keys=("city", "at"), dated_by="at")
+NOTES = Layout("notes", {"id": "bigint", **NOTE}, ("city", "at"), dated_by="at", numbered=True)
 
 MONDAY, TUESDAY = at("2018-11-05 23:59:59"), at("2018-11-06")
 
