@@ -48,6 +48,13 @@ def days_in(rows: DataFrame, day: ColumnOrName, until: Column | None = None) ->
     return {name for (name,) in rows.select(_period_name(as_column(day))).distinct().collect()}
 
 
+def day_unless_before(day: str, days: Collection[str]) -> Column:
+    """The date column ``day``, but null before the earliest of ``days``, to group those as one."""
+    if not days or UNDATED in days:
+        return F.col(day)
+    return F.when(F.col(day) >= date.fromisoformat(min(days)), F.col(day))
+
+
 @dataclass(frozen=True)
 class Layout:
     """What a table holds and how its files are arranged.
@@ -149,8 +156,10 @@ class Table:
     def has(self, label: str | None) -> bool:
         return label in self.latest().labels
 
-    def periods(self) -> set[str]:
-        return set(map(_period_of, self.latest().folders))
+    def periods(self, written_by: str | None = None) -> set[str]:
+        """The periods that hold rows, or those to which a labelled write added some."""
+        folders = self.latest().folders if written_by is None else self._folders_of(written_by)
+        return set(map(_period_of, folders))
 
     def periods_from(self, days: Collection[str]) -> set[str]:
         """The stored periods that can hold rows from the earliest of ``days`` on."""
@@ -165,7 +174,7 @@ class Table:
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that a labelled write stored, even if they have since been replaced."""
-        return self._scan(self.version(self.latest().labels[label]).newest)
+        return self._scan(self._folders_of(label))
 
     def appended_since(self, number: int) -> DataFrame | None:
         """The rows added after version ``number``, or None if older rows were rewritten too."""
@@ -214,6 +223,9 @@ class Table:
         stored = {f"{write}/{period}" for write in writes for period in (data / write).children()}
         return [f"{data.path}/{folder}" for folder in sorted(stored - set(self.latest().folders))]
 
+    def _folders_of(self, label: str) -> list[str]:
+        return self.version(self.latest().labels[label]).newest
+
     def _version_file(self, number: int) -> Location:
         return self.location / f"versions/{number}.json"
 

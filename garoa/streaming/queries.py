@@ -17,7 +17,7 @@ from garoa.sources.dataset import TABLES, read_table
 from garoa.sources.inbox import Inbox
 from garoa.sources.landing import as_documents
 from garoa.sources.table import Warehouse
-from garoa.streaming import boards, events, ingest
+from garoa.streaming import alerts, boards, deadlines, episodes, ingest
 from garoa.streaming.job import StreamJob
 from garoa.streaming.replay import in_arrival_order, replay
 
@@ -98,17 +98,18 @@ def stream_sliding_weather(spark: SparkSession, dataset: str) -> DataFrame:
 
 def stream_pressure_alerts(spark: SparkSession, dataset: str) -> DataFrame:
     """The falling-pressure alerts that still stand after all late readings have come in."""
-    warehouse = _replayed(spark, dataset, events.pressure_alerts, "raw_payloads")
-    return warehouse.read(events.ALERTS.name)
+    warehouse = _replayed(spark, dataset, alerts.pressure_alerts, "raw_payloads")
+    return warehouse.read(alerts.ALERTS.name)
 
 
 def stream_rain_sessions(spark: SparkSession, dataset: str) -> DataFrame:
     """Each city's rain episodes, merged where a late reading connected them."""
-    warehouse = _replayed(spark, dataset, events.rain_sessions, "raw_payloads")
-    return warehouse.read(events.EPISODES.name)
+    warehouse = _replayed(spark, dataset, episodes.rain_sessions, "raw_payloads")
+    return warehouse.read(episodes.EPISODES.name)
 
 
 def stream_request_deadlines(spark: SparkSession, dataset: str) -> DataFrame:
     """Whether each request got a successful answer within fifteen minutes."""
-    warehouse = _replayed(spark, dataset, events.request_deadlines, "api_requests", "api_responses")
-    return warehouse.read(events.DEADLINES.name)
+    tables = ("api_requests", "api_responses")
+    warehouse = _replayed(spark, dataset, deadlines.request_deadlines, *tables)
+    return warehouse.read(deadlines.DEADLINES.name)

@@ -11,7 +11,7 @@ from garoa.plans.load import SILVER
 from garoa.plans.sql import SILVER_OBSERVATIONS
 from garoa.sources.dataset import TABLES
 from garoa.sources.inbox import Inbox
-from garoa.streaming import boards, events, ingest, queries
+from garoa.streaming import alerts, boards, deadlines, episodes, ingest, queries
 from tests.support import assert_matches_sql, at, fail_once, frame, tuples
 
 MIDNIGHT = at("2018-11-22")
@@ -136,12 +136,12 @@ def test_a_late_reading_updates_old_windows(warehouse, payloads, run_twice):
 
 
 def test_late_readings_correct_and_withdraw_an_alert_weeks_later(warehouse, payloads, run_twice):
-    job = events.pressure_alerts(warehouse, payloads.stream)
+    job = alerts.pressure_alerts(warehouse, payloads.stream)
 
     def alerts_after(*rows):
         payloads.send(*rows)
-        run_twice(job, events.PRESSURES)
-        return tuples(warehouse.read(events.ALERTS.name), "coletado_em", "previous_at", "variacao")
+        run_twice(job, alerts.PRESSURES)
+        return tuples(warehouse.read(alerts.ALERTS.name), "coletado_em", "previous_at", "variacao")
 
     first = [payload(5, 0, pressure=1010), payload(6, 900, pressure=1006)]
     assert alerts_after(*first) == [(hour(900), hour(0), -4)]
@@ -150,13 +150,13 @@ def test_late_readings_correct_and_withdraw_an_alert_weeks_later(warehouse, payl
 
 
 def test_a_late_reading_merges_two_episodes(warehouse, payloads, run_twice):
-    job = events.rain_sessions(warehouse, payloads.stream)
+    job = episodes.rain_sessions(warehouse, payloads.stream)
     payloads.send(payload(1, -99, "Rain"), payload(2, -1, "Rain"), payload(3, 3, "Thunderstorm"))
     job.run_once()
-    assert warehouse.read(events.EPISODES.name).count() == 3
+    assert warehouse.read(episodes.EPISODES.name).count() == 3
     payloads.send(payload(4, 1, "Drizzle"), payload(5, 2, "Clear"))
-    run_twice(job, events.EPISODES)
-    assert tuples(warehouse.read(events.EPISODES.name)) == [
+    run_twice(job, episodes.EPISODES)
+    assert tuples(warehouse.read(episodes.EPISODES.name)) == [
         (1, hour(-99), hour(-99), 1, False),
         (1, hour(-1), hour(3), 3, True),
     ]
@@ -164,14 +164,14 @@ def test_a_late_reading_merges_two_episodes(warehouse, payloads, run_twice):
 
 def test_requests_and_responses_match_in_either_order_across_midnight(warehouse, run_twice):
     requests, responses = Feed(warehouse, "api_requests"), Feed(warehouse, "api_responses")
-    job = events.request_deadlines(warehouse, requests.stream, responses.stream)
+    job = deadlines.request_deadlines(warehouse, requests.stream, responses.stream)
 
     def answer(number):
         success = {"received_at": hour(0.1), "status_code": 200}
         return {"response_id": number, "request_id": number, **success}
 
     def outcomes():
-        return tuples(warehouse.read(events.DEADLINES.name), "request_id", "on_time")
+        return tuples(warehouse.read(deadlines.DEADLINES.name), "request_id", "on_time")
 
     responses.send(answer(1))
     job.run_once()
@@ -179,5 +179,5 @@ def test_requests_and_responses_match_in_either_order_across_midnight(warehouse,
     job.run_once()
     assert outcomes() == [(1, True), (2, False)]
     responses.send(answer(2))
-    run_twice(job, events.POLL_EVENTS)
+    run_twice(job, deadlines.POLL_EVENTS)
     assert outcomes() == [(1, True), (2, True)]
