@@ -1,5 +1,6 @@
 """Distances and cells on the globe. A site is a struct of ``latitude`` and ``longitude``."""
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column
@@ -62,10 +63,7 @@ def cell(place: ColumnOrName, edge_km: float | Column, shift: float = 0.0) -> Co
     return x + y + z
 
 
-def cells_around(place: ColumnOrName, edge_km: float | Column) -> tuple[Column, list[int]]:
-    """The eight cubes that hold everything within half an edge of the site.
-
-    They are given as the lowest cube's number and the offsets to add to it.
-    """
-    offsets = [sum(steps) for steps in product(*((0, stride) for stride in _CELL_STRIDES))]
-    return cell(place, edge_km, shift=0.5), offsets
+def cell_offsets(steps: Sequence[int]) -> list[int]:
+    """What to add to a cube's number to move by any of ``steps`` along each of the three axes."""
+    moves = ([step * stride for step in steps] for stride in _CELL_STRIDES)
+    return [sum(move) for move in product(*moves)]

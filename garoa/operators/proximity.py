@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from garoa.functions.geo import cell, cells_around, distance_km
+from garoa.functions.geo import cell, cell_offsets, distance_km
 from garoa.operators.groups import histogram, top_per_key, value_at
 from garoa.session import shuffle_partitions
 
@@ -32,10 +32,10 @@ def within(
     edge = radius_km * 2.001
     bucket = [*on, "_cell"]
     homes = left.withColumn("_cell", cell("site", edge))
-    corner, offsets = cells_around("near", edge)
+    # Eight cubes hold everything within half an edge of a site.
     visitors = (
-        right.withColumn("_corner", corner)
-        .withColumn("_offset", F.explode(F.lit(offsets)))
+        right.withColumn("_corner", cell("near", edge, shift=0.5))
+        .withColumn("_offset", F.explode(F.lit(cell_offsets([0, 1]))))
         .withColumn("_cell", F.col("_corner") + F.col("_offset"))
     )
 
@@ -52,25 +52,16 @@ def within(
         *right.columns, "_cell", F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
     )
     # Few bytes can make many pairs, so Spark must not merge these partitions for being small.
-    spread = homes.repartition(shuffle_partitions(left.sparkSession), *bucket, "_shard")
+    tasks, shard = shuffle_partitions(left.sparkSession), [*bucket, "_shard"]
     return (
-        spread.join(visitors, [*bucket, "_shard"])
+        homes.repartition(tasks, *shard)
+        .join(visitors.repartition(tasks, *shard), shard)
         .withColumn("distance_km", distance_km("site", "near"))
         .filter(F.col("distance_km") <= radius_km)
         .drop("_cell", "_shard")
     )
 
 
-def close_sites(rows: DataFrame, radius_km: float) -> DataFrame:
-    """Each distinct ``site`` of the rows with each one ``near`` it, itself included.
-
-    Sites are far fewer than their readings, so distances are worked out here once, and days or
-    hours are joined on afterwards.
-    """
-    sites = rows.select("site").distinct()
-    return within(sites, sites.toDF("near"), radius_km).select("site", "near")
-
-
 def nearest(seekers: DataFrame, candidates: DataFrame, places: int, radius_km: float) -> DataFrame:
     """For each seeker, exactly the ``places`` nearest other candidates within the radius.
 
@@ -123,7 +114,9 @@ def with_neighbour_median(
     """
     group = ["site", *on]
     offered = rows.select(*on, value, F.col("site").alias("near"))
-    nearby = close_sites(rows, radius_km).join(offered, "near")
+    # Sites are far fewer than their rows, so distances are worked out before the rows join in.
+    sites = rows.select("site").distinct()
+    nearby = within(sites, sites.toDF("near"), radius_km).join(offered, "near")
     # The two middle positions among all values but one.
     middles = {"_lower": F.floor(F.col("size") / 2), "_upper": F.ceil(F.col("size") / 2)}
     around_middle = (

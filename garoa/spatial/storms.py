@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from garoa.functions.clock import HOUR, slot
-from garoa.functions.geo import bearing, cell, distance_km, from_space, to_space
+from garoa.functions.geo import bearing, distance_km, from_space, to_space
 from garoa.functions.labels import STABLE_HPA, is_wet
 from garoa.functions.limits import filled, if_plausible
-from garoa.operators.components import merge_linked
 from garoa.operators.groups import top_per_key
-from garoa.operators.proximity import close_sites, within
+from garoa.operators.proximity import within
 from garoa.session import checkpointed
 from garoa.spatial import NEIGHBOUR_KM, positions
+from garoa.spatial.linking import with_storm
 
 STORM_CONDITIONS = ("Rain", "Thunderstorm")
 
@@ -21,40 +21,6 @@ _LOOKBACK_HOURS = 3
 _AXES = ("x", "y", "z")
 
 
-def _with_storm(city_hours: DataFrame, radius_km: float, linger: int = 0) -> DataFrame:
-    """Add ``storm``, equal for connected rows of ``site``, ``hour`` and a unique ``id``.
-
-    A row lasts for its hour and ``linger`` more. Rows are connected if they are within the radius
-    at the same time, or belong to one city and follow each other without a break.
-
-    Sites in a cube whose diagonal is below the radius are all neighbours. So each cube's unbroken
-    stretch of hours starts as one storm, and only links between cubes are left to be merged.
-    """
-    last_seen = F.lag("hour").over(Window.partitionBy("city_id").orderBy("hour"))
-    edge_km = radius_km / 1.75
-    marks = {"cube": cell("site", edge_km), "goes_on": F.col("hour") - last_seen <= 1}
-    placed = checkpointed(city_hours.withColumns(marks))
-    by_hour = Window.partitionBy("cube").orderBy("hour")
-    is_joined = F.col("goes_on") | (F.col("hour") - F.lag("hour").over(by_hour) <= linger)
-    stretches = (
-        placed.groupBy("cube", "hour")
-        .agg(F.min("id").alias("first_id"), F.bool_or("goes_on").alias("goes_on"))
-        .withColumn("opener", F.when(is_joined, None).otherwise(F.col("first_id")))
-        .select("cube", "hour", F.last("opener", ignorenulls=True).over(by_hour).alias("storm"))
-    )
-    cells = checkpointed(placed.join(stretches, ["cube", "hour"]).drop("cube", "goes_on"))
-
-    lasting = F.explode(F.sequence("hour", F.col("hour") + linger)).alias("hour")
-    present = cells.select("site", lasting, "storm").distinct()
-    bridges = close_sites(cells, radius_km).filter(cell("site", edge_km) < cell("near", edge_km))
-    links = (
-        present.toDF("site", "hour", "one")
-        .join(bridges, "site")
-        .join(present.toDF("near", "hour", "other"), ["near", "hour"])
-    )
-    return merge_linked(cells, "storm", links)
-
-
 def systems(readings: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """One row per connected set of city-hours with rain or thunder, with its span and reach."""
     city_hours = (
@@ -64,7 +30,7 @@ def systems(readings: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR
         .join(positions(cities), "city_id")
     )
     return (
-        _with_storm(city_hours, radius_km)
+        with_storm(city_hours, radius_km)
         .groupBy("storm", "city_id")
         .agg(F.min("hour").alias("first"), F.max("hour").alias("last"), F.count("*").alias("cells"))
         .groupBy("storm")
@@ -142,7 +108,7 @@ def tracks(
     the area, nearest to where the centre will be in ``hours_ahead`` hours.
     """
     city_hours = _unsettled_hours(readings).join(positions(cities), "city_id")
-    cells = checkpointed(_with_storm(city_hours, radius_km, linger=1))
+    cells = checkpointed(with_storm(city_hours, radius_km, linger=1))
     paths = checkpointed(_paths(cells, hours_ahead))
 
     point = ["storm", "hour"]

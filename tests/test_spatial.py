@@ -5,6 +5,7 @@ import random
 import statistics
 from collections import defaultdict
 from datetime import timedelta
+from itertools import count, product
 
 import pytest
 
@@ -14,6 +15,7 @@ from garoa.functions.sql import hour_start
 from garoa.operators import proximity
 from garoa.sources.dataset import TABLES
 from garoa.spatial import queries, storms
+from garoa.spatial.linking import with_storm
 from tests.support import assert_rows, at, components, frame, observations, records, run_sql, tuples
 
 
@@ -85,12 +87,14 @@ def test_filling_spreads_one_ring_at_a_time(spark, each_dataset):
         if city in neighbours:
             days[day][city] = (mean, 0, 0)
     for valued in days.values():
-        for ring in range(1, len(neighbours)):
+        for ring in count(1):
             offers = {
                 city: [valued[other][0] for other in others if other in valued]
                 for city, others in neighbours.items()
                 if city not in valued
             }
+            if not any(offers.values()):
+                break
             valued.update({c: (statistics.fmean(v), ring, len(v)) for c, v in offers.items() if v})
     expected = [(city, day, *rest) for day, valued in days.items() for city, rest in valued.items()]
     assert_rows(tuples(queries.spatial_fill_temperature(spark, each_dataset)), expected)
@@ -114,6 +118,27 @@ def test_storm_systems_are_the_connected_rainy_hours(spark, each_dataset):
     assert_rows(tuples(queries.storm_systems(spark, each_dataset)), expected)
 
 
+@pytest.mark.parametrize(("linger", "crowd"), [(0, 1), (1, 1), (1, 1000)])
+def test_crowded_areas_are_linked_exactly(points, sites, linger, crowd):
+    cells = {cell for cell in product(range(len(points)), range(8)) if sum(cell) % 5 < 2}
+    links = [
+        ((city, hour), (other, later))
+        for city, hour in cells
+        for other, later in cells
+        if (city == other and later == hour + 1)
+        or (abs(later - hour) <= linger and km(points[city], points[other]) <= 50)
+    ]
+    city_hours = (
+        sites.selectExpr("id AS city_id", "site", "explode(sequence(0, 7)) AS hour")
+        .filter("(city_id + hour) % 5 < 2")
+        .selectExpr("*", "city_id * 8 + hour AS id")
+    )
+    linked, found = with_storm(city_hours, 50, linger, crowd), defaultdict(set)
+    for storm, *cell in tuples(linked, "storm", "city_id", "hour"):
+        found[storm].add(tuple(cell))
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, components(cells, links)))
+
+
 def test_a_front_is_tracked_eastward_across_the_date_line(spark):
     # Cities lie 0.3 degrees apart on the equator, and the front reaches one more each hour.
     cities = [
