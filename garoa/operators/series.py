@@ -24,14 +24,17 @@ _HALVINGS_TO_ZERO = 1075
 
 def latest_per_instant(readings: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
     """One row per series and instant: the highest ``id``, so that a revision wins."""
-    return last_per_key(readings.select(*keys, TIME, "id", *values), [TIME, *keys], "id").select(
-        *keys, TIME, "id", *values
-    )
+    return last_per_key(readings.select(*keys, TIME, "id", *values), [*keys, TIME], "id")
+
 
+def _by_day(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Bring each series' ``_day`` together, and name the columns that a window over it needs.
 
-def _series_day(keys: Sequence[str]) -> list[Column | str]:
-    """What to partition a window by. The hash in front spares the sort most full comparisons."""
-    return [F.xxhash64(*keys, "_day"), *keys, "_day"]
+    The first is a hash, which spares the sort most full comparisons. It is added after the shuffle,
+    as should be anything else that can be worked out from a row.
+    """
+    together = rows.repartition(*keys, "_day").withColumn("_hash", F.xxhash64(*keys, "_day"))
+    return together, ["_hash", *keys, "_day"]
 
 
 def _days_within(seconds: int) -> Column:
@@ -42,9 +45,9 @@ def _days_within(seconds: int) -> Column:
 
 def with_previous(series: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
     """Add the struct ``previous``: the instant and ``values`` of the row before, however old."""
-    in_day = Window.partitionBy(*_series_day(keys)).orderBy(TIME)
-    marked = series.withColumns({"_day": slot(TIME, DAY), "_reading": F.struct(TIME, *values)})
-    linked = marked.withColumns(
+    days, series_day = _by_day(series.withColumn("_day", slot(TIME, DAY)), keys)
+    in_day = Window.partitionBy(*series_day).orderBy(TIME)
+    linked = days.withColumn("_reading", F.struct(TIME, *values)).withColumns(
         {"previous": F.lag("_reading").over(in_day), "_next_at": F.lead(TIME).over(in_day)}
     )
     at_edge = F.isnull("previous") | F.isnull("_next_at")
@@ -59,11 +62,9 @@ def with_neighbours(series: DataFrame, keys: Sequence[str], reach: int, *values:
     Each is null unless that row is within ``reach`` seconds. Rows near midnight are lent to the
     other day as well, so one pass is enough.
     """
-    in_day = Window.partitionBy(*_series_day(keys)).orderBy(TIME)
-    lent = series.withColumns(
-        {"_reading": F.struct(TIME, *values), "_day": F.explode(_days_within(reach))}
-    )
-    linked = lent.withColumns(
+    days, series_day = _by_day(series.withColumn("_day", F.explode(_days_within(reach))), keys)
+    in_day = Window.partitionBy(*series_day).orderBy(TIME)
+    linked = days.withColumn("_reading", F.struct(TIME, *values)).withColumns(
         {"previous": F.lag("_reading").over(in_day), "next": F.lead("_reading").over(in_day)}
     )
     sides = [
@@ -118,19 +119,20 @@ def runs(
     ``run_start``, ``run_end`` and ``readings``, with ``next_start`` and ``next_value`` of the run
     that follows.
     """
-    single_readings = series.selectExpr(
-        *map(quoted, [*keys, value]),
+    days, series_day = _by_day(series.withColumn("_day", slot(TIME, DAY)), keys)
+    single_readings = days.selectExpr(
+        *map(quoted, [*series_day, value]),
         f"{TIME} AS run_start",
         f"{TIME} AS run_end",
         "1 AS readings",
         "NULL AS next_start",
         "NULL AS next_value",
         "true AS _first",
-    ).withColumn("_day", slot("run_end", DAY))
-    daily = _join_pieces(single_readings, [*keys, "_day"], value, max_gap)
+    )
+    daily = _join_pieces(single_readings, series_day, value, max_gap)
     at_edge = F.col("_first") | F.isnull("next_start")
     across_days = _join_pieces(daily.filter(at_edge), keys, value, max_gap)
-    return daily.filter(~at_edge).unionByName(across_days).drop("_first", "_day")
+    return daily.filter(~at_edge).unionByName(across_days).drop("_first", "_hash", "_day")
 
 
 def with_earlier(
@@ -147,7 +149,9 @@ def with_earlier(
     # The first copy of a row asks, and the others offer it as an answer on the days in its reach.
     days = F.concat(F.array(F.floor(asked / DAY)), _days_within(tolerance))
     asks = F.col("_copy") == 0
-    copies = series.select("*", F.posexplode(days).alias("_copy", "_day")).withColumns(
+    copied = series.select("*", F.posexplode(days).alias("_copy", "_day"))
+    together, series_day = _by_day(copied, keys)
+    copies = together.withColumns(
         {
             "_moment": F.when(asks, asked).otherwise(second),
             "_offered": F.when(~asks, F.struct(TIME, value)),
@@ -155,7 +159,7 @@ def with_earlier(
     )
 
     # The DataFrame API has no IGNORE NULLS for lag and lead.
-    in_day = Window.partitionBy(*_series_day(keys)).orderBy("_moment")
+    in_day = Window.partitionBy(*series_day).orderBy("_moment")
     answered = copies.withColumns(
         {
             "_before": F.expr("lag(_offered) IGNORE NULLS").over(in_day),
