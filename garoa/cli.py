@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from garoa.catalog import QUERIES
 from garoa.functions.clock import UTC
 from garoa.plans import extract
-from garoa.plans.hourly import HourlyRun
+from garoa.plans.hourly import HourlyRun, unloaded_runs
 from garoa.plans.transform import to_readings
 from garoa.session import build_session
 from garoa.sources.service import KEY_VARIABLE, HttpService, RecordedService
 from garoa.sources.table import Warehouse
 from garoa.streaming.ingest import refresh_gold
 
+log = logging.getLogger(__name__)
+
 _HOUR_FORMAT = "%Y-%m-%dT%H"
 
 
@@ -43,7 +45,10 @@ def _hourly(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         requests = spark.read.parquet(args.requests)
     run_id, delay = args.hour.strftime(_HOUR_FORMAT), timedelta(seconds=args.retry_delay)
-    HourlyRun(Warehouse(spark, args.warehouse), run_id, args.zone, delay).collect(requests, service)
+    warehouse = Warehouse(spark, args.warehouse)
+    HourlyRun(warehouse, run_id, args.zone, delay).collect(requests, service)
+    for stopped in unloaded_runs(warehouse):
+        log.warning("Run %s stopped before its load; resume it with --hour", stopped)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

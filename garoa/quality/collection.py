@@ -1,12 +1,13 @@
 """How well the collection works: the service's health, lost polls, outages and lateness."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garoa.functions.clock import HOUR, date_of, hour_start, hours_covered, seconds_between, slot
 from garoa.functions.labels import status_label
 from garoa.functions.limits import filled
 from garoa.functions.numeric import percent
+from garoa.operators.columns import stack
 from garoa.operators.groups import commonest_known, group_total, histogram, percentile_of
 from garoa.plans.extract import ACCEPTED, check_log
 from garoa.sources.table import Layout, Table
@@ -180,13 +181,25 @@ def record_load_sketches(sketches: Table, readings: DataFrame, label: str) -> No
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Estimated distinct readings and stations per load day and up to it, from the sketches alone.
 
-    The running union sees one small row per calendar day, whatever the size of the history.
+    Each month is summed up by itself, starting from one merged sketch of each month before it.
     """
-    to_date = Window.orderBy("load_date")
-    return sketches.select(
-        "load_date",
-        "loaded_rows",
-        F.hll_sketch_estimate("readings").alias("readings_day"),
-        F.hll_sketch_estimate(F.hll_union_agg("readings").over(to_date)).alias("readings_to_date"),
-        F.hll_sketch_estimate(F.hll_union_agg("stations").over(to_date)).alias("stations_to_date"),
+    days = sketches.withColumn("month", F.year("load_date") * 12 + F.month("load_date"))
+    last_month = days.agg(F.max("month")).scalar()
+    brought_forward = (
+        days.groupBy("month")
+        .agg(*(F.hll_union_agg(name).alias(name) for name in ("readings", "stations")))
+        .withColumn("later", F.explode(F.sequence("month", last_month)))
+        .filter(F.col("later") > F.col("month"))
+        .selectExpr("later AS month", "readings", "stations")
+    )
+    so_far = Window.partitionBy("month").orderBy(F.asc_nulls_first("load_date"))
+
+    def to_date(name: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(f"{name}_to_date")
+
+    that_day = F.hll_sketch_estimate("readings").alias("readings_day")
+    return (
+        stack([days, brought_forward])
+        .select("load_date", "loaded_rows", that_day, to_date("readings"), to_date("stations"))
+        .filter(filled("load_date"))
     )

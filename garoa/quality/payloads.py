@@ -18,12 +18,14 @@ from garoa.schemas import PAYLOAD, ddl
 _JSON_TYPES = {str: "string", float: "number", bool: "boolean", list: "array", type(None): "null"}
 
 
-def _typed_fields(value: dict, prefix: str = "") -> Iterator[tuple[str, str]]:
-    for key, member in value.items():
-        if isinstance(member, dict):
-            yield from _typed_fields(member, f"{prefix}{key}.")
+def _typed_fields(document: dict) -> Iterator[tuple[str, str]]:
+    waiting = list(document.items())
+    while waiting:
+        name, value = waiting.pop()
+        if isinstance(value, dict):
+            waiting.extend((f"{name}.{key}", member) for key, member in value.items())
         else:
-            yield prefix + key, _JSON_TYPES[type(member)]
+            yield name, _JSON_TYPES[type(value)]
 
 
 def _fields_of(body: str) -> list[tuple[str, str]]:

@@ -7,6 +7,8 @@ from garoa.sources.location import Location
 
 
 class Inbox:
+    """A folder of Parquet files with the given columns, in one subfolder per delivery."""
+
     def __init__(self, location: Location, columns: Columns) -> None:
         self.location = location
         self.columns = columns

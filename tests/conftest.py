@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             # Far from UTC and off the hour, to expose anything that leans on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         }

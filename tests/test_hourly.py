@@ -8,10 +8,10 @@ import pytest
 from garoa import cli
 from garoa.functions.clock import SAO_PAULO
 from garoa.plans import gold
-from garoa.plans.hourly import TASKS, HourlyRun
+from garoa.plans.hourly import TASKS, HourlyRun, unloaded_runs
 from garoa.plans.load import SILVER
 from garoa.sources.dataset import TABLES
-from garoa.sources.service import HttpService
+from garoa.sources.service import HttpService, RecordedService
 from garoa.sources.table import UNDATED, Warehouse
 from tests.support import at, fail_once, frame, tuples
 
@@ -50,6 +50,24 @@ def test_a_task_that_fails_after_writing_is_retried_without_doubling(warehouse,
     assert tuples(warehouse.read(SILVER.name), "id") == [(1,), (2,)]
 
 
+def test_a_run_that_was_never_resumed_can_follow_a_later_one(spark, warehouse):
+    def start(number):
+        call = {"request_id": number, "attempt": 1, "status_code": 200, "body": '{"dt": 0}'}
+        log = frame(spark, TABLES["api_responses"], [{"response_id": number, **call}])
+        asked = frame(spark, TABLES["api_requests"], [{"request_id": number, "scheduled_at": NOON}])
+        run = HourlyRun(warehouse, f"run-{number}", retry_delay=timedelta(0))
+        run.extract(asked, RecordedService(log))
+        run.transform()
+        return run
+
+    first = start(1)
+    start(2).load()
+    assert unloaded_runs(warehouse) == ["run-1"]
+    first.load()
+    assert unloaded_runs(warehouse) == []
+    assert warehouse.read(SILVER.name).count() == 2
+
+
 def test_a_task_gives_up_after_two_retries(warehouse, caplog):
     nothing_landed = HourlyRun(warehouse, "noon", retry_delay=timedelta(0))
     with pytest.raises(FileNotFoundError):
