@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from garoa.climate import conditions, daily, pressure, resampling, summaries
+from garoa.plans.recovery import readings_with_precipitation
 from garoa.sources.dataset import read_observations, read_table
 from garoa.sources.table import Warehouse
 
@@ -43,6 +44,12 @@ def amplitude_by_cloud_cover(spark: SparkSession, dataset: str) -> DataFrame:
     return summaries.amplitude_by_cloud_cover(read_observations(spark, dataset))
 
 
+def daily_precipitation(spark: SparkSession, dataset: str) -> DataFrame:
+    """Daily rain and snow totals per city, from the amounts in the accepted responses."""
+    readings = readings_with_precipitation(read_table(spark, dataset, "api_responses"))
+    return summaries.daily_precipitation(readings)
+
+
 def approx_temperature_percentiles(spark: SparkSession, dataset: str) -> DataFrame:
     """Estimated temperature percentiles per country, by day and overall."""
     return summaries.temperature_percentiles(read_observations(spark, dataset))

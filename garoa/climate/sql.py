@@ -12,7 +12,7 @@ from garoa.functions.sql import (
     rounded,
     trend_label,
 )
-from garoa.plans.sql import GOLD_PRESSURE_TREND
+from garoa.plans.sql import CHECKED_RESPONSES, GOLD_PRESSURE_TREND, last_hour_of
 
 DAILY_FIGURES = f"""(
     SELECT city_id, {date_of()} AS data, avg(temperatura) AS temp_mean,
@@ -109,6 +109,19 @@ FROM (
 )
 GROUP BY ALL"""
 
+DAILY_PRECIPITATION = f"""
+SELECT city_id, data, count(*) AS hours, count(*) FILTER (rain + snow > 0) AS wet_hours,
+    {rounded("sum(rain)")} AS rain_mm, {rounded("sum(snow)")} AS snow_mm,
+    {rounded("max(rain + snow)")} AS peak_hour_mm
+FROM (
+    SELECT payload.id AS city_id, {date_of()} AS data, {hour_of()},
+        avg(coalesce({last_hour_of("rain")}, 0)) AS rain,
+        avg(coalesce({last_hour_of("snow")}, 0)) AS snow
+    FROM (SELECT *, to_timestamp(payload.dt) AS coletado_em FROM {CHECKED_RESPONSES})
+    WHERE verdict = 'accepted' AND {LOCATED} GROUP BY ALL
+)
+GROUP BY ALL"""
+
 
 def _extremes(high: str, low: str) -> str:
     """Each day's highest and lowest temperature as two kinds, with a sign that points outward."""

@@ -149,16 +149,20 @@ def _feels_like_divergence(readings: str) -> str:
     WHERE coletado_em IS NOT NULL GROUP BY ALL"""
 
 
+GOLD_TABLES = {
+    "gold_temperatura_diaria": _daily_temperature,
+    "gold_amplitude_termica": _thermal_amplitude,
+    "gold_pressao_tendencia": _pressure_trend,
+    "gold_padrao_climatico": _hourly_pattern,
+    "gold_sensacao_termica": _feels_like_divergence,
+}
+
+
 def all_gold(readings: str) -> str:
-    tables = {
-        "gold_temperatura_diaria": _daily_temperature,
-        "gold_amplitude_termica": _thermal_amplitude,
-        "gold_pressao_tendencia": _pressure_trend,
-        "gold_padrao_climatico": _hourly_pattern,
-        "gold_sensacao_termica": _feels_like_divergence,
-    }
+    """The five gold tables of a query's readings, stacked."""
     union = " UNION ALL BY NAME ".join(
-        f"SELECT '{name}' AS tabela, * FROM ({rows('silver')})" for name, rows in tables.items()
+        f"SELECT '{name}' AS tabela, * FROM ({rows('silver')})"
+        for name, rows in GOLD_TABLES.items()
     )
     keys = "tabela, city_nome, data, coletado_em, hora, weather_main"
     return f"WITH silver AS ({readings}) SELECT {keys}, * EXCLUDE ({keys}) FROM ({union})"
@@ -317,6 +321,11 @@ def _is_number(path: str) -> str:
     return f"json_type(doc, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
 
 
+def last_hour_of(kind: str) -> str:
+    """The millimetres of rain or snow in the JSON ``doc``, if they are a number."""
+    return f"CASE WHEN {_is_number(f'{kind}.1h')} THEN (doc ->> '$.{kind}.1h')::DOUBLE END"
+
+
 SILVER_EVOLVE_PRECIPITATION = f"""
 SELECT 'observations' AS source, id AS source_id, city_nome, coletado_em, weather_main,
     NULL::DOUBLE AS rain_1h, NULL::DOUBLE AS snow_1h
@@ -324,8 +333,7 @@ FROM observations
 UNION ALL
 SELECT 'api_responses', response_id,
     payload.name, to_timestamp(payload.dt), payload.weather[1].main,
-    CASE WHEN {_is_number("rain.1h")} THEN (doc ->> '$.rain.1h')::DOUBLE END,
-    CASE WHEN {_is_number("snow.1h")} THEN (doc ->> '$.snow.1h')::DOUBLE END
+    {last_hour_of("rain")}, {last_hour_of("snow")}
 FROM {CHECKED_RESPONSES} WHERE verdict = 'accepted'"""
 
 

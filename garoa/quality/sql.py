@@ -9,7 +9,13 @@ from garoa.functions.sql import (
     percent,
     status_label,
 )
-from garoa.plans.sql import CHECKED_RESPONSES, FIRST_LOAD_ROWS, GOLD_REFRESH_ALL, all_gold
+from garoa.plans.sql import (
+    CHECKED_RESPONSES,
+    FIRST_LOAD_ROWS,
+    GOLD_REFRESH_ALL,
+    GOLD_TABLES,
+    all_gold,
+)
 
 # The flattened payload fields and their types.
 PAYLOAD_FIELDS = {
@@ -219,4 +225,5 @@ SELECT tabela, count(*) FILTER (stored = correct) AS current_rows,
 FROM (SELECT tabela, {_GOLD_KEY}, g AS stored FROM ({all_gold(FIRST_LOAD_ROWS)}) g)
 FULL JOIN (SELECT tabela, {_GOLD_KEY}, g AS correct FROM ({GOLD_REFRESH_ALL}) g)
     USING (tabela, row_key)
+RIGHT JOIN (SELECT unnest({list(GOLD_TABLES)}) AS tabela) USING (tabela)
 GROUP BY tabela"""
