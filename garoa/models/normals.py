@@ -1,18 +1,19 @@
 """What is normal for a city: its temperature by hour of day, and its daily cycle."""
 
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garoa.functions.clock import DAY, hour_of, hours_covered
 from garoa.functions.limits import filled, usable
 from garoa.functions.numeric import absolute_gap
 from garoa.schemas import ddl
-from garoa.session import checkpointed
+from garoa.session import checkpointed, shuffle_partitions, written_out
 
 _GROUP = ["city_id", "hora"]
 _NORMALS = {
@@ -72,16 +73,23 @@ def _clip_across_tasks(counted: DataFrame, deviations: float) -> DataFrame:
     distance = absolute_gap(value, "mean")
     spread = F.sqrt(F.sum(count * distance * distance) / F.greatest(kept - 1, F.lit(1)))
 
-    marked = checkpointed(counted.withColumn("dropped_in", F.lit(None).cast("int")))
-    number = 0
-    while number == 0 or not marked.filter(F.col("dropped_in") == number).isEmpty():
-        number += 1
-        centred = marked.join(marked.groupBy(*_GROUP).agg(mean.alias("mean")), _GROUP)
-        limits = centred.groupBy(*_GROUP).agg((deviations * spread + _SLACK).alias("limit"))
+    # A group's figures are copied to each of its shards, so that no join gathers the group.
+    shards = shuffle_partitions(counted.sparkSession)
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+
+    def with_figure(rows: DataFrame, figure: Column) -> DataFrame:
+        figures = rows.groupBy(*_GROUP).agg(figure).withColumn("shard", every_shard)
+        return rows.join(figures, [*_GROUP, "shard"])
+
+    marks = {"shard": F.pmod(F.hash("temperatura"), shards), "dropped_in": F.lit(None).cast("int")}
+    marked = written_out(counted.withColumns(marks))
+    for number in itertools.count(1):
+        centred = with_figure(marked, mean.alias("mean"))
+        limited = with_figure(centred, (deviations * spread + _SLACK).alias("limit"))
         dropped_in = F.coalesce("dropped_in", F.when(distance > F.col("limit"), number))
-        marked = checkpointed(
-            centred.join(limits, _GROUP).withColumn("dropped_in", dropped_in).drop("mean", "limit")
-        )
+        marked = written_out(limited.withColumn("dropped_in", dropped_in).drop("mean", "limit"))
+        if marked.filter(F.col("dropped_in") == number).isEmpty():
+            break
     figures = [kept, F.sum("count") - kept, F.zeroifnull(F.max("dropped_in")), mean]
     return marked.groupBy(*_GROUP).agg(*figures, F.min(value), F.max(value)).toDF(*_NORMALS)
 

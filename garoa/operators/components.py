@@ -6,7 +6,7 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from garoa.session import checkpointed
+from garoa.session import checkpointed, written_out
 
 
 def _proper(links: DataFrame) -> DataFrame:
@@ -42,11 +42,11 @@ def merge_linked(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
     grow with the logarithm of a component's size, even along a chain, and no task ever holds one.
     """
     passes: list[DataFrame] = []
-    links = checkpointed(_proper(links))
+    links = written_out(_proper(links))
     while not links.isEmpty():
         leaders = checkpointed(_leaders(links, seed=len(passes)))
         passes.append(leaders)
-        links = checkpointed(_proper(_replaced(_replaced(links, "one", leaders), "other", leaders)))
+        links = written_out(_proper(_replaced(_replaced(links, "one", leaders), "other", leaders)))
     if not passes:
         return rows
     final = passes.pop()

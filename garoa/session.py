@@ -69,6 +69,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, for rows that a loop joins with themselves in every pass.
+
+    A checkpoint inherits Spark's estimate of its size, which such joins multiply until the mere
+    arithmetic stalls planning. A written table is sized by its files.
+    """
+    folder = fresh_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> None:
     """Run independent Spark jobs at once. All get to finish before the first error is raised."""
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from garoa.functions.clock import date_of, seconds_between
 from garoa.functions.limits import filled
+from garoa.operators.columns import stack
 from garoa.operators.groups import first_per_key
 from garoa.sources.table import Layout, Warehouse, days_in
 from garoa.streaming.job import StreamJob
@@ -35,14 +36,15 @@ def _matches(events: DataFrame, deadline: timedelta) -> DataFrame:
     responses = events.filter(filled("response_id"))
     successes = first_per_key(responses, ["request_id", "at"], "response_id")
     is_timely = seconds_between("scheduled_at", "at").between(0, deadline.total_seconds())
-    timely_at = F.when(is_timely, F.col("at"))
+    # Spark can split a request with very many responses in an inner join, but not in a left join.
+    timely = requests.join(successes, "request_id").filter(is_timely)
     return (
-        requests.join(successes, "request_id", "left")
+        stack([requests, timely])
         .groupBy("request_id", "scheduled_at")
         .agg(
-            (F.count(timely_at) > 0).alias("on_time"),
-            F.min_by("response_id", timely_at).alias("response_id"),
-            F.min_by("attempt", timely_at).alias("attempt"),
+            (F.count("at") > 0).alias("on_time"),
+            F.min_by("response_id", "at").alias("response_id"),
+            F.min_by("attempt", "at").alias("attempt"),
         )
     )
 
@@ -62,6 +64,7 @@ def request_deadlines(
 
     def store(batch: DataFrame, label: str) -> None:
         events.append(batch, label)
+        # The days of all requests that the batch can concern are matched again.
         earliest = date_of(F.timestamp_seconds(F.unix_seconds("at") - seconds))
         days = days_in(batch, earliest, until=date_of("at"))
         days_of_answers = days_in(batch, earliest, until=date_of("at") + deadline.days + 1)

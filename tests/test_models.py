@@ -56,6 +56,13 @@ def test_large_groups_are_clipped_like_small_ones(spark, rows_per_task):
     assert_rows(tuples(found), [(city, 0, *clipped(values)) for city, values in groups.items()])
 
 
+def test_a_large_group_may_need_many_passes(spark):
+    values = [19.0, 21.0] * 10 + [100.0**power for power in range(1, 15)]
+    rows = [{"coletado_em": START, "temperatura": value} for value in values]
+    found = normals.clipped_normals(observations(spark, rows), rows_per_task=0)
+    assert tuples(found, "kept", "rounds", "temp_normal") == [(20, 14, 20.0)]
+
+
 def test_daily_cycles_are_least_squares_fits(spark, each_dataset):
     series = f"""SELECT city_id, list([epoch(coletado_em) % 86400, temperatura]) FROM observations
         WHERE {USABLE_TEMPERATURE} GROUP BY ALL HAVING count(DISTINCT {hour_of()}) >= 8"""
