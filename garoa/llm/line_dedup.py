@@ -172,9 +172,11 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     found = F.col("n_lines")
     packed = bitmaps.select(F.struct("*").alias("n_lines"))
     same = [F.col("doc_id").eqNullSafe(found["doc_id"]), F.crc32(utf8()) == found["text_crc"]]
+    # Otherwise a filter on the new text would get a copy of the call, and cut every text twice.
+    kept = kept_text.asNondeterministic()(utf8(), found["keep_bitmap"])
     return (
         docs.drop("n_lines")
         .join(packed, same, "left")
-        .withColumn("text", kept_text(utf8(), found["keep_bitmap"]).cast("string"))
+        .withColumn("text", kept.cast("string"))
         .withColumns({"n_dropped": found["n_dropped"], "n_lines": found["n_lines"]})
     )

@@ -8,8 +8,23 @@ from pyspark.sql import functions as F
 
 from garoa.llm import bpe, quality
 from garoa.llm.exact_dedup import find_copies
+from garoa.llm.extraction.pages import extract_main_text
+from garoa.llm.jaccard.join import near_duplicates
+from garoa.llm.language_model.scoring import score
+from garoa.llm.language_model.training import train
 from garoa.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from garoa.llm.mixing import mix_sources
+from garoa.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rule_table
+from garoa.llm.warc.reader import read_archives
+from garoa.llm.warc.writer import PAGE_ID, REFERS_TO_PAGE_ID, write_archives
+from garoa.session import fresh_folder
+
+URL_RULES = (
+    Rule("net", "/", BLOCK),
+    Rule("example.net", "/en/", ALLOW),
+    Rule("example.com", "/de/", BLOCK),
+    Rule("org", "/fr/", ALLOW),
+)
 
 
 def read_documents(spark: SparkSession, dataset: str) -> DataFrame:
@@ -20,6 +35,28 @@ def read_pages(spark: SparkSession, dataset: str) -> DataFrame:
     return spark.read.parquet(f"{dataset}/pages.parquet")
 
 
+def language_model_scores(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each document's log probability under a trigram model learnt from nine tenths of them."""
+    held_out = F.ifnull(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    docs = read_documents(spark, dataset)
+    model = train(docs.filter(~held_out))
+    return score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each document's class, where documents that share 85% of their four-word shingles link."""
+    return near_duplicates(read_documents(spark, dataset), shingle_words=4, min_percent=85)
+
+
 def exact_copies(spark: SparkSession, dataset: str) -> DataFrame:
     """Each document's group of texts that are equal but for white space, and which one stays."""
     copies = find_copies(read_documents(spark, dataset))
@@ -44,11 +81,22 @@ def bpe_round_trip(spark: SparkSession, dataset: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, dataset: str) -> DataFrame:
+    """The article of each page, without the template of its site."""
+    return extract_main_text(read_pages(spark, dataset))
+
+
 def source_mix(spark: SparkSession, dataset: str) -> DataFrame:
     """One shuffled epoch in which each source weighs the square root of its size."""
     return mix_sources(read_documents(spark, dataset))
 
 
+def url_verdicts(spark: SparkSession, dataset: str) -> DataFrame:
+    """Whether each page is allowed, by the rule for its own address or else by its aliases."""
+    judged = judge_urls(read_pages(spark, dataset), rule_table(spark, URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "alias_rule")
+
+
 def shared_lines(spark: SparkSession, dataset: str) -> DataFrame:
     """What each document keeps once the lines found in ten or more documents are gone."""
     docs = read_documents(spark, dataset)
@@ -56,6 +104,19 @@ def shared_lines(spark: SparkSession, dataset: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def archive_round_trip(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each page's record as it reads back from new archives, with any damage in ``error``."""
+    records = read_archives(write_archives(read_pages(spark, dataset), fresh_folder(spark)))
+    return records.select(
+        F.col("headers")[PAGE_ID.lower()].cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("headers")[REFERS_TO_PAGE_ID.lower()].cast("long").alias("refers_to"),
+        "error",
+    )
+
+
 def quality_verdicts(spark: SparkSession, dataset: str) -> DataFrame:
     """Each document's measures, whether it is too short or repetitive, and whether it is kept."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
