@@ -28,6 +28,14 @@ _COMMON_IN_BLOCK = 3
 _HEADER = 0
 
 
+def _is_repeated(ordered: np.ndarray) -> np.ndarray:
+    """Whether each value of a sorted array occurs more than once."""
+    repeated = np.zeros(len(ordered), bool)
+    repeated[1:] = equal = ordered[1:] == ordered[:-1]
+    repeated[:-1] |= equal
+    return repeated
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct shingles in rising order, and the text that has each."""
     words, counts = word_fingerprints(texts)
@@ -43,8 +51,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     order = np.argsort(shingles)
     shingles, owners = shingles[order], owners[order]
-    repeats = np.flatnonzero(shingles[1:] == shingles[:-1])
-    tied = np.union1d(repeats, repeats + 1)
+    tied = np.flatnonzero(_is_repeated(shingles))
     owners[tied] = owners[tied[np.lexsort((owners[tied], shingles[tied]))]]
     distinct = run_starts(shingles, owners)
     return shingles[distinct], owners[distinct]
@@ -99,9 +106,7 @@ def _atoms(shingles: np.ndarray, set_ids: np.ndarray, hot: pd.DataFrame) -> np.n
     """Rows of set, atom, home and weight for the shingles of a shard that several sets hold."""
     order = np.argsort(shingles)
     shingles = shingles[order]
-    repeats = shingles[1:] == shingles[:-1]
-    shared = np.pad(repeats, (1, 0)) | np.pad(repeats, (0, 1))
-    shared |= hot.index.get_indexer(shingles) >= 0
+    shared = _is_repeated(shingles) | (hot.index.get_indexer(shingles) >= 0)
     shingles, set_ids = shingles[shared], set_ids[order[shared]]
 
     starts = run_starts(shingles)
