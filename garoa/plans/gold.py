@@ -1,6 +1,6 @@
 """The five gold tables, and refreshing them from the whole history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ CITY_INSTANT = ("city_nome", "coletado_em")
 def _daily_layout(name: str, **figures: str) -> Layout:
     """A table with an id and the given columns for each city and day."""
     columns = {"id": "bigint", "city_nome": "string", "data": "date", **figures}
-    return Layout(name, columns, keys=CITY_DAY, dated_by="data", monthly=True, numbered=True)
+    return Layout(name, columns, keys=CITY_DAY, dated_by="data", numbered=True)
 
 
 # The gold tables, under the names and with the columns that dashboards read.
@@ -65,6 +65,7 @@ HOURLY_PATTERN = Layout(
         "percentual": "double",
     },
     keys=(*CITY_HOUR, "weather_main"),
+    split_by="hora",
     numbered=True,
 )
 FEELS_LIKE = _daily_layout(
@@ -99,13 +100,12 @@ def daily_figures(zone: str = UTC) -> list[Column]:
 
 
 def upsert_days(tables: Sequence[Table], days: DataFrame, label: str | None = None) -> None:
-    """Give several daily tables their columns of ``days``, which is worked out only once."""
-    days = checkpointed(days)
-    months = () if all(map(Table.is_empty, tables)) else DAILY_TEMPERATURE.periods_of(days)
+    """Give several daily tables their columns of ``days``. Each reads it, so checkpoint it."""
+    periods = () if all(map(Table.is_empty, tables)) else DAILY_TEMPERATURE.periods_of(days)
 
     def write(table: Table) -> None:
         own = [name for name in days.columns if name in table.layout.columns]
-        upsert(table, days.select(*own), periods=months, label=label)
+        upsert(table, days.select(*own), periods=periods, label=label)
 
     concurrently(days.sparkSession, *(partial(write, table) for table in tables))
 
@@ -119,17 +119,23 @@ def refresh(warehouse: Warehouse, history: DataFrame, zone: str = UTC) -> None:
     fix_zone(warehouse, zone)
     daily = [warehouse.table(layout) for layout in DAILY_TABLES]
     trend, pattern = warehouse.table(PRESSURE_TREND), warehouse.table(HOURLY_PATTERN)
+    days = marts.per_city_day(history, daily_figures(zone), zone)
     concurrently(
         warehouse.spark,
         lambda: insert_if_absent(trend, marts.pressure_trend(history), periods=trend.periods()),
-        lambda: upsert_days(daily, marts.per_city_day(history, daily_figures(zone), zone)),
-        lambda: upsert(pattern, marts.hourly_pattern(history, zone)),
+        lambda: upsert_days(daily, checkpointed(days)),
+        lambda: upsert(pattern, marts.hourly_pattern(history, zone), periods=pattern.periods()),
     )
 
 
-def stacked(warehouse: Warehouse, layouts: Sequence[Layout] = GOLD_TABLES) -> DataFrame:
-    """Stored gold tables as one, named in ``tabela``: keys first, without ids."""
-    tables = stack(warehouse.read(t.name).withColumn("tabela", F.lit(t.name)) for t in layouts)
+def stack_tables(read: Callable[[Layout], DataFrame], layouts: Sequence[Layout]) -> DataFrame:
+    """Gold tables from wherever they are kept as one, named in ``tabela``: keys first, no ids."""
+    tables = stack(read(layout).withColumn("tabela", F.lit(layout.name)) for layout in layouts)
     keys = [key for layout in layouts for key in layout.keys]
     columns = [name for layout in layouts for name in layout.columns]
     return tables.select("tabela", *dict.fromkeys(keys + columns)).drop("id", "weather_id")
+
+
+def stacked(warehouse: Warehouse, layouts: Sequence[Layout] = GOLD_TABLES) -> DataFrame:
+    """The warehouse's gold tables as one."""
+    return stack_tables(lambda layout: warehouse.read(layout.name), layouts)

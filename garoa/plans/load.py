@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from garoa.operators.groups import first_per_key, last_per_key
 from garoa.operators.numbering import number_rows
 from garoa.schemas import LABELLED_READING, READING
 from garoa.sources.keyed import insert_if_absent, upsert
-from garoa.sources.table import Layout, Table
+from garoa.sources.table import Layout, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +21,11 @@ log = logging.getLogger(__name__)
 LINEAGE = {"source": "string", "source_id": "bigint"}
 
 SILVER = Layout(
-    "silver", {"id": "bigint", **LABELLED_READING}, dated_by="coletado_em", numbered=True
+    "silver",
+    {"id": "bigint", **LABELLED_READING},
+    dated_by="coletado_em",
+    numbered=True,
+    counted=True,
 )
 FIRST_READINGS = Layout(
     "first_readings",
@@ -31,6 +36,11 @@ FIRST_READINGS = Layout(
 CURRENT_CONDITIONS = Layout("current_conditions", READING, keys=("city_id",))
 
 
+def silver_table(warehouse: Warehouse, name: str = SILVER.name) -> Table:
+    """The warehouse's history of readings, under a name of the caller's choosing."""
+    return warehouse.table(replace(SILVER, name=name))
+
+
 def adopt_history(silver: Table, history: DataFrame) -> None:
     """Take over readings collected elsewhere, with their ids, before the first load."""
     stored = [name for name in history.columns if name in silver.latest().columns]
@@ -47,7 +57,7 @@ def load_stage(silver: Table, stage: DataFrame, order: str, label: str) -> int:
         check_columns(stage.drop(order), silver.latest().columns)
         numbered = number_rows(stage, [order], "id", start=silver.highest_id() + 1)
         silver.append(numbered.drop(order), label)
-    total = silver.read().count()
+    total = silver.count()
     log.info("%s holds %d rows", silver.layout.name, total)
     return total
 

@@ -1,4 +1,4 @@
-"""Writes that keep one row per key. Both read only the partitions that the new rows fall into."""
+"""Writes that keep one row per key. They read only the partitions that the new rows fall into."""
 
 from collections.abc import Collection, Sequence
 
@@ -92,3 +92,18 @@ def insert_if_absent(
     """
     if not table.has(label):
         table.append(unseen(table, rows, periods), label)
+
+
+def replace_periods(
+    table: Table, rows: DataFrame, periods: Collection[str], label: str | None = None
+) -> None:
+    """Make ``periods`` hold just those of ``rows`` that fall into them, deleting all other keys.
+
+    A key that stays keeps the columns that ``rows`` lacks, such as ``id``.
+    """
+    keys = table.layout.keys
+    lacking = [name for name in table.latest().columns if name not in rows.columns]
+    rows = table.layout.within(rows, periods)
+    if lacking:
+        rows = join_on_keys(rows, table.read(periods).select(*keys, *lacking), keys, "left")
+    table.overwrite(rows, periods, label)

@@ -2,7 +2,7 @@
 
 Overwriting Parquet in place loses data when a job fails, and appending doubles it when a job is
 retried. So Spark writes each change to a new folder, and a small numbered file then names the
-folders that make up the table::
+folders that join and leave the table::
 
     TABLE/data/WRITE/period=2018-11-04/part-....parquet
     TABLE/versions/7.json
@@ -61,7 +61,9 @@ class Layout:
 
     ``keys`` identify a row in keyed writes. ``dated_by`` names the date or timestamp column that
     partitions the files by UTC day, or by month if ``monthly``; it must be the same for equal keys.
-    If ``numbered``, rows written without an ``id`` get one above all ids stored before.
+    A table without dates may instead be ``split_by`` a column of a few values, none of them null.
+    If ``numbered``, rows written without an ``id`` get one above all ids stored before. If
+    ``counted``, the number of rows is carried from write to write.
     """
 
     name: str
@@ -69,19 +71,29 @@ class Layout:
     keys: tuple[str, ...] = ()
     dated_by: str | None = None
     monthly: bool = False
+    split_by: str | None = None
     numbered: bool = False
+    counted: bool = False
 
     def __post_init__(self) -> None:
         if "period" in self.columns:
             raise ValueError("The column name period is taken by the partitions")
 
+    @property
+    def is_partitioned(self) -> bool:
+        return bool(self.dated_by or self.split_by)
+
     def period(self) -> Column:
-        """The partition of a row, named after its first day."""
-        return F.lit(UNDATED) if self.dated_by is None else _period_name(self._first_day())
+        """The partition of a row, named after its first day or its value of ``split_by``."""
+        if self.dated_by:
+            return _period_name(self._first_day())
+        return F.col(self.split_by).cast("string") if self.split_by else F.lit(UNDATED)
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into."""
-        return {UNDATED} if self.dated_by is None else days_in(rows, self._first_day())
+        if not self.is_partitioned:
+            return {UNDATED}
+        return {name for (name,) in rows.select(self.period()).distinct().collect()}
 
     def within(self, rows: DataFrame, periods: Collection[str]) -> DataFrame:
         """The rows that fall into ``periods``."""
@@ -106,12 +118,26 @@ class Version:
     # The folders of the latest write, and the highest id given out before it.
     newest: list[str] = field(default_factory=list)
     id_floor: int | None = None
+    # The rows in all other folders, if the table is counted.
+    older_rows: int | None = None
 
 
 def _period_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _unique_number() -> Column:
+    """A number for each row of a stage, below 64 times the tasks times the rows of the largest.
+
+    Spark's own leaves room for 2**33 rows in each task. This takes only as many bits for the task's
+    number as that needs, and ends with how many those are.
+    """
+    task = F.spark_partition_id()
+    task_bits = F.length(F.bin(task))
+    row = F.monotonically_increasing_id() % 2**33
+    return (F.call_function("shiftleft", row, task_bits) + task) * 32 + task_bits - 1
+
+
 class Table:
     """A stored table. Get one from ``Warehouse.table``.
 
@@ -124,7 +150,7 @@ class Table:
         self.location = location
         self.layout = layout
         self._latest: Version | None = None
-        self._highest_ids: dict[int, int | None] = {}
+        self._totals_by_version: dict[int, tuple[int | None, int]] = {}
 
     def create_if_absent(self) -> Table:
         if not self._version_file(0).exists():
@@ -144,7 +170,13 @@ class Table:
         return self._latest
 
     def version(self, number: int) -> Version:
-        return Version(**self._version_file(number).read_json())
+        """A version, put together from its own file and those of its bases."""
+        stored = self._version_file(number).read_json()
+        if base_number := stored.pop("base", 0):
+            base, dropped = self.version(base_number), set(stored.pop("dropped"))
+            stored["folders"] = [f for f in base.folders if f not in dropped] + stored["folders"]
+            stored["labels"] = base.labels | stored["labels"]
+        return Version(**stored)
 
     def is_empty(self) -> bool:
         return not self.latest().folders
@@ -176,15 +208,28 @@ class Table:
         """The rows that a labelled write stored, even if they have since been replaced."""
         return self._scan(self._folders_of(label))
 
+    def changes_since(self, number: int) -> tuple[DataFrame, DataFrame | None]:
+        """The rows written after version ``number``, and those they replace; None if there are none."""
+        before, now = set(self.version(number).folders), set(self.latest().folders)
+        replaced = None if before <= now else self._scan(sorted(before - now))
+        return self._scan(sorted(now - before)), replaced
+
     def appended_since(self, number: int) -> DataFrame | None:
         """The rows added after version ``number``, or None if older rows were rewritten too."""
-        before, now = set(self.version(number).folders), set(self.latest().folders)
-        return self._scan(sorted(now - before)) if before <= now else None
+        written, replaced = self.changes_since(number)
+        return written if replaced is None else None
 
     def highest_id(self) -> int:
         """The highest id that a numbered table has held, or 0. Only the last write is read."""
         return self._highest_id(self.latest()) or 0
 
+    def count(self) -> int:
+        """The number of rows. Of a counted table, only the last write is read."""
+        version = self.latest()
+        if version.older_rows is None:
+            return self._count(version.folders)
+        return version.older_rows + self._newest_totals(version)[1]
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, matched by column name. An unknown column is an error."""
         self.overwrite(rows, periods=(), label=label)
@@ -199,9 +244,13 @@ class Table:
         id_floor = self._highest_id(current)
         newest = self._write(conform(rows, current.columns), id_floor or 0)
         kept = [f for f in current.folders if periods is not None and _period_of(f) not in periods]
+        replaced = set(current.folders) - set(kept)
+        older_rows = self.count() - self._count(replaced) if self.layout.counted else None
         number = current.number + 1
         labels = current.labels if label is None else {**current.labels, label: number}
-        self._publish(Version(number, current.columns, kept + newest, labels, newest, id_floor))
+        self._publish(
+            Version(number, current.columns, kept + newest, labels, newest, id_floor, older_rows)
+        )
 
     def add_columns(self, columns: Columns) -> None:
         """Widen the table. No file is rewritten: stored rows read as null in the new columns."""
@@ -230,7 +279,22 @@ class Table:
         return self.location / f"versions/{number}.json"
 
     def _publish(self, version: Version) -> None:
-        self._version_file(version.number).publish_json(asdict(version))
+        """Store what has changed since the version whose number lacks this one's lowest bit.
+
+        Every other file thus holds a single write, every fourth two, and so on, and no version is
+        spread over more files than its number has bits.
+        """
+        stored = asdict(version)
+        if base_number := version.number & (version.number - 1):
+            base = self.version(base_number)
+            before = set(base.folders)
+            stored |= {
+                "base": base_number,
+                "dropped": sorted(before - set(version.folders)),
+                "folders": [folder for folder in version.folders if folder not in before],
+                "labels": {label: n for label, n in version.labels.items() if n > base_number},
+            }
+        self._version_file(version.number).publish_json(stored)
         self._latest = version
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
@@ -240,24 +304,33 @@ class Table:
         paths = [f"{self.location.path}/data/{folder}" for folder in folders]
         return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
+    def _count(self, folders: Collection[str]) -> int:
+        return self._scan(folders).count() if folders else 0
+
+    def _newest_totals(self, version: Version) -> tuple[int | None, int]:
+        """The highest id so far, and the rows of the latest write."""
+        if not version.newest:
+            return version.id_floor, 0
+        if version.number not in self._totals_by_version:
+            highest = F.lit(version.id_floor)
+            if self.layout.numbered:
+                highest = F.greatest(F.max("id"), highest)
+            totals = self._scan(version.newest).agg(highest, F.count("*")).first()
+            self._totals_by_version = {version.number: tuple(totals)}
+        return self._totals_by_version[version.number]
+
     def _highest_id(self, version: Version) -> int | None:
-        if not self.layout.numbered or not version.newest:
-            return version.id_floor
-        if version.number not in self._highest_ids:
-            highest = F.greatest(F.max("id"), F.lit(version.id_floor))
-            self._highest_ids = {version.number: self._scan(version.newest).agg(highest).first()[0]}
-        return self._highest_ids[version.number]
+        return self._newest_totals(version)[0] if self.layout.numbered else version.id_floor
 
     def _write(self, rows: DataFrame, id_floor: int) -> list[str]:
         rows = rows.withColumn("period", self.layout.period())
-        if self.layout.dated_by is not None:
+        if self.layout.is_partitioned:
             # Unlike a repartition, this splits a large day over many tasks.
             rows = rows.hint("rebalance", "period")
         if self.layout.numbered:
             # Ids are drawn after the last shuffle, in the task that writes them. Tasks draw from
-            # separate ranges and one attempt of each is kept, so reruns cannot repeat an id.
-            fresh_id = F.monotonically_increasing_id() + (id_floor + 1)
-            rows = rows.withColumn("id", F.coalesce("id", fresh_id))
+            # separate sets and one attempt of each is kept, so reruns cannot repeat an id.
+            rows = rows.withColumn("id", F.coalesce("id", _unique_number() + (id_floor + 1)))
         write = uuid.uuid4().hex
         folder = self.location / f"data/{write}"
         rows.write.partitionBy("period").parquet(folder.path)

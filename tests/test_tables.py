@@ -44,6 +44,21 @@ def test_another_session_finds_the_table_as_it_was(spark, warehouse, table, note
     assert tuples(reopened.read()) == tuples(table.read())
 
 
+def test_version_files_do_not_repeat_the_history(table, notes):
+    for number in range(2, 10):
+        table.append(notes(("b", None, "new")), f"load-{number}")
+    folder = Path(table.location.path, "versions")
+    sizes = [(folder / f"{number}.json").stat().st_size for number in (3, 9)]
+    assert sizes[1] < 1.05 * sizes[0]
+    assert table.version(9) == table.latest() and len(table.version(7).labels) == 7
+
+
+def test_ids_are_spent_in_proportion_to_the_rows(spark, warehouse):
+    table = warehouse.table(Layout("numbers", {"id": "bigint", "n": "bigint"}, numbered=True))
+    table.append(spark.range(2000, numPartitions=20).toDF("n"))
+    assert table.read().select("id").distinct().count() == 2000 < table.highest_id() < 64 * 2000
+
+
 def test_tables_are_read_by_name_and_from_sql(spark, warehouse, table):
     assert warehouse.register_views() == ["notes"]
     assert tuples(spark.table("notes")) == tuples(warehouse.read("notes")) == tuples(table.read())
