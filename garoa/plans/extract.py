@@ -81,7 +81,8 @@ def fetch(
 
     An attempt is ``answered`` if a status and valid JSON came back, whatever the status; otherwise
     it is retried. All retries wait together, so no task sleeps. Attempts are stored before they are
-    used, so neither a later job nor a rerun sends a finished one again.
+    used, so neither a later job nor a rerun sends a finished one again. If none is due, nothing is
+    written.
     """
     attempts = warehouse.table(ATTEMPTS)
     periods = ATTEMPTS.periods_of(requests)
@@ -93,12 +94,15 @@ def fetch(
     due = requests
     for attempt in range(1, last_attempt + 1):
         calls = unseen(attempts, due.select(*_REQUEST, F.lit(attempt).alias("attempt")), periods)
-        if attempt > 1 and retry_delay:
+        if not attempts.periods().isdisjoint(periods):
             calls = checkpointed(calls)
-            if not calls.isEmpty():
+        if not calls.isEmpty():
+            if attempt > 1 and retry_delay:
                 sleep(retry_delay.total_seconds())
-        answered = F.isnotnull("status_code") & is_json("body")
-        attempts.append(service.answer(calls).withColumn("answered", answered))
+            # As a constant, the attempt lets a recorded service skip the rest of its log.
+            answers = service.answer(calls.withColumn("attempt", F.lit(attempt)))
+            answered = F.isnotnull("status_code") & is_json("body")
+            attempts.append(answers.withColumn("answered", answered))
         due = made().filter((F.col("attempt") == attempt) & ~F.col("answered"))
     return made().filter(F.col("answered") | (F.col("attempt") == last_attempt))
 
@@ -122,7 +126,8 @@ def with_verdict(responses: DataFrame) -> DataFrame:
         .when(F.isnull("payload.dt"), "missing_dt")
         .otherwise(ACCEPTED)
     )
-    return responses.withColumn("payload", parsed).withColumns(
+    # Spark would copy a plain projection of the parse into each filter and field that uses it.
+    return responses.withColumn("payload", F.explode_outer(F.array(parsed))).withColumns(
         {"verdict": verdict, "payload": F.col("payload").dropFields("_mistyped")}
     )
 

@@ -79,6 +79,12 @@ def test_only_failed_calls_are_sent_again(spark, warehouse, flaky_service, calls
     assert pauses == [300, 300]
 
 
+def test_nothing_is_written_when_no_call_is_due(spark, warehouse, flaky_service):
+    for _ in range(2):
+        extract.fetch(warehouse, requests(spark, "São Zé,XA"), flaky_service)
+    assert warehouse.table(extract.ATTEMPTS).latest().number == 1
+
+
 def test_the_service_key_is_sent_but_never_stored(spark, warehouse, flaky_service):
     answers = extract.fetch(warehouse, requests(spark, "a&b", "down"), flaky_service, timedelta(0))
     (_, body, _), (_, _, error) = tuples(answers, "request_id", "body", "error")

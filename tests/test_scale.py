@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from garoa.catalog import QUERIES
-from garoa.plans import incremental, load, marts
+from garoa.operators.numbering import number_rows
+from garoa.plans import gold, incremental, load, marts
 from garoa.session import shared_folder
 from garoa.sources.dataset import read_observations
 from garoa.sources.table import Table
@@ -34,9 +35,7 @@ def test_row_by_row_work_needs_no_shuffle_and_no_python(spark, dataset, plan_of,
     assert used <= {"Scan", "ColumnarToRow", "Project"}
 
 
-@pytest.mark.parametrize(
-    "mart", [marts.daily_temperature, marts.thermal_amplitude, marts.feels_like_divergence]
-)
+@pytest.mark.parametrize("mart", [marts.daily_temperature, marts.feels_like_divergence])
 def test_a_daily_table_is_one_pruned_scan_and_one_shuffle(spark, dataset, plan_of, mart):
     plan = plan_of(mart(read_observations(spark, dataset)))
     assert [operators(plan).count(name) for name in ("Scan", "Exchange")] == [1, 1]
@@ -44,6 +43,26 @@ def test_a_daily_table_is_one_pruned_scan_and_one_shuffle(spark, dataset, plan_o
     assert "humidity" not in plan
 
 
+def test_the_amplitude_sorts_hours_and_not_readings(spark, dataset, plan_of):
+    plan = plan_of(marts.thermal_amplitude(read_observations(spark, dataset)))
+    steps = [name for name in operators(plan) if name in ("Scan", "HashAggregate", "Sort")]
+    assert steps == ["Scan", "HashAggregate", "HashAggregate", "Sort", "Sort"]
+    assert "PushedFilters: [IsNotNull(coletado_em)]" in plan and "humidity" not in plan
+
+
+@pytest.mark.parametrize("name", ["json_parse_payload", "silver_metric_units", "daily_precipitation"])
+def test_a_body_is_parsed_once_for_each_purpose(spark, dataset, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, dataset))
+    assert plan.count("from_json(StructField(coord") == 1
+    assert plan.count("from_json(") <= 3
+
+
+def test_numbering_plans_grow_with_the_logarithm_of_the_partitions(spark, plan_of):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "4000")
+    assert plan_of(number_rows(wide.range(10_000), ["id"], "n")).count("CASE WHEN") < 30
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -105,6 +124,35 @@ def test_catching_up_reads_only_the_days_of_the_load(spark, warehouse, monkeypat
     assert len(files) == 2 and all("period=2018-11-04" in name for name in files)
 
 
+def test_one_reading_costs_only_its_own_day_and_hour(spark, warehouse, monkeypatch):
+    silver = warehouse.table(load.SILVER)
+    instants = [at("2018-10-28") + timedelta(hours=25 * step) for step in range(8)]
+    history = [{"coletado_em": instant, "weather_main": "Rain", "pressure": 9} for instant in instants]
+    history[1]["city_nome"] = "Rare"
+    load.adopt_history(silver, observations(spark, history))
+    incremental.catch_up(warehouse, silver)
+    silver.highest_id()
+
+    scan, scanned = Table._scan, []
+
+    def watched(table, folders):
+        scanned.extend(f"{table.layout.name} {folder.partition('=')[2]}" for folder in folders)
+        return scan(table, folders)
+
+    monkeypatch.setattr(Table, "_scan", watched)
+    news = {**history[1], "coletado_em": at("2018-11-04 03:30"), "pressure": 4}
+    stage = observations(spark, [news]).withColumnRenamed("id", "stage_id").drop("carregado_em")
+    assert load.load_stage(silver, stage, "stage_id", "one") == 9
+    incremental.catch_up(warehouse, silver)
+
+    assert {name for name in scanned if name.startswith("silver")} == {"silver 2018-11-04"}
+    assert {name for name in scanned if "closings 2018-10" in name} == {"month_closings 2018-10-01"}
+    for layout in (*gold.GOLD_TABLES, incremental.DAY_CLOSINGS, incremental.CONDITION_COUNTS):
+        written = warehouse.table(layout).periods(written_by=incremental.label_for(2))
+        assert written == ({"3"} if layout.split_by else {"2018-11-04"})
+    assert (4, -5) in tuples(warehouse.read(gold.PRESSURE_TREND.name), "pressure", "variacao")
+
+
 def cluster_session(**settings):
     """A stand-in for a session on a cluster, which notes where checkpoints are sent."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, chosen=[])
