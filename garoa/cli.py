@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+import os
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,12 @@ from garoa.catalog import QUERIES
 from garoa.functions.clock import UTC
 from garoa.plans import extract
 from garoa.plans.hourly import HourlyRun, unloaded_runs
+from garoa.plans.load import SILVER, silver_table
+from garoa.plans.publishing import publish
+from garoa.plans.retraction import retract
 from garoa.plans.transform import to_readings
 from garoa.session import build_session
+from garoa.sources.database import Database
 from garoa.sources.service import KEY_VARIABLE, HttpService, RecordedService
 from garoa.sources.table import Warehouse
 from garoa.streaming.ingest import refresh_gold
@@ -22,6 +27,9 @@ log = logging.getLogger(__name__)
 
 _HOUR_FORMAT = "%Y-%m-%dT%H"
 
+# Credentials come from the environment, since arguments show in the list of processes.
+_CREDENTIALS = {"user": "WEATHER_DATABASE_USER", "password": "WEATHER_DATABASE_PASSWORD"}
+
 
 def _utc_hour(text: str) -> datetime:
     return datetime.strptime(text, _HOUR_FORMAT).replace(tzinfo=timezone.utc)
@@ -34,9 +42,14 @@ def _present(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=40)
 
 
+def _database(spark: SparkSession, url: str | None) -> Database | None:
+    given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+    return Database(spark, url, given) if url else None
+
+
 def _hourly(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.endpoint:
-        service = HttpService(args.endpoint)
+        service = HttpService(args.endpoint, tasks=args.tasks)
     else:
         service = RecordedService(spark.read.parquet(args.responses))
     if args.places:
@@ -46,21 +59,30 @@ def _hourly(spark: SparkSession, args: argparse.Namespace) -> None:
         requests = spark.read.parquet(args.requests)
     run_id, delay = args.hour.strftime(_HOUR_FORMAT), timedelta(seconds=args.retry_delay)
     warehouse = Warehouse(spark, args.warehouse)
-    HourlyRun(warehouse, run_id, args.zone, delay).collect(requests, service)
-    for stopped in unloaded_runs(warehouse):
+    database = _database(spark, args.database)
+    HourlyRun(warehouse, run_id, args.zone, delay, args.silver, database).collect(requests, service)
+    for stopped in unloaded_runs(warehouse, args.silver):
         log.warning("Run %s stopped before its load; resume it with --hour", stopped)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
-    payloads = extract.landing_of(warehouse).stream().drop("payload_id", "landed_at")
-    job = refresh_gold(warehouse, to_readings(payloads), args.zone)
+    payloads = extract.landing_of(warehouse).stream().drop("landed_at")
+    job = refresh_gold(warehouse, to_readings(payloads), args.zone, "payload_id", args.silver)
     if args.once:
         job.run_once()
     else:
         job.start().awaitTermination()
 
 
+def _retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.warehouse)
+    silver = silver_table(warehouse, args.silver)
+    retract(warehouse, silver, spark.read.parquet(args.ids), args.zone)
+    if database := _database(spark, args.database):
+        publish(warehouse, silver, database)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _present(QUERIES[args.name](spark, args.dataset), args.output)
 
@@ -73,12 +95,18 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="garoa", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    zone_help = "time zone of the gold tables' days and hours"
     output_help = "write Parquet to this new folder instead of showing the first rows"
+    database_help = f"JDBC address to publish to, with {' and '.join(_CREDENTIALS.values())}"
 
-    hourly = commands.add_parser("hourly", help="fetch, land, load and refresh gold, once")
-    hourly.set_defaults(run=_hourly)
-    hourly.add_argument("warehouse")
+    def warehouse_command(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary)
+        command.set_defaults(run=run)
+        command.add_argument("warehouse")
+        command.add_argument("--silver", default=SILVER.name, help="name of the table of readings")
+        command.add_argument("--zone", default=UTC, help="time zone of gold's days and hours")
+        return command
+
+    hourly = warehouse_command("hourly", _hourly, "fetch, land, load and refresh gold, once")
     wanted = hourly.add_mutually_exclusive_group(required=True)
     wanted.add_argument("--places", help='text file with one "name,country" per line')
     wanted.add_argument("--requests", help="Parquet table of requests planned elsewhere")
@@ -92,16 +120,18 @@ def _parser() -> argparse.ArgumentParser:
         metavar="YYYY-MM-DDTHH",
         help="the UTC hour that names the run: the present one, or a stopped run's to resume it",
     )
-    hourly.add_argument("--zone", default=UTC, help=zone_help)
+    hourly.add_argument("--tasks", type=int, default=8, help="tasks that call the service at once")
+    hourly.add_argument("--database", help=database_help)
     hourly.add_argument(
         "--retry-delay", type=float, default=extract.RETRY_DELAY.total_seconds(), metavar="SECONDS"
     )
 
-    stream = commands.add_parser("stream", help="keep silver and gold current as payloads land")
-    stream.set_defaults(run=_stream)
-    stream.add_argument("warehouse")
+    stream = warehouse_command("stream", _stream, "keep silver and gold current as payloads land")
     stream.add_argument("--once", action="store_true", help="stop after what has landed so far")
-    stream.add_argument("--zone", default=UTC, help=zone_help)
+
+    withdrawal = warehouse_command("retract", _retract, "withdraw readings and correct gold")
+    withdrawal.add_argument("ids", help="Parquet table with the readings' id")
+    withdrawal.add_argument("--database", help=database_help)
 
     query = commands.add_parser("query", help="run a query on a dataset")
     query.set_defaults(run=_query)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from garoa.climate import conditions, daily, pressure, resampling, summaries
+from garoa.climate import conditions, daily, precipitation, pressure, resampling, summaries
 from garoa.plans.recovery import readings_with_precipitation
 from garoa.sources.dataset import read_observations, read_table
 from garoa.sources.table import Warehouse
@@ -46,8 +46,8 @@ def amplitude_by_cloud_cover(spark: SparkSession, dataset: str) -> DataFrame:
 
 def daily_precipitation(spark: SparkSession, dataset: str) -> DataFrame:
     """Daily rain and snow totals per city, from the amounts in the accepted responses."""
-    readings = readings_with_precipitation(read_table(spark, dataset, "api_responses"))
-    return summaries.daily_precipitation(readings)
+    responses = read_table(spark, dataset, "api_responses")
+    return precipitation.daily_totals(readings_with_precipitation(responses, spans=("1h", "3h")))
 
 
 def approx_temperature_percentiles(spark: SparkSession, dataset: str) -> DataFrame:

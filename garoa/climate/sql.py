@@ -12,7 +12,7 @@ from garoa.functions.sql import (
     rounded,
     trend_label,
 )
-from garoa.plans.sql import CHECKED_RESPONSES, GOLD_PRESSURE_TREND, last_hour_of
+from garoa.plans.sql import CHECKED_RESPONSES, GOLD_PRESSURE_TREND, amount_of
 
 DAILY_FIGURES = f"""(
     SELECT city_id, {date_of()} AS data, avg(temperatura) AS temp_mean,
@@ -109,16 +109,40 @@ FROM (
 )
 GROUP BY ALL"""
 
+
+def _hourly_amounts(kind: str) -> str:
+    return f"""
+    WITH stated AS (
+        SELECT city_id, hour, avg(if(three IS NULL, coalesce(one, 0), one)) AS own,
+            avg(three) AS total
+        FROM (
+            SELECT payload.id AS city_id, floor((payload.dt - 1800) / 3600)::BIGINT AS hour,
+                {amount_of(kind)} AS one, {amount_of(kind, "3h")} AS three
+            FROM accepted WHERE city_id IS NOT NULL
+        )
+        GROUP BY ALL
+    ), shares AS (
+        SELECT s.city_id, s.hour, greatest(s.total - coalesce(sum(k.own), 0), 0)
+            / nullif(3 - count(k.own), 0) AS part
+        FROM stated s JOIN stated k ON k.city_id = s.city_id AND s.hour - k.hour BETWEEN 0 AND 2
+        WHERE s.total IS NOT NULL GROUP BY s.city_id, s.hour, s.total
+    )
+    SELECT city_id, hour, coalesce(max(own), avg(part)) AS {kind} FROM (
+        SELECT city_id, hour, own FROM stated
+        UNION ALL BY NAME SELECT city_id, hour - unnest([0, 1, 2]) AS hour, part FROM shares
+    )
+    GROUP BY ALL"""
+
+
 DAILY_PRECIPITATION = f"""
-SELECT city_id, data, count(*) AS hours, count(*) FILTER (rain + snow > 0) AS wet_hours,
+WITH accepted AS (FROM {CHECKED_RESPONSES} WHERE verdict = 'accepted')
+SELECT city_id, data, count(*) AS hours, count(*) FILTER (rain + snow > 1e-9) AS wet_hours,
     {rounded("sum(rain)")} AS rain_mm, {rounded("sum(snow)")} AS snow_mm,
     {rounded("max(rain + snow)")} AS peak_hour_mm
 FROM (
-    SELECT payload.id AS city_id, {date_of()} AS data, {hour_of()},
-        avg(coalesce({last_hour_of("rain")}, 0)) AS rain,
-        avg(coalesce({last_hour_of("snow")}, 0)) AS snow
-    FROM (SELECT *, to_timestamp(payload.dt) AS coletado_em FROM {CHECKED_RESPONSES})
-    WHERE verdict = 'accepted' AND {LOCATED} GROUP BY ALL
+    SELECT city_id, {date_of("to_timestamp(hour * 3600)")} AS data,
+        coalesce(rain, 0) AS rain, coalesce(snow, 0) AS snow
+    FROM ({_hourly_amounts("rain")}) FULL JOIN ({_hourly_amounts("snow")}) USING (city_id, hour)
 )
 GROUP BY ALL"""
 

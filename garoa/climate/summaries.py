@@ -177,27 +177,6 @@ def amplitude_by_cloud_cover(readings: DataFrame, min_hours: int = 6) -> DataFra
     )
 
 
-def daily_precipitation(readings: DataFrame) -> DataFrame:
-    """Millimetres of rain and snow per city and day, from the columns ``rain_1h`` and ``snow_1h``.
-
-    Each reading reports the whole past hour, so those of one clock hour are averaged rather than
-    added, with no amount counting as none. ``hours`` tells how much of the day the totals cover.
-    """
-    hourly = (
-        readings.filter(filled("city_id", "coletado_em"))
-        .groupBy("city_id", hour_start("coletado_em").alias("hour_start"))
-        .agg(*(F.avg(F.zeroifnull(f"{kind}_1h")).alias(kind) for kind in ("rain", "snow")))
-    )
-    both = F.col("rain") + F.col("snow")
-    return hourly.groupBy("city_id", date_of("hour_start").alias("data")).agg(
-        F.count("*").alias("hours"),
-        F.count_if(both > 0).alias("wet_hours"),
-        round_half_up(F.sum("rain")).alias("rain_mm"),
-        round_half_up(F.sum("snow")).alias("snow_mm"),
-        round_half_up(F.max(both)).alias("peak_hour_mm"),
-    )
-
-
 def temperature_percentiles(readings: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Estimated percentiles per country and day, and per country with a null day for all days.
 

@@ -10,13 +10,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garoa.functions.clock import SAO_PAULO, date_of, from_epoch, hour_of, utc_offset, wall_clock
+from garoa.functions.clock import (
+    SAO_PAULO,
+    UTC,
+    date_of,
+    from_epoch,
+    hour_of,
+    utc_offset,
+    wall_clock,
+)
 from garoa.operators.groups import join_on_keys
-from garoa.plans import extract, gold, incremental, load, marts, recovery
+from garoa.plans import extract, gold, incremental, load, marts, publishing, recovery, retraction
 from garoa.plans.hourly import HourlyRun
 from garoa.plans.transform import in_metric_units, stage_delivery, to_readings
+from garoa.quality.readings import breaks_a_rule
 from garoa.schemas import READING
-from garoa.sources.database import DatabaseTable, in_process_database
+from garoa.sources.database import Database, DatabaseTable, in_process_database
 from garoa.sources.dataset import TABLES, read_observations, read_table, split_at
 from garoa.sources.documents import keep_latest_documents, read_documents
 from garoa.sources.keyed import insert_if_absent, upsert
@@ -284,26 +293,53 @@ def silver_database_round_trip(
     url: str | None = None,
     properties: dict[str, str] | None = None,
     name: str = "staged_readings",
+    label: str | None = None,
 ) -> DataFrame:
     """The staged readings, appended to a database table and read back.
 
     Without ``url`` the database lives inside this process; a cluster needs the address of a real
-    one, with any credentials in ``properties``.
+    one, with any credentials in ``properties``. A stage that has a ``label`` is loaded only once.
     """
-    table = DatabaseTable(
-        spark,
-        url or in_process_database(spark),
-        name,
-        TABLES["staged_observations"],
-        key="stage_id",
-        properties=properties or {},
-        zoned_timestamps=False,
-    )
-    table.append(read_table(spark, dataset, "staged_observations"))
+    database = Database(spark, url or in_process_database(spark), properties or {})
+    table = DatabaseTable(database, name, TABLES["staged_observations"], key="stage_id")
+    table.append(read_table(spark, dataset, "staged_observations"), label)
     log.info("%s holds %d rows", name, table.count())
     return table.read()
 
 
+def publish_to_database(
+    spark: SparkSession,
+    dataset: str,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+    silver_name: str = load.SILVER.name,
+    second: str = SECOND_RUN,
+) -> DataFrame:
+    """Silver and the five gold tables as a database holds them after two runs have published.
+
+    ``url`` and ``properties`` are as in ``silver_database_round_trip``.
+    """
+    warehouse = Warehouse.scratch(spark)
+    database = Database(spark, url or in_process_database(spark), properties or {})
+    deliveries = split_at(read_table(spark, dataset, "raw_payloads"), "landed_at", second)
+    for number, payloads in enumerate(deliveries, 1):
+        run = HourlyRun(warehouse, f"run-{number}", UTC, NO_DELAY, silver_name, database)
+        run.land(payloads)
+        run.finish()
+    return publishing.published(database, silver_name)
+
+
+def retract_readings(spark: SparkSession, dataset: str, ids: DataFrame | None = None) -> DataFrame:
+    """Every gold row, with what withdrawing readings did to it; by default, all faulty ones."""
+    warehouse, history = Warehouse.scratch(spark), read_observations(spark, dataset)
+    silver = warehouse.table(load.SILVER)
+    load.adopt_history(silver, history)
+    incremental.catch_up(warehouse, silver)
+    before = gold.stacked(warehouse)
+    retraction.retract(warehouse, silver, history.filter(breaks_a_rule()) if ids is None else ids)
+    return retraction.effects(before, gold.stacked(warehouse))
+
+
 def silver_insert_if_absent(spark: SparkSession, dataset: str) -> DataFrame:
     """The first reading of each city and instant, after loading the history and then the stage."""
     table = Warehouse.scratch(spark).table(load.FIRST_READINGS)

@@ -1,12 +1,14 @@
 """Getting into silver what the fixed payload schema turns away: mistyped and new fields."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from garoa.functions.json_values import STRICT_JSON, is_json_object, json_number, leniently, member
 from garoa.plans import extract
-from garoa.plans.load import SILVER
+from garoa.plans.load import SILVER, silver_table
 from garoa.plans.transform import to_readings
 from garoa.schemas import LABELLED_READING, PAYLOAD, ddl
 from garoa.session import checkpointed
@@ -40,13 +42,13 @@ def reread_leniently(quarantine: DataFrame) -> DataFrame:
     return to_readings(payloads).withColumn("recovered", F.isnotnull("coletado_em"))
 
 
-def replay_quarantine(warehouse: Warehouse) -> DataFrame:
+def replay_quarantine(warehouse: Warehouse, silver_name: str = SILVER.name) -> DataFrame:
     """Move recoverable readings from the quarantine to silver, and return all that were tried.
 
     Silver has no natural key, so recovered readings are first entered by response id in a table of
     their own. Whichever of the three writes a replay stops after, the next one doubles nothing.
     """
-    quarantine, silver = warehouse.table(extract.QUARANTINE), warehouse.table(SILVER)
+    quarantine, silver = warehouse.table(extract.QUARANTINE), silver_table(warehouse, silver_name)
     ledger = warehouse.table(RECOVERED)
     tried = checkpointed(reread_leniently(quarantine.read()))
     recovered = tried.filter("recovered")
@@ -61,11 +63,13 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     return tried
 
 
-def readings_with_precipitation(responses: DataFrame) -> DataFrame:
-    """The reading of each accepted response, with the ``PRECIPITATION`` of its last hour in mm."""
+def readings_with_precipitation(responses: DataFrame, spans: Sequence[str] = ("1h",)) -> DataFrame:
+    """The reading of each accepted response, with the mm of rain and snow in the past ``spans``."""
     accepted = extract.accepted(extract.check_log(responses))
     amounts = [
-        json_number(member(f"fields.{kind}", "1h")).alias(f"{kind}_1h") for kind in ("rain", "snow")
+        json_number(member(f"fields.{kind}", span)).alias(f"{kind}_{span}")
+        for span in spans
+        for kind in ("rain", "snow")
     ]
     widened = accepted.withColumn("fields", _fields_as_variants("rain", "snow"))
     return to_readings(widened.select("response_id", *amounts, "payload.*"))

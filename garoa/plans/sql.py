@@ -294,6 +294,42 @@ FROM observations"""
 
 SILVER_DATABASE_ROUND_TRIP = f"SELECT stage_id, {READING_COLUMNS} FROM staged_observations"
 
+_IN_SECOND_RUN = "landed_at >= TIMESTAMPTZ '2018-11-23 00:00:00+00'"
+_LOADED_PAYLOADS = readings_of(
+    "raw_payloads", f"landed_at, row_number() OVER (ORDER BY {_IN_SECOND_RUN}, payload_id) AS id"
+)
+_GOLD_KEYS = "tabela, city_nome, data, coletado_em, hora, weather_main"
+
+PUBLISH_TO_DATABASE = f"""
+WITH loaded AS ({_LOADED_PAYLOADS}), both_runs AS (
+    SELECT *, 2 AS run FROM ({all_gold("FROM loaded")})
+    UNION ALL BY NAME
+    SELECT 'gold_pressao_tendencia' AS tabela, *, 1 AS run
+    FROM ({_pressure_trend(f"(FROM loaded WHERE NOT {_IN_SECOND_RUN})")})
+)
+SELECT tabela, NULL::BIGINT AS silver_id, * EXCLUDE (tabela, run) FROM both_runs
+QUALIFY row_number() OVER (PARTITION BY {_GOLD_KEYS} ORDER BY run) = 1
+UNION ALL BY NAME
+SELECT 'silver' AS tabela, id AS silver_id, city_nome, coletado_em, weather_main, temp_max,
+    temp_min, pressure, weather_description
+FROM loaded"""
+
+_SOUND_READINGS = """
+FROM observations
+WHERE coletado_em <= carregado_em AND city_id IS NOT NULL AND regexp_matches(city_nome, '[^ ]')
+    AND (temperatura BETWEEN -90 AND 60 AND pressure BETWEEN 870 AND 1085
+        AND humidity BETWEEN 0 AND 100 AND nuvens_cobertura BETWEEN 0 AND 100
+        AND vento_velocidade BETWEEN 0 AND 120 AND vento_direcao BETWEEN 0 AND 360) IS NOT FALSE"""
+
+RETRACT_READINGS = f"""
+WITH earlier AS ({GOLD_REFRESH_ALL}), later AS ({all_gold(_SOUND_READINGS)})
+FROM (
+    SELECT *, 'untouched' AS action FROM (FROM later INTERSECT FROM earlier)
+    UNION ALL SELECT *, 'updated' FROM (FROM later EXCEPT FROM earlier)
+    UNION ALL SELECT *, 'deleted' FROM earlier
+)
+QUALIFY row_number() OVER (PARTITION BY {_GOLD_KEYS} ORDER BY action = 'deleted') = 1"""
+
 SILVER_INSERT_IF_ABSENT = f"""
 SELECT city_nome, coletado_em, if(id IS NULL, 'staged_observations', 'observations') AS source,
     coalesce(id, stage_id) AS source_id, temperatura, pressure, weather_description
@@ -321,9 +357,9 @@ def _is_number(path: str) -> str:
     return f"json_type(doc, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
 
 
-def last_hour_of(kind: str) -> str:
+def amount_of(kind: str, span: str = "1h") -> str:
     """The millimetres of rain or snow in the JSON ``doc``, if they are a number."""
-    return f"CASE WHEN {_is_number(f'{kind}.1h')} THEN (doc ->> '$.{kind}.1h')::DOUBLE END"
+    return f"CASE WHEN {_is_number(f'{kind}.{span}')} THEN (doc ->> '$.{kind}.{span}')::DOUBLE END"
 
 
 SILVER_EVOLVE_PRECIPITATION = f"""
@@ -333,7 +369,7 @@ FROM observations
 UNION ALL
 SELECT 'api_responses', response_id,
     payload.name, to_timestamp(payload.dt), payload.weather[1].main,
-    {last_hour_of("rain")}, {last_hour_of("snow")}
+    {amount_of("rain")}, {amount_of("snow")}
 FROM {CHECKED_RESPONSES} WHERE verdict = 'accepted'"""
 
 

@@ -41,6 +41,11 @@ def _breaches(limits: Limits) -> dict[str, Column]:
     }
 
 
+def breaks_a_rule(limits: Limits = PHYSICAL_LIMITS) -> Column:
+    """Whether a reading fails the range check. Never null."""
+    return reduce(or_, _breaches({**PHYSICAL_LIMITS, **limits}).values()).eqNullSafe(True)
+
+
 def _finding(rule: str) -> Column:
     measure = F.col(RANGE_RULES[rule]) if rule in RANGE_RULES else F.lit(None)
     return F.struct(F.lit(rule).alias("rule"), measure.cast("double").alias("bad_value"))
@@ -55,7 +60,7 @@ def split_by_range(
     physical limits of some measures only.
     """
     breaches = _breaches({**PHYSICAL_LIMITS, **limits})
-    is_faulty = reduce(or_, breaches.values()).eqNullSafe(True)
+    is_faulty = breaks_a_rule(limits)
     findings = F.array(*(F.when(breach, _finding(rule)) for rule, breach in breaches.items()))
     faulty = readings.filter(is_faulty).withColumn("broken_rules", F.array_compact(findings))
     concurrently(

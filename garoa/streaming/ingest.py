@@ -6,7 +6,7 @@ from garoa.functions.clock import UTC
 from garoa.functions.limits import filled
 from garoa.plans import extract, gold
 from garoa.plans.incremental import catch_up
-from garoa.plans.load import SILVER
+from garoa.plans.load import SILVER, load_stage, silver_table
 from garoa.plans.transform import to_readings
 from garoa.schemas import READING
 from garoa.sources.keyed import insert_if_absent
@@ -45,14 +45,27 @@ def ingest_silver(warehouse: Warehouse, payloads: DataFrame) -> StreamJob:
     return StreamJob(warehouse, "ingest_silver", readings, silver.append)
 
 
-def refresh_gold(warehouse: Warehouse, readings: DataFrame, zone: str = UTC) -> StreamJob:
-    """Append each batch of readings to silver, and bring the gold tables up to date with it."""
-    silver = warehouse.table(SILVER)
+def refresh_gold(
+    warehouse: Warehouse,
+    readings: DataFrame,
+    zone: str = UTC,
+    order: str | None = None,
+    silver_name: str = SILVER.name,
+) -> StreamJob:
+    """Append each batch of readings to silver, and bring the gold tables up to date with it.
+
+    Readings without an ``id`` should name a unique column as ``order``. A batch's ids then follow
+    it, so that ties in gold do not depend on how the batch was split into tasks.
+    """
+    silver = silver_table(warehouse, silver_name)
     for layout in gold.GOLD_TABLES:
         warehouse.table(layout)
 
     def store(batch: DataFrame, label: str) -> None:
-        silver.append(batch, label)
+        if order is None:
+            silver.append(batch, label)
+        else:
+            load_stage(silver, batch, order, label)
         catch_up(warehouse, silver, zone)
 
     return StreamJob(warehouse, "refresh_gold", readings, store)

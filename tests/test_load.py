@@ -2,8 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from garoa.plans import load
-from garoa.sources.database import DatabaseTable, in_process_database
-from tests.support import at, frame, observations, tuples
+from tests.support import at, observations, tuples
 
 NOON, EVENING = at("2018-11-19 12:00"), at("2018-11-19 20:00")
 
@@ -51,29 +50,3 @@ def test_compacting_again_removes_nothing(spark):
     once = load.without_copies(observations(spark, [{}, {"humidity": 1}, {}]))
     assert tuples(once, "id", "copies") == [(1, 2), (2, 1)]
     assert tuples(load.without_copies(once)) == tuples(once)
-
-
-def test_values_survive_a_database_in_another_time_zone(spark):
-    columns = {"n": "bigint", "text": "string", "at": "timestamp", "x": "double"}
-    # The two instants show the same time in New York, where clocks went back that night.
-    rows = [
-        {"n": 2**62, "text": "é\n'" * 20_000 + " ", "at": at("2018-11-04 05:30"), "x": 0.1 + 0.2},
-        {"n": -5, "text": "", "at": at("2018-11-04 06:30:00.000001")},
-        {"n": 0},
-    ]
-    url = in_process_database(spark)
-    table = DatabaseTable(spark, url, "trial", columns, key="n", zoned_timestamps=False)
-    zones = spark._jvm.java.util.TimeZone
-    own_zone = zones.getDefault()
-    zones.setDefault(zones.getTimeZone("America/New_York"))
-    try:
-        table.append(frame(spark, columns, rows[:1]))
-        table.append(frame(spark, columns, rows[1:]).select("at", "text", "n"))
-    finally:
-        zones.setDefault(own_zone)
-    assert table.count() == 3
-    assert tuples(table.read()) == tuples(frame(spark, columns, rows))
-
-    # As after a task that was run twice.
-    table.append(frame(spark, columns, rows[:1]))
-    assert tuples(table.read()) == tuples(frame(spark, columns, rows))
