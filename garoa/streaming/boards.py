@@ -1,9 +1,10 @@
-"""Live figures per city, aggregated in Spark's state store and upserted as they change."""
+"""Live figures per city: the newest reading, and rolling windows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garoa.functions.limits import if_plausible
+from garoa.operators.columns import stack
 from garoa.session import checkpointed
 from garoa.sources.keyed import upsert
 from garoa.sources.table import Layout, Warehouse
@@ -34,6 +35,9 @@ WINDOWS = Layout(
         "temp_max": "double",
         "temp_min": "double",
         "gust_max": "double",
+        # What the mean is made of, so that a later batch can add to it.
+        "temp_sum": "double",
+        "temp_count": "bigint",
     },
     keys=("city_id", "window_start"),
     dated_by="window_start",
@@ -62,23 +66,38 @@ def current_conditions(warehouse: Warehouse, payloads: DataFrame, cities: DataFr
 def sliding_weather(
     warehouse: Warehouse, payloads: DataFrame, length: str = "24 hours", step: str = "6 hours"
 ) -> StreamJob:
-    """Keep temperature and gust figures per city for windows of ``length``, one every ``step``."""
+    """Keep temperature and gust figures per city for windows of ``length``, one every ``step``.
+
+    No reading is too late, so Spark's state store could never forget a window. The running totals
+    live in the table instead, where a batch reads and rewrites only the days that it touches.
+    """
     windows = warehouse.table(WINDOWS)
+    totals = {
+        "readings": F.sum,
+        "temp_sum": F.sum,
+        "temp_count": F.sum,
+        "temp_max": F.max,
+        "temp_min": F.min,
+        "gust_max": F.max,
+    }
     temperature = if_plausible("temperatura")
-    changes = (
-        located_readings(payloads)
-        .withColumn("window", F.window("coletado_em", length, step))
-        .groupBy("city_id", F.col("window.start").alias("window_start"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg(temperature).alias("temp_mean"),
-            F.max(temperature).alias("temp_max"),
-            F.min(temperature).alias("temp_min"),
-            F.max("vento_rajada").alias("gust_max"),
-        )
+    shares = located_readings(payloads).select(
+        "city_id",
+        F.window("coletado_em", length, step)["start"].alias("window_start"),
+        F.lit(1).alias("readings"),
+        F.isnotnull(temperature).cast("int").alias("temp_count"),
+        *(temperature.alias(name) for name in ("temp_sum", "temp_max", "temp_min")),
+        F.col("vento_rajada").alias("gust_max"),
     )
 
+    def combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*WINDOWS.keys).agg(*(how(n).alias(n) for n, how in totals.items()))
+
     def store(batch: DataFrame, label: str) -> None:
-        upsert(windows, checkpointed(batch), label=label)
+        added = checkpointed(combined(batch))
+        days = WINDOWS.periods_of(added)
+        merged = combined(stack([windows.read(days), added]))
+        mean = F.try_divide("temp_sum", "temp_count")
+        windows.overwrite(merged.withColumn("temp_mean", mean), days, label)
 
-    return StreamJob(warehouse, "sliding_weather", changes, store, output_mode="update")
+    return StreamJob(warehouse, "sliding_weather", shares, store)

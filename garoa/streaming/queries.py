@@ -93,7 +93,7 @@ def stream_current_conditions(spark: SparkSession, dataset: str) -> DataFrame:
 def stream_sliding_weather(spark: SparkSession, dataset: str) -> DataFrame:
     """Rolling 24-hour temperature and gust figures per city."""
     warehouse = _replayed(spark, dataset, boards.sliding_weather, "raw_payloads")
-    return warehouse.read(boards.WINDOWS.name)
+    return warehouse.read(boards.WINDOWS.name).drop("temp_sum", "temp_count")
 
 
 def stream_pressure_alerts(spark: SparkSession, dataset: str) -> DataFrame:

@@ -133,6 +133,9 @@ def test_a_late_reading_updates_old_windows(warehouse, payloads, run_twice):
     windows = tuples(warehouse.read(boards.WINDOWS.name), "window_start", "readings", "temp_mean")
     assert len(windows) == 11
     assert windows[2:5] == [(hour(-6), 1, 10.0), (hour(0), 2, 15.0), (hour(6), 1, 20.0)]
+    assert "state" not in (warehouse.root / "streams/sliding_weather").children()
+    rewritten = warehouse.table(boards.WINDOWS).periods(written_by="sliding_weather-1")
+    assert rewritten == {"2018-11-22"}
 
 
 def test_late_readings_correct_and_withdraw_an_alert_weeks_later(warehouse, payloads, run_twice):
