@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garoa.operators.columns import flatten, profile
-from garoa.plans import gold
-from garoa.plans.queries import SECOND_LOAD
+from garoa.plans import gold, load
 from garoa.quality import audit, collection, names, payloads, readings
 from garoa.schemas import PAYLOAD
-from garoa.sources.dataset import read_observations, read_table, split_at
+from garoa.sources.dataset import read_observations, read_table
 from garoa.sources.table import Warehouse
 
 
@@ -102,9 +101,11 @@ def city_name_conflicts(spark: SparkSession, dataset: str) -> DataFrame:
     return names.name_conflicts(read_observations(spark, dataset))
 
 
-def gold_audit(spark: SparkSession, dataset: str, refreshed: str = SECOND_LOAD) -> DataFrame:
-    """How far gold tables that were last refreshed on the given day lag behind the history."""
-    warehouse, history = Warehouse.scratch(spark), read_observations(spark, dataset)
-    loaded_by_then, _ = split_at(history, "carregado_em", refreshed)
-    gold.refresh(warehouse, loaded_by_then)
-    return audit.audit_gold(warehouse, history)
+def gold_audit(spark: SparkSession, dataset: str) -> DataFrame:
+    """How far gold tables built from the history lag behind, once the stage is loaded too."""
+    warehouse = Warehouse.scratch(spark)
+    silver = warehouse.table(load.SILVER)
+    load.adopt_history(silver, read_observations(spark, dataset))
+    gold.refresh(warehouse, silver.read())
+    load.load_stage(silver, read_table(spark, dataset, "staged_observations"), "stage_id", "stage")
+    return audit.audit_gold(warehouse, silver.read())

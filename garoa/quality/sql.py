@@ -11,9 +11,9 @@ from garoa.functions.sql import (
 )
 from garoa.plans.sql import (
     CHECKED_RESPONSES,
-    FIRST_LOAD_ROWS,
     GOLD_REFRESH_ALL,
     GOLD_TABLES,
+    LOAD_STAGE_TO_SILVER,
     all_gold,
 )
 
@@ -222,8 +222,8 @@ SELECT tabela, count(*) FILTER (stored = correct) AS current_rows,
     count(*) FILTER (stored <> correct) AS stale_rows,
     count(correct) FILTER (stored IS NULL) AS missing_rows,
     count(stored) FILTER (correct IS NULL) AS orphan_rows
-FROM (SELECT tabela, {_GOLD_KEY}, g AS stored FROM ({all_gold(FIRST_LOAD_ROWS)}) g)
-FULL JOIN (SELECT tabela, {_GOLD_KEY}, g AS correct FROM ({GOLD_REFRESH_ALL}) g)
+FROM (SELECT tabela, {_GOLD_KEY}, g AS stored FROM ({GOLD_REFRESH_ALL}) g)
+FULL JOIN (SELECT tabela, {_GOLD_KEY}, g AS correct FROM ({all_gold(LOAD_STAGE_TO_SILVER)}) g)
     USING (tabela, row_key)
 RIGHT JOIN (SELECT unnest({list(GOLD_TABLES)}) AS tabela) USING (tabela)
 GROUP BY tabela"""

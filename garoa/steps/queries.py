@@ -127,8 +127,9 @@ def insert_column_after(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def sink_parquet_stage(spark: SparkSession, dataset: str) -> DataFrame:
-    """The payloads' readings after a round trip through the Parquet stage."""
+    """The stage after the payloads' readings have replaced those that were waiting in it."""
     stage = Warehouse.scratch(spark).table(STAGE)
+    stage.append(with_labels(_staged(spark, dataset)).withColumnRenamed("stage_id", "payload_id"))
     stage.overwrite(to_readings(_payloads(spark, dataset).drop("landed_at")))
     return stage.read()
 
