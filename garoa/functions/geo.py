@@ -1,5 +1,6 @@
 """Distances and cells on the globe. A site is a struct of ``latitude`` and ``longitude``."""
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -31,6 +32,11 @@ def distance_km(one: ColumnOrName, other: ColumnOrName) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
+def chord_km(arc_km: float) -> float:
+    """The straight distance through the globe between sites that are ``arc_km`` apart on it."""
+    return 2 * EARTH_RADIUS_KM * math.sin(arc_km / 2 / EARTH_RADIUS_KM)
+
+
 def bearing(origin: ColumnOrName, target: ColumnOrName) -> Column:
     """The direction in which ``target`` lies, in degrees clockwise from north."""
     (lat1, lon1), (lat2, lon2) = _radians(origin), _radians(target)

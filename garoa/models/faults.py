@@ -2,18 +2,22 @@
 
 Each station is measured for a set of symptoms. What is normal for a symptom, its middle value and
 its spread, is learnt from all stations with percentiles, which the faulty few cannot distort.
+
+Bias and drift are offsets from a witness: the stations nearby, the station's own felt temperatures,
+and the network as a whole. The witness with the most to tell counts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from garoa.functions.clock import DAY, hours_covered, slot
+from garoa.functions.clock import DAY, hour_of, hours_covered, slot
+from garoa.functions.geo import cell
 from garoa.functions.limits import filled, if_plausible, plausible
 from garoa.functions.numeric import absolute_gap
 from garoa.models.forecasts import with_predicted_feels_like
 from garoa.operators.columns import stack
+from garoa.operators.neighbourhoods import with_neighbour_median
 from garoa.operators.numbering import number_rows
-from garoa.operators.proximity import with_neighbour_median
 from garoa.quality.readings import RANGE_RULES, STATION
 from garoa.session import checkpointed
 from garoa.spatial import NEIGHBOUR_KM, positions
@@ -34,8 +38,10 @@ LAPSE_RATE = 0.0065
 
 # The daily means that are compared between neighbours.
 _COMPARED = ["temperature", "humidity", "pressure"]
-# A day must be seen in this many hours for its mean and range to count.
-_MIN_HOURS = 6
+# A distant station's weather and season are its own. Its drift from the network counts only beyond
+# so many standard errors, and degrees.
+_WEATHER_ERRORS = 3.0
+_SEASON_DEGREES = 2.0
 # Degrees by which a felt temperature may differ from what the other measures imply.
 _INCONSISTENT = 3.0
 # Faultless readings and days credited to every station, so that a handful proves little.
@@ -51,84 +57,146 @@ def _share(count: Column, total: Column, prior: int) -> Column:
     return count / (total + prior)
 
 
-def _station_days(readings: DataFrame) -> DataFrame:
-    temperature = if_plausible("temperatura")
-    hours = hours_covered(F.when(plausible("temperatura"), F.col("coletado_em")))
+def _daily_cycle(readings: DataFrame, measure: Column) -> Column:
+    """How far a measure usually lies from its mean at a reading's local hour, over all stations."""
+    hour = hour_of("coletado_em", F.zeroifnull("fuso_horario"))
+    means = dict(readings.groupBy(hour).agg(F.avg(measure)).dropna().collect())
+    level = sum(means.values()) / max(len(means), 1)
+    return F.lit([means.get(number, level) - level for number in range(24)])[hour]
+
+
+def _station_days(readings: DataFrame, full_day_hours: int) -> DataFrame:
+    """Daily figures and their ``weight``. Means are free of the hours at which a station reports."""
+    temperature, humidity = if_plausible("temperatura"), if_plausible("humidity")
+    measured_hours = hours_covered(F.when(plausible("temperatura"), F.col("coletado_em")))
     return readings.groupBy(*STATION, slot("coletado_em", DAY).alias("day")).agg(
         F.count("*").alias("readings"),
         F.count_if(~plausible(*RANGE_RULES.values())).alias("impossible"),
-        (hours >= _MIN_HOURS).alias("full"),
+        F.least(hours_covered("coletado_em") / full_day_hours, F.lit(1.0)).alias("weight"),
+        F.least(F.pow(measured_hours / full_day_hours, 4), F.lit(1.0)).alias("flat_weight"),
         (F.max(temperature) == F.min(temperature)).alias("flat"),
-        F.avg(temperature).alias("temperature"),
-        F.avg(if_plausible("humidity")).alias("humidity"),
+        F.avg(temperature - _daily_cycle(readings, temperature)).alias("temperature"),
+        F.avg(humidity - _daily_cycle(readings, humidity)).alias("humidity"),
         F.avg(if_plausible("pressure")).alias("pressure"),
     )
 
 
 def _over_time(days: DataFrame) -> DataFrame:
-    """Impossible values, and whole days without any change in temperature."""
-    stuck_days = F.count_if(F.col("full") & F.col("flat"))
+    """Impossible values, and days without a change in temperature, which few hours hardly prove."""
+    stuck_days = F.sum(F.when(F.col("flat"), F.col("flat_weight")).otherwise(0.0))
     return days.groupBy(*STATION).agg(
         F.sum("readings").alias("readings"),
         _share(F.sum("impossible"), F.sum("readings"), _PRIOR_READINGS).alias("impossible_share"),
-        _share(stuck_days, F.count_if("full"), _PRIOR_DAYS).alias("stuck_share"),
+        _share(stuck_days, F.sum("flat_weight"), _PRIOR_DAYS).alias("stuck_share"),
     )
 
 
-def _across_measures(readings: DataFrame) -> DataFrame:
-    """Temperatures that do not fit the felt temperature, humidity and wind reported with them."""
-    misfit = absolute_gap("feels_like", "predicted") > _INCONSISTENT
-    share = _share(F.count_if(misfit), F.count("feels_like"), _PRIOR_READINGS)
-    predicted = with_predicted_feels_like(readings, learn_where=F.lit(True))
-    return predicted.groupBy(*STATION).agg(share.alias("inconsistent_share"))
+def _against_felt(readings: DataFrame, full_day_hours: int) -> DataFrame:
+    """Per station-day, how much warmer the thermometer reads than the other measures imply.
+
+    A steady ``offset`` is bias or drift. ``misfits`` counts the readings that stray from it.
+    """
+    day = [*STATION, "day"]
+    same_day = Window.partitionBy(*day)
+    misfits = F.when(absolute_gap("degrees", "offset") > _INCONSISTENT, F.col("count"))
+    return (
+        with_predicted_feels_like(readings, learn_where=F.lit(True))
+        .withColumn("excess", F.col("predicted") - F.col("feels_like"))
+        .filter(filled("excess"))
+        .groupBy(*STATION, slot("coletado_em", DAY).alias("day"), F.rint("excess").alias("degrees"))
+        .agg(F.count("*").alias("count"), F.sum("excess").alias("excess"))
+        .withColumn("offset", F.sum("excess").over(same_day) / F.sum("count").over(same_day))
+        .groupBy(*day, "offset")
+        .agg(F.sum("count").alias("checked"), F.zeroifnull(F.sum(misfits)).alias("misfits"))
+        .withColumn("weight", F.least(F.col("checked") / full_day_hours, F.lit(1.0)))
+        .withColumns({"witness": F.lit("felt"), "measure": F.lit("temperature")})
+    )
 
 
 def _against_neighbours(days: DataFrame, cities: DataFrame, radius_km: float) -> DataFrame:
-    """Daily means that stay apart from, or move away from, those of the stations nearby."""
-    at_sea_level = F.col("temperature") + LAPSE_RATE * F.col("altitude")
+    """The ``offset`` of daily means from those nearby. An unknown altitude is that of the area."""
+    located = positions(cities, "altitude").withColumn("area", cell("site", radius_km))
+    areas = located.groupBy("area").agg(F.avg("altitude").alias("area_altitude"))
+    altitude = F.coalesce("altitude", "area_altitude", F.lit(0.0))
     means = checkpointed(
-        days.filter("full")
-        .join(positions(cities, "altitude"), "city_id")
-        .withColumn("temperature", at_sea_level)
-        .unpivot([*STATION, "site", "day"], _COMPARED, "measure", "mean")
+        days.join(located.join(areas, "area"), "city_id")
+        .withColumn("temperature", F.col("temperature") + LAPSE_RATE * altitude)
+        .unpivot([*STATION, "site", "day", "weight"], _COMPARED, "measure", "mean")
         .filter(filled("mean"))
     )
-    compared = with_neighbour_median(means, "mean", radius_km, ["day", "measure"])
+    return (
+        with_neighbour_median(means, "mean", radius_km, ["day", "measure"])
+        # Between two stations there is no telling which one is off.
+        .filter(F.col("neighbours") >= 2)
+        .withColumn("offset", F.col("mean") - F.col("neighbour_median"))
+        .withColumn("witness", F.lit("neighbours"))
+    )
+
+
+def _against_network(days: DataFrame) -> DataFrame:
+    """How much warmer each day was for a station than for the others, each by its own standard."""
+    usual = F.avg("temperature").over(Window.partitionBy(*STATION))
+    known = days.filter(filled("temperature")).withColumn("anomaly", F.col("temperature") - usual)
+    network = known.groupBy("day").agg(F.avg("anomaly").alias("everywhere"))
+    return (
+        known.join(network, "day")
+        .withColumn("offset", F.col("anomaly") - F.col("everywhere"))
+        .withColumns({"witness": F.lit("network"), "measure": F.lit("temperature")})
+    )
+
+
+def _bias_and_drift(*witnesses: DataFrame) -> DataFrame:
+    """Per station: the weighted mean of its offsets, and their rise from first day to last."""
+    series = [*STATION, "witness", "measure"]
+    offsets = stack(rows.select(*series, "day", "offset", "weight") for rows in witnesses)
+    day, offset, days = F.col("day").cast("double"), F.col("offset"), F.sum("weight")
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("weight") * value) / days
+
+    def covariance(one: Column, other: Column) -> Column:
+        return mean(one * other) - mean(one) * mean(other)
 
-    def offset(measure: str) -> Column:
-        return F.when(F.col("measure") == measure, F.col("mean") - F.col("neighbour_median"))
+    span, trust = F.max(day) - F.min(day), _share(days, days, _PRIOR_DAYS)
+    slope = F.when(span > 0, F.try_divide(covariance(day, offset), covariance(day, day)))
+    scatter = covariance(offset, offset) - slope * covariance(day, offset)
+    error = span * F.sqrt(F.abs(F.try_divide(scatter, days * covariance(day, day))))
+    is_distant = F.col("witness") == "network"
+    excused = F.when(is_distant, _WEATHER_ERRORS * error + _SEASON_DEGREES).otherwise(0.0)
+    drift = F.signum(slope) * F.greatest(F.abs(slope) * span * trust - excused, F.lit(0.0))
+    bias = F.when(~is_distant, mean(offset) * trust)
 
-    def bias(measure: str) -> Column:
-        return _share(F.sum(offset(measure)), F.count(offset(measure)), _PRIOR_DAYS)
+    def largest(figure: str, measure: str) -> Column:
+        size = F.when(F.col("measure") == measure, F.abs(figure))
+        return F.max_by(figure, size).alias(f"{measure}_{figure}")
 
-    compared_days = F.count(offset("temperature"))
-    drift = F.regr_slope(offset("temperature"), "day") * (F.max("day") - F.min("day"))
     return (
-        compared.filter(F.col("neighbours") >= 2)
+        offsets.groupBy(*series)
+        .agg(bias.alias("bias"), drift.alias("drift"))
         .groupBy(*STATION)
-        .agg(
-            *(bias(name).alias(f"{name}_bias") for name in _COMPARED),
-            (drift * _share(compared_days, compared_days, _PRIOR_DAYS)).alias("temperature_drift"),
-        )
+        .agg(*(largest("bias", measure) for measure in _COMPARED), largest("drift", "temperature"))
     )
 
 
 def rank_stations(
-    readings: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM
+    readings: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM, full_day_hours: int = 6
 ) -> DataFrame:
     """One row per station, ranked from the most suspect, with the evidence.
 
     ``score`` is the station's distance from normal over all ``SYMPTOMS``, in standard deviations,
     and ``main_symptom`` adds most to it. ``fault_likelihood`` puts the score on a scale from 0 to
     1; with no repair records to learn from, it is not calibrated. A symptom is null where it cannot
-    be measured, as for a station without neighbours.
+    be measured, as the humidity bias of a station without neighbours. Every day counts, but one that
+    was seen in fewer than ``full_day_hours`` weighs less.
     """
     located = readings.filter(filled("city_id", "coletado_em"))
-    days = checkpointed(_station_days(located))
+    days = checkpointed(_station_days(located, full_day_hours))
+    felt = checkpointed(_against_felt(located, full_day_hours))
+    misfit_share = _share(F.sum("misfits"), F.sum("checked"), _PRIOR_READINGS)
     findings = [
         _over_time(days),
-        _across_measures(located),
-        _against_neighbours(days, cities, radius_km),
+        felt.groupBy(*STATION).agg(misfit_share.alias("inconsistent_share")),
+        _bias_and_drift(felt, _against_neighbours(days, cities, radius_km), _against_network(days)),
     ]
     stations = checkpointed(
         stack(findings)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garoa.functions.geo import cell, cell_offsets, distance_km
-from garoa.operators.groups import histogram, top_per_key, value_at
+from garoa.operators.groups import top_per_key
 from garoa.session import shuffle_partitions
 
 # A cell with more rows than this on the left of a join is split over several tasks.
@@ -16,17 +16,16 @@ ROWS_PER_SHARD = 256
 _NARROWINGS = 5
 
 
-def within(
+def in_shards(
     left: DataFrame,
     right: DataFrame,
     radius_km: float | Column,
-    on: Sequence[str] = (),
-    rows_per_shard: int = ROWS_PER_SHARD,
-) -> DataFrame:
-    """Join rows whose ``site`` (left) and ``near`` (right) are close, adding ``distance_km``.
+    on: Sequence[str],
+    rows_per_shard: int,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides dealt out so that close rows share just one shard, and the columns that name it.
 
-    They must also agree in the columns ``on``, from which the radius may be taken. Merge rows at
-    equal coordinates beforehand, or the result grows with the square of their number.
+    A left row goes by its ``site`` to one shard, a right row by its ``near`` to all in reach.
     """
     # The margin covers rounding at the very edge of a cell.
     edge = radius_km * 2.001
@@ -53,20 +52,42 @@ def within(
     )
     # Few bytes can make many pairs, so Spark must not merge these partitions for being small.
     tasks, shard = shuffle_partitions(left.sparkSession), [*bucket, "_shard"]
+    return homes.repartition(tasks, *shard), visitors.repartition(tasks, *shard), shard
+
+
+def within(
+    left: DataFrame,
+    right: DataFrame,
+    radius_km: float | Column,
+    on: Sequence[str] = (),
+    rows_per_shard: int = ROWS_PER_SHARD,
+) -> DataFrame:
+    """Join rows whose ``site`` (left) and ``near`` (right) are close, adding ``distance_km``.
+
+    They must also agree in the columns ``on``, from which the radius may be taken. Merge rows at
+    equal coordinates beforehand, or the result grows with the square of their number.
+    """
+    homes, visitors, shard = in_shards(left, right, radius_km, on, rows_per_shard)
     return (
-        homes.repartition(tasks, *shard)
-        .join(visitors.repartition(tasks, *shard), shard)
+        homes.join(visitors, shard)
         .withColumn("distance_km", distance_km("site", "near"))
         .filter(F.col("distance_km") <= radius_km)
         .drop("_cell", "_shard")
     )
 
 
-def nearest(seekers: DataFrame, candidates: DataFrame, places: int, radius_km: float) -> DataFrame:
+def nearest(
+    seekers: DataFrame,
+    candidates: DataFrame,
+    places: int,
+    radius_km: float,
+    among_candidates: bool = True,
+) -> DataFrame:
     """For each seeker, exactly the ``places`` nearest other candidates within the radius.
 
     Both inputs have a unique ``id`` and a ``site``. The result has ``id``, ``place``,
-    ``neighbour_id`` and ``distance_km``, with ties to the lowest ``neighbour_id``.
+    ``neighbour_id`` and ``distance_km``, with ties to the lowest ``neighbour_id``. If the seekers
+    are not ``among_candidates``, an equal id means nothing.
 
     Two facts keep crowds cheap. Of candidates at one site, only the lowest ids can win. And a
     seeker that shares a small cell with enough candidates need look no further than across it.
@@ -97,45 +118,7 @@ def nearest(seekers: DataFrame, candidates: DataFrame, places: int, radius_km: f
         .agg(F.min(reach).alias("reach"))
     )
     pairs = within(narrowed, at_each(contenders, reaches), reach, on=["reach"])
-    others = pairs.filter(F.col("id") != F.col("neighbour_id"))
+    others = pairs.filter(F.col("id") != F.col("neighbour_id")) if among_candidates else pairs
     return top_per_key(others, ["id"], ["distance_km", "neighbour_id"], places).select(
         "id", "place", "neighbour_id", "distance_km"
     )
-
-
-def with_neighbour_median(
-    rows: DataFrame, value: str, radius_km: float, on: Sequence[str]
-) -> DataFrame:
-    """Add ``neighbours`` and ``neighbour_median``: the count and median of the other rows nearby.
-
-    The middle values are found once per site, with its own rows included, and each row then takes
-    itself out of them. ``rows`` is read several times and must give identical values each time, so
-    checkpoint it.
-    """
-    group = ["site", *on]
-    offered = rows.select(*on, value, F.col("site").alias("near"))
-    # Sites are far fewer than their rows, so distances are worked out before the rows join in.
-    sites = rows.select("site").distinct()
-    nearby = within(sites, sites.toDF("near"), radius_km).join(offered, "near")
-    # The two middle positions among all values but one.
-    middles = {"_lower": F.floor(F.col("size") / 2), "_upper": F.ceil(F.col("size") / 2)}
-    around_middle = (
-        histogram(nearby, group, value)
-        .groupBy(*group)
-        .agg(
-            (F.sum("count") - 1).alias("neighbours"),
-            *(
-                F.array(value_at(value, position), value_at(value, position + 1)).alias(name)
-                for name, position in middles.items()
-            ),
-        )
-    )
-
-    def without_own(name: str) -> Column:
-        at, above = F.col(name)[0], F.col(name)[1]
-        return F.when(at < F.col(value), at).otherwise(above)
-
-    median = (without_own("_lower") + without_own("_upper")) / 2
-    return rows.join(around_middle, group).select(
-        *rows.columns, "neighbours", median.alias("neighbour_median")
-    )

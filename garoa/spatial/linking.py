@@ -1,98 +1,169 @@
-"""Joining city-hours into connected storms without comparing all cities of a crowded area.
+"""Joining city-hours into connected areas and storms without comparing all cities of a crowd.
 
-Space is cut into cubes so small that all sites in one are neighbours. A cube's unbroken stretch of
-hours is then one storm from the start, and sites are compared only between nearby cubes that are
-not yet known to share their storm.
+Space is cut into cubes so small that all sites in one are neighbours. Two cubes then need just one
+close pair of sites between them, which bounding boxes mostly confirm or rule out.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from garoa.functions.geo import cell, cell_offsets, distance_km, to_space
+from garoa.functions.geo import cell, cell_offsets, chord_km, distance_km, to_space
+from garoa.operators.columns import stack
 from garoa.operators.components import merge_linked
-from garoa.operators.groups import first_per_key
-from garoa.session import checkpointed
+from garoa.session import checkpointed, written_out
 
 # A little more than the diagonal of a cube, in edges.
 _EDGES_PER_RADIUS = 1.75
 
+# Each refinement quarters the edge of a part. After this many, parts are a centimetre wide.
+_MAX_REFINEMENTS = 11
+
+# Two parts with no more pairs of sites than this are compared site by site.
+FEW_PAIRS = 256
+
 _CUBE_HOUR = ["cube", "hour"]
 
 
-def _stretches(cells: DataFrame, linger: int) -> DataFrame:
-    """Each cube and hour with its ``storm``: the lowest id in the first hour of its stretch."""
-    by_hour = Window.partitionBy("cube").orderBy("hour")
-    is_joined = F.col("goes_on") | (F.col("hour") - F.lag("hour").over(by_hour) <= linger)
-    return (
-        cells.groupBy(*_CUBE_HOUR)
-        .agg(F.min("id").alias("first_id"), F.bool_or("goes_on").alias("goes_on"))
-        .withColumn("opener", F.when(is_joined, None).otherwise(F.col("first_id")))
-        .select(*_CUBE_HOUR, F.last("opener", ignorenulls=True).over(by_hour).alias("storm"))
-    )
+def in_cubes(city_hours: DataFrame, radius_km: float) -> DataFrame:
+    """Add the ``cube`` of each row's ``site``."""
+    return city_hours.withColumn("cube", cell("site", radius_km / _EDGES_PER_RADIUS))
+
+
+def _near(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"near_{name}" for name in rows.columns))
+
 
+def _in_parts(cells: DataFrame, radius_km: float, refinements: int) -> DataFrame:
+    """Add the ``part`` of its cube and hour that holds each row, and the ``whole`` above that."""
 
-def _nearby_cubes(cells: DataFrame, radius_km: float) -> DataFrame:
-    """Each ``cube`` and ``near_cube``, once, whose sites' bounding boxes come within the radius."""
+    def part(depth: int) -> Column:
+        edges = (axis / (radius_km / _EDGES_PER_RADIUS) for axis in to_space("site"))
+        return F.xxhash64("hour", *(F.floor(along * 4.0**depth) for along in edges))
+
+    return cells.withColumns({"whole": part(refinements - 1), "part": part(refinements)})
+
+
+def _boxes(cells: DataFrame, *keys: str) -> DataFrame:
+    """Each part's number of rows, its bounding box and one ``site`` of it."""
     point = to_space("site")
-    boxes = cells.groupBy("cube").agg(
-        F.array(*map(F.min, point)).alias("low"), F.array(*map(F.max, point)).alias("high")
+    return cells.groupBy(*keys, "part").agg(
+        F.count("*").alias("size"),
+        F.min("site").alias("site"),
+        F.array(*map(F.min, point)).alias("low"),
+        F.array(*map(F.max, point)).alias("high"),
     )
-    onward = [offset for offset in cell_offsets(range(-2, 3)) if offset > 0]
+
+
+def _trials(pairs: DataFrame, radius_km: float, few: int) -> DataFrame:
+    """Pairs of parts with their ``outcome``: touching, apart, or else few or many sites to check."""
     gaps = [
         F.expr(f"greatest(low[{axis}] - near_high[{axis}], near_low[{axis}] - high[{axis}], 0)")
         for axis in range(3)
     ]
-    return (
-        boxes.withColumn("offset", F.explode(F.expr(f"array{tuple(onward)}")))
-        .withColumn("near_cube", F.col("cube") + F.col("offset"))
-        .join(boxes.toDF("near_cube", "near_low", "near_high"), "near_cube")
-        .filter(sum(gap * gap for gap in gaps) <= radius_km**2)
-        .select("cube", "near_cube")
+    are_points = F.expr("low = high AND near_low = near_high")
+    outcome = (
+        F.when(distance_km("site", "near_site") <= radius_km, "touching")
+        .when(are_points | (sum(gap * gap for gap in gaps) > chord_km(radius_km) ** 2), "apart")
+        .when(F.col("site_pairs") <= few, "few")
+        .otherwise("many")
     )
+    sized = pairs.withColumn("site_pairs", F.col("size") * F.col("near_size"))
+    return sized.select("one", "other", "part", "near_part", "site_pairs", outcome.alias("outcome"))
 
 
-def _contacts(
-    stretches: DataFrame, cubes: DataFrame, cells: DataFrame, radius_km: float, linger: int
-) -> DataFrame:
-    """The links between different storms that some two of the ``cells`` make."""
-    sites = cells.select(*_CUBE_HOUR, "site").distinct()
-    overlapping = F.sequence(F.col("hour") - linger, F.col("hour") + linger)
-    near = ["near_cube", "near_hour"]
-    return (
-        stretches.toDF(*_CUBE_HOUR, "one")
-        .join(cubes, "cube")
-        .withColumn("near_hour", F.explode(overlapping))
-        .join(stretches.toDF(*near, "other"), near)
-        .filter(F.col("one") != F.col("other"))
-        .join(sites.toDF(*near, "near"), near)
-        .join(sites, _CUBE_HOUR)
-        .filter(distance_km("site", "near") <= radius_km)
-    )
+def _with_outcome(trials: DataFrame, *outcomes: str) -> DataFrame:
+    return trials.filter(F.col("outcome").isin(*outcomes))
+
 
+def refine(
+    cells: DataFrame, others: DataFrame | None, radius_km: float, few: int = FEW_PAIRS
+) -> Iterator[DataFrame]:
+    """The pairs of parts tried at each refinement. See ``contacts`` for the arguments.
 
-def with_storm(
-    city_hours: DataFrame, radius_km: float, linger: int = 0, crowd: int = 16
+    Only a pair that is crowded, undecided and not linked by another is cut up further. Those lie
+    along the line where two crowds are just about the radius apart.
+    """
+    steps = cell_offsets(range(-2, 3))
+    if others is None:
+        others, steps = cells, [step for step in steps if step > 0]
+
+    def boxes(refinements: int, *keys: str) -> tuple[DataFrame, DataFrame]:
+        own, near = (_boxes(_in_parts(s, radius_km, refinements), *keys) for s in (cells, others))
+        return own, _near(near)
+
+    own, near = boxes(0, *_CUBE_HOUR, "group")
+    pairs = (
+        own.withColumn("step", F.explode(F.expr(f"array{tuple(steps)}")))
+        .withColumns({"near_cube": F.col("cube") + F.col("step"), "near_hour": F.col("hour")})
+        .join(near, ["near_cube", "near_hour"])
+        .withColumnsRenamed({"group": "one", "near_group": "other"})
+    )
+    for refinements in range(1, _MAX_REFINEMENTS + 2):
+        yield (tried := written_out(_trials(pairs, radius_km, few)))
+        linked = _with_outcome(tried, "touching").select("one", "other").distinct()
+        undecided = _with_outcome(tried, "many").join(linked, ["one", "other"], "left_anti")
+        if undecided.isEmpty():
+            return
+        own, near = boxes(refinements, "whole")
+        wholes = undecided.selectExpr("one", "other", "part AS whole", "near_part AS near_whole")
+        pairs = wholes.join(own, "whole").join(near, "near_whole")
+
+
+def contacts(
+    cells: DataFrame, others: DataFrame | None, radius_km: float, few: int = FEW_PAIRS
 ) -> DataFrame:
+    """Each ``one`` group of ``cells`` and ``other`` of ``others`` that come close in some hour.
+
+    Both have ``hour``, ``site``, ``cube`` and a ``group`` that is the same within a cube and hour.
+    Without ``others``, the cells are compared among themselves.
+    """
+    found = []
+    for refinements, tried in enumerate(refine(cells, others, radius_km, few)):
+        own, near = (
+            _in_parts(side, radius_km, refinements).select("part", "site").distinct()
+            for side in (cells, cells if others is None else others)
+        )
+        unrefined = ("few", "many") if refinements == _MAX_REFINEMENTS else ("few",)
+        by_site = _with_outcome(tried, *unrefined).join(own, "part").join(_near(near), "near_part")
+        close = by_site.filter(distance_km("site", "near_site") <= radius_km)
+        found += [_with_outcome(tried, "touching"), close]
+    return stack(links.select("one", "other") for links in found).distinct()
+
+
+def _joined_up(cells: DataFrame, groups: DataFrame, radius_km: float, few: int) -> DataFrame:
+    """``cells`` with the ``group`` of their cube and hour, after groups in contact have merged."""
+    grouped = checkpointed(cells.join(groups, _CUBE_HOUR))
+    return merge_linked(grouped, "group", contacts(grouped, None, radius_km, few))
+
+
+def with_area(city_hours: DataFrame, radius_km: float) -> DataFrame:
+    """Add ``cube`` and ``area`` to rows of ``site``, ``hour`` and a unique ``id``.
+
+    Rows of one hour share an area if a chain of steps within the radius connects them.
+    """
+    cells = checkpointed(in_cubes(city_hours, radius_km))
+    groups = cells.groupBy(*_CUBE_HOUR).agg(F.min("id").alias("group"))
+    return _joined_up(cells, groups, radius_km, FEW_PAIRS).withColumnRenamed("group", "area")
+
+
+def with_storm(city_hours: DataFrame, radius_km: float, few: int = FEW_PAIRS) -> DataFrame:
     """Add ``storm`` to rows of ``city_id``, ``site``, ``hour`` and a unique ``id``.
 
     Rows share a storm if a chain connects them. Two rows are connected if they are within the
-    radius and at most ``linger`` hours apart, or are successive hours of one city.
-
-    If any cube has more than ``crowd`` cities in an hour, one city of each is tried first. That
-    joins up nearly all of a crowded area, and the exact pass is left with the rest.
+    radius in one hour, or are successive hours of one city.
     """
     last_seen = F.lag("hour").over(Window.partitionBy("city_id").orderBy("hour"))
-    cube = cell("site", radius_km / _EDGES_PER_RADIUS)
-    cells = checkpointed(
-        city_hours.withColumns({"cube": cube, "goes_on": F.col("hour") - last_seen == 1})
+    goes_on = F.col("hour") - last_seen == 1
+    cells = checkpointed(in_cubes(city_hours, radius_km).withColumn("goes_on", goes_on))
+
+    # A cube's unbroken stretch of hours is one storm from the start, named by its first row.
+    by_hour = Window.partitionBy("cube").orderBy("hour")
+    stretches = (
+        cells.groupBy(*_CUBE_HOUR)
+        .agg(F.when(F.bool_or("goes_on"), None).otherwise(F.min("id")).alias("opener"))
+        .select(*_CUBE_HOUR, F.last("opener", ignorenulls=True).over(by_hour).alias("group"))
     )
-    stretches, cubes = _stretches(cells, linger), _nearby_cubes(cells, radius_km)
-
-    passes = [cells]
-    if not cells.groupBy(*_CUBE_HOUR).count().filter(F.col("count") > crowd).isEmpty():
-        passes.insert(0, first_per_key(cells.select(*_CUBE_HOUR, "id", "site"), _CUBE_HOUR, "id"))
-    for tried in passes:
-        stretches = checkpointed(stretches)
-        links = _contacts(stretches, cubes, tried, radius_km, linger)
-        stretches = merge_linked(stretches, "storm", links)
-    return cells.join(stretches, _CUBE_HOUR).drop("cube", "goes_on")
+    storms = _joined_up(cells, stretches, radius_km, few).withColumnRenamed("group", "storm")
+    return storms.drop("cube", "goes_on")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from garoa.sources.dataset import read_observations, read_table
-from garoa.spatial import storms, temperature
+from garoa.spatial import storms, temperature, tracks
 
 
 def _readings_and_cities(spark: SparkSession, dataset: str) -> tuple[DataFrame, DataFrame]:
@@ -37,4 +37,4 @@ def storm_systems(spark: SparkSession, dataset: str) -> DataFrame:
 
 def storm_tracks(spark: SparkSession, dataset: str) -> DataFrame:
     """The hourly path, speed and next cities of each area of rain and falling pressure."""
-    return storms.tracks(*_readings_and_cities(spark, dataset))
+    return tracks.follow(*_readings_and_cities(spark, dataset))

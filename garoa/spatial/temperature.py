@@ -10,8 +10,9 @@ from garoa.functions.geo import EARTH_RADIUS_KM, distance_km, site
 from garoa.functions.limits import filled
 from garoa.functions.numeric import absolute_gap
 from garoa.operators.columns import stack
-from garoa.operators.proximity import nearest, with_neighbour_median, within
-from garoa.session import checkpointed
+from garoa.operators.neighbourhoods import lanes_for, sums_within, with_neighbour_median
+from garoa.operators.proximity import nearest
+from garoa.session import checkpointed, written_out
 from garoa.spatial import NEIGHBOUR_KM, positions
 
 
@@ -86,25 +87,23 @@ def grid(
     )
 
 
-def _spread(recent: list[DataFrame], links: DataFrame) -> DataFrame:
+def _spread(recent: list[DataFrame], sites: DataFrame, radius_km: float, lanes: int) -> DataFrame:
     """The site-days valued next, given those of the last two steps.
 
     Only the latest step can offer values: a neighbour of an earlier one is valued already. For the
     same reason, only the last two steps can have valued a site that gets an offer.
     """
-    offers = (
-        recent[-1]
-        .withColumnRenamed("site_id", "near_id")
-        .join(links, "near_id")
-        .selectExpr("site_id", "data", "size", "valued AS sources", "temp_mean * valued AS total")
-    )
+    front = recent[-1].join(sites, "site_id")
+    values = front.selectExpr("site", "data", "valued AS sources", "temp_mean * valued AS total")
+    # Under new aliases, or Spark takes the two sides' columns for the same.
+    offers = sums_within(sites.toDF(*sites.columns), values, radius_km, "data", lanes)
     return (
         stack([offers, *(step.select("site_id", "data", "valued") for step in recent)])
         .groupBy("site_id", "data")
         .agg(
             (F.sum("total") / F.sum("sources")).alias("temp_mean"),
             (F.max("size") - F.zeroifnull(F.sum("valued"))).alias("valued"),
-            F.sum("sources").alias("sources"),
+            F.sum("sources").cast("bigint").alias("sources"),
         )
         .filter(F.col("valued") > 0)
     )
@@ -118,20 +117,19 @@ def fill(readings: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM
     cost as much as one.
     """
     located = positions(cities)
-    sites = located.groupBy("site").agg(
-        F.min("city_id").alias("site_id"), F.count("*").alias("size")
+    sites = checkpointed(
+        located.groupBy("site").agg(F.min("city_id").alias("site_id"), F.count("*").alias("size"))
     )
     members = located.join(sites, "site").select("city_id", "site_id")
-    pairs = within(sites, sites.selectExpr("site AS near", "site_id AS near_id"), radius_km)
-    links = checkpointed(pairs.select("site_id", "size", "near_id"))
     measured = checkpointed(daily_means(readings).join(members, "city_id"))
+    lanes = lanes_for(measured, ["data"])
 
     steps = [
         measured.groupBy("site_id", "data").agg(
             F.avg("temp_mean").alias("temp_mean"), F.count("*").alias("valued")
         )
     ]
-    while not (step := checkpointed(_spread(steps[-2:], links))).isEmpty():
+    while not (step := written_out(_spread(steps[-2:], sites, radius_km, lanes))).isEmpty():
         steps.append(step)
 
     own = measured.selectExpr("city_id", "data", "temp_mean", "0 AS fill_round", "0L AS sources")

@@ -183,7 +183,8 @@ def test_planted_faults_lead_the_ranking_with_their_symptoms(spark):
     def reading(city, hour):
         weather = 20 + 5 * math.sin(hour / 24 * 2 * math.pi) + 3 * math.sin(hour / 100)
         true = weather - 0.65 * (city % 9) + draw.gauss(0, 0.5)
-        faulty = {0: true + 7, 1: true + (hour - 240) / 50, 2: 20.0 if hour < 120 else true}
+        faulty = {0: true + 7, 2: 20.0 if hour < 120 else true, 31: true + hour / 32}
+        faulty |= dict.fromkeys((1, 6, 7), true + (hour - 240) / 50)
         shown = faulty.get(city, true)
         return {
             "city_id": city,
@@ -200,20 +201,26 @@ def test_planted_faults_lead_the_ranking_with_their_symptoms(spark):
         {"city_id": n, "latitude": n / 200, "longitude": 0.0, "altitude": 100 * (n % 9)}
         for n in range(30)
     ]
-    rows = [reading(city, hour) for city in range(31) for hour in range(0, 480, 3)]
+    # City 6 reports every six hours and 7 has no altitude. Those from 30 on have no neighbours, and
+    # in 32 the thermometer drifts away from the felt temperature.
+    cities[7]["altitude"] = None
+    rows = [reading(c, hour) for c in range(33) for hour in range(0, 480, 6 if c == 6 else 3)]
+    for row in rows[-160:]:
+        row["temperatura"] += (row["coletado_em"] - START) / timedelta(hours=32)
     ranked = faults.rank_stations(observations(spark, rows), frame(spark, TABLES["cities"], cities))
     ranking = records(ranked.orderBy("rank"))
 
-    assert [row["rank"] for row in ranking] == list(range(1, 32))
-    assert {row["city_id"]: row["main_symptom"] for row in ranking[:6]} == {
+    assert [row["rank"] for row in ranking] == list(range(1, 34))
+    assert {row["city_id"]: row["main_symptom"] for row in ranking[:10]} == {
         0: "temperature_bias",
         1: "temperature_drift",
         2: "stuck_share",
         3: "inconsistent_share",
         4: "impossible_share",
         5: "pressure_bias",
+        **dict.fromkeys((6, 7, 31, 32), "temperature_drift"),
     }
-    assert ranking[5]["fault_likelihood"] > 0.9 and ranking[6]["fault_likelihood"] < 0.1
+    assert ranking[9]["fault_likelihood"] > 0.9 and ranking[10]["fault_likelihood"] < 0.1
 
 
 def test_every_station_is_ranked(spark, each_dataset):

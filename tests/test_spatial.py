@@ -8,14 +8,14 @@ from datetime import timedelta
 from itertools import count, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from garoa.climate.sql import DAILY_FIGURES
 from garoa.functions.geo import site
 from garoa.functions.sql import hour_start
-from garoa.operators import proximity
+from garoa.operators import neighbourhoods, proximity
 from garoa.sources.dataset import TABLES
-from garoa.spatial import queries, storms
-from garoa.spatial.linking import with_storm
+from garoa.spatial import linking, queries, tracks
 from tests.support import assert_rows, at, components, frame, observations, records, run_sql, tuples
 
 
@@ -64,13 +64,14 @@ def test_nearest_neighbours_are_exact_at_every_density(points, sites):
     assert_rows(tuples(proximity.nearest(sites, sites.filter("id % 3 > 0"), 3, 100)), expected)
 
 
-def test_a_row_is_left_out_of_its_own_median(points, sites):
+@pytest.mark.parametrize("rows_per_shard", [20, 1000])
+def test_a_row_is_left_out_of_its_own_median(points, sites, rows_per_shard):
     expected = []
     for own, place in enumerate(points):
         values = [float(n % 7) for n, p in enumerate(points) if n != own and km(place, p) <= 50]
         expected.append((own, len(values), statistics.median(values) if values else None))
     valued = sites.selectExpr("*", "double(id % 7) AS value")
-    compared = proximity.with_neighbour_median(valued, "value", 50.0, on=[])
+    compared = neighbourhoods.with_neighbour_median(valued, "value", 50.0, [], rows_per_shard)
     assert_rows(tuples(compared, "id", "neighbours", "neighbour_median"), expected)
 
 
@@ -118,65 +119,103 @@ def test_storm_systems_are_the_connected_rainy_hours(spark, each_dataset):
     assert_rows(tuples(queries.storm_systems(spark, each_dataset)), expected)
 
 
-@pytest.mark.parametrize(("linger", "crowd"), [(0, 1), (1, 1), (1, 1000)])
-def test_crowded_areas_are_linked_exactly(points, sites, linger, crowd):
+@pytest.mark.parametrize("few", [1, 10**6])
+def test_crowded_areas_are_linked_exactly(points, sites, few):
     cells = {cell for cell in product(range(len(points)), range(8)) if sum(cell) % 5 < 2}
     links = [
         ((city, hour), (other, later))
         for city, hour in cells
         for other, later in cells
         if (city == other and later == hour + 1)
-        or (abs(later - hour) <= linger and km(points[city], points[other]) <= 50)
+        or (later == hour and km(points[city], points[other]) <= 50)
     ]
     city_hours = (
         sites.selectExpr("id AS city_id", "site", "explode(sequence(0, 7)) AS hour")
         .filter("(city_id + hour) % 5 < 2")
         .selectExpr("*", "city_id * 8 + hour AS id")
     )
-    linked, found = with_storm(city_hours, 50, linger, crowd), defaultdict(set)
+    linked, found = linking.with_storm(city_hours, 50, few), defaultdict(set)
     for storm, *cell in tuples(linked, "storm", "city_id", "hour"):
         found[storm].add(tuple(cell))
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components(cells, links)))
 
 
-def test_a_front_is_tracked_eastward_across_the_date_line(spark):
-    # Cities lie 0.3 degrees apart on the equator, and the front reaches one more each hour.
+def test_two_crowds_just_out_of_reach_cost_far_less_than_their_pairs(spark):
+    def comparisons(size):
+        # Two slanting strips, 51 km apart, whose bounding boxes come well within the radius.
+        along, across = F.rand(1) * 0.2, F.rand(2) * 0.05 + F.col("id") % 2 * 0.51
+        place = site(0.6 * along + 0.8 * across, 0.8 * along - 0.6 * across)
+        crowds = spark.range(2 * size).select(place.alias("site"), F.lit(0).alias("hour"))
+        cells = linking.in_cubes(crowds, 50).withColumn("group", F.col("cube")).checkpoint()
+        work = F.sum(F.when(F.col("outcome") == "few", F.col("site_pairs")).otherwise(1))
+        return sum(tried.agg(work).first()[0] for tried in linking.refine(cells, None, 50))
+
+    small, large = comparisons(500), comparisons(2000)
+    assert large < 4 * small < 500**2 / 2
+
+
+def follow_on_the_equator(spark, *wet_cities_by_hour):
+    """Tracks among cities 0.3 degrees (33 km) apart, across the date line, by first longitude."""
     cities = [
-        {"city_id": n, "latitude": 0.0, "longitude": (359 + 0.3 * n) % 360 - 180} for n in range(12)
+        {"city_id": n, "latitude": 0.0, "longitude": (359 + 0.3 * n) % 360 - 180} for n in range(41)
     ]
     readings = [
         {
             "city_id": city,
-            "coletado_em": at("2018-11-01 22:00") + timedelta(hours=hour),
-            "weather_main": "Rain" if city == hour else "Clear",
-            "pressure": 1005 if city == hour else 1012,
+            "coletado_em": at("2018-11-01 19:00") + timedelta(hours=hour),
+            "weather_main": "Rain" if city in wet else "Clear",
+            "pressure": 1005 if city in wet else 1012,
         }
-        for city in range(8)
-        for hour in range(-3, 8)
+        for city in range(41)
+        for hour, wet in enumerate([(), (), (), *wet_cities_by_hour])
     ]
     # Rain without falling pressure makes no track.
     readings.append({"city_id": 0, "coletado_em": at("2018-11-09"), "weather_main": "Rain"})
-    found = storms.tracks(observations(spark, readings), frame(spark, TABLES["cities"], cities))
-    start, *path = records(found.orderBy("step"))
-
-    assert [point["step"] for point in path] == list(range(2, 9))
-    assert start["speed_kmh"] is None and start["next_cities"] == [1]
-    for city, point in enumerate(path, 1):
-        assert point["track_id"] == start["track_id"]
-        assert point["longitude"] == pytest.approx(cities[city]["longitude"])
-        assert (point["speed_kmh"], point["heading"]) == pytest.approx((33.36, 90))
+    found = tracks.follow(observations(spark, readings), frame(spark, TABLES["cities"], cities))
+    return sorted(paths_of(found), key=lambda path: path[0]["longitude"] % 360)
+
+
+def paths_of(points):
+    by_track = defaultdict(list)
+    for point in records(points.orderBy("step")):
+        by_track[point["track_id"]].append(point)
+    return list(by_track.values())
+
+
+def test_approaching_fronts_keep_their_own_paths_until_they_merge(spark):
+    hours = [(step, 20 - step, 30) for step in range(11)]
+    eastward, westward, standing = follow_on_the_equator(spark, *hours)
+    for path, heading in ((eastward, 90), (westward, 270)):
+        assert path[0]["speed_kmh"] is None and path[0]["next_cities"] == []
+        for point in path[1:]:
+            assert (point["speed_kmh"], point["heading"]) == pytest.approx((33.36, heading), abs=0.02)
+    for city, point in enumerate(eastward[1:8], 1):
+        assert point["longitude"] % 360 == pytest.approx(179 + 0.3 * city)
         assert point["next_cities"][0] == city + 2
         assert sorted(point["next_cities"]) == [city + 1, city + 2, city + 3]
+        assert point["next_reached"] == point["next_observed"] == 3
+
+    absorbed, surviving = sorted((eastward, westward), key=len)
+    assert (len(absorbed), len(surviving)) == (10, 11)
+    assert [point["merged_into"] for point in absorbed] == [None] * 9 + [surviving[0]["track_id"]]
+    assert {(point["speed_kmh"], *point["next_cities"]) for point in standing[1:]} == {(0,)}
+
+
+def test_an_area_that_splits_starts_a_second_track(spark):
+    hours = [(10,), (9, 10, 11), *((10 - step, 10 + step) for step in range(2, 6))]
+    child, parent = sorted(follow_on_the_equator(spark, *hours), key=len)
+    assert [point["split_from"] for point in child] == [parent[0]["track_id"], None, None, None]
+    assert sorted(path[-1]["heading"] for path in (child, parent)) == pytest.approx([90, 270])
+    assert max(point["speed_kmh"] or 0 for point in child + parent) == pytest.approx(33.36, abs=0.02)
 
 
 def test_tracks_are_unbroken_paths(spark, each_dataset):
-    tracks = defaultdict(list)
-    for point in records(queries.storm_tracks(spark, each_dataset).orderBy("step")):
-        tracks[point["track_id"]].append(point)
-    assert max(map(len, tracks.values())) > 3
-    for path in tracks.values():
+    paths = paths_of(queries.storm_tracks(spark, each_dataset))
+    assert max(map(len, paths)) > 3
+    for path in paths:
         start = path[0]["hour_start"]
         hours = [(point["hour_start"] - start) / timedelta(hours=1) for point in path]
         assert hours == [point["step"] - 1 for point in path] == list(range(len(path)))
         assert any(point["wet_cities"] for point in path)
         assert any(point["falling_cities"] for point in path)
+        assert all(point["speed_kmh"] for point in path if point["next_cities"])
