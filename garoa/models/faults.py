@@ -66,7 +66,7 @@ def _daily_cycle(readings: DataFrame, measure: Column) -> Column:
 
 
 def _station_days(readings: DataFrame, full_day_hours: int) -> DataFrame:
-    """Daily figures and their ``weight``. Means are free of the hours at which a station reports."""
+    """Daily figures and their ``weight``. Means are free of a station's reporting hours."""
     temperature, humidity = if_plausible("temperatura"), if_plausible("humidity")
     measured_hours = hours_covered(F.when(plausible("temperatura"), F.col("coletado_em")))
     return readings.groupBy(*STATION, slot("coletado_em", DAY).alias("day")).agg(
@@ -186,8 +186,8 @@ def rank_stations(
     ``score`` is the station's distance from normal over all ``SYMPTOMS``, in standard deviations,
     and ``main_symptom`` adds most to it. ``fault_likelihood`` puts the score on a scale from 0 to
     1; with no repair records to learn from, it is not calibrated. A symptom is null where it cannot
-    be measured, as the humidity bias of a station without neighbours. Every day counts, but one that
-    was seen in fewer than ``full_day_hours`` weighs less.
+    be measured, as the humidity bias of a station without neighbours. Every day counts, but one
+    that was seen in fewer than ``full_day_hours`` weighs less.
     """
     located = readings.filter(filled("city_id", "coletado_em"))
     days = checkpointed(_station_days(located, full_day_hours))

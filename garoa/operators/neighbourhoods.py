@@ -53,13 +53,18 @@ def _meet(
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call ``work`` with each shard of ``homes``, and the visitors of its lane that may be close."""
-    near = visitors.withColumnRenamed("site", "near")
+    """Call ``work`` with each shard of ``homes``, and those visitors that may be close."""
+    # Under new aliases, or Spark takes columns that both sides have from one table for the same.
+    near = visitors.toDF(*visitors.columns).withColumnRenamed("site", "near")
     homes, near, shard = in_shards(homes, near, radius_km, ["_lane"], rows_per_shard)
     visitors = near.withColumnRenamed("near", "site")
     return homes.groupBy(*shard).cogroup(visitors.groupBy(*shard)).applyInArrow(work, schema)
 
 
+def _rows_by_group(rows: pa.Table) -> dict[int, np.ndarray]:
+    return rows.select(["_group"]).to_pandas().groupby("_group").indices
+
+
 def _medians(close: np.ndarray, values: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per row of ``close``: the count and median of its sorted ``values``, less its ``own`` one."""
     reached = np.cumsum(close, axis=1, dtype=np.int32)
@@ -81,8 +86,8 @@ def with_neighbour_median(
 ) -> DataFrame:
     """Add ``neighbours`` and ``neighbour_median``: the count and median of the other rows nearby.
 
-    Those agree in ``on`` and have their ``site`` within the radius. No value may be null. ``rows`` is
-    read several times and must give identical values each time, so checkpoint it.
+    Those agree in ``on`` and have their ``site`` within the radius. No value may be null. ``rows``
+    is read several times and must give identical values each time, so checkpoint it.
     """
     columns = rows.columns
 
@@ -90,9 +95,7 @@ def with_neighbour_median(
         visitors = visitors.sort_by(value)
         here, there = _directions(homes), _directions(visitors)
         own, offered = homes[value].to_numpy(), visitors[value].to_numpy()
-        hosts, guests = (
-            side.select(["_group"]).to_pandas().groupby("_group").indices for side in (homes, visitors)
-        )
+        hosts, guests = _rows_by_group(homes), _rows_by_group(visitors)
         counts, medians = np.zeros(len(homes), np.int64), np.zeros(len(homes))
         for group, waiting in hosts.items():
             for close in _in_reach(here[waiting], there[guests[group]], radius_km):
@@ -102,8 +105,7 @@ def with_neighbour_median(
         return counted.append_column("neighbour_median", pa.array(medians, mask=counts == 0))
 
     grouped = _with_group(rows, on, lanes_for(rows, on))
-    # Under new aliases, or Spark takes the two sides' columns for the same.
-    offers = grouped.select(*(F.col(name).alias(name) for name in ("site", value, "_group", "_lane")))
+    offers = grouped.select("site", value, "_group", "_lane")
     schema = f"{rows.schema.toDDL()}, neighbours long, neighbour_median double"
     return _meet(grouped, offers, radius_km, rows_per_shard, work, schema)
 
@@ -130,7 +132,7 @@ def sums_within(
         np.add.at(amounts, (source, group), np.column_stack(given))
 
         slabs = _in_reach(_directions(homes), there, radius_km)
-        totals = np.concatenate([amounts[:0], *(np.tensordot(close, amounts, 1) for close in slabs)])
+        totals = np.vstack([amounts[:0], *(np.tensordot(close, amounts, 1) for close in slabs)])
         home, offered = np.nonzero(totals[:, :, 0])
         example = np.unique(group, return_index=True)[1][offered]
         result = homes.select(kept).take(home).append_column(by, visitors[by].take(example))
@@ -138,7 +140,7 @@ def sums_within(
             result = result.append_column(name, pa.array(column))
         return result
 
-    homes = sites.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1).cast("long"))))
+    homes = sites.withColumn("_lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))"))
     fields = [sites.drop("site").schema.toDDL(), values.select(by).schema.toDDL()]
     schema = ", ".join(fields + [f"{name} double" for name in summed])
     return _meet(homes, _with_group(values, [by], lanes), radius_km, rows_per_shard, work, schema)

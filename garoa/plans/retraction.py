@@ -24,7 +24,7 @@ WITHDRAWN = Layout("withdrawn_readings", SILVER.columns)
 
 
 def _with_next_reported(touched: DataFrame, closings: DataFrame) -> DataFrame:
-    """The dates of the touched city-days, and of the next on which each of those cities reported."""
+    """The dates of the touched city-days, and the next on which each of those cities reported."""
     following = F.lead("data").over(Window.partitionBy("city_nome").orderBy("data"))
     return (
         stack([closings.select(*CITY_DAY), touched.withColumn("touched", F.lit(True))])

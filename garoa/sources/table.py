@@ -209,7 +209,7 @@ class Table:
         return self._scan(self._folders_of(label))
 
     def changes_since(self, number: int) -> tuple[DataFrame, DataFrame | None]:
-        """The rows written after version ``number``, and those they replace; None if there are none."""
+        """The rows written after version ``number``, and those they replace, if any."""
         before, now = set(self.version(number).folders), set(self.latest().folders)
         replaced = None if before <= now else self._scan(sorted(before - now))
         return self._scan(sorted(now - before)), replaced

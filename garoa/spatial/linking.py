@@ -57,7 +57,7 @@ def _boxes(cells: DataFrame, *keys: str) -> DataFrame:
 
 
 def _trials(pairs: DataFrame, radius_km: float, few: int) -> DataFrame:
-    """Pairs of parts with their ``outcome``: touching, apart, or else few or many sites to check."""
+    """Pairs of parts with their ``outcome``: touching, apart, or few or many sites to check."""
     gaps = [
         F.expr(f"greatest(low[{axis}] - near_high[{axis}], near_low[{axis}] - high[{axis}], 0)")
         for axis in range(3)

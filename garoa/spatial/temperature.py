@@ -95,8 +95,7 @@ def _spread(recent: list[DataFrame], sites: DataFrame, radius_km: float, lanes:
     """
     front = recent[-1].join(sites, "site_id")
     values = front.selectExpr("site", "data", "valued AS sources", "temp_mean * valued AS total")
-    # Under new aliases, or Spark takes the two sides' columns for the same.
-    offers = sums_within(sites.toDF(*sites.columns), values, radius_km, "data", lanes)
+    offers = sums_within(sites, values, radius_km, "data", lanes)
     return (
         stack([offers, *(step.select("site_id", "data", "valued") for step in recent)])
         .groupBy("site_id", "data")

@@ -56,7 +56,7 @@ def _areas(cells: DataFrame) -> DataFrame:
 
 
 def _with_track(areas: DataFrame, cells: DataFrame, radius_km: float) -> DataFrame:
-    """Add ``track``, the nearest areas ``before`` and ``after``, and how many touch on either side."""
+    """Add ``track``, the nearest areas ``before`` and ``after``, and how many touch each way."""
     centres = areas.select("area", from_space(*map(F.col, _AXES)))
     grouped = cells.withColumnRenamed("area", "group")
     touching = written_out(
@@ -156,7 +156,8 @@ def follow(
     ``next_observed`` of them reported by an hour after that, and ``next_reached`` were unsettled.
     """
     located, city_hours = positions(cities), checkpointed(_city_hours(readings))
-    cells = written_out(with_area(city_hours.filter("unsettled").join(located, "city_id"), radius_km))
+    unsettled = city_hours.filter("unsettled").join(located, "city_id")
+    cells = written_out(with_area(unsettled, radius_km))
     paths = written_out(_paths(_with_track(checkpointed(_areas(cells)), cells, radius_km)))
 
     fronts = checkpointed(_fronts_ahead(paths, cells, hours_ahead))

@@ -15,7 +15,7 @@ CASES = {
     "overlap with one hour": ([("11:00", 5.0), ("12:00", None, 6.0)], [(DAY, 3, 3, 6.0, 0.0, 5.0)]),
     "overlap with a dry hour": ([("11:00",), ("12:00", None, 6.0)], [(DAY, 3, 2, 6.0, 0.0, 3.0)]),
     "one hour wins": ([("12:00", 4.0, 1.0)], [(DAY, 3, 1, 4.0, 0.0, 4.0)]),
-    "two long amounts": ([("12:00", None, 3.0), ("13:00", None, 9.0)], [(DAY, 4, 4, 8.0, 0.0, 3.0)]),
+    "two long ones": ([("12:00", None, 3.0), ("13:00", None, 9.0)], [(DAY, 4, 4, 8.0, 0.0, 3.0)]),
     "repeats": ([("11:58", 2.0), ("12:03", 2.0), ("12:03", 2.0)], [(DAY, 1, 1, 2.0, 0.0, 2.0)]),
     "midnight": (
         [("01:00", 1.0, None, None, 6.0)],

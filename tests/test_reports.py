@@ -90,7 +90,7 @@ def test_of_two_equally_near_bases_the_earlier_counts(spark):
 
 
 def test_rain_after_exactly_six_hours_confirms_an_alert(spark):
-    rows = [(hour(0), 1010), (hour(1), 1005, "Rain"), (hour(7), 1005, "Rain"), (hour(13, 1), 1005, "Rain")]
+    rows = [(hour(0), 1010), *((time, 1005, "Rain") for time in (hour(1), hour(7), hour(13, 1)))]
     skill = pressure.alert_skill(series(spark, "pressure weather_main", *rows))
     assert tuples(skill) == [(day(0), FALLING, 1, 1, 1, 100.0), (day(0), STABLE, 3, 1, 1, 100.0)]
 
@@ -98,13 +98,15 @@ def test_rain_after_exactly_six_hours_confirms_an_alert(spark):
 def test_a_day_needs_six_distinct_hours_for_its_amplitude(spark):
     six = [(hour(step), float(step), 25) for step in range(6)]
     five = [(hour(24 + min(step, 4)), 9.0 * step, 25) for step in range(6)]
-    found = summaries.amplitude_by_cloud_cover(series(spark, "temperatura nuvens_cobertura", *six, *five))
+    readings = series(spark, "temperatura nuvens_cobertura", *six, *five)
+    found = summaries.amplitude_by_cloud_cover(readings)
     assert tuples(found) == [(None, "poucas nuvens", 1, 5.0, 5.0)]
 
 
 def test_the_wind_rose_wraps_at_north_and_half_a_metre_is_not_calm(spark):
     winds = [(0.49, None), (0.5, 360), (1.5, 338), (1.0, 22), (2.0, 23), (3.0, 361)]
-    rose = summaries.wind_rose(series(spark, "vento_velocidade vento_direcao", *((None, *w) for w in winds)))
+    rows = [(hour(0), *wind) for wind in winds]
+    rose = summaries.wind_rose(series(spark, "vento_velocidade vento_direcao", *rows))
     assert tuples(rose, "sector", "readings", "percentual", "speed_mean") == [
         ("N", 3, 60.0, 1.0),
         ("NE", 1, 20.0, 2.0),
@@ -115,7 +117,8 @@ def test_the_wind_rose_wraps_at_north_and_half_a_metre_is_not_calm(spark):
 def test_daylight_includes_sunrise_and_excludes_sunset(spark):
     sun = (-3 * 3600, hour(9), hour(21))
     rows = [(hour(9), 20.0, *sun), (hour(21), 12.0, *sun), (hour(27, -1), 10.0, *sun)]
-    found = summaries.day_night_contrast(series(spark, "temperatura fuso_horario nascer_sol por_sol", *rows))
+    readings = series(spark, "temperatura fuso_horario nascer_sol por_sol", *rows)
+    found = summaries.day_night_contrast(readings)
     assert tuples(found) == [(1, day(0), 1, 2, 20.0, 11.0, 43_200)]
 
 
@@ -135,6 +138,6 @@ def test_the_baseline_takes_three_of_exactly_seven_days(spark):
 
 def test_ranking_ties_go_to_the_lowest_city(spark):
     catalogue = [{"city_id": city, "pais": "XA" if city else None} for city in range(4)]
-    readings = series(spark, "city_id temperatura", *((hour(0), city, 9.0) for city in (3, 2, 1, 0)))
+    readings = series(spark, "city_id temperatura", *((hour(0), n, 9.0) for n in (3, 2, 1, 0)))
     ranking = daily.city_ranking(readings, frame(spark, TABLES["cities"], catalogue), places=2)
     assert tuples(ranking, "place", "city_id") == [(1, 1), (1, 1), (2, 2), (2, 2)]

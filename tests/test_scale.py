@@ -50,7 +50,9 @@ def test_the_amplitude_sorts_hours_and_not_readings(spark, dataset, plan_of):
     assert "PushedFilters: [IsNotNull(coletado_em)]" in plan and "humidity" not in plan
 
 
-@pytest.mark.parametrize("name", ["json_parse_payload", "silver_metric_units", "daily_precipitation"])
+@pytest.mark.parametrize(
+    "name", ["json_parse_payload", "silver_metric_units", "daily_precipitation"]
+)
 def test_a_body_is_parsed_once_for_each_purpose(spark, dataset, plan_of, name):
     plan = plan_of(QUERIES[name](spark, dataset))
     assert plan.count("from_json(StructField(coord") == 1
@@ -127,7 +129,7 @@ def test_catching_up_reads_only_the_days_of_the_load(spark, warehouse, monkeypat
 def test_one_reading_costs_only_its_own_day_and_hour(spark, warehouse, monkeypatch):
     silver = warehouse.table(load.SILVER)
     instants = [at("2018-10-28") + timedelta(hours=25 * step) for step in range(8)]
-    history = [{"coletado_em": instant, "weather_main": "Rain", "pressure": 9} for instant in instants]
+    history = [{"coletado_em": time, "weather_main": "Rain", "pressure": 9} for time in instants]
     history[1]["city_nome"] = "Rare"
     load.adopt_history(silver, observations(spark, history))
     incremental.catch_up(warehouse, silver)

@@ -188,7 +188,8 @@ def test_approaching_fronts_keep_their_own_paths_until_they_merge(spark):
     for path, heading in ((eastward, 90), (westward, 270)):
         assert path[0]["speed_kmh"] is None and path[0]["next_cities"] == []
         for point in path[1:]:
-            assert (point["speed_kmh"], point["heading"]) == pytest.approx((33.36, heading), abs=0.02)
+            assert point["speed_kmh"] == pytest.approx(33.36, abs=0.02)
+            assert point["heading"] == pytest.approx(heading)
     for city, point in enumerate(eastward[1:8], 1):
         assert point["longitude"] % 360 == pytest.approx(179 + 0.3 * city)
         assert point["next_cities"][0] == city + 2
@@ -206,7 +207,8 @@ def test_an_area_that_splits_starts_a_second_track(spark):
     child, parent = sorted(follow_on_the_equator(spark, *hours), key=len)
     assert [point["split_from"] for point in child] == [parent[0]["track_id"], None, None, None]
     assert sorted(path[-1]["heading"] for path in (child, parent)) == pytest.approx([90, 270])
-    assert max(point["speed_kmh"] or 0 for point in child + parent) == pytest.approx(33.36, abs=0.02)
+    fastest = max(point["speed_kmh"] or 0 for point in child + parent)
+    assert fastest == pytest.approx(33.36, abs=0.02)
 
 
 def test_tracks_are_unbroken_paths(spark, each_dataset):
