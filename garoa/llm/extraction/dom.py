@@ -67,13 +67,16 @@ class Element:
     chars: int = 0
 
 
-def _describe(tag: str, attrs: list[tuple[str, str | None]]) -> Element:
-    role = FURNITURE if tag in _FURNITURE_TAGS else HEADER if tag == "header" else ""
+def _describe(tag: str, attrs: list[tuple[str, str | None]], in_article: bool = False) -> Element:
+    # An article within an article is how HTML marks a reader's comment.
+    is_furniture = tag in _FURNITURE_TAGS or tag == "article" and in_article
+    role = FURNITURE if is_furniture else HEADER if tag == "header" else ""
     name = ""
     if attrs:
         given = {key: value or "" for key, value in attrs}
         names = f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}"
-        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
+        own = re.sub(r"\b(has|with|no)[-_]\S*", "", names)
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", own)}
         hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
         if hidden or words & _FURNITURE_WORDS:
             role = FURNITURE
@@ -105,7 +108,7 @@ class _TreeBuilder(HTMLParser):
             self.end_block()
             while self.open[-1].tag == "p" or self.open[-1].tag in _ENDS.get(tag, ()):
                 self.close_element()
-            self._open_element(_describe(tag, attrs))
+            self._open_element(_describe(tag, attrs, in_article=self._open_tags["article"] > 0))
         elif tag == "hr" or tag == "br" and self._after_break:
             self.end_block()
         elif tag == "br":
@@ -119,7 +122,7 @@ class _TreeBuilder(HTMLParser):
             self._in_link = True
 
     def _is_unread(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """Whether an inline element hides its content, or repeats the tag of an open one that does."""
+        """Whether an inline element hides its content, or has the tag of an open one that does."""
         if tag in _UNREAD_TAGS or self._open_tags[tag]:
             return True
         if tag in _VOID_TAGS or tag in ("html", "head", "body"):

@@ -22,16 +22,15 @@ def extract_main_text(
 ) -> DataFrame:
     """For every row: ``page_id``, ``url``, the article's ``text`` and its ``n_chars``.
 
-    A host's pages are dealt by hash into cohorts of about ``cohort_pages`` pages or ``cohort_bytes``.
-    Each cohort induces wrappers from all its pages and reads them off at once, so every page is
-    shuffled and parsed once. A page that is alone on its host is judged by its markup.
+    A host's pages are dealt by hash into cohorts of about ``cohort_pages`` pages or
+    ``cohort_bytes``. Each cohort induces wrappers from all its pages and reads them off at once, so
+    every page is shuffled and parsed once. A page that is alone on its host is judged by its
+    markup.
 
     Null markup, or markup without an article, gives an empty text. Pages without a host count as
     one host. Repeated rows and copies of an article keep their text.
     """
-    rows = pages.select(
-        "page_id", "url", host_of("url").alias("host"), utf8("html").alias("html")
-    )
+    rows = pages.select("page_id", "url", host_of("url").alias("host"), utf8("html").alias("html"))
     load = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
     sizes = rows.groupBy("host").agg(F.ceil(load).alias("cohorts"))
     # Spark broadcasts this table if its files are small, and otherwise splits the hot hosts' join.
@@ -40,7 +39,9 @@ def extract_main_text(
     return (
         rows.join(large_hosts, "host", "left")
         .withColumn("cohort", cohort)
+        # Left to itself, Spark would keep all cohorts where a join by host has put them.
+        .repartition("host", "cohort")
         .groupBy("host", "cohort")
-        .applyInArrow(_extract_cohort, f"{rows.select('page_id', 'url').schema.toDDL()}, text string")
+        .applyInArrow(_extract_cohort, f"{rows.drop('host', 'html').schema.toDDL()}, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )

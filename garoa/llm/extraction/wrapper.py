@@ -1,13 +1,13 @@
 """Inducing wrappers from pages of one host, and reading the pages' content off them.
 
-A wrapper is a tree of slots that grows as each page is aligned with it by simple tree matching (Yang,
-1991; Zhai and Liu, "Web data extraction based on partial tree alignment", 2005). Text that recurs
-in a slot from page to page is template. Of the slots that vary, those around the largest are the
-article; adverts and comments vary too, but elsewhere or under markup that gives them away.
+A wrapper is a tree of slots that grows as each page is aligned with it by simple tree matching
+(Yang, 1991; Zhai and Liu, "Web data extraction based on partial tree alignment", 2005). Text that
+recurs in a slot from page to page is template. Of the slots that vary, those around the largest are
+the article; adverts and comments vary too, but elsewhere or under markup that gives them away.
 """
 
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 from typing import NamedTuple
@@ -26,6 +26,7 @@ _TEMPLATE_TEXT_SHARE = 0.8
 _TEMPLATE_TEXT_PAGES = 3
 _LINK_LIST_SHARE = 0.8
 _DOUBTED_WEIGHT = 0.05
+_HEADLINE_WEIGHT = 5
 
 
 class Slot:
@@ -52,7 +53,7 @@ class Slot:
 
     @cached_property
     def trust(self) -> float:
-        """Zero under furniture, unless that encloses an article, as ``class="with-sidebar"`` may."""
+        """Zero under furniture, unless that encloses an article, as a page-wide form may."""
         above = self.parent.trust if self.parent else 1.0
         if not self.role or not above:
             return above
@@ -142,17 +143,31 @@ def _container(slot: Slot) -> Slot:
     return next(outer for outer in slot.lineage() if outer.tag not in _PARTS)
 
 
+def _has_headline(slot: Slot) -> bool:
+    """Whether a container is in an article, holds a headline or comes right after one."""
+    siblings = slot.parent.children if slot.parent else [slot]
+    beside = [*slot.lineage(), *slot.children, *siblings[: siblings.index(slot)][-1:]]
+    return any(other.tag in ("article", "h1") for other in beside)
+
+
+def _is_one_of_several(slot: Slot) -> bool:
+    """Whether like siblings continue a container: it is a section, named, or a mere paragraph."""
+    blocks = sum(len(found) for inner in slot.walk() for found in inner.blocks.values())
+    return slot.tag == "section" or slot.label != slot.tag or blocks <= len(slot.blocks)
+
+
 def _article(wrapper: Slot, pages: set[int]) -> list[Slot]:
     """The subtrees around the container in which the pages vary most; none if they have no text."""
-    variation: dict[Slot, float] = defaultdict(float)
+    variation: Counter[Slot] = Counter()
     for slot in wrapper.walk():
         variation[_container(slot)] += _variation(slot, pages)
-    core = max(variation, key=variation.get)
-    if not variation[core]:
+    leading = [slot for slot, amount in variation.most_common(_CHILDREN_AT_ONCE) if amount]
+    if not leading:
         return []
+    core = max(leading, key=lambda slot: variation[slot] * _HEADLINE_WEIGHT ** _has_headline(slot))
     if marked := next((slot for slot in core.lineage() if slot.tag == "article"), None):
         return [marked]
-    if core.parent and (core.tag == "section" or core.label != core.tag):
+    if core.parent and _is_one_of_several(core):
         alike = (core.label, *HEADINGS - {"h1"})
         return [sibling for sibling in core.parent.children if sibling.label in alike]
     return [core]

@@ -28,9 +28,12 @@ LAYOUTS = {
         <div class=c><h1>{title}</h1><div class=d>Tell your friends!</div>{body}
         <p>All our articles are free to read.</p><ul class=e><li><a href=3>{short}</a></ul></div>
         <div class=f><p>{short}</p></div><div class=g>Imprint and terms</div>""",
-    "no names": """{optional}<div><p>Welcome to the site, which has had this greeting for years.</p></div>
-        <div><h1>{title}</h1>{body}</div><div><p>{short}</p></div>""",
-    "table": """<table><tr><td><a href=x>{short}</a><td><h1>{title}</h1>{body}<tr><td>Imprint</table>""",
+    "no names": """{optional}<div><p>Welcome to the site, which has had this greeting for years.</p>
+        </div><div><h1>{title}</h1>{body}</div><div><p>{short}</p></div>""",
+    "table": """<table><tr><td><a href=x>{short}</a><td><h1>{title}</h1>{body}
+        <tr><td>Imprint</table>""",
+    "long unmarked comments": """<form><h1>{title}</h1><div class=x>{body}</div>
+        <div class=y><p>{long}<p>{short}</div><div class=z>Imprint</div></form>""",
 }
 
 
@@ -81,16 +84,18 @@ def test_a_lone_page_and_copies_of_it_keep_their_article():
         ("<article>a<ul><li>b<li>c</ul>d<table><tr><td>e<td>f</table>", "\n\n".join("abcdef")),
         ("<nav>menu</nav><div class=ad>buy</div><article></article>", ""),
         ("plain text", "plain text"),
+        ("<div id=a><h1>t</h1><div>one</div><div>two more</div></div>", "t\n\none\n\ntwo more"),
+        ("<article><p>news<article><p>a much longer reply</article></article>", "news"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<h2>a</h2><p>b</p>" * 2000, "\n\n".join("ab" * 2000)),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_awkward_markup(markup, text):
     assert extracted(markup, markup) == [text, text]
 
 
-PIECES = "<p> </p> <div> </div> <nav> <article> <h1> <a> </a> <svg> <li> <![x <!-- &#9 < word".split()
+PIECES = "<p> </p> <div> </div> <nav> <article> <h1> <a> </a> <svg> <li> <![x <!-- &#9 < a".split()
 
 
 @settings(deadline=None, database=None)
@@ -110,7 +115,7 @@ def test_the_dataset_gives_the_blocks_of_its_articles(spark, dataset):
 
 
 def test_a_large_host_is_split_and_odd_rows_stay(spark):
-    made = [(n, f"http://big.example/{n}", *p) for n, p in enumerate(site("meaningless names", 100))]
+    made = [(n, f"http://a.example/{n}", *p) for n, p in enumerate(site("meaningless names", 100))]
     made += [(None, None, None, ""), *[(-1, "nowhere", "<p>twice", "twice")] * 2]
     texts = extract_main_text(pages(spark, made), cohort_pages=20)
     assert_rows(tuples(texts, "page_id", "url", "text"), [(*row[:2], row[3]) for row in made])
