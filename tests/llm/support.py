@@ -40,9 +40,9 @@ ODD_TEXTS = [
 
 # Names that the operators use along the way or add to their input.
 CLASHING = (
-    "count key digest content length size position host path rule verdict kept rejected_by rate copy"
+    "count key digest content length size position host path rule verdict kept rejected_by rate"
     " salt weight n_lines n_dropped text_crc wording set_id component_id stays row payload cohort"
-    " token_ids n_tokens a.b"
+    " copy token_ids n_tokens a.b"
 ).split()
 
 
@@ -89,5 +89,6 @@ def assert_matches_sql(rows: DataFrame, dataset: str, statement: str) -> None:
             database.execute(f"CREATE VIEW {name} AS FROM '{dataset}/{name}.parquet'")
         expected = database.sql(statement).to_arrow_table()
     actual = rows.toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_rows(tuples(actual), tuples(expected))

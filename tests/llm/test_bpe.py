@@ -18,7 +18,9 @@ from tests.support import assert_rows, tuples
 def published(name):
     lines = Path(os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, corpus, corpus_texts):
@@ -35,8 +37,9 @@ def test_random_characters_and_long_runs_merge_like_tiktoken(spark, name):
     rng = random.Random(5)
     alphabet = [*map(chr, range(0x500)), *"日本語😀 　﻿", *"  \n'sll" * 60]
     texts = ["".join(rng.choices(alphabet, k=200)) for _ in range(200)]
-    texts += [unit * times for unit in ("a", " ", "ab", "=", "0", "\n") for times in (2, 3, 7, 5001)]
-    ids = documents(spark, enumerate(texts)).select("doc_id", bpe.encode("text", bpe.load_tokenizer(name)))
+    texts += [unit * n for unit in ("a", " ", "ab", "=", "0", "\n") for n in (2, 3, 7, 5001)]
+    tokenizer = bpe.load_tokenizer(name)
+    ids = documents(spark, enumerate(texts)).select("doc_id", bpe.encode("text", tokenizer))
     assert tuples(ids) == list(enumerate(map(published(name).encode_ordinary, texts)))
 
 

@@ -38,7 +38,8 @@ class PlainModel:
         return [tokens[max(end - self.order, 0) : end] for end in range(2, len(tokens) + 1)]
 
     def chance(self, ngram):
-        count, total, followers = self.counts[ngram], self.totals[ngram[:-1]], self.followers[ngram[:-1]]
+        count, context = self.counts[ngram], ngram[:-1]
+        total, followers = self.totals[context], self.followers[context]
         if len(ngram) == 1:
             return (count + 0.1) / (total + 0.1 * (followers + 1))
         shorter = self.chance(ngram[1:])
@@ -65,7 +66,7 @@ def test_elias_fano_reads_and_searches_like_a_sorted_array(steps):
     assert equal.tolist() == np.isin(targets, values).tolist()
 
 
-def test_scores_follow_the_definition_and_beat_unigrams_on_held_out_text(spark, corpus, corpus_texts):
+def test_scores_follow_the_definition_and_beat_unigrams_held_out(spark, corpus, corpus_texts):
     held_out = {doc_id for doc_id in corpus_texts if zlib.crc32(str(doc_id).encode()) % 10 == 0}
     plain = PlainModel(text for doc_id, text in corpus_texts.items() if doc_id not in held_out)
     rows = language_model_scores(spark, corpus).collect()

@@ -16,7 +16,7 @@ from tests.support import assert_rows, tuples
 @given(st.sets(st.integers(0, 999)))
 def test_a_bitmap_gives_back_the_lines_that_stay(dropped):
     ranges = kept_ranges(encode_bitmap(1000, sorted(dropped)))
-    assert {line for start, stop in ranges for line in range(start, stop)} == {*range(1000)} - dropped
+    assert {line for bounds in ranges for line in range(*bounds)} == {*range(1000)} - dropped
 
 
 def test_kept_texts_match_sql(spark, corpus):
@@ -48,7 +48,7 @@ def test_keys_that_straddle_partitions_are_counted_whole(spark, keep_first):
 
 
 def test_repeated_rows_count_once_and_other_columns_stay(spark):
-    rows = [(1, "twice\n Menu\r"), (1, "twice\n Menu\r"), (1, "menu\nother"), (None, "\nMENU"), (2,)]
+    rows = [(1, "twice\n Menu\r")] * 2 + [(1, "menu\nother"), (None, "\nMENU"), (2,)]
     docs = documents(spark, rows)
     kept = apply_bitmaps(docs, keep_bitmaps(docs, min_documents=2))
     assert sorted(kept.columns) == sorted(docs.columns)

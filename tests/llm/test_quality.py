@@ -3,7 +3,16 @@ import random
 import pyarrow.parquet as pq
 
 from garoa.llm import sql
-from garoa.llm.quality import RULES, Document, Profile, Rule, judge_quality, order_rules, profile_rules, run_cascade
+from garoa.llm.quality import (
+    RULES,
+    Document,
+    Profile,
+    Rule,
+    judge_quality,
+    order_rules,
+    profile_rules,
+    run_cascade,
+)
 from garoa.llm.queries import quality_verdicts
 from tests.llm.support import assert_matches_sql, documents, prose
 from tests.support import tuples
@@ -15,7 +24,7 @@ def test_measures_match_sql_and_verdicts_match_the_labels(spark, corpus, dataset
     good = dict(tuples(pq.read_table(f"{dataset}/labels.parquet"), "doc_id", "quality"))
     rows = verdicts.collect()
     assert not any(row.kept and row.base_failed for row in rows)
-    agree = [row.kept == good[row.doc_id] for row in rows if row.doc_id in good and not row.base_failed]
+    agree = [r.kept == good[r.doc_id] for r in rows if r.doc_id in good and not r.base_failed]
     assert sum(agree) >= 0.99 * len(agree) > 100
 
 
@@ -51,15 +60,15 @@ def test_a_sample_shows_cost_and_selectivity(spark):
         Rule("slow", lambda doc: sum(range(100_000)) > 0 and doc.n_words == 1),
         Rule("quick", lambda doc: doc.n_words == 1),
     ]
-    docs = documents(spark, [(number, "a b"[: number % 4]) for number in range(1000)])
+    docs = documents(spark, [(number, "a b" if number % 2 else "a") for number in range(1000)])
     profile = profile_rules(docs, rules, sample_size=100)
     assert 70 < sum(profile.outcomes.values()) < 130
-    assert 10 < profile.outcomes[frozenset({"slow", "quick"})] < 40
+    assert 35 < profile.outcomes[frozenset({"slow", "quick"})] < 65
     assert order_rules(rules, profile)[0].name == "quick"
 
 
 def test_the_cascade_stops_at_the_first_rejection(spark):
-    cascade = [Rule("empty", lambda doc: not doc.words), Rule("ratio", lambda doc: 1 / doc.n_words < 1)]
+    cascade = [Rule("empty", lambda d: not d.words), Rule("ratio", lambda d: 1 / d.n_words < 1)]
     judged = run_cascade(documents(spark, [(1, ""), (2, "a b"), (3, "a")]), cascade)
     assert tuples(judged, "doc_id", "rejected_by") == [(1, "empty"), (2, "ratio"), (3, None)]
 

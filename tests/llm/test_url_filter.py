@@ -29,7 +29,7 @@ def test_odd_addresses(spark):
         (None, "", "", None, "allow"),
         ("example.net/de/", "", "", None, "allow"),
         ("://", "", "", None, "allow"),
-        ("HTTP://WWW.Example.NET/en/x?y=/z#w", "www.example.net", "/en/x", "example.net/en/", "allow"),
+        ("HTTP://M.Example.NET/en/x?y=/z#w", "m.example.net", "/en/x", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
         ("http://É.internet/", "É.internet", "/", None, "allow"),
