@@ -11,19 +11,30 @@ _GAMMA, _FIRST, _SECOND = map(
     np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 )
 
+_ROWS_IN_CACHE = 1 << 14
+
 
 def fingerprint(*columns: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of some ``int64`` columns, as ``int64``."""
-    state = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
-        state += column.view(np.uint64)
-        state += _GAMMA
-        state ^= state >> 30
-        state *= _FIRST
-        state ^= state >> 27
-        state *= _SECOND
-    state ^= state >> 31
-    return state.view(np.int64)
+    hashes = np.full(len(columns[0]), _GAMMA)
+    for start in range(0, len(hashes), _ROWS_IN_CACHE):
+        state = hashes[start : start + _ROWS_IN_CACHE]
+        for column in columns:
+            state += column[start : start + _ROWS_IN_CACHE].view(np.uint64)
+            state ^= state >> 30
+            state *= _FIRST
+            state ^= state >> 27
+            state *= _SECOND
+        state ^= state >> 31
+    return hashes.view(np.int64)
+
+
+def order_of(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` for hashes. Sorting them with their places in the low bits is faster."""
+    places = (1 << len(hashes).bit_length()) - 1
+    order = np.sort(hashes & ~places | np.arange(len(hashes))) & places
+    nearly = hashes[order]
+    return order if (nearly[:-1] <= nearly[1:]).all() else order[np.argsort(nearly, kind="stable")]
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

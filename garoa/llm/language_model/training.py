@@ -14,12 +14,13 @@ from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from garoa.llm.arrays import fingerprint, rebatched, run_starts
+from garoa.llm.arrays import fingerprint, order_of, rebatched, run_starts
 from garoa.llm.language_model.model import PSEUDO_COUNT, Model, broadcast_codebook, codebook_floor
 from garoa.llm.language_model.tokens import FIRST_RARE_CODE, codes_of, paths_of, tokenise, trie_of
 from garoa.llm.language_model.trie import ABSENT, Estimates, Trie
@@ -48,7 +49,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
 def _summed(paths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct n-grams, one column of ``paths`` for each, and their counts."""
     hashes = fingerprint(*paths)
-    order = np.argsort(hashes)
+    order = order_of(hashes)
     hashes = hashes[order]
     starts = run_starts(hashes)
     running = np.pad(np.cumsum(counts[order]), (1, 0))
@@ -85,18 +86,25 @@ def _count_ngrams(texts: DataFrame, model: Model, codebook: Broadcast) -> DataFr
     return gather(texts.mapInArrow(per_block, PACKETS), per_shard, schema)
 
 
+def _key(words: list[str]) -> Column:
+    """Several words as one number, by which Spark can sort far faster than by all of them."""
+    return F.xxhash64(*words).alias("key")
+
+
 def _with_mass_kept(contexts: DataFrame, longer: DataFrame, length: int) -> DataFrame:
     """``contexts`` with ``kept``: the discounted counts of all that follow each of them."""
-    followers = longer.groupBy(*_words(length + 1)[1:]).agg(F.sum(F.col("count") - 1))
-    kept = followers.toDF(*_words(length), "kept")
-    return contexts.join(kept, _words(length), "left").fillna({"kept": 0})
+    kept = longer.groupBy(_key(_words(length + 1)[1:])).agg(F.expr("sum(count - 1) AS kept"))
+    keyed = contexts.select("*", _key(_words(length)))
+    return keyed.join(kept, "key", "left").drop("key").fillna({"kept": 0})
 
 
 def _with_context(ngrams: DataFrame, contexts: DataFrame, length: int) -> DataFrame:
-    """``ngrams`` with the count and the kept mass of their context."""
-    followed = contexts.filter(F.col("kept") > 0).select(*_words(length - 1), "count", "kept")
-    context = _words(length)[1:]
-    return ngrams.join(followed.toDF(*context, "context_count", "context_kept"), context)
+    """``ngrams`` with the count and the kept mass of a context that the codebook lacks."""
+    is_listed = F.col("w1") < FIRST_RARE_CODE if length == 2 else F.lit(False)
+    followed = contexts.filter(F.col("kept") > 0).select(_key(_words(length - 1)), "count", "kept")
+    keyed = ngrams.filter(~is_listed).select("*", _key(_words(length)[1:]))
+    joined = keyed.join(followed.toDF("key", "context_count", "context_kept"), "key")
+    return ngrams.filter(is_listed).unionByName(joined, allowMissingColumns=True)
 
 
 def _with_rare_counts(bigrams: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -124,15 +132,34 @@ def _nodes(unigrams: DataFrame, ngrams: DataFrame, model: Model) -> DataFrame:
         levels.append(_with_context(level, contexts, length))
         contexts = level
     nodes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
-    filled = nodes.fillna(ABSENT, _words(model.order)).fillna({"word_count": 0})
     counts = ["count", "kept", "context_count", "context_kept", "word_count"]
-    return filled.select(*_words(model.order), *counts)
+    return nodes.fillna(0, counts).fillna(ABSENT).select(*_words(model.order), *counts)
+
+
+def _estimates(rows: np.ndarray, model: Model, codebook: pd.DataFrame) -> Estimates:
+    """Smooth the counts of some nodes. Those of frequent words come from the codebook."""
+    count, kept, context_count, context_kept, word_count = rows[model.order :]
 
+    def listed(codes: np.ndarray, figure: str) -> np.ndarray:
+        return np.pad(codebook[figure].to_numpy(), (0, 1)).take(codes, mode="clip")
 
-def _write_tries(nodes: DataFrame, model: Model, codebook: Broadcast) -> None:
+    word_count = np.where(word_count == 0, listed(rows[0], "count"), word_count)
+    context_kept = np.where(context_count == 0, listed(rows[1], "kept"), context_kept)
+    context_count = np.where(context_count == 0, listed(rows[1], "count"), context_count)
+    return Estimates(
+        direct=(count - 1) / context_count,
+        context_backoff=(context_count - context_kept) / context_count,
+        own_backoff=(count - kept) / count,
+        unigram=(word_count + PSEUDO_COUNT) / model.smoothed_tokens,
+    )
+
+
+def _write_tries(nodes: DataFrame, model: Model) -> None:
     """Deal the nodes out to their tries, each of which one task builds and stores."""
     spark = nodes.sparkSession
     prefix = model.trie_prefix(spark)
+    vocabulary = spark.read.parquet(model.vocabulary_folder).drop("w0")
+    codebook = broadcast_codebook(vocabulary, model.codebook_floor)
 
     def deal(batches: Batches) -> Batches:
         for batch in rebatched(batches, rows=500_000):
@@ -146,23 +173,15 @@ def _write_tries(nodes: DataFrame, model: Model, codebook: Broadcast) -> None:
 
     def build(number: int, rows: np.ndarray) -> pa.RecordBatch:
         rows = rows.compress(rows[0] != ABSENT, axis=1)
-        paths = rows[: model.order]
-        count, kept, context_count, context_kept, word_count = rows[model.order :]
-        frequent = paths[0] < FIRST_RARE_CODE
-        word_count[frequent] = codebook.value["count"].to_numpy()[paths[0][frequent]]
-        estimates = Estimates(
-            direct=(count - 1) / context_count,
-            context_backoff=(context_count - context_kept) / context_count,
-            own_backoff=(count - kept) / count,
-            unigram=(word_count + PSEUDO_COUNT) / model.smoothed_tokens,
-        )
-        Trie.of(paths, estimates).write(f"{prefix}{number}")
+        trie = Trie.of(rows[: model.order], _estimates(rows, model, codebook.value))
+        trie.write(f"{prefix}{number}")
         return pa.record_batch({"trie": [number]})
 
     n_columns = len(nodes.columns)
     summons = spark.range(model.tries, numPartitions=1).mapInArrow(summon, PACKETS)
     packets = nodes.mapInArrow(deal, PACKETS).union(summons)
     materialised(gather(packets, build, "trie long"), f"{model.folder}/built")
+    codebook.unpersist()
 
 
 def train(
@@ -196,7 +215,7 @@ def train(
 
     ngrams = materialised(_count_ngrams(texts, model, codebook))
     model = model._replace(tries=ngrams.count() // nodes_per_trie + 1)
-    _write_tries(_nodes(counts.withColumn("w0", code("word")), ngrams, model), model, codebook)
+    _write_tries(_nodes(counts.withColumn("w0", code("word")), ngrams, model), model)
     codebook.unpersist()
     model.publish(spark)
     return model

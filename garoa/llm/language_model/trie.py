@@ -79,7 +79,7 @@ class Trie(NamedTuple):
     @classmethod
     def of(cls, paths: np.ndarray, estimates: Estimates) -> Self:
         """Build from one column of ``paths`` per n-gram. Every n-gram's parent must be there too."""
-        alphabet = pd.Index(np.unique(paths[paths != ABSENT]))
+        alphabet = pd.Index(np.sort(pd.unique(paths[paths != ABSENT])))
         lengths = (paths != ABSENT).sum(axis=0)
         rows, node = np.arange(len(lengths)), alphabet.get_indexer(paths[0])
         chance = np.ones(len(alphabet))
@@ -93,7 +93,7 @@ class Trie(NamedTuple):
             keys, node = np.unique(keys, return_inverse=True)
             parents, words = np.divmod(keys, len(alphabet))
             ending = lengths[rows] == depth + 1
-            own = np.empty(len(keys), np.int64)
+            own = np.zeros(len(keys), np.int64)
             own[node[ending]] = rows[ending]
 
             structure = _structure(parents, words, n_parents=len(chance))

@@ -21,6 +21,9 @@ ROWS_PER_SHARD = 1_250_000
 
 _SCHEMA = pa.schema({"shard": pa.int64(), "packet": pa.binary()})
 
+# Numbers that need more than three bytes are listed apart, and this mark stands in their place.
+_OUTLIER = (1 << 24) - 1
+
 
 def shard_count(spark: SparkSession, rows: int) -> int:
     """Enough shards for so many rows, and to give every partition work."""
@@ -35,21 +38,26 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 def _pack(columns: Sequence[np.ndarray], compressor: zstandard.ZstdCompressor) -> bytes:
     """A rising column is stored as differences, any other as its distance from its minimum.
 
-    Each byte of those numbers is then compressed with the same byte of the other rows.
+    Each byte of those numbers is then compressed with the same byte of the other rows. A few large
+    ones among many small are set apart, so that they do not widen all.
     """
     rows = len(columns[0])
-    header, body, stream = [len(columns), rows], [], compressor.compressobj()
+    header, apart, body, stream = [len(columns), rows], [], [], compressor.compressobj()
     for column in columns:
         base = column.min()
         values = column - base
-        rising = bool((column[1:] >= column[:-1]).all())
+        rising = column[0] == base and bool((column[1:] >= column[:-1]).all())
         if rising:
             values[1:] = column[1:] - column[:-1]
+        large = np.flatnonzero(values.view(np.uint64) >= _OUTLIER)
+        outliers = large if len(large) < rows // 4 else large[:0]
+        apart.append(values[outliers].tobytes())
+        values[outliers] = _OUTLIER
         width = (int(values.view(np.uint64).max()).bit_length() + 7) // 8
-        header += [base, rising, width]
+        header += [base, rising, width, len(outliers)]
         for plane in values.view(np.uint8).reshape(rows, 8).T[:width].copy():
             body += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([np.array(header, np.int64).tobytes(), *body, stream.flush()])
+    return b"".join([np.array(header, np.int64).tobytes(), *apart, *body, stream.flush()])
 
 
 def packed_rows(packet: bytes) -> int:
@@ -57,6 +65,23 @@ def packed_rows(packet: bytes) -> int:
     return int(np.frombuffer(packet, np.int64, 2)[1])
 
 
+def _unpack_into(columns: np.ndarray, packet: bytes, zstd: zstandard.ZstdDecompressor) -> None:
+    numbers = np.frombuffer(packet, np.int64, len(packet) // 8)
+    read = 2 + 4 * len(columns)
+    layouts = numbers[2:read].reshape(-1, 4)
+    body = zstd.decompressobj().decompress(packet[8 * (read + layouts[:, 3].sum()) :])
+    planes = iter(np.frombuffer(body, np.uint8).reshape(-1, columns.shape[1]))
+    for values, (base, rising, width, outliers) in zip(columns, layouts.tolist()):
+        for byte in range(width):
+            values.view(np.uint8)[byte::8] = next(planes)
+        if outliers:
+            values[values == _OUTLIER] = numbers[read : read + outliers]
+            read += outliers
+        if rising:
+            np.cumsum(values, out=values)
+        values += base
+
+
 def unpack(packets: Sequence[bytes]) -> np.ndarray:
     """The rows of one or more packets, as an array of their columns."""
     n_columns = int(np.frombuffer(packets[0], np.int64, 1)[0])
@@ -64,15 +89,7 @@ def unpack(packets: Sequence[bytes]) -> np.ndarray:
     columns = np.zeros((n_columns, offsets[-1]), np.int64)
     decompressor = zstandard.ZstdDecompressor()
     for packet, (start, stop) in zip(packets, pairwise(offsets)):
-        header = np.frombuffer(packet, np.int64, 2 + 3 * n_columns)
-        body = decompressor.decompressobj().decompress(packet[header.nbytes :])
-        planes = iter(np.frombuffer(body, np.uint8).reshape(-1, stop - start))
-        for values, (base, rising, width) in zip(columns[:, start:stop], header[2:].reshape(-1, 3)):
-            for byte in range(width):
-                values.view(np.uint8)[byte::8] = next(planes)
-            if rising:
-                np.cumsum(values, out=values)
-            values += base
+        _unpack_into(columns[:, start:stop], packet, decompressor)
     return columns
 
 

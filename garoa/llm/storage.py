@@ -26,7 +26,8 @@ def materialised(rows: DataFrame, folder: str | None = None) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(folder, compression="zstd")
+        # Texts and hashes hardly repeat, so trying a dictionary for them only costs time.
+        rows.write.option("parquet.enable.dictionary", False).parquet(folder, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)

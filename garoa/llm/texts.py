@@ -20,6 +20,7 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # How much text a task works on at a time. This, not the size of a partition, sets its memory.
 BLOCK_BYTES = 4 << 20
 
+_BYTES_IN_CACHE = 1 << 17
 _ROW_BYTES = 16
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
@@ -40,9 +41,9 @@ def code_points(text: bytes) -> int:
     return len(text.translate(None, _CONTINUATION_BYTES))
 
 
-def block_slices(texts: pa.Array) -> list[slice]:
-    """Cut whole texts into blocks of about ``BLOCK_BYTES``."""
-    return bounded_slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, BLOCK_BYTES)
+def block_slices(texts: pa.Array, size: int = BLOCK_BYTES) -> list[slice]:
+    """Cut whole texts into blocks of about ``size`` bytes."""
+    return bounded_slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, size)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -53,6 +54,12 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
 
 def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every lower-cased word in order, and the number of words in each text."""
+    parts = [_hash_words(texts[part]) for part in block_slices(texts, _BYTES_IN_CACHE)]
+    words, counts = zip(*parts or [_hash_words(texts)])
+    return np.concatenate(words), np.concatenate(counts)
+
+
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     joined = b" ".join([b"", *texts.to_pylist(), b" " * 8]).lower()
     data = np.frombuffer(joined, np.uint8)
     in_word = (data > 0x0D) & (data != 0x20) | (data < 0x09)

@@ -7,11 +7,12 @@ from garoa.llm.packets import scatter, unpack
 from garoa.llm.texts import word_fingerprints
 
 ANY_LONG = st.integers(-(2**63), 2**63 - 1)
+MOSTLY_SMALL = st.sampled_from([*range(12), 2**24 - 2, 2**24 - 1, 2**62])
 TEXT = st.lists(st.sampled_from([b"a", b"A", b"abcdefg", b"\x00", b" ", b"\x0b", b"\x0e", b"\xc3"]))
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 3), ANY_LONG, st.integers(-1, 300))))
+@given(st.lists(st.tuples(st.integers(0, 1), ANY_LONG, MOSTLY_SMALL)))
 def test_packets_bring_every_row_to_its_shard_in_order(rows):
     shards, *columns = np.array(rows, np.int64).reshape(-1, 3).T
     arrived = [
