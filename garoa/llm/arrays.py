@@ -1,10 +1,13 @@
 """NumPy and Arrow idioms that the tasks of several operators share."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+Batches = Iterator[pa.RecordBatch]
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GAMMA, _FIRST, _SECOND = map(
@@ -85,3 +88,19 @@ def rebatched(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
             held = []
     if held:
         yield pa.concat_batches(held)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, which would hoard it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for work on large arrays, whose memory is released when a task ends."""
+
+    def tidily(batches: Batches) -> Batches:
+        yield from work(batches)
+        release_memory()
+
+    return rows.mapInArrow(tidily, schema)

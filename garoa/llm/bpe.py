@@ -8,8 +8,10 @@ leftmost among equals, is then exactly merging by rank.
 import base64
 import os
 import struct
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from garoa.functions import ColumnOrName
-from garoa.llm.arrays import bounded_slices, offsets_of
+from garoa.llm.arrays import bounded_slices, offsets_of, release_memory
 from garoa.llm.texts import block_slices, utf8
 
 # How the published rank files cut a text into pre-tokens, across which nothing merges.
@@ -45,8 +47,6 @@ _NORMALIZER = {
 _BPE_MODEL = 2
 _UNKNOWN_PIECE = 2
 
-_MEMO_BYTES = 48 << 20
-_MEMO_ENTRY_BYTES = 128
 _TOKENS_AT_ONCE = 1 << 20
 
 
@@ -112,24 +112,43 @@ def load_tokenizer(
     return Tokenizer(serialise_model([ranked[rank] for rank in range(len(ranked))]), pattern)
 
 
-class _PreTokens(dict):
-    """Pre-tokens with their packed ids, encoded on first sight and forgotten when too many."""
+def _encode_block(texts: pa.Array, pattern: str, processor: SentencePieceProcessor) -> pa.Array:
+    """The ids of some texts. Each distinct pre-token among them is encoded once."""
+    split, numbers = regex.compile(pattern).findall, defaultdict(count().__next__)
+    pre_tokens, ends = array("i"), [0]
+    for text in texts.to_pylist():
+        found = split(text.decode(errors="surrogateescape"), concurrent=False)
+        pre_tokens.extend(map(numbers.__getitem__, found))
+        ends.append(len(pre_tokens))
 
-    def __init__(self, model: bytes) -> None:
-        self._processor = SentencePieceProcessor(model_proto=model)
-        self._bytes = 0
+    letters = [_as_letters(pre_token.encode(errors="surrogateescape")) for pre_token in numbers]
+    merged, unknown = processor.encode(letters, num_threads=1), processor.unk_id()
+    # A pre-token that has a rank is that token, even if no chain of merges leads to it.
+    wholes = processor.piece_to_id(letters)
+    distinct = [ids if whole == unknown else [whole] for ids, whole in zip(merged, wholes)]
+    encoded = pa.array(distinct, pa.list_(pa.int32())).take(np.asarray(pre_tokens))
+    return pa.ListArray.from_arrays(encoded.offsets.take(ends), encoded.values)
 
-    def __missing__(self, pre_token: str) -> bytes:
-        letters = _as_letters(pre_token.encode(errors="surrogateescape"))
-        # A pre-token that has a rank is that token, even if no chain of merges leads to it.
-        whole = self._processor.piece_to_id(letters)
-        ids = self._processor.encode(letters) if whole == self._processor.unk_id() else [whole]
-        if self._bytes > _MEMO_BYTES:
-            self.clear()
-            self._bytes = 0
-        packed = self[pre_token] = struct.pack(f"<{len(ids)}i", *ids)
-        self._bytes += _MEMO_ENTRY_BYTES + len(pre_token) + len(packed)
-        return packed
+
+def _encoded(batches: Iterator[pa.Array], tokenizer: Tokenizer) -> Iterator[pa.Array]:
+    processor = SentencePieceProcessor(model_proto=tokenizer.model)
+    for texts in batches:
+        for part in block_slices(texts):
+            yield _encode_block(texts[part], tokenizer.pattern, processor)
+    release_memory()
+
+
+def _token_bytes(model: bytes) -> pa.Array:
+    """Each id's bytes: its piece with the letters mapped back."""
+    processor = SentencePieceProcessor(model_proto=model)
+    pieces = processor.id_to_piece(list(range(processor.unk_id())))
+    return pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces])
+
+
+def _decode_block(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    offsets = offsets_of(lists.value_lengths().fill_null(0)).astype(np.int32)
+    pieces = tokens.take(lists.flatten())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
 
 
 def encode(column: str, tokenizer: Tokenizer) -> Column:
@@ -140,29 +159,11 @@ def encode(column: str, tokenizer: Tokenizer) -> Column:
 
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, ids_of = regex.compile(tokenizer.pattern).findall, None
-        for texts in batches:
-            ids_of = ids_of or _PreTokens(tokenizer.model).__getitem__
-            for part in block_slices(texts):
-                encoded = [
-                    b"".join(map(ids_of, split(text.decode(errors="surrogateescape"))))
-                    for text in texts[part].to_pylist()
-                ]
-                offsets = offsets_of([len(ids) // 4 for ids in encoded]).astype(np.int32)
-                yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
+        return _encoded(batches, tokenizer)
 
     return bpe_encode(utf8(column))
 
 
-def _token_bytes(model: bytes) -> pa.Array:
-    """Each id's bytes: its piece with the letters mapped back."""
-    processor = SentencePieceProcessor(model_proto=model)
-    pieces = processor.id_to_piece(list(range(processor.unk_id())))
-    joined = "".join(pieces).translate(_TO_BYTES).encode("latin-1")
-    offsets = offsets_of([len(piece) for piece in pieces]).tolist()
-    return pa.array([joined[start:stop] for start, stop in pairwise(offsets)], pa.binary())
-
-
 def decode(ids: ColumnOrName, tokenizer: Tokenizer) -> Column:
     """The bytes that lists of ids stand for; null for a null list or one that holds a null.
 
@@ -170,14 +171,28 @@ def decode(ids: ColumnOrName, tokenizer: Tokenizer) -> Column:
     """
     tokens = _token_bytes(tokenizer.model)
 
-    def joined(lists: pa.Array) -> pa.Array:
-        offsets = offsets_of(lists.value_lengths().fill_null(0)).astype(np.int32)
-        pieces = tokens.take(lists.flatten())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
-
     @F.arrow_udf("binary")
     def bpe_decode(lists: pa.Array) -> pa.Array:
         parts = bounded_slices(np.diff(lists.offsets), _TOKENS_AT_ONCE)
-        return pa.concat_arrays([joined(lists[part]) for part in parts])
+        return pa.concat_arrays([_decode_block(lists[part], tokens) for part in parts])
 
     return bpe_decode(ids)
+
+
+def round_trip(column: str, tokenizer: Tokenizer, packed: bool = False) -> Column:
+    """A struct of each text's ``ids`` and their ``decoded`` bytes, from a single Python worker.
+
+    If ``packed``, the ids come as little-endian 32-bit integers, as training shards hold them.
+    """
+    tokens = _token_bytes(tokenizer.model)
+
+    def as_bytes(lists: pa.Array) -> pa.Array:
+        return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists])
+
+    @F.arrow_udf(f"ids {'binary' if packed else 'array<int>'}, decoded binary")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in _encoded(batches, tokenizer):
+            parts = [as_bytes(lists) if packed else lists, _decode_block(lists, tokens)]
+            yield pa.StructArray.from_arrays(parts, ["ids", "decoded"])
+
+    return bpe_round_trip(utf8(column))

@@ -1,8 +1,5 @@
 """Each corpus operator applied to a whole table of a dataset, reported in checkable form."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,19 +62,13 @@ def exact_copies(spark: SparkSession, dataset: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, dataset: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    tokenizer = bpe.load_tokenizer()
-    encoded = read_documents(spark, dataset).withColumn("ids", bpe.encode("text", tokenizer))
+    trip = bpe.round_trip("text", bpe.load_tokenizer(), packed=True)
+    encoded = read_documents(spark, dataset).select("doc_id", trip.alias("trip"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        (F.octet_length("trip.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
