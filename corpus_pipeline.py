@@ -14,23 +14,24 @@ from garoa.llm.mixing import mix_sources
 from garoa.llm.quality import judge_quality
 from garoa.llm.queries import read_documents
 from garoa.llm.storage import materialised
+from garoa.llm.texts import utf8
 
 
 def _with_row(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator needs, beside the whole ``row``, which it cannot then disturb."""
+    """The columns that an operator needs, beside the whole ``row``, which it cannot disturb."""
     return docs.select(*needed, F.struct("*").alias("row"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a quality rule rejects, null and empty texts among it. Rows are judged one by one."""
+    """Drop what a quality rule rejects, null and empty texts among it, row by row."""
     return judge_quality(_with_row(docs, "doc_id", "text")).filter("kept").select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first occurrence of each line that ten or more documents share.
 
-    A text that is copied many times thus survives once. A document that is left without a word goes;
-    one that loses no line stays as it is, even if null or empty. Repeated rows fare alike.
+    A text that is copied many times thus survives once. A document that is left without a word
+    goes; one that loses no line stays as it is, even if null or empty. Repeated rows fare alike.
     """
     others = F.struct("*").withField("text", F.when(F.isnotnull("text"), ""))
     rows = apply_bitmaps(
@@ -61,9 +62,18 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by ``token_ids`` and ``n_tokens``. A null or empty text has none."""
-    encoded = docs.withColumn("token_ids", bpe.encode("text", bpe.load_tokenizer())).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each row's text by ``token_ids``, ``n_tokens`` and whether decoding is ``lossless``.
+
+    A null or empty text has no tokens. Rows are encoded one by one, repeats too.
+    """
+    trip = F.col("token_ids")
+    figures = {
+        "token_ids": trip["ids"],
+        "n_tokens": F.size(trip["ids"]).cast("long"),
+        "lossless": trip["decoded"] == utf8(),
+    }
+    encoded = docs.withColumn("token_ids", bpe.round_trip("text", bpe.load_tokenizer()))
+    return encoded.withColumns(figures).drop("text")
 
 
 STAGES = [
