@@ -38,6 +38,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark):
     assert set(drawn) <= survivors.items() and len(drawn) > len(set(drawn)) > 15
     decoded = bpe.decode("token_ids", bpe.load_tokenizer()).cast("string")
     assert tuples(encoded.select("doc_id", decoded)) == drawn
+    assert encoded.filter("NOT lossless").isEmpty()
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
