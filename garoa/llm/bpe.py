@@ -51,7 +51,8 @@ _TOKENS_AT_ONCE = 1 << 20
 
 
 def _varint(number: int) -> bytes:
-    return bytes([number]) if number < 0x80 else bytes([0x80 | number & 0x7F]) + _varint(number >> 7)
+    higher, low = divmod(number, 0x80)
+    return bytes([0x80 | low]) + _varint(higher) if higher else bytes([low])
 
 
 def _message(numbers: dict[str, int], **fields: int | float | bytes) -> bytes:
@@ -104,7 +105,7 @@ class Tokenizer(NamedTuple):
 def load_tokenizer(
     name: str = "byte_bpe_50k.tiktoken", folder: str | None = None, pattern: str = SPLIT_PATTERN
 ) -> Tokenizer:
-    """Read a file of base64 tokens and their ranks from ``folder``, by default ``$TOKENIZER_DIR``."""
+    """Read a file of base64 tokens and ranks from ``folder``, by default ``$TOKENIZER_DIR``."""
     fields = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().split()
     ranked = dict(zip(map(int, fields[1::2]), map(base64.b64decode, fields[::2])))
     if sorted(ranked) != list(range(len(fields) // 2)):

@@ -75,7 +75,7 @@ def find_copies(
     normalise: Callable[[bytes], bytes] = without_white_space,
     digest: Callable[[bytes], bytes] = sha256,
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the content's ``digest``.
+    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 
     Texts are copies if they are equal after ``normalise``. The one with the most code points in its
     original text stays; ties go to the smallest id, and a null id comes last. Null, empty and blank

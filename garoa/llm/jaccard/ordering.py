@@ -58,7 +58,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def measure_sets(texts: DataFrame, width: int) -> DataFrame:
-    """``texts`` with their set's ``size`` in place of ``text``, and sightings of common shingles."""
+    """``texts`` with their set's ``size`` in place of ``text``, and its ``common`` shingles."""
 
     def per_block(batches: Batches) -> Batches:
         for block in blocks(batches):

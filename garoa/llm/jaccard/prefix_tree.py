@@ -56,7 +56,7 @@ class Sets:
 
 
 class Node(NamedTuple):
-    """A stretch of atoms, the sets that end with it, and bounds over all sets that run through it."""
+    """A stretch of atoms, the sets that end with it, and bounds over all that run through it."""
 
     atoms: np.ndarray
     ending: list[int]

@@ -76,9 +76,10 @@ def mix_sources(
 ) -> DataFrame:
     """The mix: each row of ``docs`` as often as it drew, in the global order of ``shuffle_key``.
 
-    Rows gain their source's ``target_weight`` and ``rate`` (see ``repetition_rates``) and a ``copy``
-    number from 0. Null is a source of its own, and a null text is empty. Repeated rows each draw
-    the same count; a row without an id draws by its text. If no source has weight, the mix is empty.
+    Rows gain their source's ``target_weight`` and ``rate`` (see ``repetition_rates``) and a
+    ``copy`` number from 0. Null is a source of its own, and a null text is empty. Repeated rows
+    each draw the same count; a row without an id draws by its text. If no source has weight, the
+    mix is empty.
     """
     # Spark broadcasts the rates if their files are small. If not, salts spread a hot source.
     target = F.col("rate")

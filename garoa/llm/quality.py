@@ -130,7 +130,7 @@ RULES = (
 
 
 class Profile(NamedTuple):
-    """Each rule's nanoseconds on a sample, and how many texts each combination of rules rejected."""
+    """Each rule's nanoseconds on a sample, and how many texts each set of rules rejected."""
 
     cost: Mapping[str, int]
     outcomes: Mapping[frozenset[str], int]

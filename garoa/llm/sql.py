@@ -1,7 +1,9 @@
 """The corpus queries' results in plain DuckDB SQL, as far as SQL can state them."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORD = r"'[^\x20\x09-\x0D]+'"
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 EXACT_COPIES = r"""
 WITH texts AS (

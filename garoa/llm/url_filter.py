@@ -109,7 +109,7 @@ def _node(url: str) -> Column:
 
 
 def _verdicts(urls: DataFrame, aliases: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each distinct ``url``: its own ``rule``, its component's ``alias_rule``, and ``verdict``."""
+    """Per distinct ``url``: its own ``rule``, its component's ``alias_rule``, and ``verdict``."""
     mentioned = urls.union(aliases.select("source")).union(aliases.select("target"))
     spellings = mentioned.select(F.explode(F.array("url", normal_form("url"))).alias("url"))
     known = materialised(spellings.dropna().distinct().withColumn("component", _node("url")))

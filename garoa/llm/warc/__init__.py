@@ -1,5 +1,6 @@
 """Web archives compressed with Zstandard (``.warc.zst``).
 
 Such a file may open with a skippable frame that holds a dictionary. Every other frame is one WARC
-record. ``records`` and ``frames`` know the two formats; ``reader`` and ``writer`` are the Spark jobs.
+record. ``records`` and ``frames`` know the two formats; ``reader`` and ``writer`` are the Spark
+jobs.
 """

@@ -52,7 +52,7 @@ def _rest_of_frame(stream: BinaryIO, magic: bytes, limit: int) -> bytes:
 
 
 def split_frames(stream: BinaryIO, limit: int) -> Iterator[Frame]:
-    """The frames in order. Raises ``ValueError`` or ``ZstdError`` where no next one can be found."""
+    """The frames in order. Raises ``ValueError`` or ``ZstdError`` where they break off."""
     offset = 0
     while start := stream.read(4):
         magic = int.from_bytes(start, "little")

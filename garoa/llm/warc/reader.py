@@ -72,8 +72,9 @@ def _records(archive: str, limit: int) -> Iterator[dict]:
 def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataFrame:
     """One row per record of the files named in the column ``archive``.
 
-    A row gives the ``offset`` and ``length`` of the record's frame, its ``record_type``, ``url`` and
-    ``headers``, and its ``payload`` with ``payload_bytes`` and ``payload_digest`` (see ``Record``).
+    A row gives the ``offset`` and ``length`` of the record's frame, its ``record_type``, ``url``
+    and ``headers``, and its ``payload`` with ``payload_bytes`` and ``payload_digest`` (see
+    ``Record``).
 
     Damage never stops the job. A frame that does not decode to one valid record gives a row with an
     ``error``, and reading goes on. Where the frames themselves break off, a last such row says so.

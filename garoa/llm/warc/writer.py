@@ -26,7 +26,9 @@ PAGE_ID = "Page-ID"
 REFERS_TO_PAGE_ID = "Refers-To-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _DICTIONARY_BYTES = 32 << 10
 _TRAINING_BYTES = 1 << 20
 
@@ -38,12 +40,13 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     ).withColumns({"size": F.octet_length("payload"), "content": F.unhex(F.sha2("payload", 256))})
 
     large = materialised(payloads.filter(F.col("size") >= min_bytes).select("page_id", "content"))
-    copied = large.groupBy("content").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
-    originals = materialised(copied.filter(F.col("n") > 1).drop("n"))
+    groups = large.groupBy("content").agg(F.max("page_id"), F.count("*"))
+    originals = materialised(groups.toDF("content", "original", "n").filter("n > 1").drop("n"))
     revisits = large.join(originals, "content").filter(~F.equal_null("page_id", "original"))
+    revisits = materialised(revisits.distinct())
 
     # Payloads meet this verdict by page, so a very common one does not gather in one task.
-    judged = join_on_keys(payloads, materialised(revisits.distinct()), ["page_id", "content"], "left")
+    judged = join_on_keys(payloads, revisits, ["page_id", "content"], "left")
     stored = F.when(F.isnull("original"), F.col("payload")).otherwise(F.lit(b""))
     return judged.select(
         "page_id", "url", "size", F.sha1("payload"), "original", stored.alias("payload")
@@ -51,7 +54,13 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _record(
-    date: str, page_id: int | None, url: bytes, size: int, sha1: str, original: int | None, body: bytes
+    date: str,
+    page_id: int | None,
+    url: bytes,
+    size: int,
+    sha1: str,
+    original: int | None,
+    body: bytes,
 ) -> bytes:
     def record_id(page: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{date}/{page}/{sha1}').urn}>"
