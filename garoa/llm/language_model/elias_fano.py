@@ -16,7 +16,7 @@ _NTH_SET_BIT = np.argsort(_BITS == 0, axis=1, kind="stable").ravel()
 
 
 def _nth_set_bit(words: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """The place of each word's n-th set bit, found by comparing its eight running counts at once."""
+    """The place of each word's n-th set bit, by comparing its eight running counts at once."""
     n = n.astype(np.uint64)
     running = np.bitwise_count(words.view(np.uint8)).view(np.uint64) * _EACH_BYTE
     passed = np.bitwise_count(((n * _EACH_BYTE | _TOP_BITS) - running) & _TOP_BITS) << 3
@@ -27,8 +27,8 @@ def _nth_set_bit(words: np.ndarray, n: np.ndarray) -> np.ndarray:
 class EliasFano(NamedTuple):
     """A sequence that never falls, in about ``3 + log2(last value / length)`` bits per value.
 
-    The ``width`` low bits of the values lie side by side in ``low``. The rest is unary: ``high`` has
-    a zero for each possible high part, followed by a one for each value that has it. The two
+    The ``width`` low bits of the values lie side by side in ``low``. The rest is unary: ``high``
+    has a zero for each possible high part, followed by a one for each value that has it. The two
     directories count the ones and the zeros before each word of ``high``.
     """
 
@@ -80,13 +80,11 @@ class EliasFano(NamedTuple):
         low = targets & (1 << width) - 1
         start = self._others_before(high, ones=False)
         stop = self._others_before(high + 1, ones=False)
-        equal = np.zeros(len(targets), bool)
-        searching = np.flatnonzero(start < stop)
-        while len(searching):
-            middle = (start[searching] + stop[searching]) >> 1
-            gap = self._low_parts(middle) - low[searching]
-            equal[searching[gap == 0]] = True
-            begin = start[searching] = np.where(gap < 0, middle + 1, start[searching])
-            end = stop[searching] = np.where(gap < 0, stop[searching], middle)
-            searching = searching[begin < end]
-        return start, equal
+        alike = stop - start
+        for bit in reversed(range(int(alike.max(initial=0)).bit_length())):
+            searching = np.flatnonzero(alike >= 1 << bit)
+            begin = start[searching]
+            stride = np.minimum(stop[searching] - begin, 1 << bit)
+            stride *= self._low_parts(begin + stride - 1) < low[searching]
+            start[searching] = begin + stride
+        return start, (start < stop) & (self._low_parts(start) == low)

@@ -15,8 +15,8 @@ PSEUDO_COUNT = 0.1
 class Model(NamedTuple):
     """Where a model is stored, and the figures that scoring needs.
 
-    ``tokens`` and ``words`` count all training tokens and the distinct ones. The words seen at least
-    ``codebook_floor`` times form the codebook.
+    ``tokens`` and ``words`` count all training tokens and the distinct ones. The words seen at
+    least ``codebook_floor`` times form the codebook.
     """
 
     folder: str
@@ -61,7 +61,7 @@ def codebook_floor(counts: DataFrame, size: int) -> int:
 
 
 def broadcast_codebook(vocabulary: DataFrame, floor: int) -> Broadcast:
-    """The frequent words by falling count, as a pandas frame. ``codebook_floor`` bounds its size."""
+    """The frequent words by falling count, as an Arrow table. ``codebook_floor`` bounds it."""
     frequent = vocabulary.filter(F.col("count") >= floor).toArrow()
     ranked = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    return vocabulary.sparkSession.sparkContext.broadcast(ranked.to_pandas().set_index("word"))
+    return vocabulary.sparkSession.sparkContext.broadcast(ranked.combine_chunks())

@@ -1,6 +1,5 @@
 """Scoring documents: each word by itself, plus what the tries gain from its context."""
 
-from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -10,31 +9,28 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garoa.llm.arrays import fingerprint, offsets_of, rows_of, run_starts
+from garoa.llm.arrays import Batches, fingerprint, map_batches, offsets_of, rows_of, run_starts
 from garoa.llm.language_model.model import PSEUDO_COUNT, Model, broadcast_codebook
-from garoa.llm.language_model.tokens import codes_of, paths_of, tokenise, trie_of
+from garoa.llm.language_model.tokens import codes_of, paths_of, ranks_in, tokenise, trie_of
 from garoa.llm.language_model.trie import STEP, Trie
-from garoa.llm.packets import PACKETS, gather, packed_rows, scatter, shard_count, shard_of, unpack
+from garoa.llm.packets import PACKETS, gather, portions, scatter, shard_count, shard_of
 from garoa.llm.storage import materialised
 from garoa.llm.texts import blocks, ids_and_bytes
 
-Batches = Iterator[pa.RecordBatch]
-
 _NO_ID = -(1 << 63)
-_TOKENS_AT_ONCE = 400_000
 
 
 def _frequent_word_sums(texts: DataFrame, codebook: Broadcast) -> DataFrame:
     """Per text, the sums over its words in the codebook, and the list of its other words."""
 
     def per_block(batches: Batches) -> Batches:
-        book = codebook.value
+        book, listed = codebook.value, ranks_in(codebook.value)
         # A last entry of zero serves the words that are not in the book, whose rank is -1.
         log_counts = np.pad(np.log10(book["count"].to_numpy() + PSEUDO_COUNT), (0, 1))
         log_backoffs = np.pad(book["log_backoff"].to_numpy(), (0, 1))
         for block in blocks(batches):
             tokens, lengths = tokenise(block["text"])
-            ranks, offsets = book.index.get_indexer(tokens), offsets_of(lengths)
+            ranks, offsets = listed.get_indexer(tokens), offsets_of(lengths)
             others = np.flatnonzero(ranks < 0)
             others_before = np.searchsorted(others, offsets).astype(np.int32)
             yield pa.record_batch(
@@ -49,7 +45,7 @@ def _frequent_word_sums(texts: DataFrame, codebook: Broadcast) -> DataFrame:
             )
 
     sums = "doc_id long, n_tokens long, n_known long, log_count double, log_backoff double"
-    return texts.mapInArrow(per_block, f"{sums}, others array<long>")
+    return map_batches(texts, per_block, f"{sums}, others array<long>")
 
 
 def _rare_word_sums(frequent: DataFrame, rare_words: DataFrame) -> DataFrame:
@@ -67,34 +63,23 @@ def _sum_by_document(doc_ids: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray
     return doc_ids[starts], np.add.reduceat(gains, starts)
 
 
-def _portions(packets: Iterator[bytes]) -> Iterator[np.ndarray]:
-    held, rows = [], 0
-    for packet in packets:
-        held.append(packet)
-        rows += packed_rows(packet)
-        if rows >= _TOKENS_AT_ONCE:
-            yield unpack(held)
-            held, rows = [], 0
-    if held:
-        yield unpack(held)
-
-
 def _context_gains(texts: DataFrame, model: Model, codebook: Broadcast, answers: int) -> DataFrame:
     """Per id, the sum of its tokens' gains. ``answers`` bounds the pairs of text and trie."""
     spark = texts.sparkSession
     prefix, shards = model.trie_prefix(spark), shard_count(spark, answers)
 
     def ask(batches: Batches) -> Batches:
+        ranks = ranks_in(codebook.value)
         for block in blocks(batches):
             tokens, lengths = tokenise(block["text"])
-            paths = paths_of(codes_of(tokens, codebook.value), lengths, model.order)
+            paths = paths_of(codes_of(tokens, ranks), lengths, model.order)
             doc_ids = np.repeat(block["doc_id"].to_numpy(), lengths)
             yield scatter(trie_of(paths, model.tries), doc_ids, *paths)
 
     def answer(batches: Batches) -> Batches:
         for number, questions in groupby(rows_of(blocks(batches, "packet")), itemgetter(0)):
             trie = Trie.open(f"{prefix}{number}")
-            for rows in _portions(packet for _, packet in questions):
+            for rows in portions(packet for *_, packet in questions):
                 doc_ids, gains = _sum_by_document(rows[0], trie.gains(rows[1:]))
                 yield scatter(shard_of(fingerprint(doc_ids), shards), doc_ids, gains)
 
@@ -103,13 +88,13 @@ def _context_gains(texts: DataFrame, model: Model, codebook: Broadcast, answers:
         return pa.record_batch({"doc_id": doc_ids, "gain": gains})
 
     # Any task can map any trie, so Spark is free to split the questions for a hot one.
-    questions = texts.mapInArrow(ask, PACKETS).hint("rebalance", "shard")
-    answered = questions.sortWithinPartitions("shard").mapInArrow(answer, PACKETS)
+    questions = map_batches(texts, ask, PACKETS).hint("rebalance", "shard")
+    answered = map_batches(questions.sortWithinPartitions("shard"), answer, PACKETS)
     return gather(answered, total, "doc_id long, gain long")
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """Per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
+    """Per ``doc_id``: ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     Both scores are the log10 probability of the whole text, ``base_score`` under the unigrams alone
     and ``score`` under the model. A null or empty text is one end token. Rows that share an id, be

@@ -22,9 +22,14 @@ def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, np.cumsum(counts), END), counts + 1
 
 
-def codes_of(tokens: np.ndarray, codebook: pd.DataFrame) -> np.ndarray:
+def ranks_in(codebook: pa.Table) -> pd.Index:
+    """A hash table of the codebook's words. Each task makes its own, so that none outlives it."""
+    return pd.Index(codebook["word"].to_numpy())
+
+
+def codes_of(tokens: np.ndarray, ranks: pd.Index) -> np.ndarray:
     """A frequent word's rank, which packs into a byte or three, or a rare word's fingerprint."""
-    codes = codebook.index.get_indexer(tokens)
+    codes = ranks.get_indexer(tokens)
     rare = np.flatnonzero(codes < 0)
     codes[rare] = tokens[rare] & FIRST_RARE_CODE - 1 | FIRST_RARE_CODE
     return codes

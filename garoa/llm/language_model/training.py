@@ -1,4 +1,4 @@
-"""Counting every n-gram of a corpus, smoothing the counts and storing them as tries.
+"""Smoothing a corpus's counts, and storing them as a vocabulary and tries.
 
 Smoothing is interpolated absolute discounting with a discount of one (Ney, Essen and Kneser, 1994):
 
@@ -6,147 +6,51 @@ Smoothing is interpolated absolute discounting with a discount of one (Ney, Esse
 
 The backoff weight is what the discounts have freed. An n-gram seen once thus counts towards its
 context's weight but has no mass of its own, so the tries need no node for it and are still exact.
-
-In tables, ``w0`` is the code of the predicted word, ``w1`` that of the word before it, and so on.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garoa.llm.arrays import fingerprint, order_of, rebatched, run_starts
+from garoa.llm.arrays import Batches, map_batches, rebatched, rows_of
+from garoa.llm.language_model import counting
 from garoa.llm.language_model.model import PSEUDO_COUNT, Model, broadcast_codebook, codebook_floor
-from garoa.llm.language_model.tokens import FIRST_RARE_CODE, codes_of, paths_of, tokenise, trie_of
+from garoa.llm.language_model.tokens import FIRST_RARE_CODE, codes_of, ranks_in, trie_of
 from garoa.llm.language_model.trie import ABSENT, Estimates, Trie
-from garoa.llm.packets import PACKETS, gather, scatter, shard_count, shard_of
+from garoa.llm.packets import PACKETS, gather, portions, scatter
 from garoa.llm.storage import materialised
-from garoa.llm.texts import blocks, utf8
+from garoa.llm.texts import utf8
 from garoa.session import fresh_folder
 
-Batches = Iterator[pa.RecordBatch]
-
-
-def _words(length: int) -> list[str]:
-    return [f"w{back}" for back in range(length)]
-
-
-def _count_words(texts: DataFrame) -> DataFrame:
-    def per_block(batches: Batches) -> Batches:
-        for block in blocks(batches):
-            words, counts = np.unique(tokenise(block["text"])[0], return_counts=True)
-            yield pa.record_batch({"word": words, "count": counts})
-
-    partial_counts = texts.mapInArrow(per_block, "word long, count long")
-    return partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
-
-
-def _summed(paths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct n-grams, one column of ``paths`` for each, and their counts."""
-    hashes = fingerprint(*paths)
-    order = order_of(hashes)
-    hashes = hashes[order]
-    starts = run_starts(hashes)
-    running = np.pad(np.cumsum(counts[order]), (1, 0))
-    return hashes[starts], order[starts], np.diff(running[starts], append=running[-1])
 
+def _vocabulary(counts: DataFrame, totals: DataFrame, codebook: Broadcast) -> DataFrame:
+    """Each ``word`` with its code ``w0``, its ``count`` and what it has ``kept`` as a context."""
 
-def _count_ngrams(texts: DataFrame, model: Model, codebook: Broadcast) -> DataFrame:
-    """The n-grams of two or more tokens that occur more than once, with ``length`` and ``count``.
-
-    Each block sends an n-gram once, to a shard chosen by all its words, so none becomes hot.
-    """
-    shards = shard_count(texts.sparkSession, model.tokens)
-    columns = [*_words(model.order), "length", "count"]
-
-    def per_block(batches: Batches) -> Batches:
-        for block in blocks(batches):
-            tokens, lengths = tokenise(block["text"])
-            longest = paths_of(codes_of(tokens, codebook.value), lengths, model.order)
-            for length in range(2, model.order + 1):
-                paths = longest[:length].compress(longest[length - 1] != ABSENT, axis=1)
-                hashes, distinct, counts = _summed(paths, np.ones(paths.shape[1], np.int8))
-                targets = shard_of(hashes, shards) + (length - 2) * shards
-                yield scatter(targets, counts, *paths.take(distinct, axis=1))
-
-    def per_shard(_: int, rows: np.ndarray) -> pa.RecordBatch:
-        paths = rows[1:]
-        _, distinct, counts = _summed(paths, rows[0])
-        repeated = np.full((len(columns), np.count_nonzero(counts > 1)), ABSENT)
-        repeated[: len(paths)] = paths.take(distinct[counts > 1], axis=1)
-        repeated[-2], repeated[-1] = len(paths), counts[counts > 1]
-        return pa.record_batch(list(repeated), names=columns)
-
-    schema = ", ".join(f"{column} long" for column in columns)
-    return gather(texts.mapInArrow(per_block, PACKETS), per_shard, schema)
-
-
-def _key(words: list[str]) -> Column:
-    """Several words as one number, by which Spark can sort far faster than by all of them."""
-    return F.xxhash64(*words).alias("key")
-
-
-def _with_mass_kept(contexts: DataFrame, longer: DataFrame, length: int) -> DataFrame:
-    """``contexts`` with ``kept``: the discounted counts of all that follow each of them."""
-    kept = longer.groupBy(_key(_words(length + 1)[1:])).agg(F.expr("sum(count - 1) AS kept"))
-    keyed = contexts.select("*", _key(_words(length)))
-    return keyed.join(kept, "key", "left").drop("key").fillna({"kept": 0})
-
-
-def _with_context(ngrams: DataFrame, contexts: DataFrame, length: int) -> DataFrame:
-    """``ngrams`` with the count and the kept mass of a context that the codebook lacks."""
-    is_listed = F.col("w1") < FIRST_RARE_CODE if length == 2 else F.lit(False)
-    followed = contexts.filter(F.col("kept") > 0).select(_key(_words(length - 1)), "count", "kept")
-    keyed = ngrams.filter(~is_listed).select("*", _key(_words(length)[1:]))
-    joined = keyed.join(followed.toDF("key", "context_count", "context_kept"), "key")
-    return ngrams.filter(is_listed).unionByName(joined, allowMissingColumns=True)
-
-
-def _with_rare_counts(bigrams: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``bigrams`` with the ``word_count`` of a predicted word that the codebook lacks."""
-    rare = F.col("w0") >= FIRST_RARE_CODE
-    counts = vocabulary.filter(rare).select("w0", F.col("count").alias("word_count"))
-    joined = bigrams.filter(rare).join(counts, "w0")
-    return bigrams.filter(~rare).unionByName(joined, allowMissingColumns=True)
-
-
-def _nodes(unigrams: DataFrame, ngrams: DataFrame, model: Model) -> DataFrame:
-    """Each stored n-gram with the counts that its estimates need. This writes the vocabulary."""
-
-    def of_length(length: int) -> DataFrame:
-        return ngrams.filter(F.col("length") == length).select(*_words(length), "count")
-
-    contexts = materialised(_with_mass_kept(unigrams, of_length(2), 1), model.vocabulary_folder)
-    levels = []
-    for length in range(2, model.order + 1):
-        level = _with_rare_counts(of_length(2), contexts) if length == 2 else of_length(length)
-        if length < model.order:
-            level = materialised(_with_mass_kept(level, of_length(length + 1), length))
-        else:
-            level = level.withColumn("kept", F.lit(0).cast("long"))
-        levels.append(_with_context(level, contexts, length))
-        contexts = level
-    nodes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
-    counts = ["count", "kept", "context_count", "context_kept", "word_count"]
-    return nodes.fillna(0, counts).fillna(ABSENT).select(*_words(model.order), *counts)
-
-
-def _estimates(rows: np.ndarray, model: Model, codebook: pd.DataFrame) -> Estimates:
-    """Smooth the counts of some nodes. Those of frequent words come from the codebook."""
-    count, kept, context_count, context_kept, word_count = rows[model.order :]
-
-    def listed(codes: np.ndarray, figure: str) -> np.ndarray:
-        return np.pad(codebook[figure].to_numpy(), (0, 1)).take(codes, mode="clip")
-
-    word_count = np.where(word_count == 0, listed(rows[0], "count"), word_count)
-    context_kept = np.where(context_count == 0, listed(rows[1], "kept"), context_kept)
-    context_count = np.where(context_count == 0, listed(rows[1], "count"), context_count)
-    return Estimates(
+    @F.arrow_udf("long")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ranks = ranks_in(codebook.value)
+        return (pa.array(codes_of(words.to_numpy(), ranks)) for words in batches)
+
+    single = totals.filter(F.col("w1") == ABSENT) if "w1" in totals.columns else totals
+    coded = counts.withColumn("w0", code("word"))
+    return coded.join(single.select("w0", "kept"), "w0", "left").fillna({"kept": 0})
+
+
+def _smoothed(nodes: np.ndarray, model: Model, codebook: pa.Table) -> tuple[np.ndarray, Estimates]:
+    """The path of each n-gram among the nodes, and the estimates from its summed figures."""
+    order, starts = counting.grouped(nodes[: model.order])
+    counted = np.add.reduceat(nodes[model.order][order], starts) > 0
+    paths = nodes[: model.order].take(order[starts[counted]], axis=1)
+    count, kept, context_count, context_kept, word_count = (
+        np.add.reduceat(figure[order], starts)[counted] for figure in nodes[model.order :]
+    )
+    frequent = paths[0] < FIRST_RARE_CODE
+    word_count[frequent] = codebook["count"].to_numpy()[paths[0, frequent]]
+    return paths, Estimates(
         direct=(count - 1) / context_count,
         context_backoff=(context_count - context_kept) / context_count,
         own_backoff=(count - kept) / count,
@@ -154,34 +58,35 @@ def _estimates(rows: np.ndarray, model: Model, codebook: pd.DataFrame) -> Estima
     )
 
 
-def _write_tries(nodes: DataFrame, model: Model) -> None:
-    """Deal the nodes out to their tries, each of which one task builds and stores."""
-    spark = nodes.sparkSession
-    prefix = model.trie_prefix(spark)
-    vocabulary = spark.read.parquet(model.vocabulary_folder).drop("w0")
-    codebook = broadcast_codebook(vocabulary, model.codebook_floor)
+def _write_tries(packed: DataFrame, rows: DataFrame, model: Model, codebook: Broadcast) -> None:
+    """Deal nodes, in packets and in rows, out to their tries. One task builds and stores each."""
+    spark = rows.sparkSession
+    prefix, n_columns = model.trie_prefix(spark), len(rows.columns)
 
-    def deal(batches: Batches) -> Batches:
+    def deal_packed(batches: Batches) -> Batches:
+        for nodes in portions(packet for *_, packet in rows_of(batches)):
+            yield scatter(trie_of(nodes, model.tries), *nodes)
+
+    def deal_rows(batches: Batches) -> Batches:
         for batch in rebatched(batches, rows=500_000):
-            columns = [column.to_numpy() for column in batch.columns]
-            yield scatter(trie_of(columns, model.tries), *columns)
+            nodes = [column.to_numpy() for column in batch.columns]
+            yield scatter(trie_of(nodes, model.tries), *nodes)
 
     def summon(batches: Batches) -> Batches:
-        """A row without a path for every trie, so that even an empty one gets its file."""
+        """A node without a count for every trie, so that even an empty one gets its file."""
         for batch in batches:
-            yield scatter(batch["id"].to_numpy(), *np.full((n_columns, len(batch)), ABSENT))
+            yield scatter(batch["id"].to_numpy(), *np.zeros((n_columns, len(batch)), np.int64))
 
-    def build(number: int, rows: np.ndarray) -> pa.RecordBatch:
-        rows = rows.compress(rows[0] != ABSENT, axis=1)
-        trie = Trie.of(rows[: model.order], _estimates(rows, model, codebook.value))
-        trie.write(f"{prefix}{number}")
+    def build(number: int, nodes: np.ndarray) -> pa.RecordBatch:
+        Trie.of(*_smoothed(nodes, model, codebook.value)).write(f"{prefix}{number}")
         return pa.record_batch({"trie": [number]})
 
-    n_columns = len(nodes.columns)
-    summons = spark.range(model.tries, numPartitions=1).mapInArrow(summon, PACKETS)
-    packets = nodes.mapInArrow(deal, PACKETS).union(summons)
+    packets = (
+        map_batches(packed, deal_packed, PACKETS)
+        .union(map_batches(rows, deal_rows, PACKETS))
+        .union(spark.range(model.tries, numPartitions=1).mapInArrow(summon, PACKETS))
+    )
     materialised(gather(packets, build, "trie long"), f"{model.folder}/built")
-    codebook.unpersist()
 
 
 def train(
@@ -190,32 +95,34 @@ def train(
     order: int = 3,
     codebook_size: int = 1 << 20,
     nodes_per_trie: int = 750_000,
+    hot_count: int = 300_000,
 ) -> Model:
     """Learn from all whole texts of ``docs``, and store the model in a new, shared ``folder``.
 
     A text is its lower-cased words and one end token; a null or empty text is that token alone.
-    Repeated rows count as often as they occur. With no rows at all, every word is unknown. Words and
-    n-grams are told apart by 64-bit hashes. The last two parameters bound what is broadcast and what
-    a task builds at once; neither changes a score.
+    Repeated rows count as often as they occur. With no rows at all, every word is unknown. Words
+    and n-grams are told apart by 64-bit hashes. The last three parameters bound what is broadcast,
+    what a task builds at once and what one context may bring to a task; none changes a score.
     """
     if order < 2:
         raise ValueError("The order must be at least 2")
     spark = docs.sparkSession
     texts = docs.select(utf8().alias("text"))
 
-    counts = materialised(_count_words(texts))
+    counts = materialised(counting.count_words(texts))
     tokens, words = counts.agg(F.sum("count"), F.count("*")).first()
     floor = codebook_floor(counts, codebook_size)
     codebook = broadcast_codebook(counts, floor)
     model = Model(folder or fresh_folder(spark), order, tokens or 0, words, floor, tries=0)
 
-    @F.arrow_udf("long")
-    def code(word: pa.Array) -> pa.Array:
-        return pa.array(codes_of(word.to_numpy(), codebook.value))
+    piles = materialised(counting.count_ngrams(texts, model, codebook, hot_count))
+    totals = materialised(counting.context_totals(piles, order))
+    vocabulary = materialised(_vocabulary(counts, totals, codebook), model.vocabulary_folder)
 
-    ngrams = materialised(_count_ngrams(texts, model, codebook))
-    model = model._replace(tries=ngrams.count() // nodes_per_trie + 1)
-    _write_tries(_nodes(counts.withColumn("w0", code("word")), ngrams, model), model)
+    (nodes,) = piles.agg(F.sum("rows")).first()
+    model = model._replace(tries=(nodes or 0) // nodes_per_trie + 1)
+    completed = counting.completed_nodes(piles, totals, vocabulary, order)
+    _write_tries(piles.filter(F.col("shard") == counting.SETTLED), completed, model, codebook)
     codebook.unpersist()
     model.publish(spark)
     return model

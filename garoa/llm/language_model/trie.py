@@ -2,7 +2,8 @@
 
 A level lists its nodes by parent and word. Each word is stored as a step up from the last value
 before its parent's range, which makes the whole level one rising sequence, as the pointers to those
-ranges are. See Pibiri and Venturini, "Efficient data structures for massive n-gram datasets" (2017).
+ranges are. See Pibiri and Venturini, "Efficient data structures for massive n-gram datasets"
+(2017).
 """
 
 from collections.abc import Sequence
@@ -78,7 +79,7 @@ class Trie(NamedTuple):
 
     @classmethod
     def of(cls, paths: np.ndarray, estimates: Estimates) -> Self:
-        """Build from one column of ``paths`` per n-gram. Every n-gram's parent must be there too."""
+        """Build from one column of ``paths`` per n-gram. Each one's parent must be there too."""
         alphabet = pd.Index(np.sort(pd.unique(paths[paths != ABSENT])))
         lengths = (paths != ABSENT).sum(axis=0)
         rows, node = np.arange(len(lengths)), alphabet.get_indexer(paths[0])
@@ -103,18 +104,18 @@ class Trie(NamedTuple):
         return cls(alphabet, unigrams, levels)
 
     def gains(self, paths: np.ndarray) -> np.ndarray:
-        """By how many steps each token's longest match changes a text's score from the unigrams'."""
+        """By how many steps each token's longest match changes the unigrams' score."""
         gain = np.zeros(paths.shape[1], np.int64)
         node = self.alphabet.get_indexer(paths[0])
         rows = np.flatnonzero(node >= 0)
         node, above = node[rows], self.chance
         for level, context in zip(self.levels, paths[1:]):
             word = self.alphabet.get_indexer(context[rows])
-            known = word >= 0
+            known = np.flatnonzero(word >= 0)
             rows, node = rows[known], node[known]
             keys, asked = np.unique(node * len(self.alphabet) + word[known], return_inverse=True)
             child = level.find(*np.divmod(keys, len(self.alphabet)))[asked]
-            found = child >= 0
+            found = np.flatnonzero(child >= 0)
             rows, parent, node = rows[found], node[found], child[found]
             gain[rows] += level.chance[node].astype(np.int64) - above[parent] + level.backoff[node]
             above = level.chance

@@ -5,7 +5,7 @@ rows that it has for one shard into a single value, and Spark shuffles and group
 of shards follows the data, which keeps each within a task's memory.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -13,13 +13,14 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from garoa.llm.arrays import offsets_of, run_starts
+from garoa.llm.arrays import Batches, map_batches, offsets_of, release_memory, rows_of, run_starts
 from garoa.session import shuffle_partitions
 
-PACKETS = "shard long, packet binary"
+PACKETS = "shard long, rows long, packet binary"
 ROWS_PER_SHARD = 1_250_000
 
-_SCHEMA = pa.schema({"shard": pa.int64(), "packet": pa.binary()})
+_ROWS_PER_PORTION = 400_000
+_SCHEMA = pa.schema({"shard": pa.int64(), "rows": pa.int64(), "packet": pa.binary()})
 
 # Numbers that need more than three bytes are listed apart, and this mark stands in their place.
 _OUTLIER = (1 << 24) - 1
@@ -60,7 +61,7 @@ def _pack(columns: Sequence[np.ndarray], compressor: zstandard.ZstdCompressor) -
     return b"".join([np.array(header, np.int64).tobytes(), *apart, *body, stream.flush()])
 
 
-def packed_rows(packet: bytes) -> int:
+def _packed_rows(packet: bytes) -> int:
     """How many rows a packet holds."""
     return int(np.frombuffer(packet, np.int64, 2)[1])
 
@@ -85,7 +86,7 @@ def _unpack_into(columns: np.ndarray, packet: bytes, zstd: zstandard.ZstdDecompr
 def unpack(packets: Sequence[bytes]) -> np.ndarray:
     """The rows of one or more packets, as an array of their columns."""
     n_columns = int(np.frombuffer(packets[0], np.int64, 1)[0])
-    offsets = offsets_of([packed_rows(packet) for packet in packets]).tolist()
+    offsets = offsets_of([_packed_rows(packet) for packet in packets]).tolist()
     columns = np.zeros((n_columns, offsets[-1]), np.int64)
     decompressor = zstandard.ZstdDecompressor()
     for packet, (start, stop) in zip(packets, pairwise(offsets)):
@@ -93,8 +94,21 @@ def unpack(packets: Sequence[bytes]) -> np.ndarray:
     return columns
 
 
+def portions(packets: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """``unpack`` any number of packets, as many at a time as are worth a pass."""
+    held, rows = [], 0
+    for packet in packets:
+        held.append(packet)
+        rows += _packed_rows(packet)
+        if rows >= _ROWS_PER_PORTION:
+            yield unpack(held)
+            held, rows = [], 0
+    if held:
+        yield unpack(held)
+
+
 def scatter(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One packet for each shard, holding the rows of ``int64`` ``columns`` that are bound for it."""
+    """One packet per shard, holding the rows of ``int64`` ``columns`` that are bound for it."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     shards, columns = shards[order], [column[order] for column in columns]
     starts = run_starts(shards)
@@ -103,7 +117,8 @@ def scatter(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         _pack([column[start:stop] for column in columns], compressor)
         for start, stop in pairwise([*starts.tolist(), len(shards)])
     ]
-    return pa.record_batch([shards[starts], packets], schema=_SCHEMA)
+    rows = np.diff(starts, append=len(shards))
+    return pa.record_batch([shards[starts], rows, packets], schema=_SCHEMA)
 
 
 def gather(
@@ -113,6 +128,17 @@ def gather(
 
     def one_shard(group: pa.Table) -> pa.Table:
         reduced = reduce(group["shard"][0].as_py(), unpack(group["packet"].to_pylist()))
+        release_memory()
         return pa.Table.from_batches([reduced])
 
     return packets.groupBy("shard").applyInArrow(one_shard, schema)
+
+
+def as_rows(packets: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The packed rows as ordinary ones, under the given column names."""
+
+    def unpacked(batches: Batches) -> Batches:
+        for columns in portions(packet for *_, packet in rows_of(batches)):
+            yield pa.record_batch(list(columns), names=names)
+
+    return map_batches(packets, unpacked, ", ".join(f"{name} long" for name in names))

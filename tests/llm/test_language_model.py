@@ -83,7 +83,8 @@ def test_rare_words_and_many_tries_score_alike_from_a_stored_model(spark, tmp_pa
     rng = random.Random(order)
     learnt = [*ODD_TEXTS, *ODD_TEXTS, *(prose(rng, 80, vocabulary=12) for _ in range(60))]
     folder = str(tmp_path / "a model")
-    train(documents(spark, enumerate(learnt)), folder, order, codebook_size=13, nodes_per_trie=40)
+    limits = {"codebook_size": 13, "nodes_per_trie": 40, "hot_count": 400}
+    train(documents(spark, enumerate(learnt)), folder, order, **limits)
     model = Model.load(spark, folder)
     assert model.tries > 3 and model.codebook_floor > 2
 
