@@ -25,6 +25,7 @@ from garoa.plans.hourly import HourlyRun
 from garoa.plans.transform import in_metric_units, stage_delivery, to_readings
 from garoa.quality.readings import breaks_a_rule
 from garoa.schemas import READING
+from garoa.session import concurrently
 from garoa.sources.database import Database, DatabaseTable, in_process_database
 from garoa.sources.dataset import TABLES, read_observations, read_table, split_at
 from garoa.sources.documents import keep_latest_documents, read_documents
@@ -59,9 +60,15 @@ def _upserted(layout: Layout, rows: DataFrame) -> DataFrame:
 def hourly_run_end_to_end(spark: SparkSession, dataset: str) -> DataFrame:
     """The five gold tables after one run has fetched every request on top of the history."""
     warehouse = Warehouse.scratch(spark)
-    load.adopt_history(warehouse.table(load.SILVER), read_observations(spark, dataset))
     run = HourlyRun(warehouse, "run-1", retry_delay=NO_DELAY)
-    run.collect(read_table(spark, dataset, "api_requests"), _recorded_service(spark, dataset))
+    requests = read_table(spark, dataset, "api_requests")
+    # The history need only be in place by the load.
+    concurrently(
+        spark,
+        lambda: load.adopt_history(warehouse.table(load.SILVER), read_observations(spark, dataset)),
+        lambda: run.extract(requests, _recorded_service(spark, dataset)),
+    )
+    run.finish()
     return gold.stacked(warehouse)
 
 

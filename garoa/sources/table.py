@@ -333,7 +333,9 @@ class Table:
             rows = rows.withColumn("id", F.coalesce("id", _unique_number() + (id_floor + 1)))
         write = uuid.uuid4().hex
         folder = self.location / f"data/{write}"
-        rows.write.partitionBy("period").parquet(folder.path)
+        # It is the version file that marks a write as finished.
+        unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        unmarked.partitionBy("period").parquet(folder.path)
         return [f"{write}/{period}" for period in folder.children()]
 
 
