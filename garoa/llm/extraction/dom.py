@@ -183,7 +183,9 @@ def parse(html: str) -> Element:
     html = re.sub(r"&#\d{12,}", "&#0", html)
     builder = _TreeBuilder()
     builder.feed(html)
-    builder.close()
+    # A tag that never ends is no text, and closing would search for its end again at every "<".
+    if not re.match("<[A-Za-z!/?]", builder.rawdata):
+        builder.close()
     while len(builder.open) > 1:
         builder.close_element()
     builder.end_block()

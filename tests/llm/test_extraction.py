@@ -84,12 +84,13 @@ def test_a_lone_page_and_copies_of_it_keep_their_article():
         ("<article>a<ul><li>b<li>c</ul>d<table><tr><td>e<td>f</table>", "\n\n".join("abcdef")),
         ("<nav>menu</nav><div class=ad>buy</div><article></article>", ""),
         ("plain text", "plain text"),
+        ("cut off" + '<a b="' * 20_000, "cut off"),
         ("<div id=a><h1>t</h1><div>one</div><div>two more</div></div>", "t\n\none\n\ntwo more"),
         ("<article><p>news<article><p>a much longer reply</article></article>", "news"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<h2>a</h2><p>b</p>" * 2000, "\n\n".join("ab" * 2000)),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_awkward_markup(markup, text):
     assert extracted(markup, markup) == [text, text]
