@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from garoa.functions.clock import HOUR, UTC, date_of, hour_of, slot
+from garoa.functions.clock import UTC, date_of, hour_of
 from garoa.functions.labels import STABLE_HPA, trend_label
 from garoa.functions.limits import filled
 from garoa.functions.numeric import absolute_gap, percent, round_half_up
@@ -36,15 +36,16 @@ def temperature_figures() -> list[Column]:
     ]
 
 
-def amplitude_figures(
-    zone: str = UTC, high: str = "temperatura", low: str = "temperatura"
-) -> list[Column]:
+def amplitude_figures(zone: str = UTC) -> list[Column]:
+    """The figures of ``thermal_amplitude``, for a pass that sorts its readings anyway."""
+    hottest_at = at_highest("coletado_em", "temperatura", "coletado_em")
+    coldest_at = at_lowest("coletado_em", "temperatura", "coletado_em")
     return [
-        (F.max(high) - F.min(low)).alias("amplitude"),
-        hour_of(at_highest("coletado_em", high, "coletado_em"), zone).alias("hora_mais_quente"),
-        F.max(high).alias("temp_mais_quente"),
-        hour_of(at_lowest("coletado_em", low, "coletado_em"), zone).alias("hora_mais_fria"),
-        F.min(low).alias("temp_mais_fria"),
+        (F.max("temperatura") - F.min("temperatura")).alias("amplitude"),
+        hour_of(hottest_at, zone).alias("hora_mais_quente"),
+        F.max("temperatura").alias("temp_mais_quente"),
+        hour_of(coldest_at, zone).alias("hora_mais_fria"),
+        F.min("temperatura").alias("temp_mais_fria"),
     ]
 
 
@@ -72,23 +73,31 @@ def thermal_amplitude(
 ) -> DataFrame:
     """The temperature range per city and day, with the first hours to reach its ends.
 
-    Picking an hour takes a sort, so readings are first reduced to each hour's extremes by hashing.
+    Picking a reading would take a sort. Keeping each hour's extremes, as plain numbers, does not.
     With ``nulls_first``, the first reading without a temperature gives the hottest hour.
     """
-    unmeasured = F.when(F.isnull("temperatura") & F.lit(nulls_first), F.col("coletado_em"))
-    hours = (
-        readings.filter(filled("coletado_em"))
-        .groupBy(*city, slot("coletado_em", HOUR), hour_of("coletado_em", zone))
-        .agg(
-            F.min("coletado_em").alias("coletado_em"),
-            F.min(unmeasured).alias("unmeasured"),
-            F.max("temperatura").alias("high"),
-            F.min("temperatura").alias("low"),
-        )
+
+    def by_hour(extreme: str) -> Column:
+        hours = (f"{extreme}(temperatura) FILTER (WHERE hora = {hour})" for hour in range(24))
+        return F.expr(f"array({', '.join(hours)})")
+
+    def first_hour(hourly: str, value: Column) -> Column:
+        return F.coalesce(F.array_position(hourly, value).cast("int") - 1, F.col("unmeasured"))
+
+    unmeasured = F.min(F.when(F.isnull("temperatura"), F.col("hora"))).alias("unmeasured")
+    figures = [by_hour("max").alias("highs"), by_hour("min").alias("lows"), unmeasured]
+    timed = readings.withColumn("hora", hour_of("coletado_em", zone))
+    high, low = F.array_max("highs"), F.array_min("lows")
+    hottest = first_hour("highs", high)
+    return per_city_day(timed, figures, zone, city).select(
+        *city,
+        "data",
+        (high - low).alias("amplitude"),
+        (F.coalesce("unmeasured", hottest) if nulls_first else hottest).alias("hora_mais_quente"),
+        high.alias("temp_mais_quente"),
+        first_hour("lows", low).alias("hora_mais_fria"),
+        low.alias("temp_mais_fria"),
     )
-    first_gap = hour_of(F.min("unmeasured"), zone).alias("gap")
-    days = per_city_day(hours, [*amplitude_figures(zone, "high", "low"), first_gap], zone, city)
-    return days.withColumn("hora_mais_quente", F.coalesce("gap", "hora_mais_quente")).drop("gap")
 
 
 def feels_like_divergence(

@@ -35,7 +35,9 @@ def test_row_by_row_work_needs_no_shuffle_and_no_python(spark, dataset, plan_of,
     assert used <= {"Scan", "ColumnarToRow", "Project"}
 
 
-@pytest.mark.parametrize("mart", [marts.daily_temperature, marts.feels_like_divergence])
+@pytest.mark.parametrize(
+    "mart", [marts.daily_temperature, marts.thermal_amplitude, marts.feels_like_divergence]
+)
 def test_a_daily_table_is_one_pruned_scan_and_one_shuffle(spark, dataset, plan_of, mart):
     plan = plan_of(mart(read_observations(spark, dataset)))
     assert [operators(plan).count(name) for name in ("Scan", "Exchange")] == [1, 1]
@@ -43,11 +45,9 @@ def test_a_daily_table_is_one_pruned_scan_and_one_shuffle(spark, dataset, plan_o
     assert "humidity" not in plan
 
 
-def test_the_amplitude_sorts_hours_and_not_readings(spark, dataset, plan_of):
+def test_the_amplitude_sorts_nothing(spark, dataset, plan_of):
     plan = plan_of(marts.thermal_amplitude(read_observations(spark, dataset)))
-    steps = [name for name in operators(plan) if name in ("Scan", "HashAggregate", "Sort")]
-    assert steps == ["Scan", "HashAggregate", "HashAggregate", "Sort", "Sort"]
-    assert "PushedFilters: [IsNotNull(coletado_em)]" in plan and "humidity" not in plan
+    assert not {"Sort", "SortAggregate"} & set(operators(plan))
 
 
 @pytest.mark.parametrize(
