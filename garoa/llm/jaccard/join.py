@@ -12,6 +12,7 @@ from garoa.llm.jaccard.prefix_tree import link_tile
 from garoa.llm.storage import materialised
 from garoa.llm.texts import ids_and_bytes
 from garoa.operators.components import merge_linked
+from garoa.session import shuffle_partitions
 
 
 class Limits(NamedTuple):
@@ -34,8 +35,8 @@ def _with_wording(docs: DataFrame) -> DataFrame:
     return ids_and_bytes(docs).withColumn("wording", wording.asNondeterministic()("text"))
 
 
-def _links(candidates: DataFrame, min_percent: int, limits: Limits) -> DataFrame:
-    """Send each set to the homes of its prefix, and link it there.
+def link_sets(candidates: DataFrame, min_percent: int, limits: Limits) -> DataFrame:
+    """Send each of the ``ordered_sets`` to the homes of its prefix, and link it there.
 
     A crowded home is cut into blocks, and each pair of blocks is a tile with a tree of its own.
     """
@@ -52,6 +53,9 @@ def _links(candidates: DataFrame, min_percent: int, limits: Limits) -> DataFrame
         .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns(pair)
+        # Left to itself, Spark would keep all tiles where the join by home has put them, or merge
+        # them for being small in bytes.
+        .repartition(shuffle_partitions(candidates.sparkSession), "home", *pair)
         .groupBy("home", *pair)
         .applyInArrow(
             lambda tile: link_tile(tile, min_percent), "set_id long, leader long, n_links long"
@@ -74,8 +78,8 @@ def near_duplicates(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
-    A document's set holds its distinct runs of ``shingle_words`` lower-cased words, as 64-bit hashes;
-    a shorter text is one shingle. Two documents link if their intersection is at least
+    A document's set holds its distinct runs of ``shingle_words`` lower-cased words, as 64-bit
+    hashes; a shorter text is one shingle. Two documents link if their intersection is at least
     ``min_percent`` of their union. ``component_id`` is the lowest id that links lead to, and
     ``n_links`` the number of other rows linked directly. No candidate is ever left out.
 
@@ -96,7 +100,7 @@ def near_duplicates(
     )
     sets = materialised(measure_sets(texts, shingle_words))
     candidates = ordered_sets(texts, sets, shingle_words, min_percent, limits.hot_holders)
-    links = materialised(_links(materialised(candidates), min_percent, limits))
+    links = materialised(link_sets(materialised(candidates), min_percent, limits))
 
     # Written out, this is a plain side of the last join, which lets Spark split a hot wording.
     wordings = materialised(sets.drop("common").join(_classes(sets, links), "wording", "left"))

@@ -1,9 +1,10 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
 
-from garoa.llm.jaccard.join import Limits, near_duplicates
+from garoa.llm.jaccard.join import Limits, link_sets, near_duplicates
 from garoa.llm.queries import near_duplicate_classes
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, words_of
 from tests.support import assert_rows, components, tuples
@@ -71,3 +72,10 @@ def test_the_threshold_is_inclusive_and_odd_ids_link_too(spark):
         [(1, 20, 1, 2), (2, 17, 1, 2), (None, 17, 1, 2), (3, 16, 3, 0), (5, 0, 5, 0)]
         + [(4, 2, 4, 1)] * 2,
     )
+
+
+def test_the_tiles_of_one_home_go_to_different_tasks(spark, capsys):
+    lists = (f"array(id) AS {name}" for name in ("atoms", "weights", "homes"))
+    candidates = spark.range(9).selectExpr("id AS set_id", "id AS size", "id AS copies", *lists)
+    link_sets(candidates, 80, Limits()).explain()
+    assert re.search(r"hashpartitioning\(home\S+ low_block\S+ high_block", capsys.readouterr().out)
