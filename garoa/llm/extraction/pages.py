@@ -1,47 +1,100 @@
 """Bringing pages of one host together, in cohorts that are small whatever the host's size."""
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby, starmap
+from operator import attrgetter
+from typing import NamedTuple
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from garoa.llm.arrays import Batches, rows_of
 from garoa.llm.extraction.dom import parse
 from garoa.llm.extraction.wrapper import main_texts
 from garoa.llm.storage import materialised
-from garoa.llm.texts import utf8
+from garoa.llm.texts import blocks, utf8
 from garoa.llm.urls import host_of
 
+_ARTICLE = pa.schema({"page_id": pa.int64(), "url": pa.binary(), "text": pa.string()})
+
+
+class Page(NamedTuple):
+    """A page, with the number of the ``share`` of its host that it was dealt to."""
+
+    share: int
+    page_id: int | None
+    url: bytes | None
+    html: bytes
+
+
+def cohorts_of(pages: Iterable[Page], cohort_pages: int, cohort_bytes: int) -> Iterator[list[Page]]:
+    """Cut each share where it reaches either limit. What is left over joins its last cohort."""
+    for _, share in groupby(pages, attrgetter("share")):
+        full, filling, size = [], [], 0
+        for page in share:
+            filling.append(page)
+            size += len(page.html)
+            if len(filling) >= cohort_pages or size >= cohort_bytes:
+                if full:
+                    yield full
+                full, filling, size = filling, [], 0
+        yield full + filling
+
 
-def _extract_cohort(cohort: pa.Table) -> pa.Table:
-    cohort = cohort.sort_by([(name, "ascending") for name in ("page_id", "url", "html")])
-    texts = main_texts([parse(html.as_py().decode(errors="replace")) for html in cohort["html"]])
-    return cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+def _articles(cohort: list[Page]) -> pa.RecordBatch:
+    _, page_ids, urls, htmls = zip(*cohort)
+    texts = main_texts([parse(html.decode(errors="replace")) for html in htmls])
+    return pa.record_batch([page_ids, urls, texts], schema=_ARTICLE)
+
+
+def split_hosts(loads: DataFrame, max_hosts: int) -> DataFrame:
+    """Into how many ``shares`` to deal each ``host`` whose ``load``, in cohorts, is large.
+
+    A share is at least one part in ``max_hosts`` of the whole load, so fewer hosts exceed it.
+    """
+    (whole,) = loads.agg(F.sum("load")).first()
+    shares = F.ceil(F.col("load") / max((whole or 0) / max_hosts, 1))
+    return loads.select("host", shares.alias("shares")).filter(F.col("shares") > 1)
 
 
 def extract_main_text(
-    pages: DataFrame, cohort_pages: int = 64, cohort_bytes: int = 8 << 20
+    pages: DataFrame,
+    cohort_pages: int = 64,
+    cohort_bytes: int = 8 << 20,
+    max_split_hosts: int = 1 << 20,
 ) -> DataFrame:
     """For every row: ``page_id``, ``url``, the article's ``text`` and its ``n_chars``.
 
-    A host's pages are dealt by hash into cohorts of about ``cohort_pages`` pages or
-    ``cohort_bytes``. Each cohort induces wrappers from all its pages and reads them off at once, so
-    every page is shuffled and parsed once. A page that is alone on its host is judged by its
-    markup.
+    A host's pages are cut into cohorts of about ``cohort_pages`` pages or ``cohort_bytes``. Each
+    cohort induces wrappers from all its pages and reads them off at once, so every page is shuffled
+    and parsed once. Large hosts are first dealt over many tasks, by a broadcast list of two numbers
+    for at most ``max_split_hosts`` of them. A page alone on its host is judged by its markup.
 
     Null markup, or markup without an article, gives an empty text. Pages without a host count as
     one host. Repeated rows and copies of an article keep their text.
     """
-    rows = pages.select("page_id", "url", host_of("url").alias("host"), utf8("html").alias("html"))
+
+    def extract(batches: Batches) -> Batches:
+        in_order = starmap(Page, rows_of(blocks(batches, "html")))
+        return map(_articles, cohorts_of(in_order, cohort_pages, cohort_bytes))
+
+    rows = pages.select(
+        F.xxhash64(host_of("url")).alias("host"),
+        F.col("page_id").cast("long"),
+        F.col("url").cast("binary"),
+        utf8("html").alias("html"),
+    )
     load = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
-    sizes = rows.groupBy("host").agg(F.ceil(load).alias("cohorts"))
-    # Spark broadcasts this table if its files are small, and otherwise splits the hot hosts' join.
-    large_hosts = materialised(sizes.filter(F.col("cohorts") > 1))
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
+    loads = materialised(rows.groupBy("host").agg(load.alias("load")))
+    lot = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shares", F.lit(1)))
     return (
-        rows.join(large_hosts, "host", "left")
-        .withColumn("cohort", cohort)
-        # Left to itself, Spark would keep all cohorts where a join by host has put them.
-        .repartition("host", "cohort")
-        .groupBy("host", "cohort")
-        .applyInArrow(_extract_cohort, f"{rows.drop('host', 'html').schema.toDDL()}, text string")
-        .withColumn("n_chars", F.length("text").cast("long"))
+        rows.join(F.broadcast(split_hosts(loads, max_split_hosts)), "host", "left")
+        .withColumn("share", F.xxhash64("host", lot))
+        .select(*Page._fields)
+        .repartition("share")
+        .sortWithinPartitions(*Page._fields)
+        .mapInArrow(extract, from_arrow_schema(_ARTICLE))
+        .withColumns({"url": F.col("url").cast("string"), "n_chars": F.length("text").cast("long")})
     )

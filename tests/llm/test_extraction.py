@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from garoa.llm.extraction.dom import parse
-from garoa.llm.extraction.pages import extract_main_text
+from garoa.llm.extraction.pages import Page, cohorts_of, extract_main_text, split_hosts
 from garoa.llm.extraction.wrapper import main_texts
 from garoa.llm.queries import page_texts
 from tests.llm.support import edited, pages, prose
@@ -115,9 +115,23 @@ def test_the_dataset_gives_the_blocks_of_its_articles(spark, dataset):
     assert_rows(tuples(page_texts(spark, dataset)), expected)
 
 
-def test_a_large_host_is_split_and_odd_rows_stay(spark):
+def test_cohorts_stay_small_and_keep_shares_apart():
+    def run(share, count, size):
+        return [Page(share, None, None, b"x" * size)] * count
+
+    given = run(1, 35, size=1) + run(2, 1, size=0) + run(3, 5, size=60) + run(4, 10, size=1)
+    assert list(map(len, cohorts_of(given, 10, 100))) == [10, 10, 15, 1, 2, 3, 10]
+
+
+def test_the_list_of_split_hosts_does_not_grow_with_the_crawl(spark):
+    loads = spark.range(1001).selectExpr("id AS host", "IF(id = 0, 5000, 10) AS load")
+    assert tuples(split_hosts(loads, max_hosts=30)) == [(0, 10)]
+
+
+@pytest.mark.parametrize("max_split_hosts", [1, 1000])
+def test_a_large_host_is_split_and_odd_rows_stay(spark, max_split_hosts):
     made = [(n, f"http://a.example/{n}", *p) for n, p in enumerate(site("meaningless names", 100))]
     made += [(None, None, None, ""), *[(-1, "nowhere", "<p>twice", "twice")] * 2]
-    texts = extract_main_text(pages(spark, made), cohort_pages=20)
+    texts = extract_main_text(pages(spark, made), cohort_pages=20, max_split_hosts=max_split_hosts)
     assert_rows(tuples(texts, "page_id", "url", "text"), [(*row[:2], row[3]) for row in made])
     assert extract_main_text(pages(spark, [])).isEmpty()
