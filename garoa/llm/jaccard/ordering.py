@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garoa.llm.arrays import fingerprint, offsets_of, places_within, rebatched, run_starts
-from garoa.llm.packets import PACKETS, gather, scatter, shard_count, shard_of
+from garoa.llm.packets import PACKETS, Route, shard_count, shard_of
 from garoa.llm.texts import blocks, word_fingerprints
 
 Batches = Iterator[pa.RecordBatch]
@@ -173,10 +173,10 @@ def ordered_sets(
     """
     (all_shingles,) = sets.agg(F.sum("size")).first()
     shards = shard_count(texts.sparkSession, all_shingles or 0)
-    hot = _broadcast_hot(sets, hot_holders)
+    route, hot = Route.to(shards), _broadcast_hot(sets, hot_holders)
 
     def by_set(rows: np.ndarray) -> pa.RecordBatch:
-        return scatter(shard_of(fingerprint(rows[0]), shards), *rows)
+        return route.send(shard_of(fingerprint(rows[0]), shards), *rows)
 
     def post(batches: Batches) -> Batches:
         for block in blocks(batches):
@@ -185,17 +185,17 @@ def ordered_sets(
             targets = shard_of(shingles, shards)
             is_hot = hot.value.index.get_indexer(shingles) >= 0
             targets[is_hot] = shard_of(fingerprint(set_ids[is_hot]), shards)
-            yield scatter(targets, shingles, set_ids)
+            yield route.send(targets, shingles, set_ids)
 
     def announce(batches: Batches) -> Batches:
         for batch in rebatched(batches, rows=500_000):
             yield by_set(np.stack([column.to_numpy() for column in batch.columns]))
 
     postings = texts.select("set_id", "text").mapInArrow(post, PACKETS)
-    atoms = gather(postings, lambda _, rows: by_set(_atoms(*rows, hot.value)), PACKETS)
+    atoms = route.gather(postings, lambda _, rows: by_set(_atoms(*rows, hot.value)), PACKETS)
     headers = sets.filter(F.col("size") > 0).select("set_id", F.lit(_HEADER), "copies", "size")
     lists = "atoms array<long>, weights array<long>, homes array<long>"
-    return gather(
+    return route.gather(
         atoms.union(headers.mapInArrow(announce, PACKETS)),
         lambda _, rows: _candidates(rows, min_percent),
         f"set_id long, size long, copies long, {lists}",

@@ -19,7 +19,7 @@ from garoa.llm.arrays import Batches, fingerprint, map_batches, order_of, run_st
 from garoa.llm.language_model.model import Model
 from garoa.llm.language_model.tokens import FIRST_RARE_CODE, codes_of, paths_of, ranks_in, tokenise
 from garoa.llm.language_model.trie import ABSENT
-from garoa.llm.packets import PACKETS, as_rows, gather, scatter, shard_count, shard_of
+from garoa.llm.packets import PACKETS, Route, as_rows, scatter, shard_count, shard_of
 from garoa.llm.texts import blocks
 
 # ``kept`` is what the discounts leave of the counts of all that follows an n-gram. ``word_count``
@@ -103,6 +103,7 @@ def _tally(rows: np.ndarray, order: int, hot_words: int) -> pa.RecordBatch:
 def count_ngrams(texts: DataFrame, model: Model, codebook: Broadcast, hot_count: int) -> DataFrame:
     """Packets of nodes, with their pile as ``shard``. Very common is over ``hot_count`` times."""
     shards = shard_count(texts.sparkSession, model.tokens)
+    route = Route.to(shards)
     hot_words = int((codebook.value["count"].to_numpy() > hot_count).sum())
 
     def per_block(batches: Batches) -> Batches:
@@ -113,11 +114,11 @@ def count_ngrams(texts: DataFrame, model: Model, codebook: Broadcast, hot_count:
             for length in range(2, model.order + 1):
                 paths, counts = _distinct(longest[:length])
                 salt = paths[0] * (paths[1:] < hot_words).all(axis=0)
-                targets = shard_of(fingerprint(salt, *paths[1:]), shards) + (length - 2) * shards
-                yield scatter(targets, counts, *paths)
+                targets = shard_of(fingerprint(salt, *paths[1:]), shards)
+                yield route.send(targets, counts, *paths, lane=length - 2)
 
     packets = map_batches(texts, per_block, PACKETS)
-    return gather(packets, lambda _, rows: _tally(rows, model.order, hot_words), PACKETS)
+    return route.gather(packets, lambda _, rows: _tally(rows, model.order, hot_words), PACKETS)
 
 
 def _words(order: int) -> list[str]:

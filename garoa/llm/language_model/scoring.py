@@ -1,7 +1,6 @@
 """Scoring documents: each word by itself, plus what the tries gain from its context."""
 
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +8,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garoa.llm.arrays import Batches, fingerprint, map_batches, offsets_of, rows_of, run_starts
+from garoa.llm.arrays import Batches, fingerprint, map_batches, offsets_of, run_starts
 from garoa.llm.language_model.model import PSEUDO_COUNT, Model, broadcast_codebook
 from garoa.llm.language_model.tokens import codes_of, paths_of, ranks_in, tokenise, trie_of
 from garoa.llm.language_model.trie import STEP, Trie
-from garoa.llm.packets import PACKETS, gather, portions, scatter, shard_count, shard_of
+from garoa.llm.packets import PACKETS, Route, shard_count, shard_of
 from garoa.llm.storage import materialised
 from garoa.llm.texts import blocks, ids_and_bytes
 
@@ -66,7 +65,8 @@ def _sum_by_document(doc_ids: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray
 def _context_gains(texts: DataFrame, model: Model, codebook: Broadcast, answers: int) -> DataFrame:
     """Per id, the sum of its tokens' gains. ``answers`` bounds the pairs of text and trie."""
     spark = texts.sparkSession
-    prefix, shards = model.trie_prefix(spark), shard_count(spark, answers)
+    prefix = model.trie_prefix(spark)
+    out, back = Route.to(model.tries), Route.to(shard_count(spark, answers))
 
     def ask(batches: Batches) -> Batches:
         ranks = ranks_in(codebook.value)
@@ -74,23 +74,21 @@ def _context_gains(texts: DataFrame, model: Model, codebook: Broadcast, answers:
             tokens, lengths = tokenise(block["text"])
             paths = paths_of(codes_of(tokens, ranks), lengths, model.order)
             doc_ids = np.repeat(block["doc_id"].to_numpy(), lengths)
-            yield scatter(trie_of(paths, model.tries), doc_ids, *paths)
+            yield out.send(trie_of(paths, model.tries), doc_ids, *paths)
 
-    def answer(batches: Batches) -> Batches:
-        for number, questions in groupby(rows_of(blocks(batches, "packet")), itemgetter(0)):
-            trie = Trie.open(f"{prefix}{number}")
-            for rows in portions(packet for *_, packet in questions):
-                doc_ids, gains = _sum_by_document(rows[0], trie.gains(rows[1:]))
-                yield scatter(shard_of(fingerprint(doc_ids), shards), doc_ids, gains)
+    def answer(number: int, questions: Iterator[np.ndarray]) -> Batches:
+        trie = Trie.open(f"{prefix}{number}")
+        for rows in questions:
+            doc_ids, gains = _sum_by_document(rows[0], trie.gains(rows[1:]))
+            yield back.send(shard_of(fingerprint(doc_ids), back.shards), doc_ids, gains)
 
     def total(_: int, rows: np.ndarray) -> pa.RecordBatch:
         doc_ids, gains = _sum_by_document(*rows.take(np.argsort(rows[0]), axis=1))
         return pa.record_batch({"doc_id": doc_ids, "gain": gains})
 
     # Any task can map any trie, so Spark is free to split the questions for a hot one.
-    questions = map_batches(texts, ask, PACKETS).hint("rebalance", "shard")
-    answered = map_batches(questions.sortWithinPartitions("shard"), answer, PACKETS)
-    return gather(answered, total, "doc_id long, gain long")
+    answered = out.stream(map_batches(texts, ask, PACKETS), answer)
+    return back.gather(answered, total, "doc_id long, gain long")
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

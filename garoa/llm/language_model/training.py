@@ -21,7 +21,7 @@ from garoa.llm.language_model import counting
 from garoa.llm.language_model.model import PSEUDO_COUNT, Model, broadcast_codebook, codebook_floor
 from garoa.llm.language_model.tokens import FIRST_RARE_CODE, codes_of, ranks_in, trie_of
 from garoa.llm.language_model.trie import ABSENT, Estimates, Trie
-from garoa.llm.packets import PACKETS, gather, portions, scatter
+from garoa.llm.packets import PACKETS, Route, portions
 from garoa.llm.storage import materialised
 from garoa.llm.texts import utf8
 from garoa.session import fresh_folder
@@ -61,21 +61,21 @@ def _smoothed(nodes: np.ndarray, model: Model, codebook: pa.Table) -> tuple[np.n
 def _write_tries(packed: DataFrame, rows: DataFrame, model: Model, codebook: Broadcast) -> None:
     """Deal nodes, in packets and in rows, out to their tries. One task builds and stores each."""
     spark = rows.sparkSession
-    prefix, n_columns = model.trie_prefix(spark), len(rows.columns)
+    prefix, n_columns, route = model.trie_prefix(spark), len(rows.columns), Route.to(model.tries)
 
     def deal_packed(batches: Batches) -> Batches:
         for nodes in portions(packet for *_, packet in rows_of(batches)):
-            yield scatter(trie_of(nodes, model.tries), *nodes)
+            yield route.send(trie_of(nodes, model.tries), *nodes)
 
     def deal_rows(batches: Batches) -> Batches:
         for batch in rebatched(batches, rows=500_000):
             nodes = [column.to_numpy() for column in batch.columns]
-            yield scatter(trie_of(nodes, model.tries), *nodes)
+            yield route.send(trie_of(nodes, model.tries), *nodes)
 
     def summon(batches: Batches) -> Batches:
         """A node without a count for every trie, so that even an empty one gets its file."""
         for batch in batches:
-            yield scatter(batch["id"].to_numpy(), *np.zeros((n_columns, len(batch)), np.int64))
+            yield route.send(batch["id"].to_numpy(), *np.zeros((n_columns, len(batch)), np.int64))
 
     def build(number: int, nodes: np.ndarray) -> pa.RecordBatch:
         Trie.of(*_smoothed(nodes, model, codebook.value)).write(f"{prefix}{number}")
@@ -86,7 +86,7 @@ def _write_tries(packed: DataFrame, rows: DataFrame, model: Model, codebook: Bro
         .union(map_batches(rows, deal_rows, PACKETS))
         .union(spark.range(model.tries, numPartitions=1).mapInArrow(summon, PACKETS))
     )
-    materialised(gather(packets, build, "trie long"), f"{model.folder}/built")
+    materialised(route.gather(packets, build, "trie long"), f"{model.folder}/built")
 
 
 def train(

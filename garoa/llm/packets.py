@@ -6,7 +6,9 @@ of shards follows the data, which keeps each within a task's memory.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import count, groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +16,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from garoa.llm.arrays import Batches, map_batches, offsets_of, release_memory, rows_of, run_starts
+from garoa.llm.texts import blocks
 from garoa.session import shuffle_partitions
 
 PACKETS = "shard long, rows long, packet binary"
 ROWS_PER_SHARD = 1_250_000
+# The most packets that one block of rows is cut into.
+FAN_OUT = 4096
 
 _ROWS_PER_PORTION = 400_000
 _SCHEMA = pa.schema({"shard": pa.int64(), "rows": pa.int64(), "packet": pa.binary()})
@@ -25,6 +30,9 @@ _SCHEMA = pa.schema({"shard": pa.int64(), "rows": pa.int64(), "packet": pa.binar
 # Numbers that need more than three bytes are listed apart, and this mark stands in their place.
 _OUTLIER = (1 << 24) - 1
 
+# Turns a shard's number and portions of its rows into new packets.
+Step = Callable[[int, Iterator[np.ndarray]], Batches]
+
 
 def shard_count(spark: SparkSession, rows: int) -> int:
     """Enough shards for so many rows, and to give every partition work."""
@@ -121,17 +129,73 @@ def scatter(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([shards[starts], rows, packets], schema=_SCHEMA)
 
 
-def gather(
-    packets: DataFrame, reduce: Callable[[int, np.ndarray], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Bring each shard's rows together, and pass its number and their columns to ``reduce``."""
+def _to_ranges(span: int, targets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """One packet per range of ``span`` shards. Rows that must travel on carry their target last."""
+    return scatter(targets, *columns) if span == 1 else scatter(targets // span, *columns, targets)
+
+
+def _in_portions(packets: DataFrame, step: Step) -> DataFrame:
+    def per_shard(batches: Batches) -> Batches:
+        for shard, run in groupby(rows_of(blocks(batches, "packet")), itemgetter(0)):
+            yield from step(shard, portions(packet for *_, packet in run))
+
+    # Unlike a repartition, this splits a large shard over many tasks.
+    together = packets.hint("rebalance", "shard").sortWithinPartitions("shard")
+    return map_batches(together, per_shard, PACKETS)
+
 
-    def one_shard(group: pa.Table) -> pa.Table:
-        reduced = reduce(group["shard"][0].as_py(), unpack(group["packet"].to_pylist()))
-        release_memory()
-        return pa.Table.from_batches([reduced])
+def _relay(span: int) -> Step:
+    return lambda _, parts: (_to_ranges(span, rows[-1], rows[:-1]) for rows in parts)
+
+
+class Route(NamedTuple):
+    """The way of rows to one of so many ``shards``.
+
+    Shards multiply with the data while blocks keep their size, so packets sent straight to their
+    shard would shrink to single rows. Beyond ``FAN_OUT`` shards, rows therefore first go to a range
+    of shards, join those of other blocks there, and are dealt on. ``spans`` gives the size of the
+    ranges at each hop, down to 1.
+    """
 
-    return packets.groupBy("shard").applyInArrow(one_shard, schema)
+    shards: int
+    spans: tuple[int, ...]
+
+    @classmethod
+    def to(cls, shards: int) -> Self:
+        """The route with the fewest hops, each of which cuts a block into equally many packets."""
+        hops = next(hops for hops in count(1) if FAN_OUT**hops >= shards)
+        cuts = next(cuts for cuts in count(1) if cuts**hops >= shards)
+        return cls(shards, tuple(cuts**left for left in reversed(range(hops))))
+
+    def send(self, targets: np.ndarray, *columns: np.ndarray, lane: int = 0) -> pa.RecordBatch:
+        """The packets in which rows of ``int64`` ``columns`` set out for their ``targets``.
+
+        Each ``lane`` has ranges and shards of its own, so lanes may differ in their columns.
+        """
+        span = self.spans[0]
+        whole_ranges = self.shards + -self.shards % span
+        return _to_ranges(span, targets + lane * whole_ranges, columns)
+
+    def gather(
+        self, sent: DataFrame, reduce: Callable[[int, np.ndarray], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """Bring each shard's rows together, and pass its number and their columns to ``reduce``."""
+
+        def one_shard(group: pa.Table) -> pa.Table:
+            reduced = reduce(group["shard"][0].as_py(), unpack(group["packet"].to_pylist()))
+            release_memory()
+            return pa.Table.from_batches([reduced])
+
+        return self._relayed(sent).groupBy("shard").applyInArrow(one_shard, schema)
+
+    def stream(self, sent: DataFrame, step: Step) -> DataFrame:
+        """The packets that ``step`` makes of each shard. Several tasks may share a large one."""
+        return _in_portions(self._relayed(sent), step)
+
+    def _relayed(self, packets: DataFrame) -> DataFrame:
+        for span in self.spans[1:]:
+            packets = _in_portions(packets, _relay(span))
+        return packets
 
 
 def as_rows(packets: DataFrame, names: Sequence[str]) -> DataFrame:

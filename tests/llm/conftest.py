@@ -4,9 +4,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from garoa.llm import packets
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, PAGES, prose, table_of
 
 
+@pytest.fixture
+def fan_out(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Narrow the shuffles, so that a few rows take as many hops as those of a large corpus."""
+    monkeypatch.setattr(packets, "FAN_OUT", request.param)
+
+
 @pytest.fixture(scope="session")
 def corpus(dataset: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The dataset's documents and pages, plus made-up odd ones, copies and a very long one."""

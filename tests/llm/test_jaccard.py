@@ -54,10 +54,11 @@ def test_classes_and_link_counts_are_those_of_all_pairs(spark, corpus, corpus_te
 
 
 @pytest.mark.parametrize(
-    ("width", "percent", "limits"),
-    [(5, 80, Limits()), (4, 85, Limits(hot_holders=20, block_sets=16, block_atoms=700))],
+    ("width", "percent", "limits", "fan_out"),
+    [(5, 80, Limits(), 64), (4, 85, Limits(hot_holders=20, block_sets=16, block_atoms=700), 3)],
+    indirect=["fan_out"],
 )
-def test_hot_shingles_and_tiled_homes_lose_and_double_no_link(spark, width, percent, limits):
+def test_splitting_the_work_loses_and_doubles_no_link(spark, width, percent, limits, fan_out):
     texts = dict(enumerate(crowded_texts(), -20))
     found = near_duplicates(documents(spark, texts.items()), width, percent, limits)
     assert_rows(tuples(found), by_brute_force(texts, width, percent))

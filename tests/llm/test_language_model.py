@@ -78,8 +78,8 @@ def test_scores_follow_the_definition_and_beat_unigrams_held_out(spark, corpus,
     assert sum(gains) > 0.8 * len(gains)
 
 
-@pytest.mark.parametrize("order", [2, 4])
-def test_rare_words_and_many_tries_score_alike_from_a_stored_model(spark, tmp_path, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(2, 4096), (4, 5)], indirect=["fan_out"])
+def test_rare_words_and_many_tries_score_alike_once_stored(spark, tmp_path, order, fan_out):
     rng = random.Random(order)
     learnt = [*ODD_TEXTS, *ODD_TEXTS, *(prose(rng, 80, vocabulary=12) for _ in range(60))]
     folder = str(tmp_path / "a model")

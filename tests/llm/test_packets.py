@@ -1,9 +1,10 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from garoa.llm.packets import scatter, unpack
+from garoa.llm.packets import FAN_OUT, PACKETS, Route, scatter, unpack
 from garoa.llm.texts import word_fingerprints
 
 ANY_LONG = st.integers(-(2**63), 2**63 - 1)
@@ -23,6 +24,31 @@ def test_packets_bring_every_row_to_its_shard_in_order(rows):
     assert arrived == sorted(rows, key=lambda row: row[0])
 
 
+@pytest.mark.parametrize("shards", [1, FAN_OUT, FAN_OUT + 1, 10**7, 10**9])
+def test_a_block_makes_few_packets_however_many_the_shards(shards):
+    targets = np.random.default_rng(0).integers(shards, size=50_000)
+    sent = Route.to(shards).send(targets, targets)
+    assert len(sent) <= FAN_OUT and sum(sent["rows"].to_pylist()) == len(targets)
+
+
+@pytest.mark.parametrize(("fan_out", "hops"), [(50, 1), (8, 2), (4, 3)], indirect=["fan_out"])
+def test_every_hop_brings_each_row_to_its_shard_once(spark, fan_out, hops):
+    route = Route.to(50)
+    assert len(route.spans) == hops
+
+    def send(batches):
+        for batch in batches:
+            yield route.send(batch["id"].to_numpy() % 50, batch["id"].to_numpy())
+
+    def listed(shard, rows):
+        (ids,) = rows
+        return pa.record_batch({"shard": [shard], "ids": [np.sort(ids)]})
+
+    sent = spark.range(1000, numPartitions=3).mapInArrow(send, PACKETS)
+    arrived = route.gather(sent, listed, "shard long, ids array<long>").collect()
+    assert sorted(map(tuple, arrived)) == [(n, list(range(n, 1000, 50))) for n in range(50)]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(TEXT.map(b"".join)))
 def test_fingerprints_are_equal_just_where_lower_cased_words_are(texts):
