@@ -60,8 +60,9 @@ class Layout:
     """What a table holds and how its files are arranged.
 
     ``keys`` identify a row in keyed writes. ``dated_by`` names the date or timestamp column that
-    partitions the files by UTC day, or by month if ``monthly``; it must be the same for equal keys.
-    A table without dates may instead be ``split_by`` a column of a few values, none of them null.
+    partitions the files by UTC day; it must be the same for equal keys. A table without dates may
+    instead be ``split_by`` a column of a few values, none of them null.
+
     If ``numbered``, rows written without an ``id`` get one above all ids stored before. If
     ``counted``, the number of rows is carried from write to write.
     """
@@ -70,7 +71,6 @@ class Layout:
     columns: Columns
     keys: tuple[str, ...] = ()
     dated_by: str | None = None
-    monthly: bool = False
     split_by: str | None = None
     numbered: bool = False
     counted: bool = False
@@ -84,9 +84,9 @@ class Layout:
         return bool(self.dated_by or self.split_by)
 
     def period(self) -> Column:
-        """The partition of a row, named after its first day or its value of ``split_by``."""
+        """The partition of a row, named after its day or its value of ``split_by``."""
         if self.dated_by:
-            return _period_name(self._first_day())
+            return _period_name(self._day())
         return F.col(self.split_by).cast("string") if self.split_by else F.lit(UNDATED)
 
     def periods_of(self, rows: DataFrame) -> set[str]:
@@ -99,10 +99,9 @@ class Layout:
         """The rows that fall into ``periods``."""
         return rows.filter(self.period().isin(sorted(periods)))
 
-    def _first_day(self) -> Column:
+    def _day(self) -> Column:
         is_date = self.columns[self.dated_by] == "date"
-        day = F.col(self.dated_by) if is_date else date_of(self.dated_by)
-        return F.trunc(day, "month") if self.monthly else day
+        return F.col(self.dated_by) if is_date else date_of(self.dated_by)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Falling-pressure alerts, which late readings can raise, correct or withdraw."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from garoa.functions.labels import STABLE_HPA
 from garoa.functions.limits import filled
 from garoa.operators.groups import first_per_key, last_per_key
 from garoa.operators.series import with_previous
+from garoa.plans.incremental import closings_in_reach
 from garoa.session import concurrently
 from garoa.sources.keyed import upsert
 from garoa.sources.table import Layout, Table, Warehouse, day_unless_before, days_in
@@ -18,13 +21,14 @@ _PRESSURE = {"city_id": "bigint", "coletado_em": "timestamp", "pressure": "int"}
 
 PRESSURES = Layout("alert_pressures", {**_PRESSURE, "payload_id": "bigint"}, dated_by="coletado_em")
 # Each city-day's last pressure, and the batch that set it.
-PRESSURE_CLOSINGS = Layout(
-    "alert_closings",
+DAY_CLOSINGS = Layout(
+    "alert_day_closings",
     {**PRESSURES.columns, "data": "date", "batch": "string"},
     keys=("city_id", "data"),
     dated_by="data",
-    monthly=True,
 )
+# The same for each city and month, dated on its first day, so that old days need not be read.
+MONTH_CLOSINGS = replace(DAY_CLOSINGS, name="alert_month_closings")
 ALERTS = Layout(
     "pressure_alerts",
     {**_PRESSURE, "previous_at": "timestamp", "variacao": "int"},
@@ -37,8 +41,8 @@ def _standing(prefix: str = "") -> Column:
     return F.struct(f"{prefix}coletado_em", F.bitwise_not(f"{prefix}payload_id").alias("first"))
 
 
-def _update_closings(closings: Table, batch: DataFrame, label: str) -> None:
-    offered = batch.groupBy("city_id", date_of("coletado_em").alias("data")).agg(
+def _update_closings(closings: Table, batch: DataFrame, date: Column, label: str) -> None:
+    offered = batch.groupBy("city_id", date.alias("data")).agg(
         *(F.max_by(name, _standing()).alias(name) for name in batch.drop("city_id").columns),
         F.lit(label).alias("batch"),
     )
@@ -70,16 +74,20 @@ def pressure_alerts(
     A batch has the alerts of its own days worked out again. Where it changes a city's last reading
     of a day, that city's next reported day is redone too, however much later it is.
     """
-    pressures, closings, alerts = map(warehouse.table, (PRESSURES, PRESSURE_CLOSINGS, ALERTS))
+    pressures, alerts = warehouse.table(PRESSURES), warehouse.table(ALERTS)
+    by_day, by_month = warehouse.table(DAY_CLOSINGS), warehouse.table(MONTH_CLOSINGS)
 
     def store(batch: DataFrame, label: str) -> None:
+        day = date_of("coletado_em")
         concurrently(
             warehouse.spark,
             lambda: pressures.append(batch, label),
-            lambda: _update_closings(closings, batch, label),
+            lambda: _update_closings(by_day, batch, day, label),
+            lambda: _update_closings(by_month, batch, F.trunc(day, "month"), label),
         )
         own_days = pressures.periods(written_by=label)
-        marked = closings.read().withColumn("day", day_unless_before("data", own_days))
+        closings = closings_in_reach(by_day, by_month, own_days)
+        marked = closings.withColumn("day", day_unless_before("data", own_days))
         days = own_days | _following_days(marked.filter(filled("day")), label)
 
         # Of the days before the batch, only each city's last can hold a predecessor.

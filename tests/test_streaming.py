@@ -11,6 +11,7 @@ from garoa.plans.load import SILVER
 from garoa.plans.sql import SILVER_OBSERVATIONS
 from garoa.sources.dataset import TABLES
 from garoa.sources.inbox import Inbox
+from garoa.sources.table import Table
 from garoa.streaming import alerts, boards, deadlines, episodes, ingest, queries
 from tests.support import assert_matches_sql, at, fail_once, frame, tuples
 
@@ -152,6 +153,26 @@ def test_late_readings_correct_and_withdraw_an_alert_weeks_later(warehouse, payl
     assert alerts_after(payload(1, 300, pressure=1008)) == []
 
 
+def test_an_alert_reaches_back_months_without_reading_their_days(warehouse, payloads, monkeypatch):
+    job = alerts.pressure_alerts(warehouse, payloads.stream)
+    payloads.send(payload(1, -1500, pressure=1000), payload(2, -1400, pressure=1010))
+    job.run_once()
+
+    scan, scanned = Table._scan, set()
+
+    def watched(table, folders):
+        scanned.update((table.layout.name, folder.partition("=")[2]) for folder in folders)
+        return scan(table, folders)
+
+    monkeypatch.setattr(Table, "_scan", watched)
+    payloads.send(payload(3, 0, pressure=1004))
+    job.run_once()
+    old = {(name, day) for name, day in scanned if day < "2018-11"}
+    assert old == {(alerts.MONTH_CLOSINGS.name, "2018-09-01")}
+    raised = warehouse.read(alerts.ALERTS.name)
+    assert tuples(raised, "coletado_em", "previous_at", "variacao") == [(hour(0), hour(-1400), -6)]
+
+
 def test_a_late_reading_merges_two_episodes(warehouse, payloads, run_twice):
     job = episodes.rain_sessions(warehouse, payloads.stream)
     payloads.send(payload(1, -99, "Rain"), payload(2, -1, "Rain"), payload(3, 3, "Thunderstorm"))
