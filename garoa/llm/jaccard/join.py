@@ -42,7 +42,8 @@ def link_sets(candidates: DataFrame, min_percent: int, limits: Limits) -> DataFr
     """
     visits = candidates.withColumn("home", F.explode(F.array_distinct("homes")))
     load = F.greatest(F.count("*") / limits.block_sets, F.sum(F.size("atoms")) / limits.block_atoms)
-    homes = (
+    # Spark splits a hot key in a join with a written table, but not in one with an aggregate.
+    homes = materialised(
         visits.groupBy("home")
         .agg(F.count("*").alias("visitors"), F.ceil(load).alias("blocks"))
         .filter(F.col("visitors") > 1)
@@ -69,7 +70,7 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.select(F.col("set_id").alias("one"), F.col("leader").alias("other"))
     members = linked.select("wording", "first_id", "n_links", F.col("set_id").alias("class"))
     members = materialised(merge_linked(members, "class", edges))
-    lowest = members.groupBy("class").agg(F.min("first_id").alias("component_id"))
+    lowest = materialised(members.groupBy("class").agg(F.min("first_id").alias("component_id")))
     return members.join(lowest, "class").select("wording", "component_id", "n_links")
 
 

@@ -80,3 +80,28 @@ def test_the_tiles_of_one_home_go_to_different_tasks(spark, capsys):
     candidates = spark.range(9).selectExpr("id AS set_id", "id AS size", "id AS copies", *lists)
     link_sets(candidates, 80, Limits()).explain()
     assert re.search(r"hashpartitioning\(home\S+ low_block\S+ high_block", capsys.readouterr().out)
+
+
+@pytest.fixture
+def large_joins(spark):
+    """Make Spark treat a few rows as it would very many: nothing is broadcast, and skew counts."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_the_visitors_of_a_hot_home_never_meet_in_one_task(spark, large_joins, capsys):
+    lists = "array(id DIV 2) AS atoms", "array(1L) AS weights", "array(0L) AS homes"
+    twins = spark.range(600, numPartitions=4)
+    candidates = twins.selectExpr("id AS set_id", "1L AS size", "1L AS copies", *lists)
+    links = link_sets(candidates, 80, Limits())
+    assert [row.n_links for row in links.collect()] == [1] * 600
+    links.explain()
+    assert "skew=true" in capsys.readouterr().out
