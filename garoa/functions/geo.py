@@ -69,6 +69,15 @@ def cell(place: ColumnOrName, edge_km: float | Column, shift: float = 0.0) -> Co
     return x + y + z
 
 
+def cells_in_reach(place: ColumnOrName, edge_km: float, reach_km: float) -> Column:
+    """The cubes that come within ``reach_km``, at most half an edge, of the site on every axis."""
+    x, y, z = (
+        [F.floor((axis + way) / edge_km) * stride for way in (-reach_km, reach_km)]
+        for axis, stride in zip(to_space(place), _CELL_STRIDES)
+    )
+    return F.array_distinct(F.array(*map(sum, product(x, y, z))))
+
+
 def cell_offsets(steps: Sequence[int]) -> list[int]:
     """What to add to a cube's number to move by any of ``steps`` along each of the three axes."""
     moves = ([step * stride for step in steps] for stride in _CELL_STRIDES)

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from garoa.functions.geo import cell, cell_offsets, chord_km, distance_km, to_space
+from garoa.functions.geo import cell, cell_offsets, cells_in_reach, chord_km, distance_km, to_space
 from garoa.operators.columns import stack
 from garoa.operators.components import merge_linked
 from garoa.session import checkpointed, written_out
@@ -17,6 +17,9 @@ from garoa.session import checkpointed, written_out
 # A little more than the diagonal of a cube, in edges.
 _EDGES_PER_RADIUS = 1.75
 
+# Cubes meet in blocks of this many a side. A power of two, so that no rounding parts a cube.
+_CUBES_PER_BLOCK = 16
+
 # Each refinement quarters the edge of a part. After this many, parts are a centimetre wide.
 _MAX_REFINEMENTS = 11
 
@@ -56,6 +59,25 @@ def _boxes(cells: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _adjoining(own: DataFrame, near: DataFrame, radius_km: float, steps: list[int]) -> DataFrame:
+    """The pairs of boxes of one hour whose cubes are one of ``steps``, of up to two edges, apart.
+
+    A box travels to its own block, and to another only from the rim: about twice, and not once for
+    each step. A block holds a bounded number of boxes an hour, however crowded its cubes are.
+    """
+    edge = radius_km / _EDGES_PER_RADIUS
+    block_km = edge * _CUBES_PER_BLOCK
+    # The margin covers rounding at the very edge of a block.
+    reached = near.withColumn("block", cells_in_reach("near_site", block_km, 2.001 * edge))
+    visitors = reached.withColumn("block", F.explode_outer("block"))
+    return (
+        own.withColumn("block", cell("site", block_km))
+        .join(visitors.withColumnRenamed("near_hour", "hour"), ["block", "hour"])
+        .filter((F.col("near_cube") - F.col("cube")).isin(steps))
+        .withColumnsRenamed({"group": "one", "near_group": "other"})
+    )
+
+
 def _trials(pairs: DataFrame, radius_km: float, few: int) -> DataFrame:
     """Pairs of parts with their ``outcome``: touching, apart, or few or many sites to check."""
     gaps = [
@@ -93,13 +115,7 @@ def refine(
         own, near = (_boxes(_in_parts(s, radius_km, refinements), *keys) for s in (cells, others))
         return own, _near(near)
 
-    own, near = boxes(0, *_CUBE_HOUR, "group")
-    pairs = (
-        own.withColumn("step", F.explode(F.expr(f"array{tuple(steps)}")))
-        .withColumns({"near_cube": F.col("cube") + F.col("step"), "near_hour": F.col("hour")})
-        .join(near, ["near_cube", "near_hour"])
-        .withColumnsRenamed({"group": "one", "near_group": "other"})
-    )
+    pairs = _adjoining(*boxes(0, *_CUBE_HOUR, "group"), radius_km, steps)
     for refinements in range(1, _MAX_REFINEMENTS + 2):
         yield (tried := written_out(_trials(pairs, radius_km, few)))
         linked = _with_outcome(tried, "touching").select("one", "other").distinct()

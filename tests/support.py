@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -114,6 +114,35 @@ def components(nodes: Iterable[Hashable], links: Iterable[tuple]) -> list[set]:
     return list({id(members): members for members in part.values()}.values())
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows all shuffles write when ``rows`` is computed."""
+
+    def below(node: object) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children, is_shuffle = node.children(), node.nodeName() == "Exchange"
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def watch_writes(monkeypatch: pytest.MonkeyPatch, folder: str = "") -> list[DataFrame]:
+    """A list that gains the rows of each Parquet write whose path contains ``folder``."""
+    parquet, written = DataFrameWriter.parquet, []
+
+    def watched(writer: DataFrameWriter, path: str, **options: object) -> None:
+        if folder in path:
+            written.append(writer._df)
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return written
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same rows, but any job that reads them fails."""
     return rows.filter(F.assert_true(F.rand() > 1, "made-up failure").isNull())
