@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from garoa.functions.clock import UTC
 from garoa.operators.columns import stack
 from garoa.operators.groups import join_on_keys
+from garoa.operators.membership import Selection
 from garoa.plans import gold, incremental, marts
 from garoa.plans.gold import CITY_DAY
 from garoa.plans.incremental import CONDITION_COUNTS, DAY_CLOSINGS, utc_days_around
@@ -23,18 +24,19 @@ from garoa.sources.table import Layout, Table, Warehouse
 WITHDRAWN = Layout("withdrawn_readings", SILVER.columns)
 
 
-def _with_next_reported(touched: DataFrame, closings: DataFrame) -> DataFrame:
-    """The dates of the touched city-days, and the next on which each of those cities reported."""
+def _with_next_reported(withdrawn: DataFrame, closings: DataFrame, zone: str) -> DataFrame:
+    """The touched city-days and, where one lost its last reading, the city's next with any."""
+    lost = marts.per_city_day(withdrawn, [F.max("coletado_em").alias("lost_at")], zone)
     following = F.lead("data").over(Window.partitionBy("city_nome").orderBy("data"))
+    closes_as_before = (F.col("lost_at") < F.col("closed_at")).eqNullSafe(True)
     return (
-        stack([closings.select(*CITY_DAY), touched.withColumn("touched", F.lit(True))])
+        stack([closings.select(*CITY_DAY, "closing.coletado_em"), lost])
         .groupBy(*CITY_DAY)
-        .agg(F.bool_or("touched").alias("touched"))
-        .withColumn("following", following)
-        .filter("touched")
-        .select(F.explode(F.array("data", "following")).alias("data"))
-        .dropna()
-        .distinct()
+        .agg(F.max("lost_at").alias("lost_at"), F.max("coletado_em").alias("closed_at"))
+        .withColumn("following", F.when(~closes_as_before, following))
+        .filter(F.isnotnull("lost_at"))
+        .select("city_nome", F.explode(F.array("data", "following")).alias("data"))
+        .filter(F.isnotnull("data"))
     )
 
 
@@ -43,23 +45,24 @@ def _correct_days(
 ) -> None:
     touched = checkpointed(incremental.touched_days(withdrawn, zone))
     periods = DAY_CLOSINGS.periods_of(touched)
-    days = checkpointed(incremental.day_figures(silver.read(utc_days_around(touched, zone)), zone))
+    city_days, instants = incremental.select_days(touched, zone)
+    readings = instants.inside(silver.read(utc_days_around(touched, zone)))
+    days = checkpointed(incremental.day_figures(readings, zone))
 
     def correct(layout: Layout) -> None:
         own = [name for name in days.columns if name in layout.columns]
-        replace_periods(warehouse.table(layout), days.select(*own), periods, label)
+        replace_periods(warehouse.table(layout), days.select(*own), periods, label, city_days)
 
     def correct_trend() -> None:
         correct(DAY_CLOSINGS)
         incremental.close_months(warehouse, periods, label)
         closings = warehouse.table(DAY_CLOSINGS)
-        dates = _with_next_reported(touched, closings.read(closings.periods_from(periods)))
+        later = closings.read(closings.periods_from(periods))
+        dates = checkpointed(_with_next_reported(withdrawn, later, zone))
         redone = utc_days_around(dates, zone)
-        # Closings are those of the zone's days, so they stand in only for readings well before.
-        read = redone if zone == UTC else utc_days_around(dates, zone, margin=3)
-        earlier = incremental.closings_around(warehouse, read)
-        trend = incremental.bridged_trend(silver.read(read), earlier)
-        replace_periods(warehouse.table(gold.PRESSURE_TREND), trend, redone, label)
+        _, affected = incremental.select_days(dates, zone)
+        trend = incremental.selected_trend(warehouse, silver.read(redone), affected, redone)
+        replace_periods(warehouse.table(gold.PRESSURE_TREND), trend, redone, label, affected)
 
     daily = (partial(correct, layout) for layout in gold.DAILY_TABLES)
     concurrently(warehouse.spark, correct_trend, *daily)
@@ -68,8 +71,11 @@ def _correct_days(
 def _apply(warehouse: Warehouse, silver: Table, retraction: str, zone: str) -> None:
     """Carry out a recorded retraction, skipping the writes that it has made already."""
     withdrawn = warehouse.table(WITHDRAWN).written_by(retraction)
-    periods = silver.layout.periods_of(withdrawn)
-    silver.overwrite(silver.read(periods).join(withdrawn, "id", "left_anti"), periods, retraction)
+    if not silver.has(retraction):
+        # Only the rows that lose a reading are corrected, so all others must be up to date.
+        incremental.catch_up(warehouse, silver, zone)
+        periods, gone = silver.layout.periods_of(withdrawn), Selection.like(withdrawn, F.col("id"))
+        silver.overwrite(gone.outside(silver.read(periods)), periods, retraction, gone.is_small)
 
     # Under this label, the corrections let the next load's upkeep go on from here.
     version = silver.latest().labels[retraction]
@@ -86,8 +92,9 @@ def _apply(warehouse: Warehouse, silver: Table, retraction: str, zone: str) -> N
     concurrently(warehouse.spark, correct_days, correct_counts)
 
     hours = CONDITION_COUNTS.periods_of(lost)
-    pattern = marts.pattern_from_counts(counts.read(hours))
-    replace_periods(warehouse.table(gold.HOURLY_PATTERN), pattern, hours, label)
+    city_hours = Selection.like(lost, incremental.city_slot(F.col("hora")))
+    pattern = marts.pattern_from_counts(city_hours.inside(counts.read(hours)))
+    replace_periods(warehouse.table(gold.HOURLY_PATTERN), pattern, hours, label, city_hours)
 
 
 def retract(warehouse: Warehouse, silver: Table, ids: DataFrame, zone: str = UTC) -> None:
@@ -104,22 +111,21 @@ def retract(warehouse: Warehouse, silver: Table, ids: DataFrame, zone: str = UTC
     if latest and not any(label.endswith(f"retraction-{latest}") for label in corrected):
         _apply(warehouse, silver, f"retraction-{latest}", zone)
 
-    withdrawn = checkpointed(silver.read().join(ids.select("id"), "id", "left_semi"))
+    withdrawn = checkpointed(Selection.like(ids, F.col("id")).inside(silver.read()))
     if not withdrawn.isEmpty():
-        incremental.catch_up(warehouse, silver, zone)
         retraction = f"retraction-{latest + 1}"
         record.append(withdrawn.select(*WITHDRAWN.columns), retraction)
         _apply(warehouse, silver, retraction, zone)
 
 
-def effects(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each row of stacked gold tables with its ``action``: deleted, updated or untouched.
-
-    A deleted row shows its last values, the others their present ones.
-    """
-    keys = ["tabela", *dict.fromkeys(key for layout in gold.GOLD_TABLES for key in layout.keys)]
-    values = F.struct(*before.drop(*keys).columns)
-    old, new = before.select(*keys, values.alias("old")), after.select(*keys, values.alias("new"))
+def _effects_on(layout: Layout, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``effects`` on one table, compared without the columns of the others."""
+    keys = layout.keys
+    values = F.struct(*(name for name in before.drop(*keys).columns if name in layout.columns))
+    old, new = (
+        rows.filter(F.col("tabela") == layout.name).select(*keys, values.alias(name))
+        for rows, name in ((before, "old"), (after, "new"))
+    )
     action = (
         F.when(F.isnull("new"), "deleted")
         .when(F.equal_null("old", "new"), "untouched")
@@ -128,5 +134,15 @@ def effects(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
         join_on_keys(old, new, keys, "left")
         .select(*keys, F.coalesce("new", "old").alias("values"), action.alias("action"))
-        .select(*keys, "values.*", "action")
+        .select(F.lit(layout.name).alias("tabela"), *keys, "values.*", "action")
     )
+
+
+def effects(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each row of stacked gold tables with its ``action``: deleted, updated or untouched.
+
+    A deleted row shows its last values, the others their present ones.
+    """
+    keys = ["tabela", *dict.fromkeys(key for layout in gold.GOLD_TABLES for key in layout.keys)]
+    compared = stack(_effects_on(layout, before, after) for layout in gold.GOLD_TABLES)
+    return compared.select(*keys, *before.drop(*keys).columns, "action")
