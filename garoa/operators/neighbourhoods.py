@@ -12,14 +12,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garoa.functions.geo import EARTH_RADIUS_KM
+from garoa.functions.geo import EARTH_RADIUS_KM, cell, cells_in_reach
 from garoa.operators.proximity import in_shards
+from garoa.session import shuffle_partitions
 
 ROWS_PER_SHARD = 16_384
 
 _GROUPS_PER_LANE = 64
 _DISTANCES_AT_ONCE = 1 << 22
 
+# Sums are taken in cells this many radii wide, as each cell costs a call however few its sites.
+_RADII_PER_CELL = 8
+
 
 def _directions(rows: pa.Table) -> np.ndarray:
     """Each row's ``site`` as a unit vector."""
@@ -110,6 +114,31 @@ def with_neighbour_median(
     return _meet(grouped, offers, radius_km, rows_per_shard, work, schema)
 
 
+def _in_visited_shards(
+    sites: DataFrame, values: DataFrame, radius_km: float, rows_per_shard: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Like ``in_shards``, but with wide cells, and only those where a value meets a site."""
+    edge = radius_km * _RADII_PER_CELL
+    homes = sites.withColumn("_cell", cell("site", edge))
+    # The margin covers rounding at the very edge of a cell.
+    reached = values.withColumn("_cell", cells_in_reach("site", edge, radius_km * 1.001))
+    visitors = reached.withColumn("_cell", F.explode_outer("_cell"))
+
+    sizes = homes.groupBy("_cell").agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
+    homes = (
+        homes.join(visitors.select("_cell", "_lane").distinct(), "_cell")
+        .join(sizes, "_cell")
+        .withColumn("_shard", F.pmod(F.xxhash64(*sites.columns), F.col("_shards")))
+    )
+    visitors = visitors.join(sizes, "_cell").withColumn(
+        "_shard", F.expr("explode(sequence(0L, _shards - 1))")
+    )
+    tasks, shard = shuffle_partitions(sites.sparkSession), ["_lane", "_cell", "_shard"]
+    # Under new aliases, or Spark takes columns that both sides have from one table for the same.
+    homes, visitors = (s.toDF(*s.columns).repartition(tasks, *shard) for s in (homes, visitors))
+    return homes, visitors, shard
+
+
 def sums_within(
     sites: DataFrame,
     values: DataFrame,
@@ -125,22 +154,33 @@ def sums_within(
     kept, summed = sites.drop("site").columns, values.drop("site", by).columns
 
     def work(homes: pa.Table, visitors: pa.Table) -> pa.Table:
-        there, source = np.unique(_directions(visitors), axis=0, return_inverse=True)
+        latitude, longitude = (part.to_numpy() for part in visitors["site"].flatten())
+        _, first, source = np.unique(
+            latitude + 1j * longitude, return_index=True, return_inverse=True
+        )
+        here, there = _directions(homes), _directions(visitors.select(["site"]).take(first))
         group, groups = pd.factorize(visitors["_group"].to_numpy())
         amounts = np.zeros((len(there), len(groups), 1 + len(summed)))
         given = [np.ones(len(visitors)), *(visitors[name].to_numpy() for name in summed)]
         np.add.at(amounts, (source, group), np.column_stack(given))
 
-        slabs = _in_reach(_directions(homes), there, radius_km)
-        totals = np.vstack([amounts[:0], *(np.tensordot(close, amounts, 1) for close in slabs)])
-        home, offered = np.nonzero(totals[:, :, 0])
+        # In this order a slab's sites lie together, and most values are out of their reach.
+        order = np.lexsort(np.floor(here.T * EARTH_RADIUS_KM / radius_km))
+        slabs = [amounts[:0]]
+        for close in _in_reach(here[order], there, radius_km):
+            used = close.any(axis=0)
+            slabs.append(np.tensordot(close[:, used], amounts[used], 1))
+        totals = np.vstack(slabs)
+        place, offered = np.nonzero(totals[:, :, 0])
+        home = order[place]
         example = np.unique(group, return_index=True)[1][offered]
         result = homes.select(kept).take(home).append_column(by, visitors[by].take(example))
-        for name, column in zip(summed, totals[home, offered, 1:].T):
+        for name, column in zip(summed, totals[place, offered, 1:].T):
             result = result.append_column(name, pa.array(column))
         return result
 
-    homes = sites.withColumn("_lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))"))
+    grouped = _with_group(values, [by], lanes)
+    homes, visitors, shard = _in_visited_shards(sites, grouped, radius_km, rows_per_shard)
     fields = [sites.drop("site").schema.toDDL(), values.select(by).schema.toDDL()]
     schema = ", ".join(fields + [f"{name} double" for name in summed])
-    return _meet(homes, _with_group(values, [by], lanes), radius_km, rows_per_shard, work, schema)
+    return homes.groupBy(*shard).cogroup(visitors.groupBy(*shard)).applyInArrow(work, schema)

@@ -15,6 +15,8 @@ from garoa.operators.proximity import nearest
 from garoa.session import checkpointed, written_out
 from garoa.spatial import NEIGHBOUR_KM, positions
 
+_COORDINATES = ("latitude", "longitude")
+
 
 def neighbour_check(
     readings: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM, tolerance: float = 5.0
@@ -93,7 +95,7 @@ def _spread(recent: list[DataFrame], sites: DataFrame, radius_km: float, lanes:
     Only the latest step can offer values: a neighbour of an earlier one is valued already. For the
     same reason, only the last two steps can have valued a site that gets an offer.
     """
-    front = recent[-1].join(sites, "site_id")
+    front = recent[-1].withColumn("site", site())
     values = front.selectExpr("site", "data", "valued AS sources", "temp_mean * valued AS total")
     offers = sums_within(sites, values, radius_km, "data", lanes)
     return (
@@ -103,6 +105,7 @@ def _spread(recent: list[DataFrame], sites: DataFrame, radius_km: float, lanes:
             (F.sum("total") / F.sum("sources")).alias("temp_mean"),
             (F.max("size") - F.zeroifnull(F.sum("valued"))).alias("valued"),
             F.sum("sources").cast("bigint").alias("sources"),
+            *(F.max(name).alias(name) for name in _COORDINATES),
         )
         .filter(F.col("valued") > 0)
     )
@@ -116,18 +119,19 @@ def fill(readings: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM
     cost as much as one.
     """
     located = positions(cities)
-    sites = checkpointed(
-        located.groupBy("site").agg(F.min("city_id").alias("site_id"), F.count("*").alias("size"))
+    sites = written_out(
+        located.groupBy("site")
+        .agg(F.min("city_id").alias("site_id"), F.count("*").alias("size"))
+        .select("*", "site.*")
     )
-    members = located.join(sites, "site").select("city_id", "site_id")
+    members = located.join(sites, "site").select("city_id", "site_id", *_COORDINATES)
     measured = checkpointed(daily_means(readings).join(members, "city_id"))
     lanes = lanes_for(measured, ["data"])
 
-    steps = [
-        measured.groupBy("site_id", "data").agg(
-            F.avg("temp_mean").alias("temp_mean"), F.count("*").alias("valued")
-        )
-    ]
+    start = measured.groupBy("site_id", *_COORDINATES, "data").agg(
+        F.avg("temp_mean").alias("temp_mean"), F.count("*").alias("valued")
+    )
+    steps = [written_out(start)]
     while not (step := written_out(_spread(steps[-2:], sites, radius_km, lanes))).isEmpty():
         steps.append(step)
 
