@@ -63,7 +63,7 @@ def refresh_gold(
 
     def store(batch: DataFrame, label: str) -> None:
         if order is None:
-            silver.append(batch, label)
+            silver.append(batch, label, arranged=silver.layout.is_arranged(batch))
         else:
             load_stage(silver, batch, order, label)
         catch_up(warehouse, silver, zone)
