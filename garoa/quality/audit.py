@@ -31,7 +31,7 @@ def audit_gold(warehouse: Warehouse, history: DataFrame, zone: str = UTC) -> Dat
     correct = {
         gold.DAILY_TEMPERATURE.name: marts.daily_temperature(history, zone),
         gold.THERMAL_AMPLITUDE.name: marts.thermal_amplitude(history, zone),
-        gold.PRESSURE_TREND.name: marts.pressure_trend(history),
+        gold.PRESSURE_TREND.name: marts.history_trend(history),
         gold.HOURLY_PATTERN.name: marts.hourly_pattern(history, zone),
         gold.FEELS_LIKE.name: marts.feels_like_divergence(history, zone),
     }
