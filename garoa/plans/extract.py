@@ -21,6 +21,9 @@ from garoa.sources.table import Layout, Warehouse
 RETRIES = 2
 RETRY_DELAY = timedelta(minutes=5)
 
+# Bodies of at most this many days are written where they are, in a file for each task and day.
+_FEW_DAYS = 7
+
 ACCEPTED = "accepted"
 MALFORMED = "malformed"
 
@@ -102,7 +105,8 @@ def fetch(
             # As a constant, the attempt lets a recorded service skip the rest of its log.
             answers = service.answer(calls.withColumn("attempt", F.lit(attempt)))
             answered = F.isnotnull("status_code") & is_json("body")
-            attempts.append(answers.withColumn("answered", answered))
+            judged = answers.withColumn("answered", answered)
+            attempts.append(judged, arranged=len(periods) <= _FEW_DAYS)
         due = made().filter((F.col("attempt") == attempt) & ~F.col("answered"))
     return made().filter(F.col("answered") | (F.col("attempt") == last_attempt))
 
@@ -168,9 +172,10 @@ def route(warehouse: Warehouse, responses: DataFrame, delivery: str) -> None:
     """
     seen, quarantine = warehouse.table(RESPONSES), warehouse.table(QUARANTINE)
     if not seen.has(delivery):
-        periods = () if seen.is_empty() else RESPONSES.periods_of(responses)
+        periods = RESPONSES.periods_of(responses)
         fresh = unseen(seen, distinct_responses(responses.select(*_RESPONSE)), periods)
-        seen.append(with_verdict(fresh).drop("payload"), delivery)
+        judged = with_verdict(fresh).drop("payload")
+        seen.append(judged, delivery, arranged=len(periods) <= _FEW_DAYS)
     checked = seen.written_by(delivery)
     concurrently(
         warehouse.spark,
